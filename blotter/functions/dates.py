@@ -51,14 +51,17 @@ def portal_time(column: str) -> Column:
         END""")
 
 
-def mixed_time(column: str) -> Column:
-    """A struct of the time `ts` in a text of any known form and the name of that `form`, or `unparsed`."""
+def mixed_time(column: str, portal_reading: Column) -> Column:
+    """A struct of the time `ts` in a text of any known form and the name of that `form`, or `unparsed`.
+
+    `portal_reading` is the text's `portal_time`; the other forms are tried only where it is null.
+    """
     text = F.col(column)
 
     def reading(ts: Column, form: str) -> Column:
         return F.struct(ts.alias("ts"), F.lit(form).alias("form"))
 
-    attempts = [("portal", portal_time(column))]
+    attempts = [("portal", portal_reading)]
     for form, pattern in OTHER_DATE_FORMS:
         fits = F.octet_length(text) == len(pattern.replace("'", ""))
         attempts.append((form, F.when(fits, F.try_to_timestamp(text, F.lit(pattern)))))

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# RFC 4180: a field has no quotes, or is enclosed in them with inner ones doubled. The quantifiers are
-# possessive so that lines of any length match in one pass.
-CSV_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-WELL_QUOTED_LINE = rf"^{CSV_FIELD}(?:,{CSV_FIELD})*+\z"
+# RFC 4180: quotes from one comma or end of the line to the next, with inner ones doubled. The quantifiers are
+# possessive so that fields of any length match in one pass.
+QUOTED_FIELD = r'"(?<![^,]")[^"]*+"(?:"[^"]*+")*+(?![^,])'
+
+# Quotes escape themselves. Without the second option the parser swallows NUL characters next to them.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# `from_csv` ends the record at this character, so a stand-in takes its place while the line is parsed.
+CSV_END_MARK = "\uffff"
+END_MARK_STAND_IN = "\ufffeU+FFFF\ufffe"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -22,16 +28,20 @@ def decoded(column: str, is_latin_1: Column) -> Column:
     return F.when(is_latin_1, F.decode(column, "ISO-8859-1")).otherwise(F.col(column).cast("string"))
 
 
-def csv_field_count(line: Column) -> Column:
-    """The number of fields in a line, or null if its quoting is broken."""
-    unquoted = F.regexp_replace(line, r'"[^"]*+"', "")
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
-    return F.when(line.rlike(WELL_QUOTED_LINE), commas + 1)
+def without_quoted_fields(line: Column) -> Column:
+    """The line with its properly quoted fields emptied: every comma left separates, every quote left is stray."""
+    return F.regexp_replace(line, QUOTED_FIELD, "")
 
 
 def csv_record(line: Column, width: int) -> Column:
-    """A well-quoted line as a struct of `width` texts. Empty and absent fields are null."""
-    return F.from_csv(line, ", ".join(f"field_{index} string" for index in range(width)), {"escape": '"'})
+    """A well-quoted line as a struct of `width` fields, to be read with `csv_text`."""
+    schema = ", ".join(f"field_{index} string" for index in range(width))
+    return F.from_csv(F.replace(line, F.lit(CSV_END_MARK), F.lit(END_MARK_STAND_IN)), schema, CSV_QUOTING)
+
+
+def csv_text(field: Column) -> Column:
+    """The text in a field of a `csv_record`; null if the field is empty or absent."""
+    return F.replace(F.nullif(field, F.lit("")), F.lit(END_MARK_STAND_IN), F.lit(CSV_END_MARK))
 
 
 def json_object(body: Column, keys: Sequence[str]) -> Column:

@@ -17,8 +17,9 @@ from blotter.functions.literals import double_sql
 from blotter.operators.bounded import as_lookup
 from blotter.operators.components import connected_components
 from blotter.operators.neighbours import SLACK, count_neighbours, labels_in_reach
-from blotter.operators.ordering import with_row_index
+from blotter.operators.ordering import with_index_in_group
 from blotter.operators.staging import materialize
+from blotter.session import concurrently
 
 NOISE = -1
 
@@ -58,31 +59,29 @@ def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_
     placed = placed.withColumn("cell", _cell(radius))
     fringe = _non_core(placed, radius, min_points)
     core = placed.join(fringe, ["x", "y"], "anti")
-    cells = materialize(core.groupBy("cell").agg(F.min("first_id").alias("first_id"), _outermost_points()))
+    # A cell is known in the graph by its smallest core id, so a component is named by its smallest one too.
+    cells = materialize(core.groupBy("cell").agg(F.min("first_id").alias("node"), _outermost_points()))
 
     # Most cells are linked by their outermost points alone. Only where that leaves nearby cells in different
     # components do their points need a search; the same search finds the fringe's core neighbours.
-    nearby = materialize(_nearby_cells(cells, radius))
-    sure_links = nearby.where("linked").select("cell", "other")
-    provisional = connected_components(sure_links)
-    undecided = (
-        nearby.join(provisional.toDF("cell", "label"), "cell")
-        .join(provisional.toDF("other", "other_label"), "other")
-        .where("label != other_label")
-    )
-    probes = fringe.union(core.join(as_lookup(undecided.select("cell")), "cell", "semi").select("x", "y"))
-    reached = materialize(labels_in_reach(probes, core.join(provisional.toDF("cell", "label"), "cell"), radius))
-
-    found_links = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").distinct()
-    clusters = _numbered(cells, connected_components(sure_links.union(found_links)))
-    reached_clusters = reached.join(clusters.withColumnRenamed("cell", "label"), "label")
+    provisional = as_lookup(_provisional_labels(_nearby_cells(cells, radius)))
+    labelled = core.join(provisional, "cell")
+    probes = fringe.union(labelled.where("is_undecided").select("x", "y"))
+    reached = materialize(labels_in_reach(probes, labelled, radius))
+
+    found = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
+    links = found.join(provisional, "cell").select("label", "other").union(provisional.select("label", "label"))
+    clusters = _numbered(connected_components(links.toDF("a", "b").distinct()))
     outer = (
-        reached_clusters.unionByName(fringe, allowMissingColumns=True)
-        .join(fringe, ["x", "y"], "semi")
+        reached.join(fringe, ["x", "y"], "semi")
+        .join(clusters, "label")
+        .unionByName(fringe, allowMissingColumns=True)
         .groupBy("x", "y")
-        .agg(F.coalesce(F.min("cell_cluster"), F.lit(NOISE)).alias("fringe_cluster"))
+        .agg(F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("fringe_cluster"))
     )
-    return DensityClusters(tuple(columns), radius, clusters, as_lookup(outer))
+    inner = provisional.join(clusters, "label").selectExpr("cell", "cluster AS cell_cluster")
+    lookups = concurrently(positions.sparkSession, lambda: as_lookup(inner), lambda: as_lookup(outer))
+    return DensityClusters(tuple(columns), radius, *lookups)
 
 
 def _cell(radius: float) -> Column:
@@ -97,21 +96,30 @@ def _non_core(placed: DataFrame, radius: float, min_points: int) -> DataFrame:
 
 
 def _outermost_points() -> Column:
-    extremes = [f"{pick}(struct(x, y), {axis})" for pick in ("min_by", "max_by") for axis in ("x", "y")]
+    extremes = [
+        f"struct({pick}_by(x, {axis}) AS x, {pick}_by(y, {axis}) AS y)" for pick in ("min", "max") for axis in "xy"
+    ]
     return F.expr(f"array({', '.join(extremes)}) AS outermost")
 
 
 def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
-    """Pairs of `cell` and `other` close enough to hold neighbours; `linked` if their outermost points are."""
+    """Each cell with every `other` node close enough to hold neighbours; `linked` if their outermost points are."""
     distance = "sqrt((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y))"
     linked = f"exists(outermost, p -> exists(other_outermost, q -> {distance} <= {double_sql(radius)}))"
-    stepped = cells.withColumn("step", F.explode(F.lit(CELL_STEPS))).withColumn("other", F.expr("cell + step"))
-    others = cells.selectExpr("cell AS other", "outermost AS other_outermost")
-    return stepped.join(others, "other").selectExpr("cell", "other", f"{linked} AS linked")
+    targets = ", ".join(f"cell + {step}L" for step in CELL_STEPS)
+    others = cells.selectExpr("cell AS target", "node AS other", "outermost AS other_outermost")
+    pairs = cells.selectExpr("*", f"explode(array({targets})) AS target").join(others, "target")
+    return pairs.selectExpr("cell", "node", "other", f"{linked} AS linked")
+
+
+def _provisional_labels(nearby: DataFrame) -> DataFrame:
+    """Each cell's `label` by the known links, and whether a nearby cell with another label leaves it undecided."""
+    components = connected_components(nearby.where("linked").select("node", "other"))
+    compared = nearby.join(components.toDF("node", "label"), "node").join(components.toDF("other", "theirs"), "other")
+    return compared.groupBy("cell", "label").agg(F.expr("bool_or(label != theirs) AS is_undecided"))
 
 
-def _numbered(cells: DataFrame, components: DataFrame) -> DataFrame:
-    members = cells.join(components.toDF("cell", "component"), "cell")
-    first_ids = members.groupBy("component").agg(F.min("first_id").alias("first_id"))
-    numbers = with_row_index(first_ids, ["first_id"], "number")
-    return as_lookup(members.join(numbers, "component").selectExpr("cell", "CAST(number AS INT) AS cell_cluster"))
+def _numbered(components: DataFrame) -> DataFrame:
+    """The `cluster` of every provisional `label`."""
+    numbers = with_index_in_group(components.select("component").distinct(), [], "component", "cluster")
+    return components.join(numbers, "component").selectExpr("node AS label", "cluster")

@@ -16,7 +16,7 @@ CODES_SCHEMA = "column_name string, value string, code int, n bigint"
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's distinct values from 0 in code-point order; null counts as UNKNOWN."""
     counts = value_counts(df.select(*[or_unknown(column).alias(column) for column in columns]), columns)
-    return with_index_in_group(counts, "column_name", "value", "code").select("column_name", "value", "code", "n")
+    return with_index_in_group(counts, ["column_name"], "value", "code").select("column_name", "value", "code", "n")
 
 
 def with_codes(df: DataFrame, codes: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:

@@ -57,7 +57,13 @@ def with_totals(groups: DataFrame, **aggregates: Column) -> DataFrame:
     return groups.withColumn("totals", totals).select(*groups.columns, "totals.*")
 
 
+def melt(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row of `column_name` and `value` per cell of `columns`. Unlike `unpivot`, it keeps the partitioning."""
+    cells = ", ".join(f"'{name}', `{name}`" for name in columns)
+    return df.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (column_name, value)")
+
+
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`column_name`, `value` and `n` for the non-null values of several text columns, in one pass."""
-    cells = df.unpivot([], list(columns), "column_name", "value").where(F.col("value").isNotNull())
+    cells = melt(df, [], columns).where(F.col("value").isNotNull())
     return cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))

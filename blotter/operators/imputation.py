@@ -1,17 +1,20 @@
 """Filling missing values from a row's group, or else from the whole column."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import nan_to_null
 from blotter.operators.bounded import as_lookup
-from blotter.operators.groups import commonest
+from blotter.operators.groups import commonest, melt
 from blotter.operators.quantiles import exact_quantile
 from blotter.operators.staging import materialize
 
+# Gives the `fill` per key from rows of `value` and its count `n`.
+Statistic = Callable[[DataFrame, list[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Fills:
@@ -46,17 +49,14 @@ def fit_medians(df: DataFrame, group: str, columns: Sequence[str], count_filled:
     The overall median is that of the column as it stands once the groups are filled or, without
     `count_filled`, that of the complete rows.
     """
-    values = [nan_to_null(column).alias(column) for column in columns]
-    complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-    rows = df.select(group, *values).withColumn("complete", complete)
-    cells = rows.unpivot([group, "complete"], list(columns), "column", "value")
-    counts = materialize(cells.groupBy(*cells.columns).agg(F.count("*").alias("n")))
 
-    usable = counts.where("complete")
-    medians = materialize(exact_quantile(usable.where(F.col(group).isNotNull()), [group, "column"], 0.5, "fill"))
-    whole = _after_filling(counts, medians, group) if count_filled else usable
-    overall = exact_quantile(whole, ["column"], 0.5, "fill")
-    return _fills(group, columns, medians, overall)
+    def medians(cells: DataFrame, keys: list[str]) -> DataFrame:
+        return exact_quantile(cells, keys, 0.5, "fill")
+
+    combinations = _combinations(df.select(group, *[nan_to_null(column).alias(column) for column in columns]))
+    complete = combinations.dropna(subset=list(columns))
+    fills = _by_group(complete, group, columns, medians)
+    return _with_overall(fills, fills.apply(combinations) if count_filled else complete, medians)
 
 
 def fit_modes(df: DataFrame, group: str, columns: Sequence[str]) -> Fills:
@@ -64,26 +64,29 @@ def fit_modes(df: DataFrame, group: str, columns: Sequence[str]) -> Fills:
 
     Ties go to the smallest value.
     """
-    combinations = materialize(df.groupBy(group, *columns).agg(F.count("*").alias("n")))
-    n = F.sum("n").alias("n")
-    default_group = combinations.groupBy(group).agg(n).agg(commonest(group, "n")).first()[0]
 
+    def modes(cells: DataFrame, keys: list[str]) -> DataFrame:
+        counts = cells.groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+        return counts.groupBy(*keys).agg(commonest("value", "n").alias("fill"))
+
+    combinations = _combinations(df.select(group, *columns))
+    default_group = modes(combinations.withColumnRenamed(group, "value"), []).first().fill
     grouped = combinations.withColumn(group, F.coalesce(group, F.lit(default_group)))
-    counts = grouped.unpivot([group, "n"], list(columns), "column", "value").groupBy(group, "column", "value").agg(n)
-    fill = commonest("value", "n").alias("fill")
-    modes = counts.groupBy(group, "column").agg(fill)
-    overall = _after_filling(counts, modes, group).groupBy("column", "value").agg(n).groupBy("column").agg(fill)
-    return _fills(group, columns, modes, overall, default_group)
+    fills = replace(_by_group(grouped, group, columns, modes), default_group=default_group)
+    return _with_overall(fills, fills.apply(combinations), modes)
+
+
+def _combinations(df: DataFrame) -> DataFrame:
+    """The distinct rows with their counts `n`. All further fitting reads these instead of the table."""
+    return materialize(df.groupBy(*df.columns).agg(F.count("*").alias("n")))
 
 
-def _after_filling(counts: DataFrame, fills: DataFrame, group: str) -> DataFrame:
-    """The value counts that the columns would have with their groups' fills, without reading them again."""
-    filled = counts.where(F.col("value").isNull()).join(fills, [group, "column"])
-    cells = counts.select("column", "value", "n").union(filled.select("column", "fill", "n"))
-    return cells.where(F.col("value").isNotNull())
+def _by_group(combinations: DataFrame, group: str, columns: Sequence[str], statistic: Statistic) -> Fills:
+    fills = statistic(melt(combinations, [group, "n"], columns).dropna(), [group, "column_name"])
+    side_by_side = [F.expr(f"max(if(column_name = '{name}', fill, NULL)) AS `{name}_fill`") for name in columns]
+    return Fills(group, as_lookup(fills.groupBy(group).agg(*side_by_side)), dict.fromkeys(columns))
 
 
-def _fills(group: str, columns: Sequence[str], by_group: DataFrame, overall: DataFrame, default=None) -> Fills:
-    fills = [F.max(F.when(F.col("column") == name, F.col("fill"))).alias(f"{name}_fill") for name in columns]
-    per_column = dict.fromkeys(columns) | dict(overall.collect())
-    return Fills(group, as_lookup(by_group.groupBy(group).agg(*fills)), per_column, default)
+def _with_overall(fills: Fills, combinations: DataFrame, statistic: Statistic) -> Fills:
+    overall = statistic(melt(combinations, ["n"], list(fills.overall)).dropna(), ["column_name"])
+    return replace(fills, overall=fills.overall | dict(overall.collect()))

@@ -2,7 +2,7 @@
 
 The plane is cut into tiles. A tile's probes meet the points in and around it in one task; a crowded tile is
 split into shards on both sides, so a task's size is bounded however dense the data gets. Inside a task,
-points that are surely in reach are counted by binary search, and only those near the rim are measured.
+nearby probes share the points that they all reach, and only those near the rim are measured one by one.
 
 Probes and points are distinct positions with the columns `x` and `y`.
 """
@@ -19,9 +19,10 @@ from blotter.operators.bounded import as_lookup
 from blotter.session import task_count
 
 TILE_RADII = 4
-PROBES_PER_TASK = 50_000
+PROBES_PER_TASK = 200_000
 POINTS_PER_TASK = 1_000_000
-PROBES_PER_STEP = 4096
+PAIRS_PER_BLOCK = 30_000
+TASK_KEY = ("tile_x", "tile_y", "probe_shard", "point_shard")
 
 # Shortcuts leave this share of the radius to the exact test, so rounding cannot change an answer.
 SLACK = 1e-6
@@ -56,74 +57,56 @@ def labels_in_reach(probes: DataFrame, points: DataFrame, radius: float) -> Data
 
 def _search_tiles(probes: DataFrame, points: DataFrame, value: str, radius: float, search: Search) -> DataFrame:
     """Run `search` so that every probe meets every point in its reach exactly once."""
-    side, reach, tile = radius * TILE_RADII, radius * (1 + SLACK), ["tile_x", "tile_y"]
+    side, is_probe = radius * TILE_RADII, F.col("is_probe")
     rows = probes.selectExpr("x", "y", "0L AS value", "true AS is_probe").union(
         points.selectExpr("x", "y", f"CAST({value} AS BIGINT)", "false")
     )
-    is_probe = F.col("is_probe")
-    margin = F.when(is_probe, 0.0).otherwise(reach)
+    margin = F.when(is_probe, 0.0).otherwise(radius * (1 + SLACK))
     for axis in ("x", "y"):
         tiles = F.sequence(F.floor((F.col(axis) - margin) / side), F.floor((F.col(axis) + margin) / side))
         rows = rows.withColumn(f"tile_{axis}", F.explode(tiles))
 
-    shards = rows.groupBy(*tile).agg(
-        F.ceil(F.count_if(is_probe) / PROBES_PER_TASK).alias("probe_shards"),
-        F.greatest(F.ceil(F.count_if(~is_probe) / POINTS_PER_TASK), F.lit(1)).alias("point_shards"),
-    )
-
-    def one_or_all(own_side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("x", "y"), count))
-        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
-
     def run(group: pa.Table) -> pa.Table:
         probing, positions = group["is_probe"].to_numpy(zero_copy_only=False), matrix_of(group, ["x", "y"])
         at, found = search(positions[probing], positions[~probing], group["value"].to_numpy()[~probing])
         return pa.table({"x": at[:, 0], "y": at[:, 1], value: found})
 
-    task = [*tile, "probe_shard", "point_shard"]
-    return (
-        rows.join(as_lookup(shards.where("probe_shards > 0")), tile)
-        .withColumn("probe_shard", one_or_all(is_probe, "probe_shards"))
-        .withColumn("point_shard", one_or_all(~is_probe, "point_shards"))
-        .drop("probe_shards", "point_shards")
-        # The rows are light for the work they cause, so their size is no guide to the number of tasks.
-        .repartition(task_count(points.sparkSession), *task)
-        .groupBy(*task)
-        .applyInArrow(run, f"x double, y double, {value} bigint")
-    )
+    # The rows are light for the work they cause, so their size is no guide to the number of tasks.
+    tasks = _with_shards(rows).repartition(task_count(points.sparkSession), *TASK_KEY)
+    return tasks.groupBy(*TASK_KEY).applyInArrow(run, f"x double, y double, {value} bigint")
 
 
-def _weight_within(probes: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float) -> np.ndarray:
-    """Sweep narrow strips of points, sorted by y, past the probes: about √n steps per probe."""
-    probe_order, point_order = probes[:, 0].argsort(), points[:, 0].argsort()
-    probe_xs, totals = probes[probe_order, 0], np.zeros(len(probes), dtype=np.int64)
-    strip_size = max(128, int(np.sqrt(3 * len(points))))
-    for start in range(0, len(points), strip_size):
-        members = point_order[start : start + strip_size]
-        left, right = points[members[[0, -1]], 0]
-        first, last = probe_xs.searchsorted([left - radius * (1 + SLACK), right + radius * (1 + SLACK)])
-        members = members[points[members, 1].argsort()]
-        for step in range(first, last, PROBES_PER_STEP):
-            near = probe_order[step : min(step + PROBES_PER_STEP, last)]
-            totals[near] += _strip_weight(probes[near].T.copy(), points[members].T.copy(), weights[members], radius)
-    return totals
+def _with_shards(rows: DataFrame) -> DataFrame:
+    """Put each row in one shard of its own side and in all of the other's. Tiles without probes drop out."""
+    tile, is_probe = ["tile_x", "tile_y"], F.col("is_probe")
+    shards = rows.groupBy(*tile).agg(
+        F.ceil(F.count_if(is_probe) / PROBES_PER_TASK).alias("probe_shards"),
+        F.greatest(F.ceil(F.count_if(~is_probe) / POINTS_PER_TASK), F.lit(1)).alias("point_shards"),
+    )
+    rows = rows.join(as_lookup(shards.where("probe_shards > 0")), tile)
+    for shard, own_side in (("probe_shard", is_probe), ("point_shard", ~is_probe)):
+        count = F.col(f"{shard}s")
+        own, every = F.array(F.pmod(F.xxhash64("x", "y"), count)), F.sequence(F.lit(0), count - 1)
+        rows = rows.withColumn(shard, F.explode(F.when(own_side, own).otherwise(every)))
+    return rows.drop("probe_shards", "point_shards")
 
 
-def _strip_weight(probes: np.ndarray, strip: np.ndarray, weights: np.ndarray, radius: float) -> np.ndarray:
-    """Each probe's circle covers a stretch of the strip fully; its rim crosses a short one on either side."""
-    (probe_x, probe_y), (xs, ys) = probes, strip
-    to_left, to_right = probe_x - xs.min(), xs.max() - probe_x
-    nearest, farthest = np.maximum(-np.minimum(to_left, to_right), 0), np.maximum(to_left, to_right)
-    outer = np.sqrt(np.maximum((radius * (1 + SLACK)) ** 2 - nearest**2, 0))
-    inner = np.sqrt(np.maximum((radius * (1 - SLACK)) ** 2 - farthest**2, 0))
-    low, sure_low, sure_high, high = (ys.searchsorted(probe_y + step) for step in (-outer, -inner, inner, outer))
-
-    running = np.concatenate([[0], weights.cumsum()])
-    totals = running[sure_high] - running[sure_low]
-    for start, stop in ((low, sure_low), (sure_high, high)):
-        lengths = stop - start
-        probe = np.repeat(np.arange(len(lengths)), lengths)
-        point = np.arange(len(probe)) + np.repeat(stop - lengths.cumsum(), lengths)
-        hit = np.sqrt((probe_x[probe] - xs[point]) ** 2 + (probe_y[probe] - ys[point]) ** 2) <= radius
-        totals += np.bincount(probe, weights[point] * hit, len(lengths)).astype(np.int64)
+def _weight_within(probes: np.ndarray, points: np.ndarray, weights: np.ndarray, radius: float) -> np.ndarray:
+    """Halve the probes again and again. Points in reach of a whole half, or of none of it, are settled at once."""
+    totals = np.zeros(len(probes), dtype=np.int64)
+    pending = [(np.arange(len(probes)), *points.T.copy(), weights)]
+    while pending:
+        group, xs, ys, weights = pending.pop()
+        group_x, group_y = probes[group].T
+        if len(group) == 1 or len(group) * len(xs) <= PAIRS_PER_BLOCK:
+            totals[group] += (np.sqrt((group_x[:, None] - xs) ** 2 + (group_y[:, None] - ys) ** 2) <= radius) @ weights
+            continue
+        left, right, bottom, top = group_x.min(), group_x.max(), group_y.min(), group_y.max()
+        beyond_rim = np.sqrt((xs - (left + right) / 2) ** 2 + (ys - (bottom + top) / 2) ** 2) - radius
+        doubt = np.hypot(right - left, top - bottom) / 2 + radius * SLACK
+        totals[group] += weights @ (beyond_rim < -doubt)
+        unsettled = np.flatnonzero(np.abs(beyond_rim) <= doubt)
+        rest, middle = (xs[unsettled], ys[unsettled], weights[unsettled]), len(group) // 2
+        group = group[np.argpartition(group_x if right - left > top - bottom else group_y, middle)]
+        pending += [(group[:middle], *rest), (group[middle:], *rest)]
     return totals

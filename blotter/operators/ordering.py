@@ -36,15 +36,16 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str) -> D
     return placed.withColumn(name, start + F.col(name).bitwiseAND((1 << PLACE_BITS) - 1))
 
 
-def with_index_in_group(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Number the distinct `value`s of each `key` from 0 in rising order, however many a key has."""
+def with_index_in_group(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Number the distinct `value`s of each group from 0 in rising order, however many a group has."""
     df = materialize(df)
     if df.rdd.getNumPartitions() <= 1:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(value)) - 1)
-    indexed = with_row_index(df, [key, value], name)
-    starts = as_lookup(indexed.groupBy(key).agg(F.min(name).alias("group_start")))
-    index = (F.col(name) - F.col("group_start")).cast("int")
-    return indexed.join(starts, key).select(*df.columns, index.alias(name))
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(value)) - 1)
+    indexed = with_row_index(df, [*keys, value], name)
+    if keys:
+        starts = as_lookup(indexed.groupBy(*keys).agg(F.min(name).alias("group_start")))
+        indexed = indexed.join(starts, list(keys)).withColumn(name, F.col(name) - F.col("group_start"))
+    return indexed.select(*df.columns, F.col(name).cast("int"))
 
 
 def row_at(df: DataFrame, order: Sequence[Column | str], index: int) -> Row:

@@ -1,8 +1,8 @@
 """Exact running totals and quantiles of groups of any size.
 
-Both work on value counts: one row per group and distinct `value`, with weights. The values are cut into
-narrow bands. One window adds up the bands' totals and another runs inside each band, so no task ever holds
-a whole group, and a value that fills a third of the table is a single row.
+Values are cut into narrow bands. The bands' totals show which few bands can hold the answer, and only those
+are sorted, each by itself. No task ever holds a whole group, and equal values are merged before they are
+shuffled, so a value that fills a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,40 +10,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About 100 metres in degrees and a millisecond in seconds. The width affects speed only, never results.
-BAND_WIDTH = 0.001
+# About 10 metres in degrees, or 0.1 milliseconds in seconds. The width affects speed only, never results.
+BAND_WIDTH = 0.0001
 
 
 def running_totals(
-    counts: DataFrame,
-    keys: Sequence[str],
-    weights: Sequence[str],
-    band_width: float = BAND_WIDTH,
-    wanted_bands: Column | None = None,
+    values: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: Column, band_width: float = BAND_WIDTH
 ) -> DataFrame:
-    """Add, for each weight `w`, `w_through` (its sum up to and including this value) and `w_total`.
+    """Per group, distinct `value` and weight `w`: `w_through`, its sum up to that value, and `w_total`.
 
-    `counts` is read twice and should be materialized; its keys and values must not be null. `wanted_bands`
-    narrows the result by a condition on each band's `w_before`, `w_inside` and `w_total`.
+    Only bands that are `wanted`, by a condition on their `w_before`, `w_after` and `w_total`, are returned.
+    `values` is read twice; its keys and values must not be null.
     """
-    banded = counts.withColumn("band", F.floor(F.col("value") / band_width))
+    banded, band = values.withColumn("band", F.floor(F.col("value") / band_width)), [*keys, "band"]
+    sums = [F.sum(w).alias(w) for w in weights]
     by_band = Window.partitionBy(*keys).orderBy("band")
     so_far = by_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = banded.groupBy(*keys, "band").agg(*[F.sum(w).alias(f"{w}_inside") for w in weights])
-    bands = bands.select(
-        "*",
-        *[(F.sum(f"{w}_inside").over(so_far) - F.col(f"{w}_inside")).alias(f"{w}_before") for w in weights],
-        *[F.sum(f"{w}_inside").over(whole).alias(f"{w}_total") for w in weights],
-    )
-    if wanted_bands is not None:
-        bands = bands.where(wanted_bands)
-    inside = Window.partitionBy(*keys, "band").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    return banded.join(bands, [*keys, "band"]).select(
-        *counts.columns,
-        *[(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights],
-        *[f"{w}_total" for w in weights],
-    )
+    edges = {}
+    for w in weights:
+        after = F.sum(w).over(so_far)
+        edges |= {f"{w}_before": after - F.col(w), f"{w}_after": after, f"{w}_total": F.sum(w).over(whole)}
+    bands = banded.groupBy(*band).agg(*sums).withColumns(edges).withColumn("wanted", wanted).where("wanted")
+
+    merged = banded.join(bands.select(*band, *edges), band).groupBy(*band, "value", *edges).agg(*sums)
+    inside = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = [(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights]
+    return merged.select(*keys, "value", *through, *[f"{w}_total" for w in weights])
 
 
 def exact_quantile(
@@ -52,12 +45,8 @@ def exact_quantile(
     """Each group's quantile from `value` and its count `n`, interpolated at position q · (total - 1)."""
     position = (F.col("n_total") - 1) * q
     below, above = F.floor(position), F.ceil(position)
-    holds_either = (F.col("n_before") <= above) & (F.col("n_before") + F.col("n_inside") > below)
-    ranked = running_totals(counts, keys, ["n"], band_width, holds_either)
-
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("n_through") > rank, F.col("value")))
-
-    low, high, share = value_at(below), value_at(above), F.min(position - below)
+    holds_either = (F.col("n_before") <= above) & (F.col("n_after") > below)
+    low, high = (F.min(F.when(F.col("n_through") > rank, F.col("value"))) for rank in (below, above))
+    share = F.min(position - below)
     between = F.when(low == high, low).otherwise(low * (1 - share) + high * share)
-    return ranked.groupBy(*keys).agg(between.alias(name))
+    return running_totals(counts, keys, ["n"], holds_either, band_width).groupBy(*keys).agg(between.alias(name))

@@ -1,0 +1,180 @@
+"""t-SNE (van der Maaten and Hinton, 2008) of a bounded sample, spread over Spark tasks.
+
+The neighbour graph is by far the largest part. It is built by tasks, made symmetric by a shuffle and left on
+the executors in blocks; only the sample's coordinates are broadcast. In each superstep every task moves its
+own block's points for some iterations against the others' last known places. A cluster that spans blocks
+would hardly move that way, so between supersteps all points carry on in the direction they have just taken.
+
+Places in the plane are complex numbers here.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blotter.operators.bounded import fetch
+from blotter.operators.staging import materialize
+
+MAX_POINTS = 200_000
+BLOCKS = 8
+NEIGHBOURS_PER_PERPLEXITY = 3
+
+ITERATIONS_PER_SUPERSTEP = 20
+SUPERSTEP_MOMENTUM = 0.85
+
+# Attraction starts this much stronger and fades to normal over this share of the iterations.
+EXAGGERATION = 4.0
+EXAGGERATED_SHARE = 0.4
+
+# Repulsion is computed on a mesh of about this spacing, and held for a few iterations.
+MESH_SPACING = 0.7
+MAX_MESH_SIZE = 256
+ITERATIONS_PER_MESH = 5
+
+# The arrays in which a block's part of the graph is stored.
+BLOCK_ARRAYS = {"members": np.int64, "degrees": np.int64, "others": np.int32, "weights": np.float32}
+
+
+def tsne(points: DataFrame, perplexity: float, iterations: int) -> tuple[DataFrame, float]:
+    """`id`, `tsne1` and `tsne2` for rows of `id` and principal `components`, and the KL divergence reached.
+
+    The points start at their first two components, so the result is repeatable without a seed.
+    """
+    spark, table = points.sparkSession, fetch(points, MAX_POINTS, "points to embed").sort_by("id")
+    ids, layout, divergence = table["id"].to_numpy(), np.zeros(table.num_rows, dtype=complex), 0.0
+    if len(ids) > 1:
+        features = np.stack(table["components"].to_numpy()).astype(np.float32)
+        # Blocks are slices along the first component, which keeps many neighbours in the same block.
+        order = features[:, 0].argsort(kind="stable")
+        ids, features = ids[order], features[order]
+        graph = _graph_blocks(_affinities(spark, features, perplexity), len(ids))
+        layout, divergence = _optimize(graph, 3 * (features[:, 0] + 1j * features[:, 1]), iterations)
+    embedded = pa.table({"id": ids, "tsne1": layout.real.astype(float), "tsne2": layout.imag.astype(float)})
+    return spark.createDataFrame(embedded), divergence
+
+
+def _affinities(spark: SparkSession, features: np.ndarray, perplexity: float) -> DataFrame:
+    """Every `point` with each `other` among its exact nearest neighbours, and its `affinity` to that one."""
+    shared = spark.sparkContext.broadcast(features)
+    k = min(len(features) - 1, int(NEIGHBOURS_PER_PERPLEXITY * perplexity))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths, transposed = np.square(shared.value).sum(axis=1), -2 * shared.value.T.copy()
+        for batch in batches:
+            for own in np.array_split(batch["id"].to_numpy(), batch.num_rows // 16 + 1):
+                # A point's own squared length is left out: it changes neither the order nor the affinities.
+                distances = lengths + np.einsum("id,dj->ij", shared.value[own], transposed)
+                distances[np.arange(len(own)), own] = np.inf
+                nearest = distances.argpartition(k - 1, axis=1)[:, :k]
+                affinity = _calibrated(np.take_along_axis(distances, nearest, axis=1), perplexity)
+                yield pa.record_batch({"point": own.repeat(k), "other": nearest.ravel(), "affinity": affinity.ravel()})
+
+    return spark.range(len(features)).mapInArrow(search, "point bigint, other bigint, affinity double")
+
+
+def _calibrated(distances: np.ndarray, perplexity: float) -> np.ndarray:
+    """Gaussian weights per row that add up to 1, their width found by bisection so as to give the perplexity."""
+    gaps, log_precision = distances - distances.min(axis=1, keepdims=True), np.zeros((len(distances), 1))
+    for step in 8 * 0.5 ** np.arange(16):
+        scaled = gaps * np.exp(log_precision)
+        weights = np.exp(-scaled)
+        mass = weights.sum(axis=1, keepdims=True)
+        entropy = np.log(mass) + (weights * scaled).sum(axis=1, keepdims=True) / mass
+        log_precision += np.where(entropy > np.log(perplexity), step, -step)
+    return weights / mass
+
+
+def _graph_blocks(affinities: DataFrame, n: int) -> DataFrame:
+    """The symmetric graph as one row per block of consecutive points, with its edges sorted by point."""
+
+    def pack(edges: pa.Table) -> pa.Table:
+        pairs, pair_of_edge = np.unique(edges["pair"].to_numpy(), return_inverse=True)
+        weights = np.bincount(pair_of_edge, edges["affinity"].to_numpy()) / (2 * n)
+        arrays = (*np.unique(pairs // n, return_counts=True), pairs % n, weights)
+        packed = [[data.astype(kind).tobytes()] for data, kind in zip(arrays, BLOCK_ARRAYS.values())]
+        return pa.table(packed, names=list(BLOCK_ARRAYS))
+
+    both_ways = affinities.selectExpr(f"explode(array(point * {n} + other, other * {n} + point)) AS pair", "affinity")
+    blocks = both_ways.withColumn("block", F.expr(f"int(pair DIV {n} * {BLOCKS} DIV {n})"))
+    schema = ", ".join(f"{name} binary" for name in BLOCK_ARRAYS)
+    return materialize(blocks.repartitionById(BLOCKS, "block").groupBy("block").applyInArrow(pack, schema))
+
+
+def _optimize(graph: DataFrame, start: np.ndarray, iterations: int) -> tuple[np.ndarray, float]:
+    """The final layout and its divergence. The state's rows are every point's place, velocity and gains."""
+    state = np.array([start, np.zeros_like(start), np.full_like(start, 1 + 1j)], dtype=np.complex64)
+    previous, divergence = start, math.nan
+    for done in range(0, iterations, ITERATIONS_PER_SUPERSTEP):
+        stride, previous = state[0] - previous, state[0].copy()
+        # The first supersteps only undo the start, and the last ones let the points come to rest.
+        if 2 * ITERATIONS_PER_SUPERSTEP <= done < iterations - 2 * ITERATIONS_PER_SUPERSTEP:
+            state[0] += SUPERSTEP_MOMENTUM * stride
+        exaggeration = EXAGGERATION ** max(0.0, 1 - done / (EXAGGERATED_SHARE * iterations))
+        state, divergence = _superstep(graph, state, min(ITERATIONS_PER_SUPERSTEP, iterations - done), exaggeration)
+    return state[0], divergence
+
+
+def _superstep(graph: DataFrame, state: np.ndarray, iterations: int, exaggeration: float) -> tuple[np.ndarray, float]:
+    shared = graph.sparkSession.sparkContext.broadcast(state)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            arrays = [np.frombuffer(block[name], kind) for name, kind in BLOCK_ARRAYS.items()]
+            moved, cost = _descend(shared.value, arrays, iterations, exaggeration)
+            yield pa.record_batch({"first": arrays[0][:1], "state": [moved.tobytes()], "cost": [cost]})
+
+    blocks = sorted(graph.mapInArrow(move, "first bigint, state binary, cost double").collect())
+    shared.unpersist()
+    parts = [np.frombuffer(block.state, np.complex64).reshape(len(state), -1) for block in blocks]
+    return np.hstack(parts), sum(block.cost for block in blocks)
+
+
+def _descend(
+    state: np.ndarray, block: list[np.ndarray], iterations: int, exaggeration: float
+) -> tuple[np.ndarray, float]:
+    """Gradient descent with momentum and gains for one block; gives its new state and its part of the divergence."""
+    members, degrees, others, weights = block
+    layout, (place, velocity, gains) = state[0].copy(), state[:, members].copy()
+    velocity, gains = velocity.view(np.float32), gains.view(np.float32)
+    others, first_edges = others.astype(np.intp), degrees.cumsum() - degrees
+    rate, momentum = len(layout) / 12, 0.5 if exaggeration > 1 else 0.8
+    for iteration in range(iterations):
+        if iteration % ITERATIONS_PER_MESH == 0:
+            push, mass = _repulsion(layout)
+        gaps = place.repeat(degrees) - layout.take(others)
+        spans = 1 + gaps.real**2 + gaps.imag**2
+        pull = np.add.reduceat(gaps * (weights / spans), first_edges)
+        force = (push[members] - exaggeration * pull).astype(np.complex64).view(np.float32)
+        gains = np.where(force * velocity > 0, gains + 0.2, np.maximum(gains * 0.8, 0.01))
+        velocity = momentum * velocity + rate * gains * force
+        layout[members] = place = place + velocity.view(np.complex64)
+    cost = np.sum(weights * np.log(np.maximum(weights * spans * mass, 1e-30)), dtype=float)
+    return np.array([place, velocity.view(np.complex64), gains.view(np.complex64)]), float(cost)
+
+
+def _repulsion(layout: np.ndarray) -> tuple[np.ndarray, float]:
+    """The push on each point from all others, and the sum of all pairs' similarities that it is divided by.
+
+    Both are convolutions of the points, spread over a mesh, with a kernel (Linderman et al., 2019).
+    """
+    extent = max(np.ptp(layout.real), np.ptp(layout.imag)) + 1.0
+    size = min(32 * math.ceil(extent / MESH_SPACING / 32), MAX_MESH_SIZE)
+    spacing, padded = extent / (size - 1), 2 * size
+    (x, y), cells = np.modf([(axis - axis.min()) / spacing for axis in (layout.real, layout.imag)])
+    nodes = [padded, 1] @ cells.astype(int) + np.array([[0], [1], [padded], [padded + 1]])
+    shares = np.array([(1 - x) * (1 - y), (1 - x) * y, x * (1 - y), x * y])
+    density = np.fft.fft2(np.bincount(nodes.ravel(), shares.ravel(), padded**2).astype(np.float32).reshape(padded, -1))
+
+    # Spreading the points and reading the result back both blur it; this undoes that.
+    frequencies = np.fft.fftfreq(padded).astype(np.float32)
+    sharpened = density / np.outer(*[np.sinc(frequencies) ** 4] * 2)
+    steps = frequencies * np.float32(padded * spacing)
+    kernel = 1 / (1 + steps[:, None] ** 2 + steps**2)
+    all_pairs = np.sum((density.conj() * sharpened * np.fft.fft2(kernel)).real, dtype=float) / padded**2
+    mass = max(all_pairs - len(layout), len(layout) / 10)
+    field = np.fft.ifft2(sharpened * np.fft.fft2((steps[:, None] + 1j * steps) * kernel**2)).ravel()
+    return (field[nodes] * shares).sum(axis=0) / mass, mass

@@ -6,7 +6,7 @@ They start from side-by-side counts: one row per group and `value`, with its cou
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import kolmogorov_tail
@@ -17,6 +17,11 @@ from blotter.operators.quantiles import running_totals
 MIN_VALUES = 10
 
 
+def as_sides(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """The rows of both, in the baseline's columns, told apart by `is_current`."""
+    return baseline.withColumn("is_current", F.lit(False)).union(current.select(*baseline.columns, F.lit(True)))
+
+
 def feature_values(df: DataFrame, features: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
     """One row of `feature` and `value` for every feature of every row."""
     wide = df.select(*keep, *[value.alias(name) for name, value in features.items()])
@@ -37,9 +42,16 @@ def side_counts(df: DataFrame, features: Mapping[str, Column], keys: Sequence[st
 
 def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`n_ref`, `n_cur`, the exact largest gap between the distribution functions and its limiting p-value."""
-    gap = F.abs(F.try_divide("ref_through", "ref_total") - F.try_divide("cur_through", "cur_total"))
+
+    def gap_between(ref_point: str, cur_point: str) -> Column:
+        return F.expr(f"abs(ref_{ref_point} / greatest(ref_total, 1) - cur_{cur_point} / greatest(cur_total, 1))")
+
+    # A band matters only if the gap inside it could reach the largest gap at any band's end.
+    possible = F.greatest(gap_between("after", "before"), gap_between("before", "after"))
+    may_hold_largest = possible >= F.max(gap_between("after", "after")).over(Window.partitionBy(*keys))
+    gap = gap_between("through", "through")
     gaps = (
-        running_totals(counts.fillna(0, ["value"]), keys, ["ref", "cur"])
+        running_totals(counts.fillna(0, ["value"]), keys, ["ref", "cur"], may_hold_largest)
         .groupBy(*keys)
         .agg(F.max("ref_total").alias("n_ref"), F.max("cur_total").alias("n_cur"), F.max(gap).alias("gap"))
     )

@@ -1,5 +1,6 @@
 """Turning raw records into one repaired, encoded, in-bounds row per case."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,9 +16,9 @@ from blotter.operators.groups import first_per_group, total
 from blotter.operators.imputation import fit_medians, fit_modes
 from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import among_newest
-from blotter.operators.staging import stage
+from blotter.operators.staging import materialize, stage
 from blotter.operators.verification import require_same_rows
-from blotter.plans.inputs import FLAGS, with_flags, with_time
+from blotter.plans.inputs import FLAGS, with_flags, with_time, with_time_of_any_form
 from blotter.session import concurrently
 from blotter.settings import COORDINATES, MIN_TRAINING_ROWS
 from blotter.sources.csv_files import write_csv
@@ -26,6 +27,7 @@ from blotter.sources.workspace import Workspace
 
 AREAS = ("district", "ward", "community_area")
 CODE_COLUMNS = {"primary_type": "primary_type_code", "location_description": "location_desc_code"}
+REPAIRED_COLUMNS = (*CODE_COLUMNS, *FLAGS, "beat", *AREAS, *COORDINATES)
 DERIVED_COLUMNS = ("hour", "day_of_week", "month", "event_year", "season", "is_weekend", *CODE_COLUMNS.values())
 ADDED_COLUMNS = ("ts", *DERIVED_COLUMNS)
 CRITICAL_COLUMNS = (*COORDINATES, *FLAGS, *ADDED_COLUMNS)
@@ -114,7 +116,7 @@ def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The saved table keeps every raw column; the result shows those that cleaning changes or adds.
     """
     saved = save_cleaned(spark, data_dir, Workspace.open(spark, out_dir))
-    return saved.select("id", "case_number", "ts", *CODE_COLUMNS, *FLAGS, "beat", *AREAS, *COORDINATES, *DERIVED_COLUMNS)
+    return saved.select("id", "case_number", "ts", *REPAIRED_COLUMNS, *DERIVED_COLUMNS)
 
 
 def acquire_training_set(
@@ -147,13 +149,14 @@ def acquire_training_set(
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Account for every record that cleaning removes, and for the empty cells before and after it."""
     incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
-    cleaning = clean(with_time(incidents))
-    cells = [f"nanvl({name}, NULL)" if name in COORDINATES else name for name in INCIDENT_COLUMNS]
-    rows = F.count("*")
-    empty_cells = F.expr(" + ".join(f"count_if({cell} IS NULL)" for cell in cells))
+    # Of the columns that cleaning leaves alone, only the number of gaps has to travel through it.
+    other_gaps = _gaps(name for name in INCIDENT_COLUMNS if name not in REPAIRED_COLUMNS)
+    records = incidents.select("id", "case_number", "date", *REPAIRED_COLUMNS, other_gaps.alias("other_gaps"))
+    cleaning = clean(with_time(records).drop("date"))
+    rows, empty_cells = F.count("*"), total(_gaps(REPAIRED_COLUMNS) + F.col("other_gaps"))
     (n_raw, nulls_before), (n_cases, n_dated), (n_clean, nulls_after) = concurrently(
         spark,
-        incidents.agg(rows, empty_cells).first,
+        records.agg(rows, empty_cells).first,
         cleaning.cases.agg(rows, F.count("ts")).first,
         cleaning.rows.agg(rows, empty_cells).first,
     )
@@ -170,11 +173,25 @@ def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return frame_of(spark, [report.values()], ", ".join(f"{name} bigint" for name in report))
 
 
+def _gaps(columns: Iterable[str]) -> Column:
+    """How many of a row's `columns` are null or NaN."""
+    cells = [f"nanvl({name}, NULL)" if name in COORDINATES else name for name in columns]
+    return F.expr(" + ".join(f"CAST({cell} IS NULL AS INT)" for cell in cells))
+
+
 def recent_incidents(spark: SparkSession, data_dir: str, size: int = 50_000) -> DataFrame:
     """The newest `size` records, ranked from 1. Records without a valid date come last."""
-    records = with_time(read_table(spark, data_dir, "incidents")).select("id", "ts", "case_number", "primary_type")
-    newest = stage(records.where(among_newest(records, "ts", "id", size)))
-    ranked = with_row_index(newest, newest_first(), "place")
+    return _ranked_by_recency(with_time(read_table(spark, data_dir, "incidents")), size)
+
+
+def recent_incidents_any_form(spark: SparkSession, data_dir: str, size: int = 50_000) -> DataFrame:
+    """The newest `size` records when dates in all known forms count, not just those in the portal's own."""
+    return _ranked_by_recency(with_time_of_any_form(read_table(spark, data_dir, "incidents")), size)
+
+
+def _ranked_by_recency(records: DataFrame, size: int) -> DataFrame:
+    newest = records.where(among_newest(records, "ts", "id", size)).select("id", "ts", "case_number", "primary_type")
+    ranked = with_row_index(materialize(newest), newest_first(), "place")
     return ranked.select("id", (F.col("place") + 1).alias("recency_rank"), "ts", "case_number", "primary_type")
 
 
@@ -198,7 +215,7 @@ def impute_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_admin_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's beat, district, ward and community area, with gaps filled by the commonest nearby."""
     columns = ("beat", *AREAS)
-    gaps = F.expr(" + ".join(f"CAST({name} IS NULL AS INT)" for name in columns))
+    gaps = _gaps(columns)
     incidents = read_table(spark, data_dir, "incidents").select("id", *columns, gaps.alias("gaps_before"))
     filled = fit_modes(incidents, "beat", AREAS).apply(incidents)
     return filled.select("id", *columns, (F.col("gaps_before") - gaps).alias("n_filled"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import portal_time
+from blotter.functions.incident import in_city
 from blotter.functions.literals import doubles_sql
 from blotter.functions.numbers import chi_squared_tail, nan_to_null
 from blotter.functions.text import flag
@@ -16,10 +17,12 @@ from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import in_last_part
 from blotter.operators.sampling import sample_rows
 from blotter.operators.staging import materialize
-from blotter.operators.two_sample import MIN_VALUES, chi_squared, kolmogorov_smirnov, rate_shift, side_counts
-from blotter.plans.inputs import dated_incidents, feed_messages, usable_incidents
+from blotter.operators.two_sample import MIN_VALUES, as_sides, chi_squared, kolmogorov_smirnov, rate_shift, side_counts
+from blotter.plans.features import FEATURE_TABLE
+from blotter.plans.inputs import dated, dated_incidents, feed_messages, usable_incidents
 from blotter.session import concurrently
 from blotter.settings import COORDINATES
+from blotter.sources.files import first_existing
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
 
@@ -99,6 +102,24 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(sides)
 
 
+def snapshot_drift_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """The same report for the live feed's usable messages against the training baseline.
+
+    The baseline is the snapshot in `models_dir` or, failing that, the feature table there; the archive is not
+    read. Without `models_dir` a snapshot is drawn first.
+    """
+    if models_dir:
+        trained = Workspace.open(spark, models_dir)
+        baseline = spark.read.parquet(first_existing(spark, map(trained.path, (SNAPSHOT_TABLE, FEATURE_TABLE))))
+    else:
+        baseline = reference_snapshot(spark, data_dir)
+    feed = dated(feed_messages(spark, data_dir, "date", "arrest", *COORDINATES).where(in_city()))
+    # Training keeps positions as floats. Unless the feed is narrowed alike, a busy address looks like two.
+    position = [F.col(name).cast(baseline.schema[name].dataType) for name in COORDINATES]
+    columns = [*position, "hour", flag("arrest").alias("arrest")]
+    return _report(as_sides(baseline.select(*columns), feed.select(*columns)))
+
+
 def _report(sides: DataFrame) -> DataFrame:
     tests = drift_tests(overall_counts(sides, monitored_features(F.col("hour"))))
     return with_totals(with_rounded_figures(tests), features_drifted=F.count_if("drift_detected").cast("int"))
@@ -121,8 +142,8 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_and_feed(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
-    history = read_table(spark, data_dir, "incidents").select(*columns, F.lit(False).alias("is_current"))
-    return history.union(feed_messages(spark, data_dir, *columns).select(*columns, F.lit(True)))
+    history = read_table(spark, data_dir, "incidents").select(*columns)
+    return as_sides(history, feed_messages(spark, data_dir, *columns))
 
 
 def approx_coordinate_drift(
@@ -142,17 +163,17 @@ def approx_coordinate_drift(
     history, feed = concurrently(
         spark, summarize_history, lambda: _quantile_summary(feed_messages(spark, data_dir, *COORDINATES))
     )
-    rows = [(name, history[name]["n"], feed[name]["n"], _largest_gap(history[name], feed[name])) for name in COORDINATES]
+    rows = [(name, past["n"], feed[name]["n"], _largest_gap(past, feed[name])) for name, past in history.items()]
     return frame_of(spark, rows, "feature string, n_ref bigint, n_cur bigint, statistic double")
 
 
 def _quantile_summary(records: DataFrame) -> dict[str, dict]:
     shares = F.expr(doubles_sql((np.arange(SKETCH_QUANTILES) + 0.5) / SKETCH_QUANTILES))
     sketches = [
-        F.struct(F.count(value).alias("n"), F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("quantiles")).alias(name)
-        for name, value in place_features().items()
+        F.struct(F.count(value).alias("n"), F.percentile_approx(value, shares, SKETCH_ACCURACY).alias("quantiles"))
+        for value in place_features().values()
     ]
-    return records.agg(*sketches).first().asDict(recursive=True)
+    return records.agg(*sketches).toDF(*COORDINATES).first().asDict(recursive=True)
 
 
 def _largest_gap(first: dict, second: dict) -> float:

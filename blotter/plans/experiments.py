@@ -21,6 +21,7 @@ from blotter.sources.workspace import Workspace
 logger = logging.getLogger(__name__)
 
 UNNAMED_RUN = "unknown"
+NOT_AVAILABLE = "N/A"
 MIN_RUNS = 6
 
 # The model for which each kind of run is a candidate.
@@ -69,7 +70,8 @@ def save_run_export(runs: DataFrame, workspace: Workspace) -> DataFrame:
     records = runs.fillna({"run_name": UNNAMED_RUN}).withColumns({kind: logged_entries(kind) for kind in kinds})
     # The run id in the sort key lets the range partitioner split an experiment that holds most of the runs.
     ordered = records.orderBy("experiment", "run_name", "run_id")
-    saved = workspace.write_records("exports/runs", ordered.withColumns({kind: F.map_from_entries(kind) for kind in kinds}))
+    as_objects = {kind: F.map_from_entries(kind) for kind in kinds}
+    saved = workspace.write_records("exports/runs", ordered.withColumns(as_objects))
     n_read, n_saved = runs.count(), saved.count()
     if n_saved != n_read:
         raise VerificationError(f"Read {n_read} runs but exported {n_saved}.")
@@ -78,6 +80,13 @@ def save_run_export(runs: DataFrame, workspace: Workspace) -> DataFrame:
 
 def save_best_runs(runs: DataFrame, workspace: Workspace) -> DataFrame:
     """Pick each experiment's winners, save them as JSON and register the temporal ones."""
+    winners = materialize(_winners(runs))
+    workspace.write_records("exports/best_models", winners)
+    _register(winners.where("model = 'temporal_kmeans'").select("experiment", "run_id"), workspace)
+    return winners
+
+
+def _winners(runs: DataFrame) -> DataFrame:
     model, run_name = F.col("model"), F.col("run_name")
     candidates = runs.where(run_name.isin(*CANDIDATE_MODELS)).withColumn("model", translate(run_name, CANDIDATE_MODELS))
     scored = with_computed(candidates, "score", logged_metric(translate(run_name, HEADLINE_METRICS)))
@@ -88,10 +97,7 @@ def save_best_runs(runs: DataFrame, workspace: Workspace) -> DataFrame:
     )
     # Geographic runs compete by silhouette; of the others the newest wins.
     order = [F.when(model == "geo", F.col("score")).desc(), *_newest_first()]
-    winners = materialize(first_per_group(eligible, ["experiment", "model"], order).drop("start_time"))
-    workspace.write_records("exports/best_models", winners)
-    _register(winners.where(model == "temporal_kmeans").select("experiment", "run_id"), workspace)
-    return winners
+    return first_per_group(eligible, ["experiment", "model"], order).drop("start_time")
 
 
 def _register(winners: DataFrame, workspace: Workspace) -> None:
@@ -100,7 +106,8 @@ def _register(winners: DataFrame, workspace: Workspace) -> None:
     if workspace.names_in(REGISTRY_TABLE):
         latest = first_per_group(workspace.read_table(REGISTRY_TABLE), ["experiment"], [F.desc("version")])
         compared = winners.join(latest.withColumnRenamed("run_id", "latest_run"), "experiment", "left")
-        entries = compared.where("NOT run_id <=> latest_run").selectExpr(*winners.columns, "nvl(version, 0) + 1 AS version")
+        changed = compared.where("NOT run_id <=> latest_run")
+        entries = changed.selectExpr(*winners.columns, "coalesce(version, 0) + 1 AS version")
     entries.write.mode("append").parquet(workspace.path(REGISTRY_TABLE))
 
 
@@ -114,6 +121,25 @@ def best_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return save_best_runs(read_table(spark, data_dir, "experiment_runs"), Workspace.open(spark, out_dir))
 
 
+def best_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning runs as the dashboard lists them: readable names, a formatted score and a shortened id."""
+
+    def readable(column: str) -> Column:
+        return F.initcap(F.translate(column, "_", " "))
+
+    score = F.col("score")
+    variance = F.format_string("Cumulative Variance: %.1f%%", score * 100)
+    headline = F.when(F.col("model") == "pca", variance).otherwise(F.format_string("Silhouette: %.4f", score))
+    return _winners(read_table(spark, data_dir, "experiment_runs")).select(
+        "run_id",
+        readable("experiment").alias("experiment_label"),
+        readable("model").alias("model_label"),
+        F.when(score.isNotNull(), headline).otherwise(NOT_AVAILABLE).alias("score_label"),
+        F.coalesce(F.col("size").cast("string"), F.lit(NOT_AVAILABLE)).alias("size_label"),
+        F.concat(F.left("run_id", F.lit(8)), F.lit("...")).alias("run_label"),
+    )
+
+
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run of each kind in each experiment, with the metric that matters for it."""
     runs = read_table(spark, data_dir, "experiment_runs").fillna({"run_name": UNNAMED_RUN}).drop("params")
@@ -175,5 +201,5 @@ def logged_elbow_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = sweeps.select("run_id", "experiment", "run_name", F.inline(logged_entries("metrics")))
     points = entries.where(F.col("name").rlike(r"^(silhouette|inertia)_k[1-9]\d{0,3}\z"))
     k = F.substring_index("name", "_k", -1).try_cast("int").alias("k")
-    curves = [F.max(F.when(F.col("name").startswith(curve), F.col("value"))).alias(curve) for curve in ("silhouette", "inertia")]
+    curves = [F.expr(f"max(value) FILTER (WHERE name LIKE '{name}%') AS {name}") for name in ("silhouette", "inertia")]
     return points.groupBy("run_id", k, "experiment", "run_name").agg(*curves)

@@ -89,7 +89,8 @@ def save_features(records: DataFrame, data_dir: str, workspace: Workspace) -> Da
 
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature job. The saved table keeps the input columns; the result shows the added ones."""
-    incidents = read_table(spark, data_dir, "incidents", required=("id", "case_number", "date", "primary_type", *COORDINATES))
+    required = ("id", "case_number", "date", "primary_type", *COORDINATES)
+    incidents = read_table(spark, data_dir, "incidents", required)
     saved = save_features(dated(incidents.where(in_city())), data_dir, Workspace.open(spark, out_dir))
     return saved.select("id", "case_number", *TIME_FEATURES, *POSITION_FEATURES, "severity")
 
@@ -114,7 +115,8 @@ def with_fitted_features(records: DataFrame, workspace: Workspace) -> DataFrame:
 def feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the features: their ranges, the unit-circle identity, and continuity across midnight."""
     incidents = usable_incidents(spark, data_dir)
-    features = with_severity(incidents, data_dir).withColumns(cycle_features() | Bounds.fit(incidents).scaled_position())
+    added = cycle_features() | Bounds.fit(incidents).scaled_position()
+    features = with_severity(incidents, data_dir).withColumns(added)
 
     def on_unit_circle(feature: str) -> str:
         sine, cosine = (f"{feature.partition('_')[0]}_{wave}" for wave in ("sin", "cos"))

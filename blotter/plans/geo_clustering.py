@@ -22,7 +22,7 @@ from blotter.operators.staging import materialize
 from blotter.operators.ward import merge_cells, with_cell_cluster
 from blotter.plans.inputs import city_points
 from blotter.plans.sweeps import sweep
-from blotter.plans.zones import Places, distinct_positions, keyed_by_cluster, risk_profiles
+from blotter.plans.zones import Places, distinct_positions, keyed_by_cluster, labels_table, risk_profiles
 from blotter.session import concurrently
 from blotter.settings import COORDINATES, SEED
 from blotter.sources.run_log import RunLog
@@ -53,15 +53,11 @@ class Clustering:
     metrics: dict
 
 
-def labels_table(algorithm: str) -> str:
-    return f"geographic/{algorithm}_labels"
-
-
 def fit_zones(places: Places, k: int = N_ZONES) -> Centres:
     """The k-means centres; fewer than `k` only if there are fewer distinct positions."""
     k = min(k, places.cells.num_rows)
     if not k:
-        return Centres.numbered(COORDINATES, np.empty((0, len(COORDINATES))))
+        return Centres.none(COORDINATES)
     return fit_kmeans(places.positions, places.cells, COORDINATES, [k], CENTRE_TOLERANCE)[k].centres
 
 
@@ -161,7 +157,8 @@ def _record(log: RunLog, algorithm: str, params: dict, metrics: dict) -> None:
 
 def train_geo_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_ZONES) -> DataFrame:
     """Fit `k` zones to all incident positions; save the labels, the metrics and the model with its risk profile."""
-    return run_kmeans(Places.of(city_points(spark, data_dir)), data_dir, RunLog(Workspace.open(spark, out_dir)), k).labels
+    log = RunLog(Workspace.open(spark, out_dir))
+    return run_kmeans(Places.of(city_points(spark, data_dir)), data_dir, log, k).labels
 
 
 def geo_hierarchical_clusters(

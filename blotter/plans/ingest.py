@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
 from blotter.functions.dates import portal_time
-from blotter.functions.formats import csv_field_count, csv_record, decoded, is_utf8
+from blotter.functions.formats import csv_record, csv_text, decoded, is_utf8, without_quoted_fields
 from blotter.functions.text import column_name, decimal_number
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import with_totals
@@ -143,12 +143,19 @@ def _audit(downloads: Downloads) -> DataFrame:
     )
 
 
+def _with_field_count(lines: DataFrame) -> DataFrame:
+    """Add `n_fields`, the number of fields in each line's `text`, which is null if its quoting is broken."""
+    bare = with_computed(lines, "bare", without_quoted_fields(F.col("text")))
+    commas = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(",")))
+    return bare.withColumn("n_fields", F.when(~F.col("bare").contains('"'), commas + 1)).drop("bare")
+
+
 def _malformed_lines(downloads: Downloads) -> DataFrame:
     headed = downloads.files.where("header IS NOT NULL")
     widths = as_lookup(headed.select("file_id", F.size(F.split("header", ",")).alias("n_expected")))
     # Commas and quotes are the same bytes in both encodings, and Latin-1 can read any byte.
-    n_fields = csv_field_count(decoded("line", is_latin_1=F.lit(True)))
-    counted = with_computed(downloads.lines.join(widths, "file_id"), "n_fields", n_fields)
+    text = decoded("line", is_latin_1=F.lit(True))
+    counted = _with_field_count(downloads.lines.join(widths, "file_id").withColumn("text", text))
     reason = F.when(F.col("n_fields").isNull(), "broken_quoting").otherwise("too_many_fields")
     return counted.where("n_fields IS NULL OR n_fields > n_expected").select(
         "line_id", "file_id", reason.alias("reason"), "n_fields", "n_expected", "line"
@@ -158,18 +165,22 @@ def _malformed_lines(downloads: Downloads) -> DataFrame:
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The typed records in the well-formed `lines` of the audited `files`."""
     places = F.transform(F.lit(list(INCIDENT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = as_lookup(files.select("file_id", "encoding", F.size("names").alias("width"), places.alias("places")))
+    layouts = files.select("file_id", "encoding", F.size("names").alias("width"), places.alias("places"))
     widest = layouts.agg(F.max("width")).first()[0] or 1
 
     text = decoded("line", is_latin_1=F.col("encoding") == "latin-1")
-    sound = lines.where(F.length("line") > 0).join(layouts, "file_id").where(csv_field_count(text) <= F.col("width"))
-    fields = with_computed(sound, "record", csv_record(text, widest)).withColumn("fields", F.array("record.*"))
-    named = [f"nullif(fields[places[{index}]], '') AS {name}" for index, name in enumerate(INCIDENT_COLUMNS)]
-    return fields.selectExpr("file_id", *named).select("file_id", *map(_typed, INCIDENT_COLUMNS))
+    texts = lines.where(F.length("line") > 0).join(as_lookup(layouts), "file_id").withColumn("text", text)
+    sound = _with_field_count(texts).where("n_fields <= width")
+    fields = with_computed(sound, "record", csv_record(F.col("text"), widest)).withColumn("fields", F.array("record.*"))
+    # Picking the fields in a generator keeps their conversion in a method that is small enough to be compiled.
+    named = ", ".join(f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(INCIDENT_COLUMNS))
+    picked = fields.selectExpr("file_id", f"inline(array(struct({named})))")
+    return picked.select("file_id", *map(_typed, INCIDENT_COLUMNS))
 
 
 def _typed(name: str) -> Column:
     if name == "date":
         return portal_time(name).alias(name)
-    text, kind = F.col(name), INCIDENT_TYPES[name]
-    return (decimal_number(text) if kind == "double" else text.try_cast(kind)).alias(name)
+    if INCIDENT_TYPES[name] == "double":
+        return decimal_number(F.col(name)).alias(name)
+    return csv_text(F.col(name)).try_cast(INCIDENT_TYPES[name]).alias(name)

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import MissingArtifactError
-from blotter.functions.dates import TIME_FEATURES, calendar_fields, portal_time
+from blotter.functions.dates import TIME_FEATURES, calendar_fields, mixed_time, portal_time
 from blotter.functions.incident import in_city
-from blotter.functions.text import flag
+from blotter.functions.text import flag, trimmed
 from blotter.operators.bounded import fetch
 from blotter.operators.centres import Centres
 from blotter.operators.staging import with_computed
@@ -23,6 +23,12 @@ def with_time(records: DataFrame) -> DataFrame:
     return with_computed(records, "ts", portal_time("date"))
 
 
+def with_time_of_any_form(records: DataFrame) -> DataFrame:
+    """Add `ts` and `form`, read from `date`, once trimmed, in whichever known form it has."""
+    texts = with_time(records.withColumn("date", trimmed(F.col("date"))))
+    return texts.select(*records.columns, F.inline(F.array(mixed_time("date", F.col("ts")))))
+
+
 def dated(records: DataFrame) -> DataFrame:
     """The records with a valid date, with `ts` and its calendar fields."""
     return with_time(records).where("ts IS NOT NULL").withColumns(calendar_fields("ts"))

@@ -28,7 +28,8 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str, accuracy: int
         F.count("*").alias("n_events"),
         F.percentile_approx("latency_s", list(PERCENTILES.values()), accuracy).alias("percentiles"),
     )
-    return hours.withColumns({name: F.col("percentiles")[index] for index, name in enumerate(PERCENTILES)}).drop("percentiles")
+    percentiles = [F.col("percentiles")[index].alias(name) for index, name in enumerate(PERCENTILES)]
+    return hours.select("endpoint", "hour_start", "n_events", *percentiles)
 
 
 def latency_density(spark: SparkSession, data_dir: str, cut_off: float = 0.995) -> DataFrame:

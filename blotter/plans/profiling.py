@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import mixed_time
 from blotter.functions.incident import in_city
 from blotter.functions.numbers import nan_to_null, percentage
-from blotter.functions.text import is_flag, trimmed
+from blotter.functions.text import is_flag
 from blotter.operators.bounded import as_lookup, frame_of
 from blotter.operators.groups import value_counts
 from blotter.operators.ordering import with_index_in_group
-from blotter.plans.inputs import FLAGS, with_time
+from blotter.plans.inputs import FLAGS, with_time, with_time_of_any_form
 from blotter.session import concurrently
 from blotter.sources.tables import read_table
 
@@ -55,7 +54,7 @@ def diagnose_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the flags and the offence type, with its count, share and place in sorted order."""
     counts = value_counts(read_table(spark, data_dir, "incidents"), [*FLAGS, "primary_type"])
-    placed = with_index_in_group(counts, "column_name", "value", "place")
+    placed = with_index_in_group(counts, ["column_name"], "value", "place")
     totals = as_lookup(placed.groupBy("column_name").agg(F.sum("n").alias("n_values")))
     return placed.join(totals, "column_name").select(
         *counts.columns, percentage("n", "n_values").alias("share_pct"), (F.col("place") + 1).alias("position")
@@ -103,5 +102,4 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incident's time, read from whichever known form its date has, and the name of that form."""
-    texts = read_table(spark, data_dir, "incidents").select("id", trimmed(F.col("date")).alias("text"))
-    return texts.select("id", F.inline(F.array(mixed_time("text"))))
+    return with_time_of_any_form(read_table(spark, data_dir, "incidents")).select("id", "ts", "form")

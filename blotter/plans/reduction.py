@@ -11,6 +11,7 @@ from blotter.operators.centres import with_nearest
 from blotter.operators.moments import Moments, fit_moments, principal_axes
 from blotter.operators.sampling import sample_rows
 from blotter.operators.staging import materialize
+from blotter.operators.tsne import tsne
 from blotter.plans.features import MODEL_FEATURES, feature_matrix
 from blotter.plans.inputs import geo_model, time_model
 from blotter.settings import SEED
@@ -49,7 +50,8 @@ def save_projection(features: DataFrame, log: RunLog) -> DataFrame:
     """Project `features`; save the projection, a scatter sample and the explained variance; log the fit."""
     components, workspace = Components.fit(features), log.workspace
     projection = workspace.write_table(PROJECTION_TABLE, features.select("id", *components.scores()))
-    workspace.write_table("reduction/scatter_sample", sample_rows(projection.select("id", "pc1", "pc2"), "id", SAMPLE_SIZE))
+    scatter = sample_rows(projection.select("id", "pc1", "pc2"), "id", SAMPLE_SIZE)
+    workspace.write_table("reduction/scatter_sample", scatter)
     explained = float(components.variance_ratios.sum())
     params = {"n_components": N_COMPONENTS, "n_samples": components.moments.n, "variance_target": VARIANCE_TARGET}
     metrics = {
@@ -101,11 +103,32 @@ def _with_served_clusters(features: DataFrame, data_dir: str) -> DataFrame:
     return features
 
 
-def embedding_input(spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = SAMPLE_SIZE) -> DataFrame:
+def embedding_input(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = SAMPLE_SIZE
+) -> DataFrame:
     """A sample of the standardised features, rotated onto its own principal axes, to make an embedding from."""
     return _save_embedding_input(feature_matrix(spark, data_dir), Workspace.open(spark, out_dir), size)
 
 
+def tsne_embedding(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    size: int = SAMPLE_SIZE,
+    perplexity: float = 30.0,
+    iterations: int = 1_000,
+) -> DataFrame:
+    """Embed a sample of the incidents in the plane by t-SNE, to see how well their clusters separate."""
+    workspace = Workspace.open(spark, out_dir)
+    sample = _save_embedding_input(feature_matrix(spark, data_dir), workspace, size)
+    embedding, divergence = tsne(sample, perplexity, iterations)
+    saved = workspace.write_table("reduction/tsne", embedding)
+    params = {"perplexity": perplexity, "n_iter": iterations, "n_samples": saved.count()}
+    workspace.write_document("reduction/tsne_metrics.json", {**params, "kl_divergence": divergence})
+    RunLog(workspace).record(EXPERIMENT, "tsne", params, {"kl_divergence": divergence})
+    return saved
+
+
 def _save_embedding_input(features: DataFrame, workspace: Workspace, size: int) -> DataFrame:
     standardised = features.withColumns(fit_moments(features, MODEL_FEATURES).z_scores())
     sample = materialize(sample_rows(standardised.select("id", *MODEL_FEATURES), "id", size))

@@ -31,7 +31,12 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = (
         with_flags(dated_incidents(spark, data_dir))
         .groupBy("primary_type", "hour", "season")
-        .agg(*_counts(), F.count_if("is_weekend").alias("weekend"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .agg(
+            *_counts(),
+            F.count_if("is_weekend").alias("weekend"),
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+        )
     )
     sums = [F.sum(name).alias(name) for name in ("n", *FLAGS, "weekend")]
     margins = cells.groupingSets([["primary_type"], ["hour"], ["season"]], "primary_type", "hour", "season").agg(
@@ -113,7 +118,8 @@ def type_share_top_ten(spark: SparkSession, data_dir: str, slices: int = 10) ->
     n_all = leaders[0].n_all if leaders else 0
     rows = [(place, leader.primary_type, leader.n) for place, leader in enumerate(leaders, 1)]
     rows.append((slices + 1, "Others", n_all - sum(leader.n for leader in leaders)))
-    return frame_of(spark, rows, "slice int, label string, n bigint").withColumn("share_pct", percentage("n", F.lit(n_all)))
+    pie = frame_of(spark, rows, "slice int, label string, n bigint")
+    return pie.withColumn("share_pct", percentage("n", F.lit(n_all)))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +198,7 @@ def severity_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_density_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth time-of-day curve per severity band, to show whether grave incidents peak at other hours."""
     incidents = with_severity(dated_incidents(spark, data_dir), data_dir)
-    banded = incidents.select(severity_band(F.col("severity")).alias("band"), F.col("hour").cast("double").alias("value"))
+    banded = incidents.withColumns({"band": severity_band(F.col("severity")), "value": F.col("hour").cast("double")})
     counts = materialize(banded.where("band IS NOT NULL").groupBy("band", "value").agg(F.count("*").alias("n")))
     last_hour = frame_of(spark, [(band, 23.0) for band in SEVERITY_BANDS], "band string, top double")
     return density_curves(counts, "band", last_hour)

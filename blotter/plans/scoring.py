@@ -47,13 +47,13 @@ class ZoneRelease:
         return cls(SERVED_VERSION, geo_model(spark, data_dir), read_table(spark, data_dir, "served_profiles"))
 
     @classmethod
-    def trained(cls, workspace: Workspace) -> "ZoneRelease":
-        model = workspace.read_document(GEO_MODEL)
+    def trained(cls, spark: SparkSession, models_dir: str) -> "ZoneRelease":
+        model = Workspace.open(spark, models_dir).read_document(GEO_MODEL)
         rows = [
             (model["version"], int(cluster), *[profile[name] for name in PROFILE_FIELDS])
             for cluster, profile in model["profile"].items()
         ]
-        profiles = frame_of(workspace.spark, rows, SCHEMAS["served_profiles"])
+        profiles = frame_of(spark, rows, SCHEMAS["served_profiles"])
         return cls(model["version"], Centres.from_document(model["centres"]), profiles)
 
 
@@ -84,7 +84,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(F.isnull("given"), "bad_body")
         .otherwise(F.nullif(failing, F.lit("")))
     )
-    return fields.withColumn("reason", reason).withColumn("body", F.when(F.isnotnull("reason"), F.col("body"))).drop("given")
+    judged = fields.withColumn("reason", reason).drop("given")
+    return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
 def refused(checked: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def with_profile(zoned: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add `status` and the profile of each row's `model_version` and `cluster_id`."""
     answers = profiles.fillna(PROFILE_DEFAULTS).withColumn("status", F.lit("ok"))
     unanswered = F.when(F.isnull("model_version"), "no_model").otherwise("no_profile")
-    return zoned.join(answers, ["model_version", "cluster_id"], "left").withColumn("status", F.coalesce("status", unanswered))
+    profiled = zoned.join(answers, ["model_version", "cluster_id"], "left")
+    return profiled.withColumn("status", F.coalesce("status", unanswered))
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +127,7 @@ def score_geo_requests(
 
     The served model answers, or the one that a training job published in `models_dir`.
     """
-    release = ZoneRelease.trained(Workspace.open(spark, models_dir)) if models_dir else ZoneRelease.served(spark, data_dir)
+    release = ZoneRelease.trained(spark, models_dir) if models_dir else ZoneRelease.served(spark, data_dir)
     checked = _checked_once(read_table(spark, data_dir, "api_requests").where("endpoint = 'geographic'"))
     zoned = with_nearest(with_position(accepted(checked)), release.centres)
     scored = with_profile(zoned.withColumn("model_version", F.lit(release.version)), release.profiles).select(

@@ -5,6 +5,7 @@ them, and every fit and score on the weighted slots is exact for the incidents t
 """
 
 import logging
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -83,7 +84,7 @@ def run_temporal_kmeans(records: DataFrame, log: RunLog, k: int = N_PATTERNS) ->
 
 def _fit_patterns(spark: SparkSession, slots: pa.Table, k: int) -> Centres:
     if not k:
-        return Centres.numbered(TIME_FEATURES, np.empty((0, len(TIME_FEATURES))))
+        return Centres.none(TIME_FEATURES)
     return fit_kmeans(spark.createDataFrame(slots), slots, TIME_FEATURES, [k], CENTRE_TOLERANCE)[k].centres
 
 
@@ -115,7 +116,9 @@ def _has_sound_patterns(labels: DataFrame, k: int) -> bool:
     return is_sound
 
 
-def train_temporal_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_PATTERNS) -> DataFrame:
+def train_temporal_kmeans(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_PATTERNS
+) -> DataFrame:
     """The whole temporal job: learn `k` activity patterns and save the model, labels and metrics."""
     return run_temporal_kmeans(dated_incidents(spark, data_dir), RunLog(Workspace.open(spark, out_dir)), k)
 
@@ -124,7 +127,8 @@ def temporal_elbow_sweep(spark: SparkSession, data_dir: str, out_dir: str | None
     """Fit 2 to `max_k` patterns and compare the best by silhouette with the chosen number."""
     slots = count_slots(dated_incidents(spark, data_dir))
     results = sweep(spark.createDataFrame(slots), slots, TIME_FEATURES, max_k, CENTRE_TOLERANCE)
-    results.save(RunLog(Workspace.open(spark, out_dir)), EXPERIMENT, "temporal_elbow", best_k_metric="best_k_by_silhouette")
+    log = RunLog(Workspace.open(spark, out_dir))
+    results.save(log, EXPERIMENT, "temporal_elbow", best_k_metric="best_k_by_silhouette")
     return results.to_frame(spark).withColumn("is_chosen", F.col("k") == N_PATTERNS)
 
 
@@ -142,7 +146,7 @@ def cluster_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which hours each served pattern is active, as shares that don't depend on the pattern's size."""
     model, slots = time_model(spark, data_dir), count_slots(dated_incidents(spark, data_dir))
     cell = ["cluster_id", "hour"]
-    cells = frame_of(spark, [(cluster, hour) for cluster in model.ids for hour in range(24)], "cluster_id bigint, hour int")
+    cells = frame_of(spark, product(model.ids, range(24)), "cluster_id bigint, hour int")
     counts = cells.join(with_nearest(spark.createDataFrame(slots), model), cell, "left")
     share = F.try_divide("n", F.sum("n").over(Window.partitionBy("cluster_id")))
     return counts.groupBy(*cell).agg(total("weight").alias("n")).withColumn("share", F.coalesce(share, F.lit(0.0)))

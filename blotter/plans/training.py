@@ -16,6 +16,7 @@ from blotter.operators.bounded import frame_of
 from blotter.operators.centres import with_nearest
 from blotter.operators.groups import first_per_group, without_keys_in
 from blotter.operators.staging import stage
+from blotter.operators.two_sample import as_sides
 from blotter.plans import geo_clustering
 from blotter.plans.cleaning import CLEANED_TABLE, save_cleaned
 from blotter.plans.drift import RETRAIN_P_VALUE, drift_tests, overall_counts, place_features, save_snapshot
@@ -24,7 +25,7 @@ from blotter.plans.features import FEATURE_TABLE, save_features
 from blotter.plans.inputs import dated, geo_model
 from blotter.plans.reduction import PROJECTION_TABLE, save_projection
 from blotter.plans.time_patterns import TIME_LABELS, run_temporal_kmeans
-from blotter.plans.zones import Places
+from blotter.plans.zones import Places, labels_table
 from blotter.settings import COORDINATES
 from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table
@@ -73,9 +74,9 @@ class Training:
     def results(self) -> DataFrame:
         """Every cleaned incident with its labels and components, joined by id from the saved tables."""
         label_tables = {
-            "geo_cluster": geo_clustering.labels_table("kmeans"),
-            "density_cluster": geo_clustering.labels_table("dbscan"),
-            "hierarchy_cluster": geo_clustering.labels_table("hierarchical"),
+            "geo_cluster": labels_table("kmeans"),
+            "density_cluster": labels_table("dbscan"),
+            "hierarchy_cluster": labels_table("hierarchical"),
             "time_cluster": TIME_LABELS,
         }
         rows = self.features.select("id", "case_number", "severity")
@@ -130,8 +131,9 @@ def retrain_on_drift(spark: SparkSession, data_dir: str, out_dir: str | None = N
     else:
         centres = geo_model(spark, data_dir)
     sizes = dict(with_nearest(points, centres).groupBy("cluster_id").count().collect())
-    rows = [(cluster, *centre, sizes.get(cluster, 0), retrained) for cluster, centre in zip(centres.ids, centres.points)]
-    return frame_of(spark, rows, "cluster_id bigint, latitude double, longitude double, n_points bigint, retrained boolean")
+    rows = [(zone, *centre, sizes.get(zone, 0), retrained) for zone, centre in zip(centres.ids, centres.points)]
+    schema = "cluster_id bigint, latitude double, longitude double, n_points bigint, retrained boolean"
+    return frame_of(spark, rows, schema)
 
 
 def _history_and_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,5 +142,4 @@ def _history_and_new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     history, feed = read_table(spark, data_dir, "incidents"), read_table(spark, data_dir, "incident_feed")
     latest = first_per_group(feed, ["id"], [F.desc("received_at"), F.desc("message_id")])
     new = stage(without_keys_in(latest.where(in_city()).select(*columns), history, "id"))
-    old = history.where(in_city()).select(*columns)
-    return old.withColumn("is_current", F.lit(False)).union(new.withColumn("is_current", F.lit(True)))
+    return as_sides(history.where(in_city()).select(*columns), new)

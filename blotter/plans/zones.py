@@ -12,14 +12,15 @@ from blotter.functions.dates import hour_span_label
 from blotter.functions.incident import risk_level
 from blotter.functions.text import flag, or_unknown
 from blotter.operators import kmeans
-from blotter.operators.bounded import fetch, frame_of
+from blotter.operators.bounded import as_lookup, fetch, frame_of
 from blotter.operators.centres import Centres, with_nearest, with_nearest_in_each
 from blotter.operators.cluster_quality import cluster_shapes, mean_silhouettes, with_silhouette
+from blotter.operators.dbscan import NOISE
 from blotter.operators.grid import Grid, fit_grid
 from blotter.operators.groups import commonest, top_per_group
 from blotter.operators.sampling import sample_rows
 from blotter.operators.staging import materialize
-from blotter.plans.inputs import MAX_CENTRES, city_points, geo_model, geo_models, usable_incidents, with_severity
+from blotter.plans.inputs import MAX_CENTRES, city_points, dated, geo_model, geo_models, with_flags, with_severity
 from blotter.settings import COORDINATES, SERVED_VERSION, SILHOUETTE_TARGET
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
@@ -101,12 +102,29 @@ def keyed_by_cluster(profiles: pa.Table) -> dict[str, dict[int, dict]]:
     return versions
 
 
+def labels_table(algorithm: str) -> str:
+    """Where training saves the labels of `kmeans`, `dbscan` or `hierarchical`."""
+    return f"geographic/{algorithm}_labels"
+
+
+def zoned_incidents(spark: SparkSession, data_dir: str, models_dir: str | None, algorithm: str) -> DataFrame:
+    """Incidents with their `cluster_id`: by the served model, or as `algorithm` labelled them in `models_dir`.
+
+    Saved labels are joined by id and bring the position that was clustered. Noise is left out.
+    """
+    if not models_dir:
+        return with_nearest(city_points(spark, data_dir), geo_model(spark, data_dir))
+    saved = Workspace.open(spark, models_dir).read_table(labels_table(algorithm)).where(F.col("cluster") != NOISE)
+    labels = saved.select("id", *COORDINATES, F.col("cluster").cast("bigint").alias("cluster_id"))
+    return labels.join(read_table(spark, data_dir, "incidents").drop(*COORDINATES), "id", "left")
+
+
 def assign_geo_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, version: str = SERVED_VERSION
 ) -> DataFrame:
     """Label every incident in the city with its zone and its distance, in degrees, from the zone's centre."""
     labelled = with_nearest(city_points(spark, data_dir), geo_model(spark, data_dir, version))
-    labels = labelled.select("id", "case_number", *COORDINATES, "cluster_id", F.sqrt("squared_distance").alias("distance"))
+    labels = labelled.selectExpr("id", "case_number", *COORDINATES, "cluster_id", "sqrt(squared_distance) AS distance")
     return Workspace.open(spark, out_dir).write_table("zones/labels", labels)
 
 
@@ -117,9 +135,28 @@ def cluster_risk_profile(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.createDataFrame(profiles)
 
 
-def hotspot_cards(spark: SparkSession, data_dir: str, cards: int = 4) -> DataFrame:
+def zone_map_points(
+    spark: SparkSession,
+    data_dir: str,
+    primary_type: str | None = None,
+    size: int = 2_000,
+    models_dir: str | None = None,
+    algorithm: str = "kmeans",
+) -> DataFrame:
+    """The markers of the zone map: a sample of the incidents, or of one offence type, with their zone's volume."""
+    incidents = zoned_incidents(spark, data_dir, models_dir, algorithm)
+    zoned = incidents.select("id", *COORDINATES, "primary_type", "cluster_id")
+    if primary_type is not None:
+        zoned = zoned.where(F.col("primary_type") == primary_type)
+    volumes = as_lookup(zoned.groupBy("cluster_id").agg(F.count("*").alias("zone_count")))
+    return sample_rows(zoned, "id", size).join(volumes, "cluster_id").select(*zoned.columns, "zone_count")
+
+
+def hotspot_cards(
+    spark: SparkSession, data_dir: str, cards: int = 4, models_dir: str | None = None, algorithm: str = "kmeans"
+) -> DataFrame:
     """The busiest zones, overall and for every offence type, with peak hour, main offence and arrest rate."""
-    labelled = with_nearest(usable_incidents(spark, data_dir), geo_model(spark, data_dir))
+    labelled = with_flags(dated(zoned_incidents(spark, data_dir, models_dir, algorithm)))
     counts = labelled.groupBy(or_unknown("primary_type").alias("primary_type"), "cluster_id", "hour").agg(
         F.count("*").alias("n"), F.count_if("arrest").alias("arrests")
     )
@@ -138,7 +175,9 @@ def hotspot_cards(spark: SparkSession, data_dir: str, cards: int = 4) -> DataFra
     )
     busiest = top_per_group(zones, ["crime_filter"], [F.desc("crime_count"), "cluster_id"], cards)
     label = hour_span_label(F.col("peak_hour")).alias("peak_label")
-    return busiest.select("crime_filter", "place", "cluster_id", "crime_count", "peak_hour", label, "top_crime", "arrest_rate")
+    return busiest.select(
+        "crime_filter", "place", "cluster_id", "crime_count", "peak_hour", label, "top_crime", "arrest_rate"
+    )
 
 
 def model_profile_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,14 +222,16 @@ def approx_geo_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
         (version, places.n_points, n_clusters.get(version, 0), score, (score or 0) > SILHOUETTE_TARGET)
         for version, score in mean_silhouettes(cells, COORDINATES, models).items()
     ]
-    return frame_of(spark, rows, "model_version string, n_points bigint, n_clusters int, silhouette double, target_met boolean")
+    schema = "model_version string, n_points bigint, n_clusters int, silhouette double, target_met boolean"
+    return frame_of(spark, rows, schema)
 
 
 def silhouette_plot_sample(spark: SparkSession, data_dir: str, size: int = 3_000) -> DataFrame:
     """The bars of the silhouette plot: exact scores within a sample, ranked inside each zone."""
     sample = sample_rows(city_points(spark, data_dir).select("id", *COORDINATES), "id", size)
     labelled = with_nearest_in_each(sample.withColumn("weight", F.lit(1)), {"served": geo_model(spark, data_dir)})
-    scored = with_silhouette(labelled, COORDINATES).withColumn("n_drawn", F.count("*").over(Window.partitionBy("model")))
+    n_drawn = F.count("*").over(Window.partitionBy("model"))
+    scored = with_silhouette(labelled, COORDINATES).withColumn("n_drawn", n_drawn)
     place = F.row_number().over(Window.partitionBy("model", "cluster_id").orderBy("silhouette", "id"))
     plotted = scored.where(F.col("silhouette").isNotNull() & (F.col("n_drawn") >= MIN_PLOTTED_ROWS))
     return plotted.select("id", *COORDINATES, "cluster_id", "silhouette", place.alias("place"))
@@ -204,5 +245,8 @@ def refit_geo_centroids(spark: SparkSession, data_dir: str, tolerance: float = 0
     final = kmeans.assign(positions, {k: last.moved_centres()})[k]
     moved = np.linalg.norm(final.centres.points - start.points, axis=1)
     rows = zip(start.ids, *final.centres.points.T, moved, final.sizes, final.inertias, [last.iteration] * k)
-    schema = "cluster_id bigint, latitude double, longitude double, moved double, n_points bigint, inertia double, rounds int"
+    schema = (
+        "cluster_id bigint, latitude double, longitude double, moved double, n_points bigint, inertia double, "
+        "rounds int"
+    )
     return frame_of(spark, rows, schema)

@@ -5,11 +5,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.functions.formats import CSV_QUOTING
 from blotter.sources.workspace import Workspace
 
 RFC_4180 = {
+    **CSV_QUOTING,
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",

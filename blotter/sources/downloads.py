@@ -48,7 +48,8 @@ class Downloads:
         listed = frame_of(spark, enumerate(list_files(spark, folder), 1), "file_id bigint, path string")
         lines = lines.join(as_lookup(first_lines.withColumn("path", path).join(listed, "path")), "uri")
 
-        headers = lines.where("line_id = header_id").select("file_id", decoded("line", ~is_utf8("line")).alias("header"))
+        header = decoded("line", is_latin_1=~is_utf8("line"))
+        headers = lines.where("line_id = header_id").select("file_id", header.alias("header"))
         files = listed.join(headers, "file_id", "left").select(
             "file_id",
             F.regexp_extract("path", "(.*)/", 1).alias("folder"),

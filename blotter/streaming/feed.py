@@ -85,7 +85,8 @@ def stream_monthly_drift(
     baseline = stage(history.groupBy("feature", "value").agg(F.count("value").alias("ref")))
 
     feed = job.read(data_dir, "incident_feed").select("message_id", "received_at", "date", "arrest", *COORDINATES)
-    messages = job.once_each(feed, "message_id", "received_at").withColumn("month_start", F.trunc("received_at", "month"))
+    month_start = F.trunc("received_at", "month")
+    messages = job.once_each(feed, "message_id", "received_at").withColumn("month_start", month_start)
     keys = ["month_start", "feature", "value"]
     counts = feature_values(messages, features, ["month_start"]).groupBy(*keys).agg(F.count("value").alias("cur"))
     month_counts = KeyedTable(job.workspace, "counts", counts.schema, keys)
@@ -95,7 +96,7 @@ def stream_monthly_drift(
         changed = month_counts.upsert(batch, batch_id)
         months = [row.month_start for row in changed.select("month_start").distinct().collect()]
         if months:
-            current = month_counts.read().where(F.col("month_start").isin(months))
+            current = materialize(month_counts.read().where(F.col("month_start").isin(months)))
             past = baseline.withColumn("month_start", F.explode(F.lit(months)))
             reports.upsert(_monthly_reports(past, current), batch_id)
 
@@ -104,8 +105,7 @@ def stream_monthly_drift(
 
 
 def _monthly_reports(past: DataFrame, current: DataFrame) -> DataFrame:
-    sides = past.unionByName(current, allowMissingColumns=True).fillna(0, ["ref", "cur"])
-    counts = sides.groupBy("month_start", "feature", "value").agg(F.sum("ref").alias("ref"), F.sum("cur").alias("cur"))
+    counts = past.unionByName(current, allowMissingColumns=True).fillna(0, ["ref", "cur"])
     is_strong = (F.col("feature") == RATE_FEATURE) | (F.col("p_value") < RETRAIN_P_VALUE)
     action = F.when(~F.col("drift_detected"), "none").when(is_strong, "retrain").otherwise("monitor")
-    return with_rounded_figures(drift_tests(materialize(counts), ["month_start"]).withColumn("action", action))
+    return with_rounded_figures(drift_tests(counts, ["month_start"]).withColumn("action", action))

@@ -48,15 +48,14 @@ CATCH_UP = StreamOptions()
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream whose progress and state are checkpointed under its `name` in the workspace."""
+    """A stream whose progress, state and tables are kept in a workspace of its own."""
 
-    name: str
     workspace: Workspace
     options: StreamOptions
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, out_dir: str | None, options: StreamOptions) -> "StreamJob":
-        return cls(name, Workspace(spark, Workspace.open(spark, out_dir).path(name)), options)
+        return cls(Workspace(spark, Workspace.open(spark, out_dir).path(name)), options)
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         limits = {"maxFilesPerTrigger": str(self.options.files_per_batch), "maxFileAge": "36500d"}
@@ -84,9 +83,10 @@ class StreamJob:
             "spark.sql.shuffle.partitions": str(task_count(spark)),
         }
         interval = self.options.poll_interval
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
         with default_settings(spark, settings):
-            query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+            query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()
         finally:

@@ -56,7 +56,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, workspace: Workspace, name: str, schema: StructType, keys: Sequence[str], precedence: Sequence[Column] = ()
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: Sequence[Column] = (),
     ):
         self.keys, self.precedence = keys, precedence
         self.snapshots = AppendTable(workspace, f"{name}/snapshots", schema)

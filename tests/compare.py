@@ -15,7 +15,9 @@ from blotter.sources.tables import SCHEMAS
 def statement_of(job) -> str | None:
     """The constant named after the job in the SQL module beside it, if there is one."""
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -266,7 +266,7 @@ def _odd_runs() -> list[dict]:
     names = ("geo_kmeans", "geo_dbscan", "geo_elbow", "temporal_kmeans", "pca", "unknown", "PCA", None)
     run = {"status": "FINISHED", "start_time": NOON}
     return [
-        run | {"run_id": f"odd{m}-{n}", "experiment": f"odd{m // 2}", "run_name": name, "metrics": logged, "params": next(params)}
+        dict(run, run_id=f"odd{m}-{n}", experiment=f"odd{m // 2}", run_name=name, metrics=logged, params=next(params))
         for m, logged in enumerate(metrics)
         for n, name in enumerate(names[m % 2 :])
     ]
