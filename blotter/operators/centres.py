@@ -1,6 +1,6 @@
 """Assigning rows to the nearest centre. The centres become part of the expression: no join, no shuffle."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.literals import doubles_sql
+from blotter.functions.literals import double_sql
 from blotter.operators.arrays import matrix_of
 
+CANDIDATES_TYPE = "struct<ids: array<bigint>, distances: array<double>>"
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -42,44 +44,40 @@ class Centres:
     def to_document(self) -> dict:
         return {"columns": self.columns, "ids": self.ids, "points": self.points}
 
-    def literal(self) -> Column:
-        """A struct of the `ids` and of all `coordinates`, centre after centre."""
+    def candidates(self) -> Column:
+        """A struct of all `ids` and the row's squared `distances` to them."""
+        distances = [
+            " + ".join(f"pow(double(`{name}`) - {double_sql(at)}, 2)" for name, at in zip(self.columns, point))
+            for point in self.points
+        ]
         return F.expr(
             f"struct(CAST(array({', '.join(map(str, self.ids))}) AS ARRAY<BIGINT>) AS ids, "
-            f"CAST({doubles_sql(self.points.ravel())} AS ARRAY<DOUBLE>) AS coordinates)"
+            f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>) AS distances)"
         )
 
 
 def with_nearest(df: DataFrame, centres: Centres) -> DataFrame:
     """Add the `cluster_id` of the nearest centre, the smallest on a tie, and the `squared_distance` to it."""
-    return _pick_nearest(df.withColumn("centres", centres.literal()), [centres])
+    return _pick_nearest(df.withColumn("candidates", centres.candidates()))
 
 
 def with_nearest_in_each(df: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
     """Assign every row under several models in one pass: one output row per row and `model`."""
-    return _pick_nearest(df.select("*", F.explode(_by_name(models)).alias("model", "centres")), models.values())
+    entries = [F.struct(F.lit(name).alias("model"), models[name].candidates().alias("candidates")) for name in models]
+    no_entries = F.lit(None).cast(f"array<struct<model: string, candidates: {CANDIDATES_TYPE}>>")
+    return _pick_nearest(df.select("*", F.inline(F.array(*entries) if entries else no_entries)))
 
 
 def with_nearest_in_chosen(df: DataFrame, choice: str, models: Mapping[str, Centres]) -> DataFrame:
     """Assign every row under the model that its `choice` column names; null where it names none."""
-    return _pick_nearest(df.withColumn("centres", F.try_element_at(_by_name(models), choice)), models.values())
-
-
-def _by_name(models: Mapping[str, Centres]) -> Column:
-    entries = [part for name, centres in models.items() for part in (F.lit(name), centres.literal())]
-    return F.create_map(*entries).cast("map<string, struct<ids: array<bigint>, coordinates: array<double>>>")
-
-
-def _pick_nearest(df: DataFrame, models: Collection[Centres]) -> DataFrame:
-    """Measure against the row's `centres`. The generated code grows with the largest model, not their number."""
-    largest = max(models, key=lambda centres: len(centres.ids), default=Centres.none(()))
-    squares = []
-    for index in range(len(largest.ids)):
-        axes = enumerate(largest.columns, index * len(largest.columns))
-        gaps = [f"(double(`{name}`) - get(centres.coordinates, {place}))" for place, name in axes]
-        squares.append(" + ".join(f"{gap} * {gap}" for gap in gaps))
-    return df.selectExpr("*", f"CAST(array({', '.join(squares)}) AS ARRAY<DOUBLE>) AS distances").selectExpr(
-        "* EXCEPT (centres, distances)",
-        "get(centres.ids, int(array_position(distances, array_min(distances))) - 1) AS cluster_id",
-        "array_min(distances) AS squared_distance",
+    chosen = [F.when(F.col(choice) == name, centres.candidates()) for name, centres in models.items()]
+    return _pick_nearest(df.withColumn("candidates", F.coalesce(*chosen, F.lit(None).cast(CANDIDATES_TYPE))))
+
+
+def _pick_nearest(df: DataFrame) -> DataFrame:
+    nearest = "array_min(candidates.distances)"
+    return df.selectExpr(
+        "* EXCEPT (candidates)",
+        f"get(candidates.ids, int(array_position(candidates.distances, {nearest})) - 1) AS cluster_id",
+        f"{nearest} AS squared_distance",
     )

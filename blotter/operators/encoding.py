@@ -10,8 +10,6 @@ from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import value_counts
 from blotter.operators.ordering import with_index_in_group
 
-CODES_SCHEMA = "column_name string, value string, code int, n bigint"
-
 
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's distinct values from 0 in code-point order; null counts as UNKNOWN."""

@@ -14,7 +14,8 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 
     Spark applies a small rank limit within each task before it shuffles.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Spark's sort is fast as long as the first eight bytes differ, which they seldom do in keys like case numbers.
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= n)
 
 

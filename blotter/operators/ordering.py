@@ -52,7 +52,8 @@ def row_at(df: DataFrame, order: Sequence[Column | str], index: int) -> Row:
     """The row at a position, counted from 0, in `order`."""
     if index < MAX_HEAP_ROWS:
         return df.orderBy(*order).offset(index).first()
-    return with_row_index(df, order, "row_index").where(F.col("row_index") == index).drop("row_index").first()
+    indexed = with_row_index(materialize(df), order, "row_index")
+    return indexed.where(F.col("row_index") == index).drop("row_index").first()
 
 
 @dataclass(frozen=True)

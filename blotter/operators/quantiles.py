@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.bounded import as_lookup
+
 # About 10 metres in degrees, or 0.1 milliseconds in seconds. The width affects speed only, never results.
 BAND_WIDTH = 0.0001
 
@@ -33,7 +35,7 @@ def running_totals(
         edges |= {f"{w}_before": after - F.col(w), f"{w}_after": after, f"{w}_total": F.sum(w).over(whole)}
     bands = banded.groupBy(*band).agg(*sums).withColumns(edges).withColumn("wanted", wanted).where("wanted")
 
-    merged = banded.join(bands.select(*band, *edges), band).groupBy(*band, "value", *edges).agg(*sums)
+    merged = banded.join(as_lookup(bands.select(*band, *edges)), band).groupBy(*band, "value", *edges).agg(*sums)
     inside = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     through = [(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights]
     return merged.select(*keys, "value", *through, *[f"{w}_total" for w in weights])

@@ -1,4 +1,4 @@
-"""Computing an intermediate result once. All copies go to shared storage and survive lost executors."""
+"""Deciding where and how often rows are computed. All copies go to shared storage and survive lost executors."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,12 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a scan that has too few splits among all cores, ahead of costly work. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def with_computed(df: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

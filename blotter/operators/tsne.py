@@ -10,6 +10,7 @@ Places in the plane are complex numbers here.
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,13 @@ EXAGGERATED_SHARE = 0.4
 
 # Repulsion is computed on a mesh of about this spacing, and held for a few iterations.
 MESH_SPACING = 0.7
+MESH_STEP = 32
 MAX_MESH_SIZE = 256
 ITERATIONS_PER_MESH = 5
 
+# This many points' edges fit in a core's cache.
+POINTS_PER_CHUNK = 256
+
 # The arrays in which a block's part of the graph is stored.
 BLOCK_ARRAYS = {"members": np.int64, "degrees": np.int64, "others": np.int32, "weights": np.float32}
 
@@ -140,41 +145,54 @@ def _descend(
     members, degrees, others, weights = block
     layout, (place, velocity, gains) = state[0].copy(), state[:, members].copy()
     velocity, gains = velocity.view(np.float32), gains.view(np.float32)
-    others, first_edges = others.astype(np.intp), degrees.cumsum() - degrees
     rate, momentum = len(layout) / 12, 0.5 if exaggeration > 1 else 0.8
+    cuts = np.arange(POINTS_PER_CHUNK, len(members), POINTS_PER_CHUNK)
+    edge_chunks = [np.split(edges, degrees.cumsum()[cuts - 1]) for edges in (others.astype(np.intp), weights)]
+    chunks = list(zip(np.split(members, cuts), np.split(degrees, cuts), *edge_chunks))
+    mesh_for = cache(_Mesh)
     for iteration in range(iterations):
         if iteration % ITERATIONS_PER_MESH == 0:
-            push, mass = _repulsion(layout)
-        gaps = place.repeat(degrees) - layout.take(others)
-        spans = 1 + gaps.real**2 + gaps.imag**2
-        pull = np.add.reduceat(gaps * (weights / spans), first_edges)
+            extent = max(np.ptp(layout.real), np.ptp(layout.imag)) + 1
+            push, mass = mesh_for(MESH_STEP * math.ceil(extent / MESH_SPACING / MESH_STEP)).repulsion(layout)
+        pull = np.concatenate([_attraction(layout, *chunk) for chunk in chunks])
         force = (push[members] - exaggeration * pull).astype(np.complex64).view(np.float32)
         gains = np.where(force * velocity > 0, gains + 0.2, np.maximum(gains * 0.8, 0.01))
         velocity = momentum * velocity + rate * gains * force
         layout[members] = place = place + velocity.view(np.complex64)
-    cost = np.sum(weights * np.log(np.maximum(weights * spans * mass, 1e-30)), dtype=float)
+    similarities = 1 / (1 + np.abs(place.repeat(degrees) - layout[others]) ** 2) / mass
+    cost = np.sum(weights * np.log(np.maximum(weights / similarities, 1e-30)), dtype=float)
     return np.array([place, velocity.view(np.complex64), gains.view(np.complex64)]), float(cost)
 
 
-def _repulsion(layout: np.ndarray) -> tuple[np.ndarray, float]:
-    """The push on each point from all others, and the sum of all pairs' similarities that it is divided by.
-
-    Both are convolutions of the points, spread over a mesh, with a kernel (Linderman et al., 2019).
-    """
-    extent = max(np.ptp(layout.real), np.ptp(layout.imag)) + 1.0
-    size = min(32 * math.ceil(extent / MESH_SPACING / 32), MAX_MESH_SIZE)
-    spacing, padded = extent / (size - 1), 2 * size
-    (x, y), cells = np.modf([(axis - axis.min()) / spacing for axis in (layout.real, layout.imag)])
-    nodes = [padded, 1] @ cells.astype(int) + np.array([[0], [1], [padded], [padded + 1]])
-    shares = np.array([(1 - x) * (1 - y), (1 - x) * y, x * (1 - y), x * y])
-    density = np.fft.fft2(np.bincount(nodes.ravel(), shares.ravel(), padded**2).astype(np.float32).reshape(padded, -1))
-
-    # Spreading the points and reading the result back both blur it; this undoes that.
-    frequencies = np.fft.fftfreq(padded).astype(np.float32)
-    sharpened = density / np.outer(*[np.sinc(frequencies) ** 4] * 2)
-    steps = frequencies * np.float32(padded * spacing)
-    kernel = 1 / (1 + steps[:, None] ** 2 + steps**2)
-    all_pairs = np.sum((density.conj() * sharpened * np.fft.fft2(kernel)).real, dtype=float) / padded**2
-    mass = max(all_pairs - len(layout), len(layout) / 10)
-    field = np.fft.ifft2(sharpened * np.fft.fft2((steps[:, None] + 1j * steps) * kernel**2)).ravel()
-    return (field[nodes] * shares).sum(axis=0) / mass, mass
+def _attraction(
+    layout: np.ndarray, members: np.ndarray, degrees: np.ndarray, others: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    gaps = layout[members].repeat(degrees) - layout.take(others)
+    return np.add.reduceat(gaps * (weights / (1 + gaps.real**2 + gaps.imag**2)), degrees.cumsum() - degrees)
+
+
+class _Mesh:
+    """Sums over all pairs of points as convolutions of the points, spread over a mesh (Linderman et al., 2019)."""
+
+    def __init__(self, wanted_size: int):
+        size = min(wanted_size, MAX_MESH_SIZE)
+        self.spacing, self.side = wanted_size * MESH_SPACING / (size - 1), 2 * size
+        frequencies = np.fft.fftfreq(self.side).astype(np.float32)
+        steps = frequencies * (self.side * self.spacing)
+        similarity = 1 / (1 + steps[:, None] ** 2 + steps**2)
+        # Spreading the points and reading the result back both blur it; dividing by the blur undoes that.
+        blur = np.outer(*[np.sinc(frequencies) ** 4] * 2)
+        kernels = [similarity, (steps[:, None] + 1j * steps) * similarity**2]
+        self.similarity, self.push = np.fft.fft2(kernels, norm="ortho") * (self.side / blur)
+
+    def repulsion(self, layout: np.ndarray) -> tuple[np.ndarray, float]:
+        """The push on each point from all others, and the sum of all similarities that it is divided by."""
+        (x, y), (column, row) = np.modf([(axis - axis.min()) / self.spacing for axis in (layout.real, layout.imag)])
+        nodes = (column * self.side + row).astype(int) + np.array([[0], [1], [self.side], [self.side + 1]])
+        shares = np.array([(1 - x) * (1 - y), (1 - x) * y, x * (1 - y), x * y])
+        density = np.bincount(nodes.ravel(), shares.ravel(), self.side**2).astype(np.float32)
+        spectrum = np.fft.fft2(density.reshape(self.side, self.side), norm="ortho")
+        with_themselves = float(np.sum(np.abs(spectrum) ** 2 * self.similarity.real))
+        mass = max(with_themselves - len(layout), len(layout) / 10)
+        field = np.fft.ifft2(spectrum * self.push, norm="ortho").ravel()
+        return (field[nodes] * shares).sum(axis=0) / mass, mass

@@ -16,7 +16,7 @@ from blotter.operators.groups import first_per_group, total
 from blotter.operators.imputation import fit_medians, fit_modes
 from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import among_newest
-from blotter.operators.staging import materialize, stage
+from blotter.operators.staging import materialize, spread, stage
 from blotter.operators.verification import require_same_rows
 from blotter.plans.inputs import FLAGS, with_flags, with_time, with_time_of_any_form
 from blotter.session import concurrently
@@ -72,7 +72,8 @@ def clean(records: DataFrame) -> Cleaning:
 
 def save_cleaned(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
     """Clean the whole archive and save the table, its codes and its metadata; return the saved table."""
-    cleaning = clean(with_time(read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)))
+    incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
+    cleaning = clean(with_time(spread(incidents, "case_number")))
     saved, _ = concurrently(
         spark,
         lambda: workspace.write_table(CLEANED_TABLE, cleaning.rows),
@@ -199,7 +200,7 @@ def dedupe_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's newest record and the number of records that it stands for."""
     # The largest struct has the newest time and, its id being inverted, the smallest id.
     newest = F.max(F.struct("ts", F.bitwise_not("id").alias("inverted_id"), "primary_type"))
-    cases = with_time(read_table(spark, data_dir, "incidents")).groupBy("case_number")
+    cases = with_time(read_table(spark, data_dir, "incidents")).groupBy(F.xxhash64("case_number"), "case_number")
     return cases.agg(newest.alias("kept"), F.count("*").alias("n_records")).select(
         F.bitwise_not("kept.inverted_id").alias("id"), "case_number", "kept.ts", "kept.primary_type", "n_records"
     )

@@ -1,4 +1,4 @@
-"""Reports on tracked training runs."""
+"""Reports on training runs: those in the `experiment_runs` table or, with `models_dir`, those logged there."""
 
 import logging
 import math
@@ -15,6 +15,7 @@ from blotter.operators.groups import first_per_group, with_totals
 from blotter.operators.staging import materialize, with_computed
 from blotter.plans.reduction import N_COMPONENTS
 from blotter.settings import SILHOUETTE_TARGET
+from blotter.sources.run_log import RunLog
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
 
@@ -33,7 +34,7 @@ CANDIDATE_MODELS = {
     "pca": "pca",
 }
 
-# The metric by which each kind of run is judged.
+# The metric by which each kind of run is compared.
 HEADLINE_METRICS = {
     "geo_elbow": "best_k_silhouette",
     "geo_kmeans": "silhouette",
@@ -60,6 +61,12 @@ ACCEPTED_RANGES = (
 REGISTRY_TABLE = "models/registry"
 
 
+def _runs(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
+    if models_dir:
+        return RunLog(Workspace.open(spark, models_dir)).runs()
+    return read_table(spark, data_dir, "experiment_runs")
+
+
 def _newest_first() -> list[Column]:
     return [F.desc("start_time"), F.asc("run_id")]
 
@@ -111,17 +118,21 @@ def _register(winners: DataFrame, workspace: Workspace) -> None:
     entries.write.mode("append").parquet(workspace.path(REGISTRY_TABLE))
 
 
-def export_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """The export job: every tracked run as a clean JSON record for the dashboard."""
-    return save_run_export(read_table(spark, data_dir, "experiment_runs"), Workspace.open(spark, out_dir))
+    return save_run_export(_runs(spark, data_dir, models_dir), Workspace.open(spark, out_dir))
 
 
-def best_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def best_runs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Each experiment's winning geographic, temporal and reduction run."""
-    return save_best_runs(read_table(spark, data_dir, "experiment_runs"), Workspace.open(spark, out_dir))
+    return save_best_runs(_runs(spark, data_dir, models_dir), Workspace.open(spark, out_dir))
 
 
-def best_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_model_cards(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The winning runs as the dashboard lists them: readable names, a formatted score and a shortened id."""
 
     def readable(column: str) -> Column:
@@ -130,7 +141,7 @@ def best_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     score = F.col("score")
     variance = F.format_string("Cumulative Variance: %.1f%%", score * 100)
     headline = F.when(F.col("model") == "pca", variance).otherwise(F.format_string("Silhouette: %.4f", score))
-    return _winners(read_table(spark, data_dir, "experiment_runs")).select(
+    return _winners(_runs(spark, data_dir, models_dir)).select(
         "run_id",
         readable("experiment").alias("experiment_label"),
         readable("model").alias("model_label"),
@@ -140,20 +151,20 @@ def best_model_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_comparison(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The latest run of each kind in each experiment, with the metric that matters for it."""
-    runs = read_table(spark, data_dir, "experiment_runs").fillna({"run_name": UNNAMED_RUN}).drop("params")
+    runs = _runs(spark, data_dir, models_dir).fillna({"run_name": UNNAMED_RUN}).drop("params")
     latest = first_per_group(runs, ["experiment", "run_name"], _newest_first())
     metric = translate(F.col("run_name"), HEADLINE_METRICS)
     figures = [metric.alias("metric"), logged_metric(metric).alias("value")]
     return latest.select("experiment", "run_name", "run_id", "status", "start_time", *figures)
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Each experiment's runs against the minimum run count and the silhouette target."""
     n_runs, best = F.count("*"), F.max(logged_metric("silhouette"))
     experiments = (
-        read_table(spark, data_dir, "experiment_runs")
+        _runs(spark, data_dir, models_dir)
         .groupBy("experiment")
         .agg(
             n_runs.alias("n_runs"),
@@ -167,13 +178,15 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_totals(experiments, total_runs=F.sum("n_runs"), n_experiments=F.count("*"))
 
 
-def reproducibility_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def reproducibility_check(
+    spark: SparkSession, data_dir: str, strict: bool = False, models_dir: str | None = None
+) -> DataFrame:
     """The release check: each experiment's latest finished models against the accepted metric ranges.
 
     The number of failed checks is logged; with `strict`, any failure fails the job.
     """
     ranges = frame_of(spark, ACCEPTED_RANGES, "run_name string, metric string, low double, high double")
-    finished = read_table(spark, data_dir, "experiment_runs").where(
+    finished = _runs(spark, data_dir, models_dir).where(
         (F.col("status") == "FINISHED") & F.col("run_name").isin(sorted({kind for kind, *_ in ACCEPTED_RANGES}))
     )
     latest = first_per_group(finished, ["experiment", "run_name"], _newest_first())
@@ -195,9 +208,9 @@ def reproducibility_check(spark: SparkSession, data_dir: str, strict: bool = Fal
     return checks
 
 
-def logged_elbow_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_elbow_curves(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Rebuild each sweep's elbow curve from the metrics that it logged, one row per run and k."""
-    sweeps = read_table(spark, data_dir, "experiment_runs").where(F.col("run_name").isin("geo_elbow", "temporal_elbow"))
+    sweeps = _runs(spark, data_dir, models_dir).where(F.col("run_name").isin("geo_elbow", "temporal_elbow"))
     entries = sweeps.select("run_id", "experiment", "run_name", F.inline(logged_entries("metrics")))
     points = entries.where(F.col("name").rlike(r"^(silhouette|inertia)_k[1-9]\d{0,3}\z"))
     k = F.substring_index("name", "_k", -1).try_cast("int").alias("k")

@@ -13,9 +13,9 @@ from blotter.functions.numbers import unit_scale
 from blotter.operators.bounded import frame_of
 from blotter.operators.encoding import fit_codes, with_codes
 from blotter.operators.moments import fit_moments
-from blotter.operators.staging import materialize
+from blotter.operators.staging import materialize, spread
 from blotter.plans.cleaning import CODE_COLUMNS
-from blotter.plans.inputs import FLAGS, city_points, dated, feed_messages, usable_incidents, with_severity
+from blotter.plans.inputs import FLAGS, city_points, dated, feed_messages, usable_incidents, with_flags, with_severity
 from blotter.settings import COORDINATES
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
@@ -67,8 +67,8 @@ def fit_bounds_and_codes(points: DataFrame) -> tuple[Bounds, DataFrame]:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable incident with the fourteen model features, scaled and coded over these same rows."""
-    incidents = usable_incidents(spark, data_dir)
-    bounds, codes = fit_bounds_and_codes(incidents)
+    bounds, codes = fit_bounds_and_codes(usable_incidents(spark, data_dir))
+    incidents = with_flags(dated(spread(city_points(spark, data_dir), "id")))
     coded = with_codes(with_severity(incidents, data_dir), codes, CODE_COLUMNS)
     return coded.withColumns(cycle_features() | bounds.scaled_position()).select("id", *COORDINATES, *MODEL_FEATURES)
 
@@ -90,7 +90,7 @@ def save_features(records: DataFrame, data_dir: str, workspace: Workspace) -> Da
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature job. The saved table keeps the input columns; the result shows the added ones."""
     required = ("id", "case_number", "date", "primary_type", *COORDINATES)
-    incidents = read_table(spark, data_dir, "incidents", required)
+    incidents = spread(read_table(spark, data_dir, "incidents", required), "id")
     saved = save_features(dated(incidents.where(in_city())), data_dir, Workspace.open(spark, out_dir))
     return saved.select("id", "case_number", *TIME_FEATURES, *POSITION_FEATURES, "severity")
 

@@ -42,7 +42,7 @@ FROM {MESSAGES} LEFT JOIN severity_scores USING (primary_type), fitted"""
 
 FEATURE_CHECKS = f"""
 WITH {_CELLS},
-judged AS (
+checked AS (
     SELECT *, CASE WHEN feature = 'severity' THEN value BETWEEN 1 AND 10
                    WHEN feature LIKE '%norm' THEN value BETWEEN 0 AND 1
                    ELSE abs(sum(value ** 2) OVER (PARTITION BY id, feature[:-4]) - 1) <= 0.00001 END AS is_fine
@@ -53,7 +53,7 @@ midnight AS (
     FROM (SELECT hour, {CYCLES} FROM {USABLE}))
 SELECT feature, round(min(value), 6) AS min_value, round(max(value), 6) AS max_value,
        round(avg(value), 6) AS mean_value, bool_and(is_fine) AS passed
-FROM judged GROUP BY feature
+FROM checked GROUP BY feature
 UNION ALL
 SELECT 'midnight_gap', NULL, NULL, round(gap, 6), coalesce(gap < 1, false) FROM midnight"""
 

@@ -30,6 +30,7 @@ from blotter.sources.workspace import Workspace
 
 EXPERIMENT = "geographic"
 N_ZONES = 8
+MAX_K = 15
 
 # A centre has settled once it lies this close, in degrees, to the mean of its incidents: about 25 metres.
 CENTRE_TOLERANCE = 0.00025
@@ -200,14 +201,14 @@ def geo_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None
     return frame_of(spark, rows, schema).withColumn("noise_fraction", F.round("noise_fraction", 6))
 
 
-def geo_elbow_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_k: int = 15) -> DataFrame:
+def geo_elbow_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_k: int = MAX_K) -> DataFrame:
     """Fit 2 to `max_k` zones and compare their inertia and silhouette, to choose the number of zones."""
     results = sweep_zones(Places.of(city_points(spark, data_dir)), RunLog(Workspace.open(spark, out_dir)), max_k)
     centre = ["centre[0] AS centre_lat", "centre[1] AS centre_lon"]
     return results.selectExpr("k", "cluster", *centre, "n_points", "inertia", "silhouette", "is_best")
 
 
-def sweep_zones(places: Places, log: RunLog, max_k: int) -> DataFrame:
+def sweep_zones(places: Places, log: RunLog, max_k: int = MAX_K) -> DataFrame:
     results = sweep(places.positions, places.cells, COORDINATES, max_k, CENTRE_TOLERANCE)
     results.save(log, EXPERIMENT, "geo_elbow", best_k_metric="best_k_silhouette")
     return results.to_frame(log.workspace.spark)

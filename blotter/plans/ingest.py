@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
-from blotter.functions.dates import portal_time
 from blotter.functions.formats import csv_record, csv_text, decoded, is_utf8, without_quoted_fields
 from blotter.functions.text import column_name, decimal_number
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import with_totals
-from blotter.operators.staging import materialize, with_computed
+from blotter.operators.staging import materialize, spread, with_computed
 from blotter.operators.verification import require_same_rows
+from blotter.plans.inputs import with_time
 from blotter.session import concurrently
 from blotter.settings import MIN_TRAINING_ROWS
 from blotter.sources.csv_files import write_csv
@@ -55,17 +55,17 @@ def ingest_exports(
 
     Rejected files are saved with their verdict and malformed lines are quarantined. Short lines are padded
     with nulls, and a field that doesn't fit its type becomes null. A rerun replaces the table, so no line
-    is loaded twice.
+    is loaded twice. The saved table also keeps the date's text, so `out_dir` can be the cleaning jobs' input.
     """
     workspace, downloads = Workspace.open(spark, out_dir), _downloads(spark, data_dir, folder)
     audit = materialize(_audit(downloads))
     loaded, _, _ = concurrently(
         spark,
-        lambda: workspace.write_table("ingested/incidents", _records(downloads.lines, audit.where("verdict = 'ok'"))),
+        lambda: workspace.write_table("incidents.parquet", _records(downloads.lines, audit.where("verdict = 'ok'"))),
         lambda: workspace.write_table(QUARANTINE_TABLE, _malformed_lines(downloads)),
         lambda: workspace.write_records("ingested/rejected_files", audit.where("verdict != 'ok'").drop("names")),
     )
-    return loaded
+    return loaded.withColumn("date", F.col("ts")).drop("ts")
 
 
 def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None =
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save all incidents as gzipped CSV and return them as read back, after checking that nothing changed."""
     incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
-    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", incidents)
+    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", spread(incidents, "id"))
     n_cases, n_saved_cases, _ = concurrently(
         spark,
         incidents.select("case_number").distinct().count,
@@ -169,18 +169,15 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     widest = layouts.agg(F.max("width")).first()[0] or 1
 
     text = decoded("line", is_latin_1=F.col("encoding") == "latin-1")
-    texts = lines.where(F.length("line") > 0).join(as_lookup(layouts), "file_id").withColumn("text", text)
-    sound = _with_field_count(texts).where("n_fields <= width")
+    texts = spread(lines, "line_id").join(as_lookup(layouts), "file_id").withColumn("text", text)
+    sound = _with_field_count(texts.where(F.length("line") > 0)).where("n_fields <= width")
     fields = with_computed(sound, "record", csv_record(F.col("text"), widest)).withColumn("fields", F.array("record.*"))
     # Picking the fields in a generator keeps their conversion in a method that is small enough to be compiled.
     named = ", ".join(f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(INCIDENT_COLUMNS))
     picked = fields.selectExpr("file_id", f"inline(array(struct({named})))")
-    return picked.select("file_id", *map(_typed, INCIDENT_COLUMNS))
+    return with_time(picked).select("file_id", *map(_typed, INCIDENT_COLUMNS), "ts")
 
 
 def _typed(name: str) -> Column:
-    if name == "date":
-        return portal_time(name).alias(name)
-    if INCIDENT_TYPES[name] == "double":
-        return decimal_number(F.col(name)).alias(name)
-    return csv_text(F.col(name)).try_cast(INCIDENT_TYPES[name]).alias(name)
+    readers = {"string": csv_text, "double": decimal_number, "bigint": lambda field: field.try_cast("bigint")}
+    return readers[INCIDENT_TYPES[name]](F.col(name)).alias(name)

@@ -22,6 +22,8 @@ EXPERIMENT = "reduction"
 N_COMPONENTS = 3
 VARIANCE_TARGET = 0.70
 SAMPLE_SIZE = 50_000
+PERPLEXITY = 30.0
+TSNE_ITERATIONS = 1_000
 
 PROJECTION_TABLE = "reduction/projection"
 
@@ -92,15 +94,11 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def projection_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable incident's first two components with its zone and time pattern, for coloured scatter plots."""
     features = feature_matrix(spark, data_dir)
-    labelled = _with_served_clusters(features, data_dir)
-    return labelled.select("id", *Components.fit(features, count=2).scores(), "geo_cluster", "time_cluster")
-
-
-def _with_served_clusters(features: DataFrame, data_dir: str) -> DataFrame:
-    spark = features.sparkSession
-    for name, model in (("geo_cluster", geo_model(spark, data_dir)), ("time_cluster", time_model(spark, data_dir))):
+    scores = Components.fit(features, count=2).scores()
+    models = {"geo_cluster": geo_model(spark, data_dir), "time_cluster": time_model(spark, data_dir)}
+    for name, model in models.items():
         features = with_nearest(features, model).withColumnRenamed("cluster_id", name).drop("squared_distance")
-    return features
+    return features.select("id", *scores, *models)
 
 
 def embedding_input(
@@ -115,17 +113,28 @@ def tsne_embedding(
     data_dir: str,
     out_dir: str | None = None,
     size: int = SAMPLE_SIZE,
-    perplexity: float = 30.0,
-    iterations: int = 1_000,
+    perplexity: float = PERPLEXITY,
+    iterations: int = TSNE_ITERATIONS,
 ) -> DataFrame:
     """Embed a sample of the incidents in the plane by t-SNE, to see how well their clusters separate."""
-    workspace = Workspace.open(spark, out_dir)
-    sample = _save_embedding_input(feature_matrix(spark, data_dir), workspace, size)
-    embedding, divergence = tsne(sample, perplexity, iterations)
+    log = RunLog(Workspace.open(spark, out_dir))
+    return save_tsne(feature_matrix(spark, data_dir), log, size, perplexity, iterations)
+
+
+def save_tsne(
+    features: DataFrame,
+    log: RunLog,
+    size: int = SAMPLE_SIZE,
+    perplexity: float = PERPLEXITY,
+    iterations: int = TSNE_ITERATIONS,
+) -> DataFrame:
+    """Embed a sample of `features`; save the sample, the embedding and its divergence; log the fit."""
+    workspace = log.workspace
+    embedding, divergence = tsne(_save_embedding_input(features, workspace, size), perplexity, iterations)
     saved = workspace.write_table("reduction/tsne", embedding)
     params = {"perplexity": perplexity, "n_iter": iterations, "n_samples": saved.count()}
     workspace.write_document("reduction/tsne_metrics.json", {**params, "kl_divergence": divergence})
-    RunLog(workspace).record(EXPERIMENT, "tsne", params, {"kl_divergence": divergence})
+    log.record(EXPERIMENT, "tsne", params, {"kl_divergence": divergence})
     return saved
 
 

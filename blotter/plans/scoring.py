@@ -11,7 +11,7 @@ from blotter.functions.literals import translate
 from blotter.functions.text import decimal_number
 from blotter.operators.bounded import frame_of
 from blotter.operators.centres import Centres, with_nearest
-from blotter.operators.staging import stage, with_computed
+from blotter.operators.staging import spread, stage, with_computed
 from blotter.plans.geo_clustering import GEO_MODEL
 from blotter.plans.inputs import geo_model, time_model
 from blotter.plans.time_patterns import DAY_PARTS, SLOT, TIME_MODEL, pattern_names
@@ -84,8 +84,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
         .when(F.isnull("given"), "bad_body")
         .otherwise(F.nullif(failing, F.lit("")))
     )
-    judged = fields.withColumn("reason", reason).drop("given")
-    return judged.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
+    checked = fields.withColumn("reason", reason).drop("given")
+    return checked.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
 def refused(checked: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def score_temporal_requests(
 
 def _checked_once(requests: DataFrame) -> DataFrame:
     """Parse every body once, and only then drop repeated deliveries, so that few bodies are shuffled."""
-    return stage(check_requests(requests).distinct())
+    return stage(check_requests(spread(requests, "request_id")).distinct())
 
 
 def _save_scores(workspace: Workspace, endpoint: str, scored: DataFrame, checked: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 EXPERIMENT = "temporal"
 N_PATTERNS = 4
+MAX_K = 8
 CENTRE_TOLERANCE = 1e-9
 
 SLOT = ("hour", "day_of_week", "month")
@@ -123,11 +124,16 @@ def train_temporal_kmeans(
     return run_temporal_kmeans(dated_incidents(spark, data_dir), RunLog(Workspace.open(spark, out_dir)), k)
 
 
-def temporal_elbow_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_k: int = 8) -> DataFrame:
+def temporal_elbow_sweep(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_k: int = MAX_K
+) -> DataFrame:
     """Fit 2 to `max_k` patterns and compare the best by silhouette with the chosen number."""
-    slots = count_slots(dated_incidents(spark, data_dir))
+    return sweep_patterns(dated_incidents(spark, data_dir), RunLog(Workspace.open(spark, out_dir)), max_k)
+
+
+def sweep_patterns(records: DataFrame, log: RunLog, max_k: int = MAX_K) -> DataFrame:
+    spark, slots = records.sparkSession, count_slots(records)
     results = sweep(spark.createDataFrame(slots), slots, TIME_FEATURES, max_k, CENTRE_TOLERANCE)
-    log = RunLog(Workspace.open(spark, out_dir))
     results.save(log, EXPERIMENT, "temporal_elbow", best_k_metric="best_k_by_silhouette")
     return results.to_frame(spark).withColumn("is_chosen", F.col("k") == N_PATTERNS)
 

@@ -23,8 +23,8 @@ from blotter.plans.drift import RETRAIN_P_VALUE, drift_tests, overall_counts, pl
 from blotter.plans.experiments import save_best_runs, save_run_export
 from blotter.plans.features import FEATURE_TABLE, save_features
 from blotter.plans.inputs import dated, geo_model
-from blotter.plans.reduction import PROJECTION_TABLE, save_projection
-from blotter.plans.time_patterns import TIME_LABELS, run_temporal_kmeans
+from blotter.plans.reduction import PROJECTION_TABLE, save_projection, save_tsne
+from blotter.plans.time_patterns import TIME_LABELS, run_temporal_kmeans, sweep_patterns
 from blotter.plans.zones import Places, labels_table
 from blotter.settings import COORDINATES
 from blotter.sources.run_log import RunLog
@@ -55,8 +55,13 @@ class Training:
     def places(self) -> Places:
         return Places.of(self.features)
 
-    def stages(self) -> dict[str, Callable[[], object]]:
+    def stages(self, diagnostics: bool) -> dict[str, Callable[[], object]]:
         workspace, data_dir, log = self.workspace, self.data_dir, self.log
+        diagnostic_stages = {
+            "geo_elbow": lambda: geo_clustering.sweep_zones(self.places, log),
+            "temporal_elbow": lambda: sweep_patterns(self.features, log),
+            "tsne": lambda: save_tsne(self.features, log),
+        }
         return {
             "clean": lambda: save_cleaned(workspace.spark, data_dir, workspace),
             "features": lambda: save_features(workspace.read_table(CLEANED_TABLE), data_dir, workspace),
@@ -67,6 +72,7 @@ class Training:
             "temporal_kmeans": lambda: run_temporal_kmeans(self.features, log),
             # The saved cycle features are rounded; the projection uses them at full precision.
             "projection": lambda: save_projection(self.features.withColumns(cycle_features()), log),
+            **(diagnostic_stages if diagnostics else {}),
             "export_runs": lambda: save_run_export(log.runs(), workspace),
             "best_models": lambda: save_best_runs(log.runs(), workspace),
         }
@@ -85,11 +91,14 @@ class Training:
         return rows.join(self.workspace.read_table(PROJECTION_TABLE), "id")
 
 
-def train_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True) -> DataFrame:
+def train_all_stages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, diagnostics: bool = False
+) -> DataFrame:
     """Clean, build features, cluster by place and time, project, and export the logged runs.
 
     The run stops at the first failing stage and names it. Progress is saved after every stage: started again
-    with the same folders, an unfinished run goes on where it stopped, unless `resume` is off.
+    with the same folders, an unfinished run goes on where it stopped, unless `resume` is off. `diagnostics`
+    adds both elbow sweeps and the t-SNE embedding.
     """
     workspace = Workspace.open(spark, out_dir)
     progress = {"training_id": uuid.uuid4().hex, "data_dir": str(data_dir), "finished": [], "is_complete": False}
@@ -100,15 +109,15 @@ def train_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = N
     workspace.write_document(PROGRESS_DOCUMENT, progress)
 
     training = Training(data_dir, RunLog(workspace, progress["training_id"]))
-    stages = training.stages()
-    for name in list(stages)[len(progress["finished"]) :]:
+    stages = training.stages(diagnostics)
+    for name in [name for name in stages if name not in progress["finished"]]:
         logger.info("Starting stage %s", name)
         try:
             stages[name]()
         except Exception as error:
             raise StageError(name, error) from error
         progress["finished"].append(name)
-        progress["is_complete"] = progress["finished"] == list(stages)
+        progress["is_complete"] = stages.keys() <= set(progress["finished"])
         workspace.write_document(PROGRESS_DOCUMENT, progress)
     return training.results()
 

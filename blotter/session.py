@@ -14,7 +14,6 @@ from blotter.errors import InputError
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -29,9 +28,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Incident times carry no zone. Reading them as UTC keeps daylight saving from moving any of them."""
+def prepare(spark: SparkSession) -> None:
+    """Apply the two settings that the jobs rely on, in whatever session they are given."""
+    # Incident times carry no zone. Reading them as UTC keeps daylight saving from moving any of them.
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # The JVM never compiles a longer method, so a fused stage beyond this size would be interpreted.
+    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
+        spark.conf.set("spark.sql.codegen.hugeMethodLimit", "8000")
 
 
 def shared_folder(spark: SparkSession) -> str:

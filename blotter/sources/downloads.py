@@ -9,7 +9,7 @@ from blotter.errors import InputError
 from blotter.functions.formats import decoded, is_utf8
 from blotter.operators.bounded import as_lookup, frame_of
 from blotter.operators.staging import stage
-from blotter.session import use_utc
+from blotter.session import prepare
 from blotter.sources.files import exists, list_files
 from blotter.sources.tables import read_table
 
@@ -31,7 +31,7 @@ class Downloads:
 
         A gzipped file can only be read by one task, so the lines are staged once in a splittable form.
         """
-        use_utc(spark)
+        prepare(spark)
         if not exists(spark, folder):
             raise InputError(f"The download folder {folder} does not exist.")
         text = spark.read.option("recursiveFileLookup", "true").text(folder)

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import InputError
-from blotter.session import use_utc
+from blotter.session import prepare
 
 # The 22 columns of the data portal's incident records, in the portal's order.
 INCIDENT_TYPES = {
@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
     A declared column that the files lack would read as null. Jobs whose output others build on therefore
     name their `required` columns, which are looked up in the files themselves.
     """
-    use_utc(spark)
+    prepare(spark)
     path = f"{data_dir}/{name}.parquet"
     if required:
         require_columns(spark.read.parquet(path), required)
@@ -82,7 +82,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
     """The same table as a stream of the files that appear in it."""
-    use_utc(spark)
+    prepare(spark)
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
     # A file stream takes a single file only if it is named by a pattern; the braces make it one.
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{folder}/{{{name}.parquet}}")

@@ -3,11 +3,12 @@
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.errors import MissingArtifactError
 from blotter.session import shared_folder
@@ -38,6 +39,9 @@ class Workspace:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
+    def is_complete(self, table: str) -> bool:
+        return self.has(f"{table}/_SUCCESS")
+
     def names_in(self, folder: str) -> list[str]:
         return files.list_names(self.spark, self.path(folder))
 
@@ -50,12 +54,16 @@ class Workspace:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._existing(name))
 
+    def table_built_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The complete table of this name; `build` gives its rows only if there is none yet."""
+        return self.read_table(name) if self.is_complete(name) else self.write_table(name, build())
+
     def write_records(self, name: str, rows: DataFrame) -> DataFrame:
         """Save `rows` as JSON lines and return them as read from there."""
         rows.write.mode("overwrite").options(**JSON_OPTIONS).json(self.path(name))
         return self.read_records(name, rows.schema)
 
-    def read_records(self, name: str, schema) -> DataFrame:
+    def read_records(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).options(**JSON_OPTIONS).json(self._existing(name))
 
     def write_document(self, name: str, content: Any) -> None:

@@ -7,13 +7,15 @@ from pyspark.sql.types import StructType
 from blotter.functions.dates import portal_time
 from blotter.functions.incident import in_city
 from blotter.functions.text import flag, or_unknown
+from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import first_per_group, without_keys_in
-from blotter.operators.imputation import fit_medians
-from blotter.operators.staging import materialize, stage
+from blotter.operators.imputation import Fills, fit_medians
+from blotter.operators.staging import materialize, spread
 from blotter.operators.two_sample import feature_values
 from blotter.plans.drift import RATE_FEATURE, RETRAIN_P_VALUE, drift_tests, monitored_features, with_rounded_figures
 from blotter.settings import COORDINATES
 from blotter.sources.tables import INCIDENT_COLUMNS, read_table
+from blotter.sources.workspace import Workspace
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 from blotter.streaming.sinks import KeyedTable
 
@@ -35,7 +37,7 @@ def stream_feed_upsert(
     precedence = [portal_time("updated_on").desc_nulls_last(), F.desc_nulls_last("received_at"), F.desc("message_id")]
     table = KeyedTable(job.workspace, "table", feed.schema, ["id"], precedence)
     never_received = {"message_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp")}
-    table.seed(read_table(spark, data_dir, "incidents").withColumns(never_received))
+    table.seed(spread(read_table(spark, data_dir, "incidents"), "id").withColumns(never_received))
     job.run(feed, lambda batch, batch_id: table.upsert(first_per_group(batch, ["id"], precedence), batch_id))
     return table.read().select(*INCIDENT_COLUMNS)
 
@@ -48,7 +50,7 @@ def stream_clean_feed(
     An unusable first report stays in the table, hidden from the result, so that no later one stands in for it.
     """
     job, history = StreamJob.open(spark, "new_cases", out_dir, options), read_table(spark, data_dir, "incidents")
-    medians = fit_medians(history, "beat", COORDINATES, count_filled=False)
+    medians = _history_medians(history, job.workspace)
     earliest = [F.asc("received_at"), F.asc("message_id")]
     reports = job.read(data_dir, "incident_feed").select(
         "message_id",
@@ -71,18 +73,28 @@ def stream_clean_feed(
     return table.read().where(F.isnotnull("ts") & in_city()).drop("beat", "received_at")
 
 
+def _history_medians(history: DataFrame, workspace: Workspace) -> Fills:
+    """Learned at the stream's first start and kept, so that a restart is cheap and fills alike."""
+    if not workspace.has("overall_medians.json"):
+        fitted = fit_medians(history, "beat", COORDINATES, count_filled=False)
+        workspace.write_table("beat_medians", fitted.by_group)
+        workspace.write_document("overall_medians.json", fitted.overall)
+    by_beat = as_lookup(workspace.read_table("beat_medians"))
+    return Fills("beat", by_beat, workspace.read_document("overall_medians.json"))
+
+
 def stream_monthly_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Test each month of the feed against the history, and advise whether to monitor or retrain.
 
-    The history is reduced to value counts once. The stream keeps such counts per month, and each batch
-    retests only the months that it touches.
+    The history is reduced to value counts at the first start. The stream keeps such counts per month, and
+    each batch retests only the months that it touches.
     """
     job = StreamJob.open(spark, "monthly_drift", out_dir, options)
     features = monitored_features(F.hour(portal_time("date")))
-    history = feature_values(read_table(spark, data_dir, "incidents"), features)
-    baseline = stage(history.groupBy("feature", "value").agg(F.count("value").alias("ref")))
+    history = feature_values(read_table(spark, data_dir, "incidents"), features).groupBy("feature", "value")
+    baseline = job.workspace.table_built_once("baseline", lambda: history.agg(F.count("value").alias("ref")))
 
     feed = job.read(data_dir, "incident_feed").select("message_id", "received_at", "date", "arrest", *COORDINATES)
     month_start = F.trunc("received_at", "month")

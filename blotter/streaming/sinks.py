@@ -31,7 +31,7 @@ class AppendTable:
     def batch_ids(self, first: int = SEED_BATCH) -> list[int]:
         """The complete batches from `first` on, in order."""
         found = sorted(int(name.removeprefix("batch=")) for name in self.workspace.names_in(self.name))
-        return [batch for batch in found if batch >= first and self.workspace.has(f"{self._folder(batch)}/_SUCCESS")]
+        return [batch for batch in found if batch >= first and self.workspace.is_complete(self._folder(batch))]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of these batches, each with its `batch`."""

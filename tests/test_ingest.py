@@ -6,7 +6,7 @@ import random
 import pytest
 
 from blotter.errors import InputError
-from blotter.plans import ingest, ingest_sql
+from blotter.plans import cleaning, ingest, ingest_sql
 from blotter.session import default_settings
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.compare import assert_same_rows, run_sql
@@ -52,6 +52,12 @@ def test_a_rerun_loads_nothing_twice_and_keeps_what_it_refused(spark, awkward_di
     assert verdicts == {"wrong_type", "empty_file", "no_rows", "missing_columns"}
 
 
+def test_the_loaded_table_can_be_cleaned(spark, tiny_dir, tmp_path):
+    loaded = ingest.ingest_exports(spark, tiny_dir, tmp_path)
+    report = cleaning.cleaning_report(spark, str(tmp_path)).first()
+    assert report.rows_raw == loaded.count() and report.rows_clean > 0.9 * report.rows_raw
+
+
 def test_having_no_source_is_reported(spark, tiny_dir, tmp_path, caplog):
     data_dir = write_tables(tiny_dir, tmp_path, export_files=[{"file_id": 1, "folder": "a", "file_name": "notes.txt"}])
     assert ingest.pick_export_source(spark, data_dir).collect() == [("a", 0, None, None, None, False)]

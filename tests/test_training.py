@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from blotter.errors import MissingArtifactError, StageError
-from blotter.plans import drift, scoring, training, zones
+from blotter.plans import drift, experiments, scoring, training, zones
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.plans.inputs_sql import IN_CITY, MESSAGES, USABLE, dated
 from blotter.plans.time_patterns import DAY_PARTS
@@ -24,7 +24,7 @@ def models_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained(spark, awkward_dir, models_dir):
-    return training.train_all_stages(spark, awkward_dir, models_dir).toArrow().sort_by("id")
+    return training.train_all_stages(spark, awkward_dir, models_dir, diagnostics=True).toArrow().sort_by("id")
 
 
 def saved_centres(models_dir) -> np.ndarray:
@@ -73,6 +73,14 @@ def test_trained_models_answer_requests(spark, awkward_dir, models_dir, tmp_path
         scoring.score_geo_requests(spark, awkward_dir, models_dir=tmp_path)
 
 
+@pytest.mark.usefixtures("trained")
+def test_the_run_reports_read_what_training_logged(spark, awkward_dir, models_dir):
+    compared = experiments.run_comparison(spark, awkward_dir, models_dir).collect()
+    assert {row.run_name: row.metric for row in compared if row.value is not None} == experiments.HEADLINE_METRICS
+    assert experiments.logged_elbow_curves(spark, awkward_dir, models_dir).dropna().count() == 14 + 7
+    assert experiments.reproducibility_check(spark, awkward_dir, models_dir=models_dir).dropna().count() == 8
+
+
 def test_the_dashboard_reads_saved_hotspots_without_noise(spark, awkward_dir, models_dir, trained):
     cards = zones.hotspot_cards(spark, awkward_dir, cards=99, models_dir=models_dir, algorithm="dbscan")
     counts = {row.cluster_id: row.crime_count for row in cards.collect() if row.crime_filter == zones.ALL_TYPES}
