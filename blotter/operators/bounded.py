@@ -15,6 +15,9 @@ MAX_SMALL_ROWS = 100_000
 MAX_SMALL_BYTES = 32 << 20
 MAX_BROADCAST_ROWS = 500_000
 
+# A key with more than this share of all rows is hot, so there are fewer than 100,000 hot keys.
+HOT_KEY_SHARE = 0.00001
+
 
 def fetch_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of `df` if they are few and light, else None."""
@@ -39,9 +42,18 @@ def as_lookup(df: DataFrame) -> DataFrame:
     return stage(df) if small is None else F.broadcast(df.sparkSession.createDataFrame(small, df.schema))
 
 
-def broadcast_if_few(df: DataFrame) -> DataFrame:
-    """The same choice for a materialized table of a few numeric columns, whose row count gives its size."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df.hint("merge")
+def join_by_weight(rows: DataFrame, lookup: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
+    """Join `rows` to a materialized `lookup` of a few numeric columns, without a task for any hot key.
+
+    `weights` has each key with its number of rows as `weight`. If the lookup is too long to broadcast, the
+    part of it for the heaviest keys still is not, and only the rows of the other keys are shuffled.
+    """
+    n_keys, n_rows = weights.agg(F.count("*"), F.sum("weight")).first()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys)
+    hot_keys = as_lookup(weights.where(F.col("weight") > n_rows * HOT_KEY_SHARE).select(*keys))
+    hot_rows = rows.join(as_lookup(lookup.join(hot_keys, keys)), keys)
+    return hot_rows.union(rows.join(hot_keys, keys, "anti").join(lookup.hint("merge"), keys))
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.literals import double_sql
 from blotter.operators.bounded import as_lookup
 from blotter.operators.components import connected_components
-from blotter.operators.neighbours import SLACK, count_neighbours, labels_in_reach
+from blotter.operators.neighbours import SLACK, NeighbourSearch
 from blotter.operators.ordering import with_index_in_group
 from blotter.operators.staging import materialize
 from blotter.session import concurrently
@@ -57,7 +57,8 @@ def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_
     """
     placed = positions.select(*columns, "weight", "first_id").toDF("x", "y", "weight", "first_id")
     placed = placed.withColumn("cell", _cell(radius))
-    fringe = _non_core(placed, radius, min_points)
+    search = NeighbourSearch.among(placed, radius)
+    fringe = _non_core(placed, search, min_points)
     core = placed.join(fringe, ["x", "y"], "anti")
     # A cell is known in the graph by its smallest core id, so a component is named by its smallest one too.
     cells = materialize(core.groupBy("cell").agg(F.min("first_id").alias("node"), _outermost_points()))
@@ -67,7 +68,7 @@ def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_
     provisional = as_lookup(_provisional_labels(_nearby_cells(cells, radius)))
     labelled = core.join(provisional, "cell")
     probes = fringe.union(labelled.where("is_undecided").select("x", "y"))
-    reached = materialize(labels_in_reach(probes, labelled, radius))
+    reached = materialize(search.labels_in_reach(probes, labelled))
 
     found = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
     links = found.join(provisional, "cell").select("label", "other").union(provisional.select("label", "label"))
@@ -89,9 +90,9 @@ def _cell(radius: float) -> Column:
     return F.floor(F.col("x") / side) * COLUMN_STEP + F.floor(F.col("y") / side)
 
 
-def _non_core(placed: DataFrame, radius: float, min_points: int) -> DataFrame:
+def _non_core(placed: DataFrame, search: NeighbourSearch, min_points: int) -> DataFrame:
     sparse_cells = placed.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
-    counts = count_neighbours(placed.join(as_lookup(sparse_cells), "cell", "semi"), placed, radius)
+    counts = search.count(placed.join(as_lookup(sparse_cells), "cell", "semi"), placed)
     return as_lookup(counts.where(F.col("n_neighbours") < min_points).select("x", "y"))
 
 

@@ -8,6 +8,7 @@ Probes and points are distinct positions with the columns `x` and `y`.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,69 +23,83 @@ TILE_RADII = 4
 PROBES_PER_TASK = 200_000
 POINTS_PER_TASK = 1_000_000
 PAIRS_PER_BLOCK = 30_000
-TASK_KEY = ("tile_x", "tile_y", "probe_shard", "point_shard")
+
+TILE = ["tile_x", "tile_y"]
+SHARDS = ["probe_shard", "point_shard"]
 
 # Shortcuts leave this share of the radius to the exact test, so rounding cannot change an answer.
 SLACK = 1e-6
 
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Takes a task's probes, points and the points' values; gives probes and what was found for them.
+TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def count_neighbours(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """For every probe, the summed `weight` of the points up to `radius` away, as `n_neighbours`."""
+@dataclass(frozen=True)
+class NeighbourSearch:
+    radius: float
+    may_be_crowded: bool = True
 
-    def search(at: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return at, _weight_within(at, positions, weights, radius)
+    @classmethod
+    def among(cls, positions: DataFrame, radius: float) -> "NeighbourSearch":
+        """For probes and points taken from `positions`. If one task could hold them all, no tile needs shards."""
+        return cls(radius, positions.count() > PROBES_PER_TASK)
 
-    found = _search_tiles(probes, points, "weight", radius, search)
-    return found.groupBy("x", "y").agg(F.sum("weight").alias("n_neighbours"))
+    def count(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """For every probe, the summed `weight` of the points in its reach, as `n_neighbours`."""
+        radius = self.radius
 
+        def search(at: np.ndarray, positions: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return at, _weight_within(at, positions, weights, radius)
 
-def labels_in_reach(probes: DataFrame, points: DataFrame, radius: float) -> DataFrame:
-    """One row for every probe and every `label` that has a point up to `radius` away from it."""
+        found = self._by_tile(probes, points, "weight", search)
+        return found.groupBy("x", "y").agg(F.sum("weight").alias("n_neighbours"))
 
-    def search(at: np.ndarray, positions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct = np.unique(labels)
-        reached = np.zeros((len(distinct), len(at)), dtype=bool)
-        for row, label in enumerate(distinct):
-            members = positions[labels == label]
-            reached[row] = _weight_within(at, members, np.ones(len(members), dtype=int), radius) > 0
-        rows, probe_indexes = reached.nonzero()
-        return at[probe_indexes], distinct[rows]
+    def labels_in_reach(self, probes: DataFrame, points: DataFrame) -> DataFrame:
+        """One row for every probe and every `label` that has a point in its reach."""
+        radius = self.radius
 
-    return _search_tiles(probes, points, "label", radius, search).distinct()
+        def search(at: np.ndarray, positions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            distinct = np.unique(labels)
+            reached = np.zeros((len(distinct), len(at)), dtype=bool)
+            for row, label in enumerate(distinct):
+                members = positions[labels == label]
+                reached[row] = _weight_within(at, members, np.ones(len(members), dtype=int), radius) > 0
+            rows, probe_indexes = reached.nonzero()
+            return at[probe_indexes], distinct[rows]
 
+        return self._by_tile(probes, points, "label", search).distinct()
 
-def _search_tiles(probes: DataFrame, points: DataFrame, value: str, radius: float, search: Search) -> DataFrame:
-    """Run `search` so that every probe meets every point in its reach exactly once."""
-    side, is_probe = radius * TILE_RADII, F.col("is_probe")
-    rows = probes.selectExpr("x", "y", "0L AS value", "true AS is_probe").union(
-        points.selectExpr("x", "y", f"CAST({value} AS BIGINT)", "false")
-    )
-    margin = F.when(is_probe, 0.0).otherwise(radius * (1 + SLACK))
-    for axis in ("x", "y"):
-        tiles = F.sequence(F.floor((F.col(axis) - margin) / side), F.floor((F.col(axis) + margin) / side))
-        rows = rows.withColumn(f"tile_{axis}", F.explode(tiles))
+    def _by_tile(self, probes: DataFrame, points: DataFrame, value: str, search: TileSearch) -> DataFrame:
+        """Run `search` so that every probe meets every point in its reach exactly once."""
+        rows = probes.selectExpr("x", "y", "0L AS value", "true AS is_probe").union(
+            points.selectExpr("x", "y", f"CAST({value} AS BIGINT)", "false")
+        )
+        side = self.radius * TILE_RADII
+        margin = F.when(F.col("is_probe"), 0.0).otherwise(self.radius * (1 + SLACK))
+        for axis in ("x", "y"):
+            tiles = F.sequence(F.floor((F.col(axis) - margin) / side), F.floor((F.col(axis) + margin) / side))
+            rows = rows.withColumn(f"tile_{axis}", F.explode(tiles))
+        rows, task_key = (_with_shards(rows), TILE + SHARDS) if self.may_be_crowded else (rows, TILE)
 
-    def run(group: pa.Table) -> pa.Table:
-        probing, positions = group["is_probe"].to_numpy(zero_copy_only=False), matrix_of(group, ["x", "y"])
-        at, found = search(positions[probing], positions[~probing], group["value"].to_numpy()[~probing])
-        return pa.table({"x": at[:, 0], "y": at[:, 1], value: found})
+        def run(group: pa.Table) -> pa.Table:
+            probing, positions = group["is_probe"].to_numpy(zero_copy_only=False), matrix_of(group, ["x", "y"])
+            at, found = search(positions[probing], positions[~probing], group["value"].to_numpy()[~probing])
+            return pa.table({"x": at[:, 0], "y": at[:, 1], value: found})
 
-    # The rows are light for the work they cause, so their size is no guide to the number of tasks.
-    tasks = _with_shards(rows).repartition(task_count(points.sparkSession), *TASK_KEY)
-    return tasks.groupBy(*TASK_KEY).applyInArrow(run, f"x double, y double, {value} bigint")
+        # The rows are light for the work they cause, so their size is no guide to the number of tasks.
+        tasks = rows.repartition(task_count(points.sparkSession), *task_key)
+        return tasks.groupBy(*task_key).applyInArrow(run, f"x double, y double, {value} bigint")
 
 
 def _with_shards(rows: DataFrame) -> DataFrame:
     """Put each row in one shard of its own side and in all of the other's. Tiles without probes drop out."""
-    tile, is_probe = ["tile_x", "tile_y"], F.col("is_probe")
-    shards = rows.groupBy(*tile).agg(
+    is_probe = F.col("is_probe")
+    shards = rows.groupBy(*TILE).agg(
         F.ceil(F.count_if(is_probe) / PROBES_PER_TASK).alias("probe_shards"),
         F.greatest(F.ceil(F.count_if(~is_probe) / POINTS_PER_TASK), F.lit(1)).alias("point_shards"),
     )
-    rows = rows.join(as_lookup(shards.where("probe_shards > 0")), tile)
-    for shard, own_side in (("probe_shard", is_probe), ("point_shard", ~is_probe)):
+    rows = rows.join(as_lookup(shards.where("probe_shards > 0")), TILE)
+    for shard, own_side in zip(SHARDS, (is_probe, ~is_probe)):
         count = F.col(f"{shard}s")
         own, every = F.array(F.pmod(F.xxhash64("x", "y"), count)), F.sequence(F.lit(0), count - 1)
         rows = rows.withColumn(shard, F.explode(F.when(own_side, own).otherwise(every)))

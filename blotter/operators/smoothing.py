@@ -58,4 +58,5 @@ def _bandwidths(counts: DataFrame, key: str) -> DataFrame:
         .where((size >= MIN_VALUES) & (F.col("distinct") > 1))
     )
     deviation = F.sqrt(F.sum(n * F.pow(value - F.col("mean"), 2)) / (size - 1))
-    return counts.join(means, key).groupBy(key, size).agg((deviation * F.pow(size, -0.2)).alias("bandwidth"))
+    bandwidth = (deviation * F.pow(size, -0.2)).alias("bandwidth")
+    return counts.join(as_lookup(means), key).groupBy(key, size).agg(bandwidth)

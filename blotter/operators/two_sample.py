@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import kolmogorov_tail
+from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import total
 from blotter.operators.quantiles import running_totals
 
@@ -78,7 +79,7 @@ def chi_squared(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     difference = F.try_divide("ref", n_ref) - F.try_divide("cur", n_cur)
     term = F.try_divide(difference * difference, F.col("ref") + F.col("cur"))
     return (
-        counts.join(sizes, list(keys))
+        counts.join(as_lookup(sizes), list(keys))
         .groupBy(*keys, n_ref, n_cur)
         .agg(
             (total(term) * n_ref * n_cur).alias("statistic"),

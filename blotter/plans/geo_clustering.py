@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
-from blotter.operators.bounded import broadcast_if_few, frame_of
+from blotter.operators.bounded import frame_of, join_by_weight
 from blotter.operators.centres import Centres, with_nearest
 from blotter.operators.cluster_quality import cluster_shapes, mean_silhouettes
 from blotter.operators.dbscan import NOISE, fit_dbscan
 from blotter.operators.groups import commonest, total, with_totals
 from blotter.operators.kmeans import fit_kmeans
-from blotter.operators.neighbours import count_neighbours
+from blotter.operators.neighbours import NeighbourSearch
 from blotter.operators.staging import materialize
 from blotter.operators.ward import merge_cells, with_cell_cluster
 from blotter.plans.inputs import city_points
@@ -219,9 +219,10 @@ def neighbour_counts(
 ) -> DataFrame:
     """Local density: the exact number of incidents within `radius` of each incident, itself included."""
     points = city_points(spark, data_dir)
-    positions = distinct_positions(points).withColumnsRenamed(dict(zip(COORDINATES, "xy")))
-    counts = materialize(count_neighbours(positions, positions, radius).toDF(*COORDINATES, "n_neighbours"))
-    counted = points.join(broadcast_if_few(counts), list(COORDINATES), "left")
+    positions = distinct_positions(points)
+    plane = positions.withColumnsRenamed(dict(zip(COORDINATES, "xy")))
+    counts = NeighbourSearch.among(plane, radius).count(plane, plane).toDF(*COORDINATES, "n_neighbours")
+    counted = join_by_weight(points, materialize(counts), positions, list(COORDINATES))
     return counted.select("id", "n_neighbours", (F.col("n_neighbours") >= min_points).alias("is_core"))
 
 

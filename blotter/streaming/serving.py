@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import total
+from blotter.operators.staging import materialize
 from blotter.plans.latency import PERCENTILES, answered, timed_answers
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 from blotter.streaming.sinks import KeyedTable
@@ -105,23 +106,23 @@ def stream_drift_increase(
     """Drift alarms per five minutes and feature, from sampled counters that restart with their process.
 
     A late sample can fall between any two earlier ones, so the samples are kept in a table partitioned by
-    day, and each batch recomputes just the windows that it touches.
+    hour, and each batch recomputes just the windows that it touches.
     """
     job = StreamJob.open(spark, "drift_increase", out_dir, options)
     counters = job.read(data_dir, "drift_counters").where("total IS NOT NULL")
     samples = counters.withColumn("window_start", F.window("scraped_at", ALARM_WINDOW).start)
-    samples = samples.withColumn("day", F.to_date("window_start"))
+    samples = samples.withColumn("hour", F.date_format("window_start", "yyyy-MM-dd_HH"))
     folder = job.workspace.path("samples")
     windows = KeyedTable(job.workspace, "table", counter_increases(samples).schema, ["window_start", "feature"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Appending twice after a failure does no harm, since repeated samples count once.
-        batch.write.mode("append").partitionBy("day").parquet(folder)
-        touched = as_lookup(batch.select("day", "window_start").distinct())
-        days = [f"{folder}/day={row.day}" for row in touched.select("day").distinct().collect()]
-        if days:
-            known = spark.read.schema(samples.schema).option("basePath", folder).parquet(*days)
-            windows.upsert(counter_increases(known.join(touched, "window_start", "semi")), batch_id)
+        batch.write.mode("append").partitionBy("hour").parquet(folder)
+        touched = materialize(batch.select("hour", "window_start").distinct())
+        hours = [f"{folder}/hour={row.hour}" for row in touched.select("hour").distinct().collect()]
+        if hours:
+            known = spark.read.schema(samples.schema).option("basePath", folder).parquet(*hours)
+            windows.upsert(counter_increases(known.join(as_lookup(touched), "window_start", "semi")), batch_id)
 
     job.run(samples, write_batch)
     return windows.read()

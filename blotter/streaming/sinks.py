@@ -50,9 +50,9 @@ class AppendTable:
 class KeyedTable:
     """One row per key: the first by `precedence`, and among equals the one written last.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Reading merges the
-    recent changes into the last snapshot; now and then that merge is saved as the next snapshot. Folders older
-    than the latest snapshot are no longer read and can be left to the storage's retention rules.
+    An upsert writes only its own rows, so its cost follows the batch and not the table; reading picks the
+    winners. Now and then the winners of all upserts so far are saved as a snapshot, after which older folders
+    are no longer read. The seed, which may be a whole archive, is never rewritten.
     """
 
     def __init__(
@@ -64,32 +64,37 @@ class KeyedTable:
         precedence: Sequence[Column] = (),
     ):
         self.keys, self.precedence = keys, precedence
+        self.seeds = AppendTable(workspace, f"{name}/seed", schema)
         self.snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
         self.changes = AppendTable(workspace, f"{name}/changes", schema)
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first content, one row per key. A table that has content is left alone."""
-        if not self.snapshots.batch_ids():
-            self.snapshots.append(rows, SEED_BATCH)
+        """Give a new table its first content, one row per key. A table that has a seed keeps it."""
+        if not self.seeds.batch_ids():
+            self.seeds.append(rows, SEED_BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Save a batch's `rows` and return them as saved."""
+        """Save a batch's `rows`, one per key, and return them as saved."""
         saved = self.changes.append(rows, batch_id)
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and not self.snapshots.batch_ids(batch_id):
-            self.snapshots.append(self.read(), batch_id)
+            self.snapshots.append(self._winners(self._upserted()), batch_id)
         return saved
 
     def read(self) -> DataFrame:
-        latest = self.snapshots.batch_ids()[-1:]
-        changes = self.changes.read_batches(self.changes.batch_ids(max(latest, default=SEED_BATCH) + 1))
-        if not latest:
-            return self._winners(changes)
-        # Only the snapshot's rows whose keys have changed since take part in the contest.
-        snapshot = self.snapshots.read_batches(latest)
-        changed = as_lookup(changes.selectExpr(*[f"{key} AS changed_{key}" for key in self.keys]).distinct())
+        upserted = self._upserted()
+        if not self.seeds.batch_ids():
+            return self._winners(upserted)
+        # Only those of the seed's rows whose keys have been upserted since are shuffled to pick a winner.
+        seed = self.seeds.read_batches([SEED_BATCH])
+        changed = as_lookup(upserted.selectExpr(*[f"{key} AS changed_{key}" for key in self.keys]).distinct())
         same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in self.keys))
-        contested = snapshot.join(changed, same_key, "semi").union(changes)
-        return snapshot.join(changed, same_key, "anti").drop("batch").union(self._winners(contested))
+        contested = seed.join(changed, same_key, "semi").union(upserted)
+        return seed.join(changed, same_key, "anti").drop("batch").union(self._winners(contested))
+
+    def _upserted(self) -> DataFrame:
+        latest = self.snapshots.batch_ids()[-1:]
+        since = self.changes.batch_ids(first=latest[0] + 1 if latest else 0)
+        return self.snapshots.read_batches(latest).union(self.changes.read_batches(since))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [*self.precedence, F.desc("batch")]).drop("batch")

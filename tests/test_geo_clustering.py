@@ -43,6 +43,7 @@ def test_density_results_stay_exact_when_tiles_are_sharded_and_nothing_is_small(
     monkeypatch.setattr(neighbours, "PAIRS_PER_BLOCK", 50)
     monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(bounded, "HOT_KEY_SHARE", 0.1)
     points = clumps(5)
     data_dir = tables_with(points, tiny_dir, tmp_path)
     counts = by_id(geo_clustering.neighbour_counts(spark, data_dir))
