@@ -6,6 +6,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from blotter.errors import BlotterError
 from blotter.jobs import JOBS
 from blotter.session import build_session
@@ -27,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(master)
     try:
         result = JOBS[job](spark, **arguments)
-    except BlotterError as error:
+    except (BlotterError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     if result_dir:

@@ -70,17 +70,10 @@ def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_
     probes = fringe.union(labelled.where("is_undecided").select("x", "y"))
     reached = materialize(search.labels_in_reach(probes, labelled))
 
-    found = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
-    links = found.join(provisional, "cell").select("label", "other").union(provisional.select("label", "label"))
-    clusters = _numbered(connected_components(links.toDF("a", "b").distinct()))
-    outer = (
-        reached.join(fringe, ["x", "y"], "semi")
-        .join(clusters, "label")
-        .unionByName(fringe, allowMissingColumns=True)
-        .groupBy("x", "y")
-        .agg(F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("fringe_cluster"))
-    )
+    found_links = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
+    clusters = _final_clusters(provisional, found_links)
     inner = provisional.join(clusters, "label").selectExpr("cell", "cluster AS cell_cluster")
+    outer = _fringe_clusters(fringe, reached.join(clusters, "label"))
     lookups = concurrently(positions.sparkSession, lambda: as_lookup(inner), lambda: as_lookup(outer))
     return DensityClusters(tuple(columns), radius, *lookups)
 
@@ -120,7 +113,15 @@ def _provisional_labels(nearby: DataFrame) -> DataFrame:
     return compared.groupBy("cell", "label").agg(F.expr("bool_or(label != theirs) AS is_undecided"))
 
 
-def _numbered(components: DataFrame) -> DataFrame:
-    """The `cluster` of every provisional `label`."""
+def _final_clusters(provisional: DataFrame, found_links: DataFrame) -> DataFrame:
+    """The `cluster` of every provisional `label`, once cells are also linked to the `other` labels they reach."""
+    links = found_links.join(provisional, "cell").select("label", "other").union(provisional.select("label", "label"))
+    components = connected_components(links.distinct())
     numbers = with_index_in_group(components.select("component").distinct(), [], "component", "cluster")
     return components.join(numbers, "component").selectExpr("node AS label", "cluster")
+
+
+def _fringe_clusters(fringe: DataFrame, reached: DataFrame) -> DataFrame:
+    """For every position of the fringe, the smallest cluster that it has reached, or noise."""
+    candidates = reached.join(fringe, ["x", "y"], "semi").unionByName(fringe, allowMissingColumns=True)
+    return candidates.groupBy("x", "y").agg(F.coalesce(F.min("cluster"), F.lit(NOISE)).alias("fringe_cluster"))

@@ -25,9 +25,9 @@ def stage(df: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan that has too few splits among all cores, ahead of costly work. A large one is left alone."""
+    """Share a scan of only one or two splits among all cores, ahead of costly work. A larger one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= 2 < cores else scan
 
 
 def with_computed(df: DataFrame, name: str, expression: Column) -> DataFrame:

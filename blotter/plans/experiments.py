@@ -115,7 +115,7 @@ def _register(winners: DataFrame, workspace: Workspace) -> None:
         compared = winners.join(latest.withColumnRenamed("run_id", "latest_run"), "experiment", "left")
         changed = compared.where("NOT run_id <=> latest_run")
         entries = changed.selectExpr(*winners.columns, "coalesce(version, 0) + 1 AS version")
-    entries.write.mode("append").parquet(workspace.path(REGISTRY_TABLE))
+    entries.write.mode("append").parquet(workspace.path_to_write(REGISTRY_TABLE))
 
 
 def export_runs(

@@ -34,24 +34,25 @@ HIGH_CORRELATION = 0.85
 
 @dataclass(frozen=True)
 class Bounds:
-    """The extremes of the coordinates that a model was fitted on."""
+    """The extremes of the coordinates that a model was fitted on; all None if there were no points."""
 
-    lat_min: float
-    lat_max: float
-    lon_min: float
-    lon_max: float
+    lat_min: float | None
+    lat_max: float | None
+    lon_min: float | None
+    lon_max: float | None
 
     @classmethod
     def fit(cls, points: DataFrame) -> "Bounds":
-        extremes = points.agg(*[pick(name) for name in COORDINATES for pick in (F.min, F.max)]).first()
-        return cls(*(value or 0.0 for value in extremes))
+        return cls(*points.agg(*[pick(name) for name in COORDINATES for pick in (F.min, F.max)]).first())
 
     def require_range(self) -> "Bounds":
-        if self.lat_min == self.lat_max or self.lon_min == self.lon_max:
+        if self.lat_min is not None and (self.lat_min == self.lat_max or self.lon_min == self.lon_max):
             raise InputError(f"Coordinates without a range cannot be scaled: {self}")
         return self
 
     def scaled_position(self) -> dict[str, Column]:
+        if self.lat_min is None:
+            return dict.fromkeys(POSITION_FEATURES, F.lit(None).cast("double"))
         return {
             "lat_norm": unit_scale("latitude", self.lat_min, self.lat_max),
             "lon_norm": unit_scale("longitude", self.lon_min, self.lon_max),

@@ -21,6 +21,7 @@ from blotter.operators.neighbours import NeighbourSearch
 from blotter.operators.staging import materialize
 from blotter.operators.ward import merge_cells, with_cell_cluster
 from blotter.plans.inputs import city_points
+from blotter.plans.releases import Releases, publish
 from blotter.plans.sweeps import sweep
 from blotter.plans.zones import Places, distinct_positions, keyed_by_cluster, labels_table, risk_profiles
 from blotter.session import concurrently
@@ -42,7 +43,6 @@ HOTSPOT_MIN_POINTS = 100
 # Hotspots get a silhouette only if they hold more incidents than this.
 MIN_SCORED_POINTS = 100
 
-GEO_MODEL = "models/geographic.json"
 LABEL_COLUMNS = ("id", "case_number", *COORDINATES)
 
 
@@ -63,11 +63,11 @@ def fit_zones(places: Places, k: int = N_ZONES) -> Centres:
 
 
 def publish_zones(points: DataFrame, centres: Centres, data_dir: str, log: RunLog) -> None:
-    """Save the centres and their risk profile as one document, so that they can never be out of step."""
+    """Publish the centres with their risk profile over `points`, and check that they reload unchanged."""
     version = log.training_id
     profile = keyed_by_cluster(risk_profiles(points, {version: centres}, data_dir)).get(version, {})
-    log.workspace.write_document(GEO_MODEL, {"version": version, "centres": centres.to_document(), "profile": profile})
-    reloaded = Centres.from_document(log.workspace.read_document(GEO_MODEL)["centres"])
+    publish(log.workspace, version, centres, profile)
+    reloaded = Releases.published(log.workspace).centres[version]
     if not np.array_equal(reloaded.points, centres.points):
         raise VerificationError("The saved geographic model would label incidents differently.")
 

@@ -32,6 +32,7 @@ DOWNLOAD_PREFIX = "Crimes_"
 GZIPPED_SUFFIX = ".csv.gz"
 PLAIN_SUFFIX = ".csv"
 
+LOADED_TABLE = "ingested/incidents.parquet"
 QUARANTINE_TABLE = "ingested/quarantine"
 
 
@@ -55,13 +56,13 @@ def ingest_exports(
 
     Rejected files are saved with their verdict and malformed lines are quarantined. Short lines are padded
     with nulls, and a field that doesn't fit its type becomes null. A rerun replaces the table, so no line
-    is loaded twice. The saved table also keeps the date's text, so `out_dir` can be the cleaning jobs' input.
+    is loaded twice. The saved table also keeps the date's text, so `<out_dir>/ingested` can be cleaned next.
     """
     workspace, downloads = Workspace.open(spark, out_dir), _downloads(spark, data_dir, folder)
     audit = materialize(_audit(downloads))
     loaded, _, _ = concurrently(
         spark,
-        lambda: workspace.write_table("incidents.parquet", _records(downloads.lines, audit.where("verdict = 'ok'"))),
+        lambda: workspace.write_table(LOADED_TABLE, _records(downloads.lines, audit.where("verdict = 'ok'"))),
         lambda: workspace.write_table(QUARANTINE_TABLE, _malformed_lines(downloads)),
         lambda: workspace.write_records("ingested/rejected_files", audit.where("verdict != 'ok'").drop("names")),
     )

@@ -1,5 +1,6 @@
 """The views of the input tables that many jobs start from."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,13 +66,17 @@ def feed_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return read_table(spark, data_dir, "incident_feed").select("message_id", *columns).distinct()
 
 
+def geo_centre_tables(spark: SparkSession, data_dir: str) -> dict[str, pa.Table]:
+    """The rows of `geo_centroids` by version."""
+    table = fetch(read_table(spark, data_dir, "geo_centroids"), MAX_CENTRES, "geographic centres")
+    versions = sorted(table["model_version"].unique().to_pylist())
+    return {version: table.filter(pc.field("model_version") == version) for version in versions}
+
+
 def geo_models(spark: SparkSession, data_dir: str) -> dict[str, Centres]:
     """The centres of every released version of the geographic model."""
-    table = fetch(read_table(spark, data_dir, "geo_centroids"), MAX_CENTRES, "geographic centres")
-    return {
-        version: Centres.from_table(table.filter(pc.field("model_version") == version), COORDINATES)
-        for version in sorted(table["model_version"].unique().to_pylist())
-    }
+    tables = geo_centre_tables(spark, data_dir)
+    return {version: Centres.from_table(table, COORDINATES) for version, table in tables.items()}
 
 
 def geo_model(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> Centres:

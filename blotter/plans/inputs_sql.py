@@ -1,7 +1,7 @@
 """Building blocks of the `*_sql` modules, which state in plain DuckDB SQL what the jobs beside them return.
 
 The statements share no code or constants with the Spark jobs, so that the tests compare two independent
-readings of the same rules. They are written for clarity, not speed.
+readings of the same rules. They are written for clarity, not speed, and assume at least one usable incident.
 """
 
 IN_CITY = "(latitude BETWEEN 41.6 AND 42.0 AND longitude BETWEEN -87.9 AND -87.5)"

@@ -1,7 +1,5 @@
 """Checking scoring requests and answering them from the released models."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,14 @@ from blotter.functions.dates import cycle_features, is_weekend
 from blotter.functions.formats import json_object
 from blotter.functions.literals import translate
 from blotter.functions.text import decimal_number
-from blotter.operators.bounded import frame_of
 from blotter.operators.centres import Centres, with_nearest
 from blotter.operators.staging import spread, stage, with_computed
-from blotter.plans.geo_clustering import GEO_MODEL
 from blotter.plans.inputs import geo_model, time_model
+from blotter.plans.releases import PROFILE_FIELDS, Releases
 from blotter.plans.time_patterns import DAY_PARTS, SLOT, TIME_MODEL, pattern_names
 from blotter.session import concurrently
 from blotter.settings import LATITUDE_RANGE, LONGITUDE_RANGE, SERVED_VERSION
-from blotter.sources.tables import SCHEMAS, read_table
+from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
 
 ENDPOINT_FIELDS = {"geographic": ("lat", "lon"), "temporal": (*SLOT, "is_weekend")}
@@ -25,8 +22,6 @@ DECIMAL_RANGES = {"lat": LATITUDE_RANGE, "lon": LONGITUDE_RANGE}
 WHOLE_RANGES = {"hour": (0, 23), "day_of_week": (0, 6), "month": (1, 12)}
 REQUEST_FIELDS = (*DECIMAL_RANGES, *WHOLE_RANGES, "is_weekend")
 
-PROFILE_FIELDS = ("risk_level", "dominant_crime", "avg_severity_score", "arrest_rate")
-
 # What the service answers where a zone's profile leaves a field open.
 PROFILE_DEFAULTS = {"risk_level": "MEDIUM", "dominant_crime": "THEFT"}
 
@@ -34,29 +29,6 @@ PROFILE_DEFAULTS = {"risk_level": "MEDIUM", "dominant_crime": "THEFT"}
 PATTERN_LABELS = dict(enumerate(DAY_PARTS))
 
 
-@dataclass(frozen=True)
-class ZoneRelease:
-    """One version of the geographic model; `profiles` has the shape of the `served_profiles` table."""
-
-    version: str
-    centres: Centres
-    profiles: DataFrame
-
-    @classmethod
-    def served(cls, spark: SparkSession, data_dir: str) -> "ZoneRelease":
-        return cls(SERVED_VERSION, geo_model(spark, data_dir), read_table(spark, data_dir, "served_profiles"))
-
-    @classmethod
-    def trained(cls, spark: SparkSession, models_dir: str) -> "ZoneRelease":
-        model = Workspace.open(spark, models_dir).read_document(GEO_MODEL)
-        rows = [
-            (model["version"], int(cluster), *[profile[name] for name in PROFILE_FIELDS])
-            for cluster, profile in model["profile"].items()
-        ]
-        profiles = frame_of(spark, rows, SCHEMAS["served_profiles"])
-        return cls(model["version"], Centres.from_document(model["centres"]), profiles)
-
-
 def check_requests(requests: DataFrame) -> DataFrame:
     """Add each request's typed fields and the `reason` to refuse it, if any. Only refused ones keep their body.
 
@@ -127,10 +99,16 @@ def score_geo_requests(
 
     The served model answers, or the one that a training job published in `models_dir`.
     """
-    release = ZoneRelease.trained(spark, models_dir) if models_dir else ZoneRelease.served(spark, data_dir)
+    if models_dir:
+        published = Releases.published(Workspace.open(spark, models_dir))
+        (version,) = published.centres
+        centres, profiles = published.centres[version], published.profiles
+    else:
+        version = SERVED_VERSION
+        centres, profiles = geo_model(spark, data_dir), read_table(spark, data_dir, "served_profiles")
     checked = _checked_once(read_table(spark, data_dir, "api_requests").where("endpoint = 'geographic'"))
-    zoned = with_nearest(with_position(accepted(checked)), release.centres)
-    scored = with_profile(zoned.withColumn("model_version", F.lit(release.version)), release.profiles).select(
+    zoned = with_nearest(with_position(accepted(checked)), centres)
+    scored = with_profile(zoned.withColumn("model_version", F.lit(version)), profiles).select(
         "request_id",
         "lat",
         "lon",

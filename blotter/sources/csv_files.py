@@ -24,7 +24,7 @@ def write_csv(workspace: Workspace, name: str, rows: DataFrame) -> DataFrame:
 
     Null is written as nothing and empty text as `""`.
     """
-    rows.write.mode("overwrite").options(**RFC_4180, compression="gzip").csv(workspace.path(name))
+    rows.write.mode("overwrite").options(**RFC_4180, compression="gzip").csv(workspace.path_to_write(name))
     return read_csv(workspace.spark, workspace.path(name), rows.schema)
 
 

@@ -38,7 +38,7 @@ class RunLog:
             ],
             "params": [{"name": f"params.{name}", "value": str(value)} for name, value in params.items()],
         }
-        files.write_text(self.workspace.spark, self.workspace.path(f"{RUNS}/{run_id}.json"), json.dumps(run))
+        files.write_text(self.workspace.spark, self.workspace.path_to_write(f"{RUNS}/{run_id}.json"), json.dumps(run))
 
     def runs(self) -> DataFrame:
         """All runs logged in the workspace, by this training run or earlier ones."""

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from blotter.errors import MissingArtifactError
+from blotter.errors import InputError, MissingArtifactError
 from blotter.session import shared_folder
 from blotter.sources import files
 
@@ -18,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# A job writes several entries of one folder side by side.
+CLAIMING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -36,6 +40,17 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def path_to_write(self, name: str) -> str:
+        """The path of `name`, refused if its top folder is someone else's, so that only job output is replaced."""
+        top = name.partition("/")[0]
+        marker = f".{top}.blotter"
+        with CLAIMING:
+            if not self.has(marker):
+                if self.has(top):
+                    raise InputError(f"{self.path(top)} was not made by these jobs; choose another output folder.")
+                files.write_text(self.spark, self.path(marker), "")
+        return self.path(name)
+
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
 
@@ -47,7 +62,7 @@ class Workspace:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save `rows` as Parquet and return them as read from there."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path_to_write(name))
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return saved.select(*rows.columns) if partition_by else saved
 
@@ -60,7 +75,7 @@ class Workspace:
 
     def write_records(self, name: str, rows: DataFrame) -> DataFrame:
         """Save `rows` as JSON lines and return them as read from there."""
-        rows.write.mode("overwrite").options(**JSON_OPTIONS).json(self.path(name))
+        rows.write.mode("overwrite").options(**JSON_OPTIONS).json(self.path_to_write(name))
         return self.read_records(name, rows.schema)
 
     def read_records(self, name: str, schema: StructType | str) -> DataFrame:
@@ -69,7 +84,7 @@ class Workspace:
     def write_document(self, name: str, content: Any) -> None:
         """Save a small value, such as a model or its metrics, as one JSON file, all or nothing."""
         text = json.dumps(content, indent=2, ensure_ascii=False, default=_plain_value)
-        files.write_text(self.spark, self.path(name), text + "\n")
+        files.write_text(self.spark, self.path_to_write(name), text + "\n")
 
     def read_document(self, name: str) -> Any:
         return json.loads(files.read_text(self.spark, self._existing(name)))

@@ -1,15 +1,15 @@
 """Answering geographic requests as a stream while new model versions go live."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.centres import with_nearest_in_chosen
 from blotter.operators.staging import materialize
-from blotter.plans.inputs import geo_models
+from blotter.plans.releases import Releases
 from blotter.plans.scoring import accepted, check_requests, refused, with_position, with_profile
 from blotter.session import concurrently
-from blotter.sources.tables import read_table
+from blotter.sources.workspace import Workspace
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
 from blotter.streaming.sinks import AppendTable
 
@@ -17,12 +17,16 @@ SCORES_SCHEMA = "request_id bigint, model_version string, cluster_id bigint, sta
 
 
 def stream_score_with_reload(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score every valid geographic request once, by the model version that was live when it was received.
 
-    The model tables are read anew for every batch, so a release takes effect without a restart. Invalid
-    requests are quarantined.
+    The model tables, and the model that training has published in `models_dir`, are read anew for every batch,
+    so a release takes effect without a restart. Invalid requests are quarantined.
     """
     job = StreamJob.open(spark, "live_scores", out_dir, options)
     requests = job.read(data_dir, "api_requests").where("endpoint = 'geographic'")
@@ -31,10 +35,12 @@ def stream_score_with_reload(
     quarantine = AppendTable(job.workspace, "quarantine", refused(checked).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
+        batch, releases = materialize(batch), Releases.served(spark, data_dir)
+        if models_dir:
+            releases |= Releases.published(Workspace(spark, models_dir))
         concurrently(
             spark,
-            lambda: scores.append(_score(accepted(batch), spark, data_dir), batch_id),
+            lambda: scores.append(_score(accepted(batch), releases), batch_id),
             lambda: quarantine.append(refused(batch), batch_id),
         )
 
@@ -42,17 +48,8 @@ def stream_score_with_reload(
     return scores.read()
 
 
-def _score(requests: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    # Release times are read before the centres, so a version that appears in between is never half known.
-    version = _version_live_at(F.col("received_at"), read_table(spark, data_dir, "geo_centroids"))
-    versioned = with_position(requests).withColumn("model_version", version)
-    zoned = with_nearest_in_chosen(versioned, "model_version", geo_models(spark, data_dir))
-    return with_profile(zoned, read_table(spark, data_dir, "served_profiles"))
-
-
-def _version_live_at(time: Column, centroids: DataFrame) -> Column:
-    """The last version to have gone live by `time`. Releases are few, so this as-of join is an expression."""
-    releases = centroids.groupBy("model_version").agg(F.unix_micros(F.min("live_from"))).collect()
-    latest_first = sorted(((start, version) for version, start in releases), reverse=True)
-    choices = [F.when(F.unix_micros(time) >= start, version) for start, version in latest_first]
-    return F.coalesce(*choices, F.lit(None).cast("string"))
+def _score(requests: DataFrame, releases: Releases) -> DataFrame:
+    # Releases are few, so the as-of join of requests to versions is an expression.
+    choices = [F.when(F.col("received_at") >= releases.live_from[name], name) for name in releases.newest_first()]
+    versioned = with_position(requests).withColumn("model_version", F.coalesce(*choices, F.lit(None).cast("string")))
+    return with_profile(with_nearest_in_chosen(versioned, "model_version", releases.centres), releases.profiles)

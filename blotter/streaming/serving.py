@@ -112,7 +112,7 @@ def stream_drift_increase(
     counters = job.read(data_dir, "drift_counters").where("total IS NOT NULL")
     samples = counters.withColumn("window_start", F.window("scraped_at", ALARM_WINDOW).start)
     samples = samples.withColumn("hour", F.date_format("window_start", "yyyy-MM-dd_HH"))
-    folder = job.workspace.path("samples")
+    folder = job.workspace.path_to_write("samples")
     windows = KeyedTable(job.workspace, "table", counter_increases(samples).schema, ["window_start", "feature"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from blotter.jobs import JOBS
 from blotter.session import build_session
 from tests.tables import write_awkward_tables
 
@@ -32,3 +34,23 @@ def small_dir() -> str:
 def awkward_dir(tiny_dir, tmp_path_factory) -> str:
     """The tiny tables with hand-made odd rows and hot keys added, spread over several files."""
     return write_awkward_tables(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def job_results(spark, request):
+    """Futures of the rows that the module's selected tests ask for, by job `name` and the fixture of its `tables`.
+
+    On small tables a job mostly waits for its own planning, so several are run side by side.
+    """
+
+    def rows(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if "job_results" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(rows, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)

@@ -30,6 +30,15 @@ def test_cleaning_saves_all_columns_and_replaces_its_earlier_output(spark, tiny_
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_folder_that_no_job_made_is_never_replaced(spark, tiny_dir, tmp_path):
+    kept = tmp_path / "category_codes" / "mine.json"
+    kept.parent.mkdir()
+    kept.write_text("{}")
+    with pytest.raises(InputError, match="not made by these jobs"):
+        cleaning.category_codes(spark, tiny_dir, tmp_path)
+    assert kept.exists()
+
+
 def test_cleaning_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

@@ -27,3 +27,8 @@ def test_stream_options_are_options(tiny_dir, tmp_path, capsys):
 def test_a_missing_model_is_reported_with_a_failing_status(tiny_dir, tmp_path, caplog):
     assert main(["score_geo_requests", write_tables(tiny_dir, tmp_path, geo_centroids=[])]) == 1
     assert "has no centres" in caplog.text
+
+
+def test_a_missing_table_is_reported_with_a_failing_status(tmp_path, caplog):
+    assert main(["dashboard_kpis", str(tmp_path)]) == 1
+    assert "incidents.parquet" in caplog.text

@@ -2,7 +2,6 @@
 
 import pytest
 
-from blotter.errors import InputError
 from blotter.jobs import JOBS
 from tests.tables import write_tables
 
@@ -16,9 +15,6 @@ GROWING_TABLES = (
     "experiment_runs",
 )
 
-# These have nothing to learn coordinate bounds from, and say so.
-NEED_BOUNDS = ("build_features", "transform_feed_features")
-
 # Reports that have a fixed set of rows; all others are empty.
 FIXED_ROWS = {
     "acquire_training_set": 1,
@@ -56,12 +52,7 @@ def empty_dir(tiny_dir, tmp_path_factory):
     return write_tables(tiny_dir, tmp_path_factory.mktemp("empty"), **dict.fromkeys(GROWING_TABLES, []))
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*NEED_BOUNDS, "train_all_stages")])
-def test_job_gives_only_its_fixed_rows(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
-
-
-@pytest.mark.parametrize("name", NEED_BOUNDS)
-def test_fitting_bounds_is_refused(spark, empty_dir, name):
-    with pytest.raises(InputError):
-        JOBS[name](spark, empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_gives_only_its_fixed_rows(job_results, name, tables):
+    assert job_results[name, tables].result().num_rows == FIXED_ROWS.get(name, 0)

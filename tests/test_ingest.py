@@ -7,6 +7,7 @@ import pytest
 
 from blotter.errors import InputError
 from blotter.plans import cleaning, ingest, ingest_sql
+from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.session import default_settings
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.compare import assert_same_rows, run_sql
@@ -53,9 +54,11 @@ def test_a_rerun_loads_nothing_twice_and_keeps_what_it_refused(spark, awkward_di
 
 
 def test_the_loaded_table_can_be_cleaned(spark, tiny_dir, tmp_path):
-    loaded = ingest.ingest_exports(spark, tiny_dir, tmp_path)
-    report = cleaning.cleaning_report(spark, str(tmp_path)).first()
-    assert report.rows_raw == loaded.count() and report.rows_clean > 0.9 * report.rows_raw
+    ingest.ingest_exports(spark, tiny_dir, tmp_path)
+    cleaned = cleaning.clean_incidents(spark, str(tmp_path / "ingested")).toArrow()
+    loaded = read_rows(tmp_path / "ingested", "incidents").to_pylist()
+    assert cleaned.num_rows
+    assert_same_rows(cleaned, run_sql(CLEAN_INCIDENTS, write_tables(tiny_dir, tmp_path / "tables", incidents=loaded)))
 
 
 def test_having_no_source_is_reported(spark, tiny_dir, tmp_path, caplog):

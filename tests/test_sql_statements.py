@@ -10,6 +10,6 @@ STATED_JOBS = [name for name, job in JOBS.items() if statement_of(job)]
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir, job = request.getfixturevalue(tables), JOBS[name]
-    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(statement_of(job), data_dir))
+def test_job_matches_its_statement(job_results, request, name, tables):
+    expected = run_sql(statement_of(JOBS[name]), request.getfixturevalue(tables))
+    assert_same_rows(job_results[name, tables].result(), expected)

@@ -1,6 +1,7 @@
 """The whole training run, and the jobs that live off what it saves."""
 
 import json
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from blotter.plans import drift, experiments, scoring, training, zones
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.plans.inputs_sql import IN_CITY, MESSAGES, USABLE, dated
 from blotter.plans.time_patterns import DAY_PARTS
+from blotter.streaming.live_scoring import stream_score_with_reload
 from tests import brute_force
 from tests.brute_force import positions, query
 from tests.compare import assert_same_rows
@@ -73,6 +75,17 @@ def test_trained_models_answer_requests(spark, awkward_dir, models_dir, tmp_path
         scoring.score_geo_requests(spark, awkward_dir, models_dir=tmp_path)
 
 
+@pytest.mark.usefixtures("trained")
+def test_live_scoring_turns_to_a_published_model(spark, awkward_dir, models_dir, tmp_path):
+    model = json.loads((models_dir / "models/geographic.json").read_text())
+    request = {"endpoint": "geographic", "body": '{"lat": 41.8, "lon": -87.7}'}
+    live_from = datetime.fromisoformat(model["live_from"])
+    requests = [request | {"request_id": n, "received_at": live_from + timedelta(microseconds=n)} for n in (-1, 0)]
+    data_dir = write_tables(awkward_dir, tmp_path, api_requests=requests, geo_centroids=[])
+    scores = sorted(stream_score_with_reload(spark, data_dir, models_dir=str(models_dir)).collect())
+    assert [(row.model_version, row.status) for row in scores] == [(None, "no_model"), (model["version"], "ok")]
+
+
 @pytest.mark.usefixtures("trained")
 def test_the_run_reports_read_what_training_logged(spark, awkward_dir, models_dir):
     compared = experiments.run_comparison(spark, awkward_dir, models_dir).collect()
