@@ -16,7 +16,7 @@ from blotter.operators.groups import with_totals
 from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import in_last_part
 from blotter.operators.sampling import sample_rows
-from blotter.operators.staging import materialize, spread
+from blotter.operators.staging import materialize, spread, stage
 from blotter.operators.two_sample import MIN_VALUES, as_sides, chi_squared, kolmogorov_smirnov, rate_shift, side_counts
 from blotter.plans.features import FEATURE_TABLE
 from blotter.plans.inputs import dated, dated_incidents, feed_messages, usable_incidents
@@ -97,9 +97,9 @@ def drift_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether place, hour and arrest rate of the newest fifth of the incidents differ from the rest."""
-    incidents = read_table(spark, data_dir, "incidents")
-    is_current = in_last_part(dated(incidents), "ts", "id", WINDOW_PARTS)
-    return _report(dated(spread(incidents, "id")).withColumn("is_current", is_current))
+    incidents = dated(spread(read_table(spark, data_dir, "incidents"), "id"))
+    monitored = stage(incidents.select("id", "ts", "hour", "arrest", *COORDINATES))
+    return _report(monitored.withColumn("is_current", in_last_part(monitored, "ts", "id", WINDOW_PARTS)))
 
 
 def snapshot_drift_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:

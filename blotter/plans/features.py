@@ -13,7 +13,7 @@ from blotter.functions.numbers import unit_scale
 from blotter.operators.bounded import frame_of
 from blotter.operators.encoding import fit_codes, with_codes
 from blotter.operators.moments import fit_moments
-from blotter.operators.staging import materialize, spread
+from blotter.operators.staging import materialize, spread, stage
 from blotter.plans.cleaning import CODE_COLUMNS
 from blotter.plans.inputs import FLAGS, city_points, dated, feed_messages, usable_incidents, with_flags, with_severity
 from blotter.settings import COORDINATES
@@ -68,8 +68,11 @@ def fit_bounds_and_codes(points: DataFrame) -> tuple[Bounds, DataFrame]:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable incident with the fourteen model features, scaled and coded over these same rows."""
-    bounds, codes = fit_bounds_and_codes(usable_incidents(spark, data_dir))
-    incidents = with_flags(dated(spread(city_points(spark, data_dir), "id")))
+    usable = with_flags(dated(spread(city_points(spark, data_dir), "id")))
+    # Fitting and applying take several passes; a narrow copy spares each of them the reading of the texts.
+    calendar = ("hour", "day_of_week", "month", "is_weekend")
+    incidents = stage(usable.select("id", *COORDINATES, *calendar, *CODE_COLUMNS, *FLAGS))
+    bounds, codes = fit_bounds_and_codes(incidents)
     coded = with_codes(with_severity(incidents, data_dir), codes, CODE_COLUMNS)
     return coded.withColumns(cycle_features() | bounds.scaled_position()).select("id", *COORDINATES, *MODEL_FEATURES)
 

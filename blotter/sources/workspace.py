@@ -17,6 +17,8 @@ from blotter.sources import files
 
 logger = logging.getLogger(__name__)
 
+# Whatever the cluster's defaults, a table is replaced as a whole and marked when it is complete.
+TABLE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # A job writes several entries of one folder side by side.
@@ -34,7 +36,7 @@ class Workspace:
     def open(cls, spark: SparkSession, out_dir: str | None) -> "Workspace":
         """The workspace at `out_dir`, or a new one in the cluster's shared folder."""
         root = str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
-        logger.info("Using the output folder %s", root)
+        logger.info("Working in %s", root)
         return cls(spark, root.rstrip("/"))
 
     def path(self, name: str) -> str:
@@ -62,7 +64,8 @@ class Workspace:
 
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save `rows` as Parquet and return them as read from there."""
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path_to_write(name))
+        writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(*partition_by)
+        writer.parquet(self.path_to_write(name))
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return saved.select(*rows.columns) if partition_by else saved
 

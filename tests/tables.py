@@ -98,10 +98,11 @@ def incident(number: int, **fields) -> dict:
 
 
 def write_part(folder: Path, table: str, rows: list[dict], schema: pa.Schema) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table. It appears all at once, as a running stream needs it to."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"part-{len(list(target.iterdir())):03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), target / ".draft")
+    (target / ".draft").rename(target / f"part-{len(list(target.iterdir())):03d}.parquet")
 
 
 def read_rows(folder: str | Path, table: str) -> pa.Table:

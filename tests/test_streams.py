@@ -1,6 +1,8 @@
 """Streams end with the same tables whatever the batching, the order of arrival and the failures on the way."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -83,3 +85,33 @@ def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, tiny_dir, tmp_path)
     later = [event(1, 0), event(2, 1), event(3, 5)]
     write_part(data_dir, "serving_events", later, read_rows(tiny_dir, "serving_events").schema)
     assert count_requests() == 2
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_request_rate", "stream_latency_quantiles", "stream_monthly_drift", "stream_score_with_reload"]
+)
+def test_forgetting_old_state_leaves_the_table_whole(spark, tiny_dir, name):
+    result = JOBS[name](spark, tiny_dir, options=StreamOptions(max_lateness="1 minute"))
+    assert_same_rows(result.toArrow(), run_sql(statement_of(JOBS[name]), tiny_dir))
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tiny_dir, tmp_path):
+    job, events = JOBS["stream_model_versions"], read_rows(tiny_dir, "serving_events")
+    data_dir = write_tables(tiny_dir, tmp_path / "tables", serving_events=[])
+
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"model_versions/checkpoint/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, data_dir, tmp_path, StreamOptions(poll_interval="200 milliseconds"))
+        try:
+            wait_for_batch(0)
+            write_part(data_dir, "serving_events", events.to_pylist(), events.schema)
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().toArrow(), run_sql(statement_of(job), data_dir))
