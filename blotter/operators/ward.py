@@ -13,12 +13,18 @@ from blotter.operators.arrays import matrix_of, squared_distances
 from blotter.operators.components import smallest_linked
 from blotter.operators.grid import Grid
 
+# A cut is kept as it is unless its sum of squares exceeds by more than this factor what moving cells can reach.
+MAX_LOOSENESS = 1.15
+
 
 def merge_cells(grid: Grid, cells: pa.Table, k: int) -> pa.Table:
     """The `cluster` of every `cell` once at most `k` groups are left."""
-    merges = sorted(_hierarchy(matrix_of(cells, grid.columns), cells["weight"].to_numpy().astype(float)))
+    means, weights = matrix_of(cells, grid.columns), cells["weight"].to_numpy().astype(float)
+    merges = sorted(_hierarchy(means.copy(), weights.copy()))
     roots = smallest_linked((first, second) for _, first, second in merges[: max(cells.num_rows - k, 0)])
     _, clusters = np.unique([roots.get(cell, cell) for cell in range(cells.num_rows)], return_inverse=True)
+    if cells.num_rows > k:
+        clusters = _tightened(means, weights, clusters)
     return pa.table({"cell": cells["cell"], "cluster": clusters.astype(np.int32)})
 
 
@@ -44,3 +50,19 @@ def _hierarchy(means: np.ndarray, weights: np.ndarray) -> list[tuple[float, int,
         means[tip], weights[tip] = weights[pair] @ means[pair] / weights[pair].sum(), weights[pair].sum()
         merged_away[pair[0]] = True
     return merges
+
+
+def _tightened(means: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+    """Correct a loose cut by moving cells to the nearest group, for no more passes than it takes.
+
+    Merges are never undone, so on some shapes early ones leave the final borders far from where they belong.
+    """
+    groups, passes = np.unique(clusters), []
+    while len(np.unique(clusters)) == len(groups):
+        centres = np.array([np.average(means, axis=0, weights=weights * (clusters == group)) for group in groups])
+        squares = weights @ np.square(means - centres[clusters]).sum(axis=1)
+        if passes and squares >= passes[-1][0]:
+            break
+        passes.append((squares, clusters))
+        clusters = squared_distances(means, centres).argmin(axis=1)
+    return next(clusters for squares, clusters in passes if squares <= MAX_LOOSENESS * passes[-1][0])

@@ -82,6 +82,14 @@ def test_ward_is_exact_when_every_point_has_its_own_cell(spark, tiny_dir, tmp_pa
     assert sorted(labels.groupby("cluster").id.agg(list)) == brute_force.ward(points, 8)
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_ward_zones_stay_tight_around_a_hot_address(spark, tiny_dir, tmp_path, seed):
+    scattered = np.random.default_rng(seed).uniform((41.6, -87.9), (42.0, -87.5), (600, 2))
+    points = np.vstack([scattered, np.full((900, 2), (41.8, -87.7))])
+    labels = by_id(geo_clustering.geo_hierarchical_clusters(spark, tables_with(points, tiny_dir, tmp_path)))
+    assert brute_force.within_squares(points, labels.cluster.to_numpy()) <= 1.25 * brute_force.best_inertia(points, 8)
+
+
 @pytest.mark.parametrize("job", [geo_clustering.train_geo_kmeans, geo_clustering.geo_hierarchical_clusters])
 @pytest.mark.parametrize("n_positions", [0, 1, 8])
 def test_few_positions_a_metre_apart_get_a_zone_each(spark, tiny_dir, tmp_path, job, n_positions):
