@@ -9,22 +9,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.errors import TooLargeError
-from blotter.operators.staging import stage
+from blotter.operators.staging import stage_at
+from blotter.sources.files import size_in_bytes
 
-MAX_SMALL_ROWS = 100_000
-MAX_SMALL_BYTES = 32 << 20
+MAX_BROADCAST_FILE_BYTES = 4 << 20
 MAX_BROADCAST_ROWS = 500_000
 
 # A key with more than this share of all rows is hot, so there are fewer than 100,000 hot keys.
 HOT_KEY_SHARE = 0.00001
 
 
-def fetch_if_small(df: DataFrame) -> pa.Table | None:
-    """All rows of `df` if they are few and light, else None."""
-    head = df.limit(MAX_SMALL_ROWS + 1).toArrow()
-    return head if head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_SMALL_BYTES else None
-
-
 def fetch(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """All rows of a table that is bounded by its nature. More than `max_rows` is an error, never a cut."""
     head = df.limit(max_rows + 1).toArrow()
@@ -36,10 +30,10 @@ def fetch(df: DataFrame, max_rows: int, what: str) -> pa.Table:
 def as_lookup(df: DataFrame) -> DataFrame:
     """Compute the lookup side of a join once, and broadcast it if it turns out small.
 
-    A larger one is staged, so that Spark knows its true size and joins it by shuffle, splitting hot keys.
+    A larger one is left to Spark, which then knows its true size and splits the join's hot keys.
     """
-    small = fetch_if_small(df)
-    return stage(df) if small is None else F.broadcast(df.sparkSession.createDataFrame(small, df.schema))
+    saved, path = stage_at(df)
+    return F.broadcast(saved) if size_in_bytes(df.sparkSession, path) <= MAX_BROADCAST_FILE_BYTES else saved
 
 
 def join_by_weight(rows: DataFrame, lookup: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,57 +1,62 @@
 """Connected components of a graph given as pairs of integer nodes."""
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import fetch_if_small, frame_of
-from blotter.operators.staging import materialize, stage
+from blotter.operators.staging import stage
+
+LINKS = "node bigint, component bigint"
+
+# A task contracts this many Arrow batches of links at a time, which bounds its memory.
+BATCHES_AT_ONCE = 200
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every `node` in the two columns of `edges`, the smallest node linked to it as its `component`.
+    """Every `node` in the two columns of `edges` that is connected to a smaller one, and the smallest as `component`.
 
-    The result is ready to be joined: broadcast if the graph is small, staged if it is not.
+    Each pass lets the tasks contract their own links to stars and then moves every link on to its target's
+    target, until all components are stars. Links are dealt by their larger end, so the centre of a huge
+    star never gathers its links in one task.
     """
-    edges = edges.toDF("a", "b")
-    small = fetch_if_small(edges)
-    if small is None:
-        return stage(_contract_to_stars(materialize(edges)))
-    roots = smallest_linked(zip(small["a"].to_pylist(), small["b"].to_pylist()))
-    return F.broadcast(frame_of(edges.sparkSession, roots.items(), "node bigint, component bigint"))
+    links = edges.toDF("node", "component").mapInArrow(_contract, LINKS)
+    while True:
+        links = stage(links.repartition("node").mapInArrow(_contract, LINKS))
+        if _are_stars(links):
+            return links
+        onward = links.groupBy("node").agg(F.min("component")).toDF("component", "onward")
+        links = links.join(onward, "component", "left").selectExpr("node", "coalesce(onward, component) AS component")
 
 
-def smallest_linked(pairs: Iterable[tuple[int, int]]) -> dict[int, int]:
-    """Union-find for a small graph: every node that occurs, with the smallest node of its component."""
-    parents: dict[int, int] = {}
+def with_component(df: DataFrame, node: str, components: DataFrame, name: str) -> DataFrame:
+    """Add, as `name`, the component of each row's `node`. A node that `components` lacks is its own."""
+    joined = df.join(components.toDF(node, "smaller_node"), node, "left")
+    return joined.withColumn(name, F.coalesce("smaller_node", node)).drop("smaller_node")
 
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
 
-    for pair in pairs:
-        low, high = sorted(map(root, pair))
-        parents[high] = low
-    return {node: root(node) for node in parents}
+def smallest_linked(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to `n_nodes` - 1 of a graph held in memory, the smallest node of each one's component."""
+    roots = np.arange(n_nodes)
+    while not np.array_equal(roots[left], roots[right]):
+        np.minimum.at(roots, np.maximum(roots[left], roots[right]), np.minimum(roots[left], roots[right]))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+    return roots
 
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until every component is a star.
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in itertools.batched(batches, BATCHES_AT_ONCE):
+        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(some).columns])
+        nodes, places = np.unique(ends.astype(np.int64), return_inverse=True)
+        roots = nodes[smallest_linked(len(nodes), *places.reshape(2, -1))]
+        yield pa.record_batch({"node": nodes[roots < nodes], "component": roots[roots < nodes]})
 
-    Links always point from the larger node `a` to the smaller node `b`.
-    """
-    links = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").where("a != b")
-    while True:
-        lowest = links.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("lowest"))
-        links = links.join(lowest, "b", "left").selectExpr("a", "coalesce(lowest, b) AS b").distinct()
-        lowest = links.groupBy("a").agg(F.min("b").alias("lowest"))
-        rewired = links.join(lowest, "a").where("b != lowest").select("b", "lowest")
-        links = stage(rewired.union(lowest).toDF("a", "b").distinct())
-        ends = links.unpivot([], ["a", "b"], "end", "node").groupBy("node")
-        if ends.agg(((F.min("end") == "a") & (F.count("*") > 1)).alias("inner")).where("inner").isEmpty():
-            break
-    nodes = edges.selectExpr("explode(array(a, b)) AS a").distinct()
-    return nodes.join(links, "a", "left").selectExpr("a AS node", "coalesce(b, a) AS component")
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that points to another occurs in no further link."""
+    ends = links.selectExpr("stack(2, node, true, component, false) AS (id, points)")
+    return ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()

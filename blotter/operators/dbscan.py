@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.literals import double_sql
 from blotter.operators.bounded import as_lookup
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, with_component
 from blotter.operators.neighbours import SLACK, NeighbourSearch
 from blotter.operators.ordering import with_index_in_group
 from blotter.operators.staging import materialize
@@ -109,16 +109,16 @@ def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
 def _provisional_labels(nearby: DataFrame) -> DataFrame:
     """Each cell's `label` by the known links, and whether a nearby cell with another label leaves it undecided."""
     components = connected_components(nearby.where("linked").select("node", "other"))
-    compared = nearby.join(components.toDF("node", "label"), "node").join(components.toDF("other", "theirs"), "other")
+    compared = with_component(with_component(nearby, "node", components, "label"), "other", components, "theirs")
     return compared.groupBy("cell", "label").agg(F.expr("bool_or(label != theirs) AS is_undecided"))
 
 
 def _final_clusters(provisional: DataFrame, found_links: DataFrame) -> DataFrame:
     """The `cluster` of every provisional `label`, once cells are also linked to the `other` labels they reach."""
-    links = found_links.join(provisional, "cell").select("label", "other").union(provisional.select("label", "label"))
-    components = connected_components(links.distinct())
+    merges = connected_components(found_links.join(provisional, "cell").select("label", "other"))
+    components = with_component(provisional.select("label").distinct(), "label", merges, "component")
     numbers = with_index_in_group(components.select("component").distinct(), [], "component", "cluster")
-    return components.join(numbers, "component").selectExpr("node AS label", "cluster")
+    return components.join(numbers, "component").select("label", "cluster")
 
 
 def _fringe_clusters(fringe: DataFrame, reached: DataFrame) -> DataFrame:

@@ -17,11 +17,16 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write wide rows to a scratch Parquet table, from which later steps read only the columns they need."""
+    """Write rows to a scratch Parquet table, from which later steps read only the columns they need."""
+    return stage_at(df)[0]
+
+
+def stage_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """The staged rows and the path of their table."""
     spark = df.sparkSession
     path = f"{new_scratch_folder(spark, shared_folder(spark))}/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

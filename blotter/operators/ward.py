@@ -21,8 +21,8 @@ def merge_cells(grid: Grid, cells: pa.Table, k: int) -> pa.Table:
     """The `cluster` of every `cell` once at most `k` groups are left."""
     means, weights = matrix_of(cells, grid.columns), cells["weight"].to_numpy().astype(float)
     merges = sorted(_hierarchy(means.copy(), weights.copy()))
-    roots = smallest_linked((first, second) for _, first, second in merges[: max(cells.num_rows - k, 0)])
-    _, clusters = np.unique([roots.get(cell, cell) for cell in range(cells.num_rows)], return_inverse=True)
+    pairs = np.array([pair for _, *pair in merges[: max(cells.num_rows - k, 0)]], dtype=int).reshape(-1, 2)
+    _, clusters = np.unique(smallest_linked(cells.num_rows, *pairs.T), return_inverse=True)
     if cells.num_rows > k:
         clusters = _tightened(means, weights, clusters)
     return pa.table({"cell": cells["cell"], "cluster": clusters.astype(np.int32)})

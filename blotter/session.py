@@ -1,12 +1,11 @@
 """The Spark session and what the jobs need from it."""
 
-import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from blotter.errors import InputError
@@ -41,14 +40,14 @@ def prepare(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach and which outlives them.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then uses Spark's own working folder, which ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise InputError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="blotter-")
+        folder = f"{SparkFiles.getRootDirectory()}/blotter"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

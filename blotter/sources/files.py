@@ -23,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 

@@ -40,7 +40,7 @@ def test_a_folder_that_no_job_made_is_never_replaced(spark, tiny_dir, tmp_path):
 
 
 def test_cleaning_is_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_FILE_BYTES", 0)
     as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with default_settings(spark, as_if_large):
         cleaned = cleaning.clean_incidents(spark, awkward_dir).toArrow()

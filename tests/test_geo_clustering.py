@@ -41,7 +41,7 @@ def test_density_results_stay_exact_when_tiles_are_sharded_and_nothing_is_small(
     monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 40)
     monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 90)
     monkeypatch.setattr(neighbours, "PAIRS_PER_BLOCK", 50)
-    monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_FILE_BYTES", 0)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(bounded, "HOT_KEY_SHARE", 0.1)
     points = clumps(5)

@@ -14,13 +14,14 @@ from pytest import approx
 from blotter.errors import TooLargeError, VerificationError
 from blotter.functions.dates import portal_time
 from blotter.functions.numbers import chi_squared_tail, kolmogorov_tail
-from blotter.operators import bounded, ordering
+from blotter.operators import ordering
 from blotter.operators.bounded import fetch, frame_of
-from blotter.operators.components import connected_components, smallest_linked
+from blotter.operators.components import connected_components
 from blotter.operators.quantiles import exact_quantile
 from blotter.operators.two_sample import kolmogorov_smirnov
 from blotter.operators.verification import require_same_rows
 from blotter.session import default_settings
+from blotter.session import default_settings
 from tests.brute_force import largest_gap
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
@@ -84,13 +85,14 @@ def test_rows_are_numbered_across_partitions(spark, monkeypatch):
     assert ordering.row_at(rows, ["key", F.desc("id")], 100).id == 899
 
 
-def test_large_graphs_get_the_same_components_as_small_ones(spark, monkeypatch):
-    monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 0)
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_components_of_a_long_path_and_a_star_do_not_depend_on_the_partitions(spark, merge_partitions):
     path = random.Random(0).sample(range(200), 200)
     edges = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(500, 600)], (700, 700)]
-    components = dict(connected_components(frame_of(spark, edges, "a bigint, b bigint")).collect())
-    assert components == smallest_linked(edges)
-    assert set(components.values()) == {0, 500, 700}
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions}):
+        components = connected_components(frame_of(spark, edges, "a bigint, b bigint").repartition(8)).collect()
+    expected = [(node, 0) for node in range(1, 200)] + [(node, 500) for node in (*range(501, 600), 999)]
+    assert sorted(map(tuple, components)) == expected
 
 
 def test_a_table_beyond_its_bound_is_an_error_rather_than_cut(spark):

@@ -53,9 +53,9 @@ def test_quantiles_sort_bands_and_never_a_whole_group(spark, plan_of):
     assert re.search(r"\[key#\w+, band#\w+\]", window)
 
 
-@pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+@pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of, monkeypatch, n_keys, join):
-    monkeypatch.setattr(bounded, "MAX_SMALL_ROWS", 10)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_FILE_BYTES", 100_000)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lookup = bounded.as_lookup(spark.range(n_keys).withColumn("value", F.col("id")))
         assert join in plan_of(spark.range(100).join(lookup, "id"))
