@@ -1,23 +1,39 @@
 """Repeatable samples of an exact size."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.ordering import Bands
 from blotter.settings import SEED
 
 
-def sample_rows(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
-    """Exactly `size` rows, or all if there are no more, drawn uniformly without replacement.
+def sample_rows(df: DataFrame, key: str, size: int, n_rows: int | None = None, seed: int = SEED) -> DataFrame:
+    """Exactly `size` of the `n_rows` rows, or all if there are no more, drawn uniformly without replacement.
 
-    The sample is the rows whose unique `key` has the smallest seeded hashes, so it does not depend on the
-    order or layout of the input. A first pass counts the hashes by their number of bits; that leaves at
-    most about twice `size` rows for the final selection, however many tasks read the table.
+    The sample is the rows whose unique `key` has the smallest seeded hashes, so it does not depend on the order or
+    layout of the input. Only hashes up to ten standard deviations beyond the expected cut reach the final
+    selection, however many tasks read the table. Unless it is given, `n_rows` takes a pass of its own.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
-    magnitude = F.floor(F.log2(draw + 1.0))
-    bands = Bands.count(df, magnitude)
-    if bands.n_rows <= size:
-        return df
-    last_band, _ = bands.locate(size - 1)
-    return df.where(magnitude <= last_band).orderBy(draw, key).limit(size)
+    n_rows = df.count() if n_rows is None else n_rows
+    draw, cut = _uniform([key], seed), (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1)
+    return df.where(draw <= cut).orderBy(draw, key).limit(size)
+
+
+def priority_sample(points: DataFrame, keys: Sequence[str], size: int, seed: int = SEED) -> pa.Table:
+    """Up to `size` of the distinct `points`, each with the `weight` that it stands for (Duffield et al., 2007).
+
+    Sums over the sample are unbiased. Heavy points are always drawn, and if all points fit, all are.
+    """
+    ranked = points.withColumn("priority", F.col("weight") / _uniform(keys, seed)).orderBy(F.desc("priority"), *keys)
+    drawn = ranked.limit(size + 1).toArrow()
+    weights = np.maximum(drawn["weight"].to_numpy(), drawn["priority"].to_numpy()[size:].sum())
+    return drawn.drop_columns(["priority", "weight"]).append_column("weight", pa.array(weights))[:size]
+
+
+def _uniform(keys: Sequence[str], seed: int) -> Column:
+    """A number above 0 and up to 1 that depends only on the keys and the seed."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 1) + 1.0) / 2.0**63

@@ -11,7 +11,6 @@ from blotter.operators.centres import with_nearest
 from blotter.operators.moments import Moments, fit_moments, principal_axes
 from blotter.operators.sampling import sample_rows
 from blotter.operators.staging import materialize
-from blotter.operators.tsne import tsne
 from blotter.plans.features import MODEL_FEATURES, feature_matrix
 from blotter.plans.inputs import geo_model, time_model
 from blotter.settings import SEED
@@ -22,8 +21,6 @@ EXPERIMENT = "reduction"
 N_COMPONENTS = 3
 VARIANCE_TARGET = 0.70
 SAMPLE_SIZE = 50_000
-PERPLEXITY = 30.0
-TSNE_ITERATIONS = 1_000
 
 PROJECTION_TABLE = "reduction/projection"
 
@@ -52,7 +49,7 @@ def save_projection(features: DataFrame, log: RunLog) -> DataFrame:
     """Project `features`; save the projection, a scatter sample and the explained variance; log the fit."""
     components, workspace = Components.fit(features), log.workspace
     projection = workspace.write_table(PROJECTION_TABLE, features.select("id", *components.scores()))
-    scatter = sample_rows(projection.select("id", "pc1", "pc2"), "id", SAMPLE_SIZE)
+    scatter = sample_rows(projection.select("id", "pc1", "pc2"), "id", SAMPLE_SIZE, components.moments.n)
     workspace.write_table("reduction/scatter_sample", scatter)
     explained = float(components.variance_ratios.sum())
     params = {"n_components": N_COMPONENTS, "n_samples": components.moments.n, "variance_target": VARIANCE_TARGET}
@@ -105,42 +102,10 @@ def embedding_input(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """A sample of the standardised features, rotated onto its own principal axes, to make an embedding from."""
-    return _save_embedding_input(feature_matrix(spark, data_dir), Workspace.open(spark, out_dir), size)
-
-
-def tsne_embedding(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    size: int = SAMPLE_SIZE,
-    perplexity: float = PERPLEXITY,
-    iterations: int = TSNE_ITERATIONS,
-) -> DataFrame:
-    """Embed a sample of the incidents in the plane by t-SNE, to see how well their clusters separate."""
-    log = RunLog(Workspace.open(spark, out_dir))
-    return save_tsne(feature_matrix(spark, data_dir), log, size, perplexity, iterations)
-
-
-def save_tsne(
-    features: DataFrame,
-    log: RunLog,
-    size: int = SAMPLE_SIZE,
-    perplexity: float = PERPLEXITY,
-    iterations: int = TSNE_ITERATIONS,
-) -> DataFrame:
-    """Embed a sample of `features`; save the sample, the embedding and its divergence; log the fit."""
-    workspace = log.workspace
-    embedding, divergence = tsne(_save_embedding_input(features, workspace, size), perplexity, iterations)
-    saved = workspace.write_table("reduction/tsne", embedding)
-    params = {"perplexity": perplexity, "n_iter": iterations, "n_samples": saved.count()}
-    workspace.write_document("reduction/tsne_metrics.json", {**params, "kl_divergence": divergence})
-    log.record(EXPERIMENT, "tsne", params, {"kl_divergence": divergence})
-    return saved
-
-
-def _save_embedding_input(features: DataFrame, workspace: Workspace, size: int) -> DataFrame:
-    standardised = features.withColumns(fit_moments(features, MODEL_FEATURES).z_scores())
-    sample = materialize(sample_rows(standardised.select("id", *MODEL_FEATURES), "id", size))
+    features, workspace = feature_matrix(spark, data_dir), Workspace.open(spark, out_dir)
+    scaler = fit_moments(features, MODEL_FEATURES)
+    standardised = features.withColumns(scaler.z_scores()).select("id", *MODEL_FEATURES)
+    sample = materialize(sample_rows(standardised, "id", size, scaler.n))
     moments = fit_moments(sample, MODEL_FEATURES)
     variances, axes = principal_axes(moments.covariance)
     figures = {

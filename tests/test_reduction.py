@@ -1,11 +1,7 @@
-import json
-
 import numpy as np
 import pytest
 from pytest import approx
 
-from blotter.operators.bounded import frame_of
-from blotter.operators.tsne import tsne
 from blotter.plans import reduction
 from blotter.plans.features import MODEL_FEATURES, standardize_features
 from blotter.plans.features_sql import STANDARDIZE_FEATURES
@@ -65,28 +61,3 @@ def test_embedding_input_is_a_rotation_of_the_sample(spark, awkward_dir, z_score
     assert rotated.shape == (300, 14)
     assert np.allclose(distances(rotated, rotated), distances(original, original))
     assert np.allclose(rotated.T @ rotated / 300, np.diag(np.sort(rotated.var(axis=0))[::-1]))
-
-
-def trustworthiness(original: np.ndarray, embedded: np.ndarray, k: int = 10) -> float:
-    """1 if every point's nearest neighbours in the embedding are its true ones; about 0.5 for a random one."""
-    n, true_ranks = len(original), distances(original, original).argsort(axis=1).argsort(axis=1)
-    ranks = np.take_along_axis(true_ranks, distances(embedded, embedded).argsort(axis=1)[:, 1 : k + 1], axis=1)
-    return 1 - 2 * np.maximum(ranks - k, 0).sum() / (n * k * (2 * n - 3 * k - 1))
-
-
-def test_tsne_keeps_neighbourhoods_far_better_than_two_components(spark, tiny_dir, tmp_path):
-    embedded = matrix(reduction.tsne_embedding(spark, tiny_dir, tmp_path).select("id", "tsne1", "tsne2"))
-    original = np.stack(matrix(spark.read.parquet(str(tmp_path / "reduction/embedding_input")))[:, 0])
-    assert trustworthiness(original, embedded) > 0.93 > trustworthiness(original, original[:, :2]) + 0.1
-    assert 0 < json.loads((tmp_path / "reduction/tsne_metrics.json").read_text())["kl_divergence"] < 2
-
-
-@pytest.mark.parametrize("per_group", [0, 1, 60])
-def test_tsne_separates_groups_even_of_identical_points(spark, per_group):
-    groups = np.arange(3).repeat(per_group)
-    noise = np.random.default_rng(0).normal(0, 0.1, (len(groups), 3)) * groups[:, None]
-    points = frame_of(spark, enumerate(5 * np.eye(3)[groups] + noise), "id bigint, components array<double>")
-    embedded = matrix(tsne(points, perplexity=10, iterations=300)[0])
-    assert embedded.shape == (len(groups), 2) and np.isfinite(embedded).all()
-    neighbours = distances(embedded, embedded).argsort(axis=1)[:, : min(per_group, 5)]
-    assert (groups[neighbours] == groups[:, None]).all()
