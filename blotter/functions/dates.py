@@ -63,7 +63,8 @@ def mixed_time(column: str, portal_reading: Column) -> Column:
 
     attempts = [("portal", portal_reading)]
     for form, pattern in OTHER_DATE_FORMS:
-        fits = F.octet_length(text) == len(pattern.replace("'", ""))
+        # The parser ignores the case of a literal, and no form has a small t.
+        fits = (F.octet_length(text) == len(pattern.replace("'", ""))) & ~text.contains("t")
         attempts.append((form, F.when(fits, F.try_to_timestamp(text, F.lit(pattern)))))
     readings = [F.when(F.year(ts) > 0, reading(ts, form)) for form, ts in attempts]
     return F.coalesce(*readings, reading(F.lit(None).cast("timestamp"), "unparsed"))

@@ -1,5 +1,6 @@
 """Fitted numbers and small dictionaries as parts of expressions."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def doubles_sql(values: Iterable[float]) -> str:
     return f"array({', '.join(map(double_sql, values))})"
 
 
+def array_literal(values: Iterable, element_type: str) -> Column:
+    """Numbers, texts or None as one constant array, which takes no more of a plan's code however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def translate(key: Column, mapping: Mapping) -> Column:
     """The entry of a short dictionary for `key`, or null."""
     return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), key)

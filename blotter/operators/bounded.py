@@ -3,20 +3,15 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.errors import TooLargeError
-from blotter.operators.staging import stage_at
-from blotter.sources.files import size_in_bytes
+from blotter.operators.staging import materialize_with_sums
 
-MAX_BROADCAST_FILE_BYTES = 4 << 20
-MAX_BROADCAST_ROWS = 500_000
-
-# A key with more than this share of all rows is hot, so there are fewer than 100,000 hot keys.
-HOT_KEY_SHARE = 0.00001
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def fetch(df: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -28,26 +23,19 @@ def fetch(df: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Compute the lookup side of a join once, and broadcast it if it turns out small.
+    """Compute the lookup side of a join once, measuring it on the way, and mark it for broadcast if it is small.
 
-    A larger one is left to Spark, which then knows its true size and splits the join's hot keys.
+    A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    saved, path = stage_at(df)
-    return F.broadcast(saved) if size_in_bytes(df.sparkSession, path) <= MAX_BROADCAST_FILE_BYTES else saved
-
+    return as_lookup_with_sums(df)[0]
 
-def join_by_weight(rows: DataFrame, lookup: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """Join `rows` to a materialized `lookup` of a few numeric columns, without a task for any hot key.
 
-    `weights` has each key with its number of rows as `weight`. If the lookup is too long to broadcast, the
-    part of it for the heaviest keys still is not, and only the rows of the other keys are shuffled.
-    """
-    n_keys, n_rows = weights.agg(F.count("*"), F.sum("weight")).first()
-    if n_keys <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), keys)
-    hot_keys = as_lookup(weights.where(F.col("weight") > n_rows * HOT_KEY_SHARE).select(*keys))
-    hot_rows = rows.join(as_lookup(lookup.join(hot_keys, keys)), keys)
-    return hot_rows.union(rows.join(hot_keys, keys, "anti").join(lookup.hint("merge"), keys))
+def as_lookup_with_sums(df: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
+    """The lookup, and the sums of some integer `values` of its rows from the same pass."""
+    texts = [name for name, kind in df.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    lengths = (F.coalesce(F.octet_length(df[name].cast("string")), F.lit(0)) for name in texts)
+    saved, (n_bytes, *sums) = materialize_with_sums(df, sum(lengths, F.lit(8 + 8 * len(df.columns))), *values)
+    return F.broadcast(saved) if n_bytes <= MAX_BROADCAST_BYTES else saved, sums
 
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.groups import splittable
 from blotter.operators.staging import stage
 
 LINKS = "node bigint, component bigint"
@@ -28,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = stage(links.repartition("node").mapInArrow(_contract, LINKS))
         if _are_stars(links):
             return links
-        onward = links.groupBy("node").agg(F.min("component")).toDF("component", "onward")
+        onward = splittable(links.groupBy("node").agg(F.min("component")), "node").toDF("component", "onward")
         links = links.join(onward, "component", "left").selectExpr("node", "coalesce(onward, component) AS component")
 
 

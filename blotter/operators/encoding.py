@@ -14,12 +14,13 @@ from blotter.operators.ordering import with_index_in_group
 def fit_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's distinct values from 0 in code-point order; null counts as UNKNOWN."""
     counts = value_counts(df.select(*[or_unknown(column).alias(column) for column in columns]), columns)
-    return with_index_in_group(counts, ["column_name"], "value", "code").select("column_name", "value", "code", "n")
+    numbered = with_index_in_group(counts, ["column_name"], "value", "code")
+    return as_lookup(numbered.select("column_name", "value", "code", "n"))
 
 
 def with_codes(df: DataFrame, codes: DataFrame, code_columns: Mapping[str, str]) -> DataFrame:
     """Replace null by UNKNOWN in each source column and add its code column; unseen values get null."""
-    codes, encoded = as_lookup(codes), df
+    encoded = df
     for column, code_column in code_columns.items():
         dictionary = codes.where(F.col("column_name") == column).select("value", "code").toDF(column, code_column)
         encoded = encoded.withColumn(column, or_unknown(column)).join(dictionary, column, "left")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.bounded import as_lookup
-from blotter.operators.staging import materialize
+from blotter.operators.staging import materialize, with_computed
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
@@ -40,6 +40,20 @@ def without_keys_in(df: DataFrame, archive: DataFrame, key: str) -> DataFrame:
     return df.join(known.distinct(), F.col(key).eqNullSafe(F.col("known_key")), "anti")
 
 
+def splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """An aggregate by `key`, ready to be joined back to its rows even where one key holds most of them.
+
+    Spark would reuse the aggregate's partitioning, but it splits a skewed join only if both sides are shuffled for it.
+    """
+    return with_computed(aggregate, key, F.col(key))
+
+
+def in_groups_where(df: DataFrame, key: str, condition: Column) -> DataFrame:
+    """The rows whose group by `key` meets an aggregate `condition`. No task gathers a whole group."""
+    chosen = df.groupBy(key).agg(condition.alias("is_chosen")).where("is_chosen")
+    return df.join(splittable(chosen, key), key, "semi")
+
+
 def commonest(value: str, count: str) -> Column:
     """Aggregate over one row per value: the non-null value with the highest count, the smallest on a tie."""
     ranked = F.struct((-F.col(count)).alias("rank"), F.col(value).alias("value"))

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import as_lookup, fetch
+from blotter.operators.bounded import fetch
 from blotter.operators.staging import materialize
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
@@ -38,14 +38,9 @@ def with_row_index(df: DataFrame, order: Sequence[Column | str], name: str) -> D
 
 def with_index_in_group(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Number the distinct `value`s of each group from 0 in rising order, however many a group has."""
-    df = materialize(df)
-    if df.rdd.getNumPartitions() <= 1:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(value)) - 1)
     indexed = with_row_index(df, [*keys, value], name)
-    if keys:
-        starts = as_lookup(indexed.groupBy(*keys).agg(F.min(name).alias("group_start")))
-        indexed = indexed.join(starts, list(keys)).withColumn(name, F.col(name) - F.col("group_start"))
-    return indexed.select(*df.columns, F.col(name).cast("int"))
+    starts = indexed.groupBy(*keys).agg(F.min(name).alias("group_start"))
+    return indexed.join(starts, list(keys)).select(*df.columns, F.expr(f"int(`{name}` - group_start)").alias(name))
 
 
 def row_at(df: DataFrame, order: Sequence[Column | str], index: int) -> Row:

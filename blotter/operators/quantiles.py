@@ -1,8 +1,8 @@
 """Exact running totals and quantiles of groups of any size.
 
 Values are cut into narrow bands. The bands' totals show which few bands can hold the answer, and only those
-are sorted, each by itself. No task ever holds a whole group, and equal values are merged before they are
-shuffled, so a value that fills a third of the table costs no more than any other.
+are sorted, each by itself; one that is too full for that is first cut into narrower ones. Equal values are merged
+before they are shuffled, so a value that fills a third of the table costs no more than any other.
 """
 
 from collections.abc import Sequence
@@ -10,22 +10,44 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import as_lookup
+from blotter.operators.bounded import as_lookup_with_sums
 
 # About 10 metres in degrees, or 0.1 milliseconds in seconds. The width affects speed only, never results.
 BAND_WIDTH = 0.0001
 
+# A band with more rows is cut up. The factor is a power of two, so that the narrower bands nest exactly.
+MAX_SORTED_ROWS, NARROWING = 2_000_000, 1024
+
+
+def band_totals(values: DataFrame, keys: Sequence[str], weights: Sequence[str], width: float = BAND_WIDTH) -> DataFrame:
+    """One row for each `band` of `values`: its least `value`, its `greatest`, its `n_rows` and its summed weights.
+
+    Rows that are such totals already may be among the `values`.
+    """
+    if "n_rows" not in values.columns:
+        values = values.withColumns(dict.fromkeys(("greatest", "n_rows"), F.lit(None)))
+    return values.groupBy(*keys, F.floor(F.col("value") / width).alias("band")).agg(
+        F.min("value").alias("value"),
+        F.max(F.coalesce("greatest", "value")).alias("greatest"),
+        F.sum(F.coalesce("n_rows", F.lit(1))).alias("n_rows"),
+        *[F.sum(w).alias(w) for w in weights],
+    )
+
 
 def running_totals(
-    values: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: Column, band_width: float = BAND_WIDTH
+    values: DataFrame,
+    keys: Sequence[str],
+    weights: Sequence[str],
+    wanted: Column,
+    band_width: float = BAND_WIDTH,
+    coarse: DataFrame | None = None,
 ) -> DataFrame:
     """Per group, distinct `value` and weight `w`: `w_through`, its sum up to that value, and `w_total`.
 
     Only bands that are `wanted`, by a condition on their `w_before`, `w_after` and `w_total`, are returned.
-    `values` is read twice; its keys and values must not be null.
+    Keys and values must not be null. `values` is read twice, unless their saved `band_totals` are given as `coarse`.
     """
     banded, band = values.withColumn("band", F.floor(F.col("value") / band_width)), [*keys, "band"]
-    sums = [F.sum(w).alias(w) for w in weights]
     by_band = Window.partitionBy(*keys).orderBy("band")
     so_far = by_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -33,9 +55,16 @@ def running_totals(
     for w in weights:
         after = F.sum(w).over(so_far)
         edges |= {f"{w}_before": after - F.col(w), f"{w}_after": after, f"{w}_total": F.sum(w).over(whole)}
-    bands = banded.groupBy(*band).agg(*sums).withColumns(edges).withColumn("wanted", wanted).where("wanted")
+    totals = band_totals(coarse or values, keys, weights, band_width)
+    chosen = totals.withColumns(edges).withColumn("wanted", wanted).where("wanted")
+    extent = F.col("greatest") - F.col("value")
+    is_full = ((F.col("n_rows") > MAX_SORTED_ROWS) & (extent > 0) & (extent <= band_width)).alias("is_full")
+    bands, (n_full,) = as_lookup_with_sums(chosen.select(*band, *edges, is_full), F.col("is_full").cast("int"))
+    if n_full:
+        finer = totals.join(bands, band, "anti").unionByName(banded.join(bands, band, "semi"), allowMissingColumns=True)
+        return running_totals(values, keys, weights, wanted, band_width / NARROWING, finer)
 
-    merged = banded.join(as_lookup(bands.select(*band, *edges)), band).groupBy(*band, "value", *edges).agg(*sums)
+    merged = banded.join(bands, band).groupBy(*band, "value", *edges).agg(*[F.sum(w).alias(w) for w in weights])
     inside = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     through = [(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights]
     return merged.select(*keys, "value", *through, *[f"{w}_total" for w in weights])

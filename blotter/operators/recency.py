@@ -4,6 +4,8 @@ Rows are first counted per day. Only the day in which the cut falls is sorted, a
 plain predicate, so the table itself is never shuffled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,27 @@ MICROS_PER_DAY = 86_400_000_000
 UNDATED_AGE = 1 << 62
 
 
-def _leading(df: DataFrame, age: Column, tie_break: Column, size_of) -> Column:
-    """A predicate for the first `size_of(row count)` rows by rising `age`, then rising `tie_break`."""
-    day = F.floor(age / MICROS_PER_DAY)
-    bands = Bands.count(df, day)
+def _newest(df: DataFrame, ts: str, tie_break: Column, size_of: Callable[[int], int]) -> Column:
+    """A predicate for the first `size_of(row count)` rows by falling time, nulls last, then by rising `tie_break`."""
+    age = F.coalesce(-F.unix_micros(ts), F.lit(UNDATED_AGE))
+    bands = Bands.count(df, age - F.pmod(age, F.lit(MICROS_PER_DAY)))
     size = size_of(bands.n_rows)
     if size <= 0 or size >= bands.n_rows:
         return F.lit(size > 0)
-    last_day, index = bands.locate(size - 1)
-    keys = df.where(day == last_day).select(age.alias("age"), tie_break.alias("tie_break"))
+    least_age, index = bands.locate(size - 1)
+    # A plain range of the time column lets a scan skip the other days.
+    ends = (F.timestamp_micros(F.lit(micros)) for micros in (1 - least_age - MICROS_PER_DAY, -least_age))
+    on_last_day = F.isnull(ts) if least_age + MICROS_PER_DAY > UNDATED_AGE else F.col(ts).between(*ends)
+    keys = df.where(on_last_day).select(age.alias("age"), tie_break.alias("tie_break"))
     last = row_at(keys, keys.columns, index)
     return (age < last.age) | ((age == last.age) & (tie_break <= last.tie_break))
 
 
 def among_newest(df: DataFrame, ts: str, key: str, size: int) -> Column:
     """A predicate for the `size` newest rows. Rows without a time come last; ties go to the smaller key."""
-    return _leading(df, F.coalesce(-F.unix_micros(ts), F.lit(UNDATED_AGE)), F.col(key), lambda _: size)
+    return _newest(df, ts, F.col(key), lambda _: size)
 
 
 def in_last_part(df: DataFrame, ts: str, key: str, parts: int) -> Column:
     """A predicate for the last `floor(n / parts)` of n rows in the order of time, then integer key."""
-    return _leading(df, -F.unix_micros(ts), F.bitwise_not(key), lambda n_rows: n_rows // parts)
+    return _newest(df, ts, F.bitwise_not(key), lambda n_rows: n_rows // parts)

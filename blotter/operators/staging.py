@@ -1,6 +1,6 @@
 """Deciding where and how often rows are computed. All copies go to shared storage and survive lost executors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from blotter.session import shared_folder
@@ -10,29 +10,22 @@ from blotter.sources.files import new_scratch_folder
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint an aggregate that several later steps read."""
     shared_folder(df.sparkSession)
-    saved = df.checkpoint()
-    # Where adaptive execution has already shrunk the result to one partition, telling the planner so
-    # spares every later step its shuffle.
-    return saved.coalesce(1) if saved.rdd.getNumPartitions() == 1 else saved
+    return df.checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Write rows to a scratch Parquet table, from which later steps read only the columns they need."""
-    return stage_at(df)[0]
-
-
-def stage_at(df: DataFrame) -> tuple[DataFrame, str]:
-    """The staged rows and the path of their table."""
     spark = df.sparkSession
     path = f"{new_scratch_folder(spark, shared_folder(spark))}/rows"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan of only one or two splits among all cores, ahead of costly work. A larger one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() <= 2 < cores else scan
+def materialize_with_sums(df: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
+    """Checkpoint `df` and add up some integer `values` of its rows in the same pass."""
+    sums = Observation()
+    saved = materialize(df.observe(sums, *[F.sum(value).alias(str(place)) for place, value in enumerate(values)]))
+    return saved, [sums.get.get(str(place)) or 0 for place in range(len(values))]
 
 
 def with_computed(df: DataFrame, name: str, expression: Column) -> DataFrame:

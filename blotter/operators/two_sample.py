@@ -41,8 +41,11 @@ def side_counts(df: DataFrame, features: Mapping[str, Column], keys: Sequence[st
     )
 
 
-def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`n_ref`, `n_cur`, the exact largest gap between the distribution functions and its limiting p-value."""
+def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str], coarse: DataFrame | None = None) -> DataFrame:
+    """`n_ref`, `n_cur`, the exact largest gap between the distribution functions and its limiting p-value.
+
+    With `coarse`, as for `running_totals`, only its groups are tested.
+    """
 
     def gap_between(ref_point: str, cur_point: str) -> Column:
         return F.expr(f"abs(ref_{ref_point} / greatest(ref_total, 1) - cur_{cur_point} / greatest(cur_total, 1))")
@@ -51,8 +54,9 @@ def kolmogorov_smirnov(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     possible = F.greatest(gap_between("after", "before"), gap_between("before", "after"))
     may_hold_largest = possible >= F.max(gap_between("after", "after")).over(Window.partitionBy(*keys))
     gap = gap_between("through", "through")
+    counts, coarse = (each.fillna(0, ["value"]) for each in (counts, coarse or counts))
     gaps = (
-        running_totals(counts.fillna(0, ["value"]), keys, ["ref", "cur"], may_hold_largest)
+        running_totals(counts, keys, ["ref", "cur"], may_hold_largest, coarse=coarse)
         .groupBy(*keys)
         .agg(F.max("ref_total").alias("n_ref"), F.max("cur_total").alias("n_cur"), F.max(gap).alias("gap"))
     )

@@ -1,5 +1,6 @@
 """Small files on whatever file system Spark is configured for: local, HDFS or an object store."""
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -23,15 +24,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, located = _locate(spark, path)
-    return system.getContentSummary(located).getLength()
-
-
-def is_local(spark: SparkSession, path: str) -> bool:
-    return _locate(spark, path)[0].getUri().getScheme() == "file"
-
-
 def first_existing(spark: SparkSession, paths: Iterable[str]) -> str:
     """The first of several alternative locations that exists."""
     paths = list(paths)
@@ -58,6 +50,11 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path for path in paths if not path.rpartition("/")[2].startswith((".", "_")))
 
 
+def glob_escaped(path: str) -> str:
+    """The pattern that matches just this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
     stream = system.open(located)

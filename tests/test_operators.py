@@ -14,7 +14,7 @@ from pytest import approx
 from blotter.errors import TooLargeError, VerificationError
 from blotter.functions.dates import portal_time
 from blotter.functions.numbers import chi_squared_tail, kolmogorov_tail
-from blotter.operators import ordering
+from blotter.operators import ordering, quantiles
 from blotter.operators.bounded import fetch, frame_of
 from blotter.operators.components import connected_components
 from blotter.operators.quantiles import exact_quantile
@@ -85,6 +85,15 @@ def test_rows_are_numbered_across_partitions(spark, monkeypatch):
     assert ordering.row_at(rows, ["key", F.desc("id")], 100).id == 899
 
 
+def test_a_band_too_full_to_sort_is_cut_up_without_changing_the_answer(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_ROWS", 50)
+    values = np.concatenate([np.random.default_rng(0).normal(41.80005, 1e-8, 900), np.linspace(41, 42, 100)])
+    counts = frame_of(spark, [("key", value, 1) for value in values], "key string, value double, n int")
+    holds_middle = (F.col("n_before") <= 500) & (F.col("n_after") > 499)
+    assert quantiles.running_totals(counts, ["key"], ["n"], holds_middle).count() <= 100
+    assert exact_quantile(counts, ["key"], 0.5, "median").first().median == np.median(values)
+
+
 @pytest.mark.parametrize("merge_partitions", ["true", "false"])
 def test_components_of_a_long_path_and_a_star_do_not_depend_on_the_partitions(spark, merge_partitions):
     path = random.Random(0).sample(range(200), 200)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from blotter.operators import bounded
 from blotter.operators.centres import with_nearest_in_each
-from blotter.operators.groups import first_per_group
+from blotter.operators.groups import first_per_group, splittable
 from blotter.operators.quantiles import exact_quantile
 from blotter.operators.recency import among_newest
-from blotter.operators.staging import spread
 from blotter.plans import inputs, reports
 from blotter.session import default_settings
 from blotter.sources.tables import read_table
@@ -55,12 +54,21 @@ def test_quantiles_sort_bands_and_never_a_whole_group(spark, plan_of):
 
 @pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, plan_of, monkeypatch, n_keys, join):
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_FILE_BYTES", 100_000)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 100_000)
     with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         lookup = bounded.as_lookup(spark.range(n_keys).withColumn("value", F.col("id")))
         assert join in plan_of(spark.range(100).join(lookup, "id"))
 
 
-def test_a_scan_with_several_splits_is_not_spread(spark):
-    scan = spark.range(100, numPartitions=3)
-    assert spread(scan, "id") is scan
+def test_a_hot_key_is_split_when_its_rows_are_joined_with_their_own_aggregate(spark, plan_of):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS value")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, as_if_large):
+        joined = rows.join(splittable(rows.groupBy("key").count(), "key"), "key")
+        joined.toArrow()
+        assert "skew=true" in plan_of(joined)
