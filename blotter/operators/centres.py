@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.literals import double_sql
+from blotter.functions.literals import array_literal, double_sql
 from blotter.operators.arrays import matrix_of
 
-CANDIDATES_TYPE = "struct<ids: array<bigint>, distances: array<double>>"
-
 
 @dataclass(frozen=True)
 class Centres:
@@ -63,21 +62,38 @@ def with_nearest(df: DataFrame, centres: Centres) -> DataFrame:
 
 def with_nearest_in_each(df: DataFrame, models: Mapping[str, Centres]) -> DataFrame:
     """Assign every row under several models in one pass: one output row per row and `model`."""
-    entries = [F.struct(F.lit(name).alias("model"), models[name].candidates().alias("candidates")) for name in models]
-    no_entries = F.lit(None).cast(f"array<struct<model: string, candidates: {CANDIDATES_TYPE}>>")
-    return _pick_nearest(df.select("*", F.inline(F.array(*entries) if entries else no_entries)))
+    numbered = df.select("*", F.posexplode(array_literal(models, "string")).alias("model_number", "model"))
+    return with_nearest_in_chosen(numbered, "model_number", list(models.values())).drop("model_number")
 
 
-def with_nearest_in_chosen(df: DataFrame, choice: str, models: Mapping[str, Centres]) -> DataFrame:
-    """Assign every row under the model that its `choice` column names; null where it names none."""
-    chosen = [F.when(F.col(choice) == name, centres.candidates()) for name, centres in models.items()]
-    return _pick_nearest(df.withColumn("candidates", F.coalesce(*chosen, F.lit(None).cast(CANDIDATES_TYPE))))
+def with_nearest_in_chosen(df: DataFrame, number: str, models: Sequence[Centres]) -> DataFrame:
+    """Assign every row under the model whose place its `number` column holds; null where there is none."""
+    return _pick_nearest(df.withColumn("candidates", _candidates_in(models, F.col(number))))
 
 
-def _pick_nearest(df: DataFrame) -> DataFrame:
-    nearest = "array_min(candidates.distances)"
-    return df.selectExpr(
-        "* EXCEPT (candidates)",
-        f"get(candidates.ids, int(array_position(candidates.distances, {nearest})) - 1) AS cluster_id",
-        f"{nearest} AS squared_distance",
+def nearest_ids(models: Sequence[Centres]) -> Column:
+    """An array of the row's cluster under each model."""
+    candidates = F.transform(array_literal(range(len(models)), "int"), lambda number: _candidates_in(models, number))
+    return F.transform(candidates, _nearest_id)
+
+
+def _candidates_in(models: Sequence[Centres], number: Column) -> Column:
+    """The candidates of one of the models. Centres are looked up in constants, so more models need no more code."""
+    ids = [F.get(array_literal(slot, "bigint"), number) for slot in zip_longest(*(model.ids for model in models))]
+    distances = [F.lit(0.0)] * len(ids)
+    for axis, name in enumerate(models[0].columns if models else ()):
+        for place, slot in enumerate(zip_longest(*(model.points[:, axis] for model in models))):
+            distances[place] += F.pow(F.col(name).cast("double") - F.get(array_literal(slot, "double"), number), 2)
+    return F.struct(
+        F.array(*ids).cast("array<bigint>").alias("ids"), F.array(*distances).cast("array<double>").alias("distances")
     )
+
+
+def _nearest_id(candidates: Column) -> Column:
+    distances = candidates["distances"]
+    return F.get(candidates["ids"], F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+
+def _pick_nearest(df: DataFrame) -> DataFrame:
+    nearest = {"cluster_id": _nearest_id(F.col("candidates")), "squared_distance": F.array_min("candidates.distances")}
+    return df.withColumns(nearest).drop("candidates")

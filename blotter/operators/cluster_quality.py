@@ -1,4 +1,4 @@
-"""How well clusters are separated: inertia, Davies-Bouldin, Calinski-Harabasz and the silhouette.
+"""How well clusters are separated: inertia, Davies-Bouldin and Calinski-Harabasz.
 
 Inputs are weighted points labelled with a `model` and a `cluster_id`, so several models share each pass.
 """
@@ -16,11 +16,7 @@ from blotter.operators.arrays import matrix_of, squared_distances
 from blotter.operators.bounded import as_lookup, fetch
 from blotter.operators.centres import Centres
 
-MAX_CLUSTERS = 10_000
-ROWS_PER_BLOCK = 64
-
-# Mean distance between two points of a uniformly filled square, per root of their spread.
-DISTANCE_WITHIN_CELL = 1.277
+MAX_CLUSTERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -87,48 +83,3 @@ def cluster_shapes(labelled: DataFrame, columns: Sequence[str], models: Sequence
         return ClusterShapes(own["cluster_id"].to_pylist(), sizes, matrix_of(own, columns), distances, squares)
 
     return {model: shapes(table.filter(pc.field("model") == model)) for model in models}
-
-
-def with_silhouette(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each row's `silhouette`, by plain distances; it is null where a model has under two clusters.
-
-    A model's rows meet in one task, so they must be a bounded summary: grid cells with their `spread`, the
-    slots of the calendar or a sample. Without spread the scores are exact. With it, the mean distance between
-    two cells' points is corrected to second order, which keeps the error well below 0.01.
-    """
-    if "spread" not in summary.columns:
-        return with_silhouette(summary.withColumn("spread", F.lit(0.0)), columns).drop("spread")
-
-    def score(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("cluster_id", *columns)])
-        clusters, weights, spreads = (rows[name].to_numpy() for name in ("cluster_id", "weight", "spread"))
-        scores = _silhouettes(matrix_of(rows, columns), clusters, weights, spreads)
-        return rows.append_column("silhouette", pa.array(scores, pa.float64(), from_pandas=True))
-
-    return summary.groupBy("model").applyInArrow(score, f"{summary.schema.toDDL()}, silhouette double")
-
-
-def mean_silhouettes(summary: DataFrame, columns: Sequence[str], models: Sequence[str]) -> dict[str, float | None]:
-    """Each model's mean silhouette over all the points that `summary` stands for."""
-    scored = with_silhouette(summary.repartition(max(len(models), 1), "model"), columns)
-    means = scored.groupBy("model").agg(F.sum(F.col("silhouette") * F.col("weight")) / F.sum("weight"))
-    return dict.fromkeys(models) | dict(means.collect())
-
-
-def _silhouettes(points: np.ndarray, clusters: np.ndarray, weights: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-    """Scores of rows sorted by cluster, computed block by block."""
-    _, starts, members = np.unique(clusters, return_index=True, return_inverse=True)
-    if len(starts) < 2:
-        return np.full(len(points), np.nan)
-    sizes, scores = np.add.reduceat(weights, starts), np.zeros(len(points))
-    for block in np.array_split(np.arange(len(points)), len(points) // ROWS_PER_BLOCK + 1):
-        rows, own = np.arange(len(block)), members[block]
-        distances = np.sqrt(squared_distances(points[block], points) + (spreads[block, None] + spreads) / 2)
-        distances[rows, block] = DISTANCE_WITHIN_CELL * np.sqrt(spreads[block])
-        sums = np.add.reduceat(distances * weights, starts, axis=1)
-        inside = sums[rows, own] / np.maximum(sizes[own] - 1, 1)
-        sums[rows, own] = np.inf
-        outside = (sums / sizes).min(axis=1)
-        larger = np.maximum(np.maximum(inside, outside), np.finfo(float).tiny)
-        scores[block] = np.where(sizes[own] > 1, (outside - inside) / larger, 0.0)
-    return scores

@@ -17,7 +17,7 @@ from blotter.functions.literals import double_sql
 from blotter.operators.bounded import as_lookup
 from blotter.operators.components import connected_components, with_component
 from blotter.operators.neighbours import SLACK, NeighbourSearch
-from blotter.operators.ordering import with_index_in_group
+from blotter.operators.ordering import with_row_index
 from blotter.operators.staging import materialize
 from blotter.session import concurrently
 
@@ -38,6 +38,7 @@ class DensityClusters:
     radius: float
     cells: DataFrame
     fringe: DataFrame
+    n_clusters: int
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add `role` (core, border or noise) and `cluster` to rows at the fitted positions."""
@@ -49,23 +50,25 @@ class DensityClusters:
         return joined.select(*df.columns, role.alias("role"), F.coalesce(outer, "cell_cluster").alias("cluster"))
 
 
-def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_points: int) -> DensityClusters:
+def fit_dbscan(
+    positions: DataFrame, columns: Sequence[str], search: NeighbourSearch, min_points: int
+) -> DensityClusters:
     """Cluster materialized distinct `positions`, each with its `weight` and the `first_id` of its rows.
 
     Clusters are numbered from 0 by their smallest core id. A border point takes the smallest cluster among
     its core neighbours.
     """
+    radius = search.radius
     placed = positions.select(*columns, "weight", "first_id").toDF("x", "y", "weight", "first_id")
     placed = placed.withColumn("cell", _cell(radius))
-    search = NeighbourSearch.among(placed, radius)
     fringe = _non_core(placed, search, min_points)
     core = placed.join(fringe, ["x", "y"], "anti")
     # A cell is known in the graph by its smallest core id, so a component is named by its smallest one too.
-    cells = materialize(core.groupBy("cell").agg(F.min("first_id").alias("node"), _outermost_points()))
+    cells = core.groupBy("cell").agg(F.min("first_id").alias("node"), _outermost_points())
 
     # Most cells are linked by their outermost points alone. Only where that leaves nearby cells in different
     # components do their points need a search; the same search finds the fringe's core neighbours.
-    provisional = as_lookup(_provisional_labels(_nearby_cells(cells, radius)))
+    provisional = as_lookup(_provisional_labels(materialize(_nearby_cells(cells, radius))))
     labelled = core.join(provisional, "cell")
     probes = fringe.union(labelled.where("is_undecided").select("x", "y"))
     reached = materialize(search.labels_in_reach(probes, labelled))
@@ -74,8 +77,13 @@ def fit_dbscan(positions: DataFrame, columns: Sequence[str], radius: float, min_
     clusters = _final_clusters(provisional, found_links)
     inner = provisional.join(clusters, "label").selectExpr("cell", "cluster AS cell_cluster")
     outer = _fringe_clusters(fringe, reached.join(clusters, "label"))
-    lookups = concurrently(positions.sparkSession, lambda: as_lookup(inner), lambda: as_lookup(outer))
-    return DensityClusters(tuple(columns), radius, *lookups)
+    fitted = concurrently(
+        positions.sparkSession,
+        lambda: as_lookup(inner),
+        lambda: as_lookup(outer),
+        clusters.select("cluster").distinct().count,
+    )
+    return DensityClusters(tuple(columns), radius, *fitted)
 
 
 def _cell(radius: float) -> Column:
@@ -85,7 +93,7 @@ def _cell(radius: float) -> Column:
 
 def _non_core(placed: DataFrame, search: NeighbourSearch, min_points: int) -> DataFrame:
     sparse_cells = placed.groupBy("cell").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
-    counts = search.count(placed.join(as_lookup(sparse_cells), "cell", "semi"), placed)
+    counts = search.count(placed.join(sparse_cells, "cell", "semi"), placed)
     return as_lookup(counts.where(F.col("n_neighbours") < min_points).select("x", "y"))
 
 
@@ -117,8 +125,8 @@ def _final_clusters(provisional: DataFrame, found_links: DataFrame) -> DataFrame
     """The `cluster` of every provisional `label`, once cells are also linked to the `other` labels they reach."""
     merges = connected_components(found_links.join(provisional, "cell").select("label", "other"))
     components = with_component(provisional.select("label").distinct(), "label", merges, "component")
-    numbers = with_index_in_group(components.select("component").distinct(), [], "component", "cluster")
-    return components.join(numbers, "component").select("label", "cluster")
+    numbers = with_row_index(components.select("component").distinct(), ["component"], "cluster")
+    return as_lookup(components.join(numbers, "component").selectExpr("label", "int(cluster) AS cluster"))
 
 
 def _fringe_clusters(fringe: DataFrame, reached: DataFrame) -> DataFrame:

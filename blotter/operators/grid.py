@@ -13,12 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.literals import double_sql
-from blotter.operators.bounded import fetch
 
 SPLIT_FACTOR = 4
 SPLITS_PER_PASS = 64
-MAX_DEPTH = 12
-MAX_CELLS = 20_000
 
 
 @dataclass(frozen=True)
@@ -41,32 +38,30 @@ class Grid:
         coarser = [f"if({key(level)} IN ({split}), NULL, {key(level)})" for level in range(self.depth)]
         return F.expr(f"coalesce({', '.join([*coarser, key(self.depth)])})")
 
-    def summarize(self, points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-        """Per `keys` and `cell`: the `weight`, mean position, `spread` and `extent` of its points.
-
-        `spread` is their mean squared distance from the mean, `extent` the squared diagonal of their box.
-        """
-        means, variances, extents, side = [], [], [], double_sql(self.side)
+    def summarize(self, points: DataFrame) -> DataFrame:
+        """Per `cell`: its points' `weight`, their mean position, and as `extent` the squared diagonal of their box."""
+        means, extents = [], []
         for name in self.columns:
-            # Measuring from the corner of the undivided square keeps the sums of squares precise.
-            corner = f"(floor(`{name}` / {side}) * {side})"
-            offset = f"(`{name}` - {corner})"
-            mean = f"(sum(weight * {offset}) / sum(weight))"
-            means.append(f"least(greatest(min({corner}) + {mean}, min(`{name}`)), max(`{name}`)) AS `{name}`")
-            variances.append(f"sum(weight * {offset} * {offset}) / sum(weight) - {mean} * {mean}")
+            # Holding a mean within its values' range keeps the means of different cells apart.
+            mean = f"sum(weight * `{name}`) / sum(weight)"
+            means.append(f"least(greatest({mean}, min(`{name}`)), max(`{name}`)) AS `{name}`")
             extents.append(f"pow(max(`{name}`) - min(`{name}`), 2)")
-        spread, extent = f"greatest({' + '.join(variances)}, 0) AS spread", f"{' + '.join(extents)} AS extent"
-        aggregates = map(F.expr, ["sum(weight) AS weight", *means, spread, extent])
-        return points.groupBy(*keys, self.cell().alias("cell")).agg(*aggregates)
+        aggregates = map(F.expr, ["sum(weight) AS weight", *means, f"{' + '.join(extents)} AS extent"])
+        return points.groupBy(self.cell().alias("cell")).agg(*aggregates)
+
 
+def fit_grid(points: DataFrame, columns: Sequence[str], side: float, min_cells: int) -> tuple[Grid, pa.Table]:
+    """A grid for `points` and its cells: at least `min_cells` of them, or one for every distinct position.
 
-def fit_grid(points: DataFrame, columns: Sequence[str], side: float) -> tuple[Grid, pa.Table]:
-    """A grid for `points` and its cells, refined until no handful of cells hides most of the lost detail."""
+    It is also refined until no handful of cells hides most of the lost detail. `side` must be a power of two, so
+    that dividing by it is exact and any two positions part in the end. There are no more cells than the area has
+    squares, plus under a thousand for each pass.
+    """
     grid = Grid(tuple(columns), side)
     while True:
-        cells = fetch(grid.summarize(points), MAX_CELLS, "grid cells").sort_by("cell")
+        cells = grid.summarize(points).toArrow().sort_by("cell")
         hidden = cells["weight"].to_numpy() * cells["extent"].to_numpy()
         worst = np.argsort(-hidden, kind="stable")[: min(SPLITS_PER_PASS, np.count_nonzero(hidden))]
-        if grid.depth == MAX_DEPTH or 2 * hidden[worst].sum() <= hidden.sum():
+        if not len(worst) or (cells.num_rows >= min_cells and 2 * hidden[worst].sum() <= hidden.sum()):
             return grid, cells
         grid = Grid(grid.columns, side, (*grid.split, *cells["cell"].take(worst).to_pylist()), grid.depth + 1)

@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators.arrays import matrix_of, squared_distances
 from blotter.operators.centres import Centres
@@ -66,7 +67,7 @@ def iterate(
 
 
 def assign(points: DataFrame, models: Mapping[int, Centres]) -> dict[int, Assignment]:
-    """One pass over `points` for all models. Each task returns one row of sums, so nothing is shuffled."""
+    """One pass over `points` for all models. Each task gives one row of sums, and Spark adds these up."""
     columns = next(iter(models.values())).columns
     centre_sets = [centres.points for centres in models.values()]
     shape = (sum(map(len, centre_sets)), len(columns) + 2)
@@ -78,8 +79,9 @@ def assign(points: DataFrame, models: Mapping[int, Centres]) -> dict[int, Assign
             sums += np.vstack([_cluster_sums(rows, weights, centres) for centres in centre_sets])
         yield pa.record_batch({"sums": [sums.ravel()]})
 
-    tasks = points.select(*columns, "weight").mapInArrow(partial_sums, "sums array<double>").collect()
-    totals = sum((np.reshape(task.sums, shape) for task in tasks), np.zeros(shape))
+    tasks = points.select(*columns, "weight").mapInArrow(partial_sums, "sums array<double>")
+    added, totals = tasks.select(F.posexplode("sums")).groupBy("pos").sum("col").toArrow(), np.zeros(shape)
+    totals.put(*(column.to_numpy() for column in added.columns))
     per_model = np.split(totals, np.cumsum([len(centres) for centres in centre_sets])[:-1])
     return {
         key: Assignment(centres, sums[:, 0].astype(int), _means(centres.points, sums), sums[:, 1])

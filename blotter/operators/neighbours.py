@@ -40,9 +40,9 @@ class NeighbourSearch:
     may_be_crowded: bool = True
 
     @classmethod
-    def among(cls, positions: DataFrame, radius: float) -> "NeighbourSearch":
-        """For probes and points taken from `positions`. If one task could hold them all, no tile needs shards."""
-        return cls(radius, positions.count() > PROBES_PER_TASK)
+    def among(cls, n_positions: int, radius: float) -> "NeighbourSearch":
+        """For probes and points taken from so many positions. If one task could hold them all, no tile needs shards."""
+        return cls(radius, n_positions > PROBES_PER_TASK)
 
     def count(self, probes: DataFrame, points: DataFrame) -> DataFrame:
         """For every probe, the summed `weight` of the points in its reach, as `n_neighbours`."""

@@ -2,30 +2,46 @@
 
 Merging raw points needs quadratic memory. Spark therefore does the lowest levels of the hierarchy by
 gathering the points into grid cells; the bounded set of weighted cells is merged exactly from there.
+
+Merges are never undone, so on evenly filled areas the lowest ones decide where the final borders fall. Several
+hierarchies are therefore built as parallel tasks, from differently shifted grids, and the tightest cut is kept.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.arrays import matrix_of, squared_distances
 from blotter.operators.components import smallest_linked
 from blotter.operators.grid import Grid
+from blotter.settings import SEED
 
-# A cut is kept as it is unless its sum of squares exceeds by more than this factor what moving cells can reach.
-MAX_LOOSENESS = 1.15
+# The side of each shifted grid, as a share of the points' root-mean-square distance from their mean.
+# The first hierarchy starts from the cells themselves.
+SHIFTED_SIDES = (0.06, 0.07, 0.08, 0.09, 0.10, 0.11, 0.12)
 
 
-def merge_cells(grid: Grid, cells: pa.Table, k: int) -> pa.Table:
-    """The `cluster` of every `cell` once at most `k` groups are left."""
+def merge_cells(spark: SparkSession, grid: Grid, cells: pa.Table, k: int) -> pa.Table:
+    """The `cluster` of every `cell` once `k` groups are left, or as many as there are cells."""
     means, weights = matrix_of(cells, grid.columns), cells["weight"].to_numpy().astype(float)
-    merges = sorted(_hierarchy(means.copy(), weights.copy()))
-    pairs = np.array([pair for _, *pair in merges[: max(cells.num_rows - k, 0)]], dtype=int).reshape(-1, 2)
-    _, clusters = np.unique(smallest_linked(cells.num_rows, *pairs.T), return_inverse=True)
-    if cells.num_rows > k:
-        clusters = _tightened(means, weights, clusters)
-    return pa.table({"cell": cells["cell"], "cluster": clusters.astype(np.int32)})
+    if cells.num_rows <= k:
+        return pa.table({"cell": cells["cell"], "cluster": np.arange(cells.num_rows, dtype=np.int32)})
+
+    def run_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trial in (trial for batch in batches for trial in batch["id"].to_pylist()):
+            leaves = leaves_of(means, weights, trial)
+            clusters = _cut(*_pooled(means, weights, leaves), k)[leaves]
+            squares = weights @ np.square(means - _pooled(means, weights, clusters)[0][clusters]).sum(axis=1)
+            yield pa.record_batch({"trial": [trial], "squares": [squares], "clusters": [clusters]})
+
+    n_trials = 1 + len(SHIFTED_SIDES)
+    trials = spark.range(n_trials, numPartitions=n_trials)
+    cuts = trials.mapInArrow(run_trials, "trial bigint, squares double, clusters array<bigint>")
+    best = cuts.orderBy(F.array_max("clusters").desc(), "squares", "trial").first()
+    return pa.table({"cell": cells["cell"], "cluster": np.array(best.clusters, dtype=np.int32)})
 
 
 def with_cell_cluster(df: DataFrame, grid: Grid, clusters: pa.Table) -> DataFrame:
@@ -34,6 +50,27 @@ def with_cell_cluster(df: DataFrame, grid: Grid, clusters: pa.Table) -> DataFram
     return df.withColumn("cell", grid.cell()).join(lookup, "cell", "left").drop("cell")
 
 
+def leaves_of(means: np.ndarray, weights: np.ndarray, trial: int) -> np.ndarray:
+    """The group, numbered from 0, in which each cell enters the hierarchy of a trial."""
+    if not trial:
+        return np.arange(len(means))
+    centred = means - np.average(means, axis=0, weights=weights)
+    side = SHIFTED_SIDES[trial - 1] * np.sqrt(np.average(np.square(centred).sum(axis=1), weights=weights))
+    shift = np.random.default_rng([SEED, trial]).random(means.shape[1])
+    return np.unique(np.floor(centred / side + shift), axis=0, return_inverse=True)[1]
+
+
+def _pooled(means: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    totals = np.bincount(groups, weights)
+    return np.array([np.bincount(groups, weights * axis) / totals for axis in means.T]).T, totals
+
+
+def _cut(means: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    cheapest = sorted(_hierarchy(means, weights))[: max(len(means) - k, 0)]
+    pairs = np.array([pair for _, *pair in cheapest], dtype=int).reshape(-1, 2)
+    return np.unique(smallest_linked(len(means), *pairs.T), return_inverse=True)[1]
+
+
 def _hierarchy(means: np.ndarray, weights: np.ndarray) -> list[tuple[float, int, int]]:
     """All merges as (added sum of squares, group, group), by the nearest-neighbour chain (Murtagh, 1983)."""
     merged_away, chain, merges = np.zeros(len(means), dtype=bool), [], []
@@ -50,19 +87,3 @@ def _hierarchy(means: np.ndarray, weights: np.ndarray) -> list[tuple[float, int,
         means[tip], weights[tip] = weights[pair] @ means[pair] / weights[pair].sum(), weights[pair].sum()
         merged_away[pair[0]] = True
     return merges
-
-
-def _tightened(means: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-    """Correct a loose cut by moving cells to the nearest group, for no more passes than it takes.
-
-    Merges are never undone, so on some shapes early ones leave the final borders far from where they belong.
-    """
-    groups, passes = np.unique(clusters), []
-    while len(np.unique(clusters)) == len(groups):
-        centres = np.array([np.average(means, axis=0, weights=weights * (clusters == group)) for group in groups])
-        squares = weights @ np.square(means - centres[clusters]).sum(axis=1)
-        if passes and squares >= passes[-1][0]:
-            break
-        passes.append((squares, clusters))
-        clusters = squared_distances(means, centres).argmin(axis=1)
-    return next(clusters for squares, clusters in passes if squares <= MAX_LOOSENESS * passes[-1][0])

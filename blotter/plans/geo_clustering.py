@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
-from blotter.operators.bounded import frame_of, join_by_weight
+from blotter.operators.bounded import as_lookup, frame_of
 from blotter.operators.centres import Centres, with_nearest
-from blotter.operators.cluster_quality import cluster_shapes, mean_silhouettes
-from blotter.operators.dbscan import NOISE, fit_dbscan
+from blotter.operators.cluster_quality import cluster_shapes
+from blotter.operators.dbscan import NOISE, DensityClusters, fit_dbscan
 from blotter.operators.groups import commonest, total, with_totals
 from blotter.operators.kmeans import fit_kmeans
 from blotter.operators.neighbours import NeighbourSearch
-from blotter.operators.staging import materialize
+from blotter.operators.silhouette import mean_silhouettes
+from blotter.operators.staging import materialize_with_sums
 from blotter.operators.ward import merge_cells, with_cell_cluster
 from blotter.plans.inputs import city_points
-from blotter.plans.releases import Releases, publish
+from blotter.plans.releases import publish
 from blotter.plans.sweeps import sweep
-from blotter.plans.zones import Places, distinct_positions, keyed_by_cluster, labels_table, risk_profiles
+from blotter.plans.zones import Places, keyed_by_cluster, labels_table, risk_profiles
 from blotter.session import concurrently
 from blotter.settings import COORDINATES, SEED
 from blotter.sources.run_log import RunLog
@@ -45,6 +46,9 @@ MIN_SCORED_POINTS = 100
 
 LABEL_COLUMNS = ("id", "case_number", *COORDINATES)
 
+# The latest fit. It answers no request until it is published.
+FITTED_ZONES = "geographic/kmeans_centres.json"
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -56,47 +60,50 @@ class Clustering:
 
 def fit_zones(places: Places, k: int = N_ZONES) -> Centres:
     """The k-means centres; fewer than `k` only if there are fewer distinct positions."""
-    k = min(k, places.cells.num_rows)
+    _, cells = places.grid(min_cells=k)
+    k = min(k, places.n_positions)
     if not k:
         return Centres.none(COORDINATES)
-    return fit_kmeans(places.positions, places.cells, COORDINATES, [k], CENTRE_TOLERANCE)[k].centres
+    return fit_kmeans(places.positions, cells, COORDINATES, [k], CENTRE_TOLERANCE)[k].centres
 
 
-def publish_zones(points: DataFrame, centres: Centres, data_dir: str, log: RunLog) -> None:
-    """Publish the centres with their risk profile over `points`, and check that they reload unchanged."""
-    version = log.training_id
-    profile = keyed_by_cluster(risk_profiles(points, {version: centres}, data_dir)).get(version, {})
-    publish(log.workspace, version, centres, profile)
-    reloaded = Releases.published(log.workspace).centres[version]
-    if not np.array_equal(reloaded.points, centres.points):
-        raise VerificationError("The saved geographic model would label incidents differently.")
+def zone_profile(points: DataFrame, centres: Centres, data_dir: str) -> dict[int, dict]:
+    """The risk profile of each of the centres over `points`."""
+    return keyed_by_cluster(risk_profiles(points, {"fitted": centres}, data_dir)).get("fitted", {})
 
 
-def run_kmeans(places: Places, data_dir: str, log: RunLog, k: int = N_ZONES) -> Clustering:
-    centres = fit_zones(places, k)
+def fitted_zones(workspace: Workspace) -> Centres:
+    return Centres.from_document(workspace.read_document(FITTED_ZONES))
+
+
+def run_kmeans(places: Places, centres: Centres, log: RunLog, k: int = N_ZONES) -> Clustering:
+    """Save fitted `centres`, their labels and their metrics, and log the run. Nothing is published."""
+    log.workspace.write_document(FITTED_ZONES, centres.to_document())
+    if not np.array_equal(fitted_zones(log.workspace).points, centres.points):
+        raise VerificationError("The saved geographic model would label incidents differently.")
 
     def label(rows: DataFrame) -> DataFrame:
         return with_nearest(rows, centres).select(*rows.columns, F.col("cluster_id").cast("int").alias("cluster"))
 
     centre_lat, centre_lon = (F.lit(axis.tolist()).cast("array<double>")[F.col("cluster")] for axis in centres.points.T)
     rows = label(places.rows.select(*LABEL_COLUMNS)).withColumns({"centre_lat": centre_lat, "centre_lon": centre_lon})
-    labels, metrics, _ = concurrently(
+    labels, metrics = concurrently(
         rows.sparkSession,
         lambda: log.workspace.write_table(labels_table("kmeans"), rows),
-        lambda: _partition_metrics(places, label(places.positions), centres),
-        lambda: publish_zones(places.rows, centres, data_dir, log),
+        lambda: _partition_metrics(label(places.positions), centres),
     )
     _record(log, "kmeans", {"k": k, "random_state": SEED, "n_samples": places.n_points}, metrics)
     return Clustering(labels, metrics)
 
 
 def run_hierarchical(places: Places, log: RunLog, k: int = N_ZONES) -> Clustering:
-    clusters = merge_cells(places.grid, places.cells, k)
-    rows = with_cell_cluster(places.rows.select(*LABEL_COLUMNS), places.grid, clusters)
+    grid, cells = places.grid(min_cells=k)
+    clusters = merge_cells(places.rows.sparkSession, grid, cells, k)
+    rows = with_cell_cluster(places.rows.select(*LABEL_COLUMNS), grid, clusters)
     labels, metrics = concurrently(
         rows.sparkSession,
         lambda: log.workspace.write_table(labels_table("hierarchical"), rows),
-        lambda: _partition_metrics(places, with_cell_cluster(places.positions, places.grid, clusters)),
+        lambda: _partition_metrics(with_cell_cluster(places.positions, grid, clusters)),
     )
     _record(log, "hierarchical", {"n_clusters": k, "linkage": "ward", "n_samples": places.n_points}, metrics)
     return Clustering(labels, metrics)
@@ -105,29 +112,32 @@ def run_hierarchical(places: Places, log: RunLog, k: int = N_ZONES) -> Clusterin
 def run_dbscan(
     places: Places, log: RunLog, radius: float = HOTSPOT_RADIUS, min_points: int = HOTSPOT_MIN_POINTS
 ) -> Clustering:
-    hotspots = fit_dbscan(places.positions, COORDINATES, radius, min_points)
+    hotspots = _fit_hotspots(places, radius, min_points)
     labels, metrics = concurrently(
         places.rows.sparkSession,
         lambda: log.workspace.write_table(labels_table("dbscan"), hotspots.label(places.rows.select(*LABEL_COLUMNS))),
-        lambda: _hotspot_metrics(places, hotspots.label(places.positions)),
+        lambda: _hotspot_metrics(places, hotspots),
     )
     _record(log, "dbscan", {"eps": radius, "min_samples": min_points, "n_samples": places.n_points}, metrics)
     return Clustering(labels, metrics)
 
 
+def _fit_hotspots(places: Places, radius: float, min_points: int) -> DensityClusters:
+    return fit_dbscan(places.positions, COORDINATES, NeighbourSearch.among(places.n_positions, radius), min_points)
+
+
 def _as_fitted_model(positions: DataFrame) -> DataFrame:
     return positions.selectExpr(*COORDINATES, "weight", "'fitted' AS model", "cluster AS cluster_id")
 
 
-def _silhouette(places: Places, positions: DataFrame) -> float | None:
-    cells = places.grid.summarize(_as_fitted_model(positions), ["model", "cluster_id"])
-    return mean_silhouettes(cells, COORDINATES, ["fitted"])["fitted"]
+def _silhouette(positions: DataFrame) -> float | None:
+    return mean_silhouettes(positions.withColumn("clusters", F.array("cluster")), COORDINATES, 1)[0].score
 
 
-def _partition_metrics(places: Places, positions: DataFrame, centres: Centres | None = None) -> dict:
+def _partition_metrics(positions: DataFrame, centres: Centres | None = None) -> dict:
     silhouette, shapes = concurrently(
         positions.sparkSession,
-        lambda: _silhouette(places, positions),
+        lambda: _silhouette(positions),
         lambda: cluster_shapes(_as_fitted_model(positions), COORDINATES, ["fitted"])["fitted"],
     )
     return {
@@ -139,15 +149,15 @@ def _partition_metrics(places: Places, positions: DataFrame, centres: Centres |
     }
 
 
-def _hotspot_metrics(places: Places, positions: DataFrame) -> dict:
-    members = positions.where(F.col("cluster") != NOISE)
-    n_members, n_clusters = members.agg(total("weight"), F.coalesce(F.max("cluster") + 1, F.lit(0))).first()
+def _hotspot_metrics(places: Places, hotspots: DensityClusters) -> dict:
+    n_clusters, is_member = hotspots.n_clusters, F.col("cluster") != NOISE
+    members, (n_members,) = materialize_with_sums(hotspots.label(places.positions).where(is_member), F.col("weight"))
     n_noise = places.n_points - n_members
     return {
         "n_clusters": n_clusters,
         "noise_count": n_noise,
         "noise_fraction": n_noise / places.n_points if places.n_points else None,
-        "silhouette": _silhouette(places, members) if n_clusters > 1 and n_members > MIN_SCORED_POINTS else None,
+        "silhouette": _silhouette(members) if n_clusters > 1 and n_members > MIN_SCORED_POINTS else None,
     }
 
 
@@ -157,9 +167,17 @@ def _record(log: RunLog, algorithm: str, params: dict, metrics: dict) -> None:
 
 
 def train_geo_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = N_ZONES) -> DataFrame:
-    """Fit `k` zones to all incident positions; save the labels, the metrics and the model with its risk profile."""
-    log = RunLog(Workspace.open(spark, out_dir))
-    return run_kmeans(Places.of(city_points(spark, data_dir)), data_dir, log, k).labels
+    """Fit `k` zones to all incident positions, and save their labels and metrics.
+
+    Only when all that has succeeded is the model published, with its risk profile, as a new version.
+    """
+    places, log = Places.of(city_points(spark, data_dir)), RunLog(Workspace.open(spark, out_dir))
+    centres = fit_zones(places, k)
+    clustering, profile = concurrently(
+        spark, lambda: run_kmeans(places, centres, log, k), lambda: zone_profile(places.rows, centres, data_dir)
+    )
+    publish(log.workspace, log.training_id, centres, profile)
+    return clustering.labels
 
 
 def geo_hierarchical_clusters(
@@ -182,10 +200,10 @@ def geo_density_clusters(
 
 
 def geo_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole geographic job: cluster the same incidents in all three ways and compare the results."""
+    """The whole geographic job: cluster the same incidents in all three ways and compare. Nothing is published."""
     places, log = Places.of(city_points(spark, data_dir)), RunLog(Workspace.open(spark, out_dir))
     algorithms = {
-        "kmeans": lambda: run_kmeans(places, data_dir, log).metrics,
+        "kmeans": lambda: run_kmeans(places, fit_zones(places), log).metrics,
         "dbscan": lambda: run_dbscan(places, log).metrics,
         "hierarchical": lambda: run_hierarchical(places, log).metrics,
     }
@@ -209,7 +227,8 @@ def geo_elbow_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def sweep_zones(places: Places, log: RunLog, max_k: int = MAX_K) -> DataFrame:
-    results = sweep(places.positions, places.cells, COORDINATES, max_k, CENTRE_TOLERANCE)
+    _, cells = places.grid(min_cells=max_k)
+    results = sweep(places.positions, cells, COORDINATES, max_k, CENTRE_TOLERANCE)
     results.save(log, EXPERIMENT, "geo_elbow", best_k_metric="best_k_silhouette")
     return results.to_frame(log.workspace.spark)
 
@@ -218,11 +237,10 @@ def neighbour_counts(
     spark: SparkSession, data_dir: str, radius: float = HOTSPOT_RADIUS, min_points: int = HOTSPOT_MIN_POINTS
 ) -> DataFrame:
     """Local density: the exact number of incidents within `radius` of each incident, itself included."""
-    points = city_points(spark, data_dir)
-    positions = distinct_positions(points)
-    plane = positions.withColumnsRenamed(dict(zip(COORDINATES, "xy")))
-    counts = NeighbourSearch.among(plane, radius).count(plane, plane).toDF(*COORDINATES, "n_neighbours")
-    counted = join_by_weight(points, materialize(counts), positions, list(COORDINATES))
+    places = Places.of(city_points(spark, data_dir))
+    plane = places.positions.withColumnsRenamed(dict(zip(COORDINATES, "xy")))
+    counts = NeighbourSearch.among(places.n_positions, radius).count(plane, plane).toDF(*COORDINATES, "n_neighbours")
+    counted = places.rows.join(as_lookup(counts), list(COORDINATES))
     return counted.select("id", "n_neighbours", (F.col("n_neighbours") >= min_points).alias("is_core"))
 
 
@@ -231,7 +249,7 @@ def density_hotspot_summary(
 ) -> DataFrame:
     """Size, centre and main offence of every density hotspot, and how much noise lies outside them all."""
     points = city_points(spark, data_dir).select("id", *COORDINATES, "primary_type")
-    labelled = fit_dbscan(distinct_positions(points), COORDINATES, radius, min_points).label(points)
+    labelled = _fit_hotspots(Places.of(points), radius, min_points).label(points)
     types = labelled.groupBy("cluster", "primary_type").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("role") == "core").alias("n_core"),

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.bounded import frame_of
-from blotter.operators.centres import with_nearest_in_each
-from blotter.operators.cluster_quality import mean_silhouettes
+from blotter.operators.centres import nearest_ids
 from blotter.operators.kmeans import Assignment, fit_kmeans
+from blotter.operators.silhouette import mean_silhouettes
 from blotter.settings import SEED
 from blotter.sources.run_log import RunLog
 
@@ -48,8 +48,7 @@ class Sweep:
 
 
 def sweep(points: DataFrame, summary: pa.Table, columns: Sequence[str], max_k: int, tolerance: float) -> Sweep:
-    """Fit every k from 2 to `max_k` that the points allow. Silhouettes come from their bounded `summary`."""
+    """Fit every k from 2 to `max_k` that the points allow. Their bounded `summary` supplies the starts."""
     fits = fit_kmeans(points, summary, columns, range(2, min(max_k, summary.num_rows) + 1), tolerance)
-    models = {str(k): fit.centres for k, fit in fits.items()}
-    labelled = with_nearest_in_each(points.sparkSession.createDataFrame(summary), models)
-    return Sweep(fits, {int(k): score for k, score in mean_silhouettes(labelled, columns, models).items()})
+    labelled = points.withColumn("clusters", nearest_ids([fit.centres for fit in fits.values()]))
+    return Sweep(fits, {k: mean.score for k, mean in zip(fits, mean_silhouettes(labelled, columns, len(fits)))})

@@ -16,10 +16,11 @@ from blotter.errors import VerificationError
 from blotter.functions.dates import TIME_FEATURES, clock_hour, cycle_features, is_weekend
 from blotter.functions.numbers import percentage
 from blotter.operators.bounded import fetch, frame_of
-from blotter.operators.centres import Centres, with_nearest, with_nearest_in_each
-from blotter.operators.cluster_quality import cluster_shapes, mean_silhouettes
+from blotter.operators.centres import Centres, nearest_ids, with_nearest, with_nearest_in_each
+from blotter.operators.cluster_quality import cluster_shapes
 from blotter.operators.groups import total
 from blotter.operators.kmeans import fit_kmeans
+from blotter.operators.silhouette import mean_silhouettes
 from blotter.plans.inputs import dated_incidents, time_model
 from blotter.plans.sweeps import sweep
 from blotter.session import concurrently
@@ -94,7 +95,7 @@ def _quality(slots: DataFrame, centres: Centres) -> dict:
     shapes, silhouette = concurrently(
         slots.sparkSession,
         lambda: cluster_shapes(labelled, TIME_FEATURES, [EXPERIMENT])[EXPERIMENT],
-        lambda: mean_silhouettes(labelled, TIME_FEATURES, [EXPERIMENT])[EXPERIMENT],
+        lambda: mean_silhouettes(slots.withColumn("clusters", nearest_ids([centres])), TIME_FEATURES, 1)[0].score,
     )
     return {
         "n_points": shapes.n_points,

@@ -8,56 +8,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.errors import TooLargeError
 from blotter.functions.dates import hour_span_label
 from blotter.functions.incident import risk_level
 from blotter.functions.text import flag, or_unknown
 from blotter.operators import kmeans
 from blotter.operators.bounded import as_lookup, fetch, frame_of
-from blotter.operators.centres import Centres, with_nearest, with_nearest_in_each
-from blotter.operators.cluster_quality import cluster_shapes, mean_silhouettes, with_silhouette
+from blotter.operators.centres import Centres, nearest_ids, with_nearest, with_nearest_in_each
+from blotter.operators.cluster_quality import cluster_shapes
 from blotter.operators.dbscan import NOISE
 from blotter.operators.grid import Grid, fit_grid
 from blotter.operators.groups import commonest, top_per_group
 from blotter.operators.sampling import sample_rows
-from blotter.operators.staging import materialize
+from blotter.operators.silhouette import mean_silhouettes, probe_silhouettes
+from blotter.operators.staging import materialize_with_sums
 from blotter.plans.inputs import MAX_CENTRES, city_points, dated, geo_model, geo_models, with_flags, with_severity
 from blotter.settings import COORDINATES, SERVED_VERSION, SILHOUETTE_TARGET
 from blotter.sources.tables import read_table
 from blotter.sources.workspace import Workspace
 
-# In degrees; divides the city box into 64 by 64 cells.
-GRID_SIDE = 0.00625
+# In degrees; divides the city box into 53 by 53 cells at most.
+GRID_SIDE = 2**-7
 
 ALL_TYPES = "All Crime Types"
-MIN_PLOTTED_ROWS = 20
+MIN_PLOTTED_ROWS, MAX_PLOTTED_ROWS = 20, 100_000
 
 
 @dataclass(frozen=True)
 class Places:
-    """Incidents at three levels of detail: their `rows`, their distinct `positions` and the `cells` of a grid."""
+    """The `rows` of `n_points` incidents, and their distinct `positions`, each with its `weight` and `first_id`.
+
+    Addresses repeat, so the positions are far fewer than the rows, and the busiest address is one like any other.
+    """
 
     rows: DataFrame
     positions: DataFrame
-    grid: Grid
-    cells: pa.Table
+    n_points: int
+    n_positions: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Places":
-        positions = distinct_positions(rows)
-        return cls(rows, positions, *fit_grid(positions, COORDINATES, GRID_SIDE))
-
-    @property
-    def n_points(self) -> int:
-        return int(self.cells["weight"].to_numpy().sum())
+        distinct = rows.groupBy(*[F.col(name).cast("double").alias(name) for name in COORDINATES])
+        weighed = distinct.agg(F.count("*").alias("weight"), F.min("id").alias("first_id"))
+        positions, counts = materialize_with_sums(weighed, F.col("weight"), F.lit(1))
+        return cls(rows, positions, *counts)
 
-
-def distinct_positions(rows: DataFrame) -> DataFrame:
-    """Each position once, with its number of rows as `weight` and their smallest id.
-
-    Addresses repeat, so this is far smaller than the archive, and the busiest address is one row like any other.
-    """
-    positions = rows.groupBy(*[F.col(name).cast("double").alias(name) for name in COORDINATES])
-    return materialize(positions.agg(F.count("*").alias("weight"), F.min("id").alias("first_id")))
+    def grid(self, min_cells: int) -> tuple[Grid, pa.Table]:
+        return fit_grid(self.positions, COORDINATES, GRID_SIDE, min_cells)
 
 
 def zones_of(spark: SparkSession, models: Mapping[str, Centres]) -> DataFrame:
@@ -214,13 +211,12 @@ def geo_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_geo_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every released model's mean silhouette against the target. All incidents count, gathered into cells."""
+    """Every released model's mean silhouette against the target. Sampled positions are scored against all incidents."""
     models, places = geo_models(spark, data_dir), Places.of(city_points(spark, data_dir))
-    cells = materialize(places.grid.summarize(with_nearest_in_each(places.positions, models), ["model", "cluster_id"]))
-    n_clusters = dict(cells.groupBy("model").agg(F.count_distinct("cluster_id")).collect())
+    labelled = places.positions.withColumn("clusters", nearest_ids(list(models.values())))
     rows = [
-        (version, places.n_points, n_clusters.get(version, 0), score, (score or 0) > SILHOUETTE_TARGET)
-        for version, score in mean_silhouettes(cells, COORDINATES, models).items()
+        (version, places.n_points, mean.n_clusters, mean.score, (mean.score or 0) > SILHOUETTE_TARGET)
+        for version, mean in zip(models, mean_silhouettes(labelled, COORDINATES, len(models)))
     ]
     schema = "model_version string, n_points bigint, n_clusters int, silhouette double, target_met boolean"
     return frame_of(spark, rows, schema)
@@ -228,18 +224,21 @@ def approx_geo_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_plot_sample(spark: SparkSession, data_dir: str, size: int = 3_000) -> DataFrame:
     """The bars of the silhouette plot: exact scores within a sample, ranked inside each zone."""
+    if size > MAX_PLOTTED_ROWS:
+        raise TooLargeError(f"A silhouette plot has at most {MAX_PLOTTED_ROWS} bars.")
     sample = sample_rows(city_points(spark, data_dir).select("id", *COORDINATES), "id", size)
-    labelled = with_nearest_in_each(sample.withColumn("weight", F.lit(1)), {"served": geo_model(spark, data_dir)})
-    n_drawn = F.count("*").over(Window.partitionBy("model"))
-    scored = with_silhouette(labelled, COORDINATES).withColumn("n_drawn", n_drawn)
-    place = F.row_number().over(Window.partitionBy("model", "cluster_id").orderBy("silhouette", "id"))
-    plotted = scored.where(F.col("silhouette").isNotNull() & (F.col("n_drawn") >= MIN_PLOTTED_ROWS))
-    return plotted.select("id", *COORDINATES, "cluster_id", "silhouette", place.alias("place"))
+    drawn = sample.withColumns({"weight": F.lit(1), "clusters": nearest_ids([geo_model(spark, data_dir)])}).toArrow()
+    bars = spark.createDataFrame(drawn.append_column("probe", pa.array(np.arange(drawn.num_rows))))
+    scores = probe_silhouettes(bars, drawn, COORDINATES).select("probe", "silhouette").dropna()
+    plotted = bars.join(scores, "probe").where(F.lit(drawn.num_rows >= MIN_PLOTTED_ROWS))
+    plotted = plotted.selectExpr("id", *COORDINATES, "clusters[0] AS cluster_id", "silhouette")
+    rising = Window.partitionBy("cluster_id").orderBy("silhouette", "id")
+    return plotted.withColumn("place", F.row_number().over(rising))
 
 
 def refit_geo_centroids(spark: SparkSession, data_dir: str, tolerance: float = 0.0001) -> DataFrame:
     """Refit the served zones to today's incidents. Starting from their centres keeps the zone numbers' meaning."""
-    start, positions = geo_model(spark, data_dir), distinct_positions(city_points(spark, data_dir))
+    start, positions = geo_model(spark, data_dir), Places.of(city_points(spark, data_dir)).positions
     k = len(start.ids)
     last = kmeans.iterate(positions, {k: start}, tolerance)[k]
     final = kmeans.assign(positions, {k: last.moved_centres()})[k]

@@ -107,3 +107,22 @@ def largest_gap(first, second) -> float:
     steps = np.concatenate([first, second])
     shares = [np.searchsorted(np.sort(side), steps, "right") / len(side) for side in (first, second)]
     return np.abs(shares[0] - shares[1]).max()
+
+
+def ward_from(points: np.ndarray, leaves: np.ndarray, k: int) -> np.ndarray:
+    """Starting from the groups `leaves`, merge the cheapest pair until `k` are left."""
+    labels, sizes = leaves.copy(), np.bincount(leaves).astype(float)
+    means = np.column_stack([np.bincount(leaves, axis) / sizes for axis in points.T])
+
+    def costs_from(group: int) -> np.ndarray:
+        added = sizes * sizes[group] / (sizes + sizes[group]) * np.square(means - means[group]).sum(axis=1)
+        return np.where((sizes > 0) & (np.arange(len(sizes)) != group), added, np.inf)
+
+    costs = np.array([costs_from(group) for group in range(len(sizes))])
+    for _ in range(len(sizes) - k):
+        kept, gone = np.unravel_index(costs.argmin(), costs.shape)
+        labels[labels == gone] = kept
+        means[kept], sizes[kept], sizes[gone] = points[labels == kept].mean(axis=0), sizes[kept] + sizes[gone], 0
+        costs[gone] = costs[:, gone] = np.inf
+        costs[kept] = costs[:, kept] = costs_from(kept)
+    return labels

@@ -1,5 +1,6 @@
 """Input tables that the tests build. Every record, request and damaged line in here is made up."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from itertools import count, cycle
@@ -31,6 +32,7 @@ ODD_DATES = (
     "06/01/2024 01:1:0.5 PM",
     "13/01/2024",
     "\t2024-02-29T23:59:59 ",
+    "2024-01-05t10:00:00",
     "2024-02-30",
     "2024-01-01 24:00:00",
     "01/02/2024 23:59",
@@ -109,6 +111,11 @@ def read_rows(folder: str | Path, table: str) -> pa.Table:
     return pq.read_table(Path(folder) / f"{table}.parquet")
 
 
+def published_models(out_dir: Path) -> list[dict]:
+    """The documents of all published geographic models, oldest first."""
+    return [json.loads(path.read_text()) for path in sorted((out_dir / "models/geographic").glob("*.json"))]
+
+
 def write_tables(source: str, folder: Path, **replaced: list[dict]) -> str:
     """A copy of the tables in `source` in which some have other rows."""
     for name in SCHEMAS:

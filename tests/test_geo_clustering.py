@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from blotter.operators import bounded, neighbours
+from blotter.operators import bounded, neighbours, silhouette, ward
 from blotter.plans import geo_clustering, zones
 from tests import brute_force
 from tests.brute_force import city_positions, positions, query
-from tests.tables import incident, write_tables
+from tests.tables import incident, published_models, write_tables
 
 
 def by_id(df):
@@ -41,9 +41,7 @@ def test_density_results_stay_exact_when_tiles_are_sharded_and_nothing_is_small(
     monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 40)
     monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 90)
     monkeypatch.setattr(neighbours, "PAIRS_PER_BLOCK", 50)
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_FILE_BYTES", 0)
-    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(bounded, "HOT_KEY_SHARE", 0.1)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
     points = clumps(5)
     data_dir = tables_with(points, tiny_dir, tmp_path)
     counts = by_id(geo_clustering.neighbour_counts(spark, data_dir))
@@ -62,7 +60,7 @@ def test_points_exactly_one_radius_apart_are_neighbours(spark, tiny_dir, tmp_pat
 def test_kmeans_zones_are_converged_good_and_repeatable(spark, awkward_dir, tmp_path):
     labels = by_id(geo_clustering.train_geo_kmeans(spark, awkward_dir, tmp_path))
     points, clusters = positions(labels), labels.cluster.to_numpy()
-    model = json.loads((tmp_path / "models/geographic.json").read_text())
+    (model,) = published_models(tmp_path)
     centres = np.array(model["centres"]["points"])
     assert np.array_equal(points, city_positions(awkward_dir))
     assert np.array_equal(clusters, brute_force.nearest(points, centres))
@@ -91,9 +89,9 @@ def test_ward_zones_stay_tight_around_a_hot_address(spark, tiny_dir, tmp_path, s
 
 
 @pytest.mark.parametrize("job", [geo_clustering.train_geo_kmeans, geo_clustering.geo_hierarchical_clusters])
-@pytest.mark.parametrize("n_positions", [0, 1, 8])
-def test_few_positions_a_metre_apart_get_a_zone_each(spark, tiny_dir, tmp_path, job, n_positions):
-    points = [(41.8 + 1e-5 * number, -87.7) for number in range(n_positions)] * 3
+@pytest.mark.parametrize(("n_positions", "gap"), [(0, 1e-5), (1, 1e-5), (8, 1e-5), (8, 1e-13)])
+def test_few_positions_get_a_zone_each_however_close(spark, tiny_dir, tmp_path, job, n_positions, gap):
+    points = [(41.8 + gap * number, -87.7) for number in range(n_positions)] * 3
     labels = by_id(job(spark, tables_with(points, tiny_dir, tmp_path)))
     assert sorted(labels.cluster) == sorted(list(range(n_positions)) * 3)
 
@@ -115,6 +113,35 @@ def test_comparison_scores_the_written_labels(spark, small_dir, tmp_path):
     assert len(list((tmp_path / "runs").glob("*.json"))) == 3
 
 
+def test_ward_zones_of_an_even_spread_are_a_true_cut_and_tight(spark, tiny_dir, tmp_path):
+    points = np.random.default_rng(0).uniform((41.6, -87.9), (42.0, -87.5), (3_000, 2))
+    data_dir = tables_with(points, tiny_dir, tmp_path)
+    clusters = by_id(geo_clustering.geo_hierarchical_clusters(spark, data_dir)).cluster.to_numpy()
+    assert brute_force.within_squares(points, clusters) <= 1.3 * brute_force.best_inertia(points, 8)
+
+    _, cell = np.unique(np.floor(points / zones.GRID_SIDE), axis=0, return_inverse=True)
+    weights = np.bincount(cell)
+    means = np.column_stack([np.bincount(cell, axis) / weights for axis in points.T])
+    starts = (ward.leaves_of(means, weights, trial)[cell] for trial in reversed(range(1 + len(ward.SHIFTED_SIDES))))
+    uncut = (leaves for leaves in starts if len(set(zip(leaves, clusters))) == leaves.max() + 1)
+    assert any(len(set(zip(brute_force.ward_from(points, leaves, 8), clusters))) == 8 for leaves in uncut)
+
+
+def test_silhouette_of_many_hotspots_on_snapped_addresses(spark, tiny_dir, tmp_path):
+    corners = np.array([(41.6505 + 0.01875 * i, -87.8495 + 0.01875 * j) for i in range(15) for j in range(15)])
+    points = np.vstack([corners.repeat(95, axis=0), (corners + 0.005).repeat(5, axis=0)])
+    comparison = geo_clustering.geo_model_comparison(spark, tables_with(points, tiny_dir, tmp_path))
+    row = comparison.where("algorithm = 'dbscan'").first()
+    assert (row.n_clusters, row.silhouette) == (225, approx(0.959, abs=0.001))
+
+
+def test_a_few_weighted_probes_estimate_the_silhouette_despite_a_hot_address(spark, awkward_dir, monkeypatch):
+    exact = zones.approx_geo_silhouette(spark, awkward_dir).dropna().toPandas().silhouette
+    monkeypatch.setattr(silhouette, "PROBES", 600)
+    estimated = zones.approx_geo_silhouette(spark, awkward_dir).dropna().toPandas().silhouette
+    assert estimated.tolist() == approx(exact.tolist(), abs=0.02) and not estimated.equals(exact)
+
+
 def test_elbow_sweep_reports_good_fits_with_their_true_figures(spark, tiny_dir):
     points, sweep = city_positions(tiny_dir), geo_clustering.geo_elbow_sweep(spark, tiny_dir).toPandas()
     assert sorted(set(sweep.k)) == list(range(2, 16))
