@@ -1,5 +1,6 @@
 """Testing whether newer incidents are still distributed like those that the models were trained on."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -16,7 +17,7 @@ from blotter.operators.groups import with_totals
 from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import in_last_part
 from blotter.operators.sampling import sample_rows
-from blotter.operators.staging import materialize, spread, stage
+from blotter.operators.staging import materialize, stage
 from blotter.operators.two_sample import MIN_VALUES, as_sides, chi_squared, kolmogorov_smirnov, rate_shift, side_counts
 from blotter.plans.features import FEATURE_TABLE
 from blotter.plans.inputs import dated, dated_incidents, feed_messages, usable_incidents
@@ -37,7 +38,8 @@ MAX_RATE_SHIFT = 0.05
 # The current window is the newest of this many equal parts of the archive.
 WINDOW_PARTS = 5
 
-SNAPSHOT_TABLE = "drift/reference_snapshot"
+# Every snapshot is a table of its own; the document names the one in force.
+SNAPSHOTS, SNAPSHOT_DOCUMENT = "drift/snapshots", "drift/reference_snapshot.json"
 SNAPSHOT_SIZE = 10_000
 
 # Together these keep each estimated distribution function within 0.0007 of the true one.
@@ -54,10 +56,13 @@ def monitored_features(hour: Column) -> dict[str, Column]:
     return {**place_features(), "hour_of_day": hour.cast("double"), RATE_FEATURE: flag("arrest").cast("double")}
 
 
-def drift_tests(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Test materialized side-by-side counts: the arrest rate by its shift, the rest by Kolmogorov-Smirnov."""
-    keys, is_rate = [*keys, "feature"], F.col("feature") == RATE_FEATURE
-    tests = kolmogorov_smirnov(counts.where(~is_rate), keys).union(rate_shift(counts.where(is_rate), keys))
+def drift_tests(counts: DataFrame, keys: Sequence[str] = (), coarse: DataFrame | None = None) -> DataFrame:
+    """Test materialized side-by-side counts: the arrest rate by its shift, the rest by Kolmogorov-Smirnov.
+
+    `coarse` is the same counts with some or all already added up by `band_totals`.
+    """
+    keys, is_rate, coarse = [*keys, "feature"], F.col("feature") == RATE_FEATURE, coarse or counts
+    tests = kolmogorov_smirnov(counts, keys, coarse.where(~is_rate)).union(rate_shift(coarse.where(is_rate), keys))
     # Rounding away the last bits keeps a shift of exactly the limit from exceeding it.
     shifted = F.round("statistic", 14) > MAX_RATE_SHIFT
     return tests.withColumn("drift_detected", F.when(is_rate, shifted).otherwise(F.col("p_value") < DRIFT_P_VALUE))
@@ -74,10 +79,22 @@ def overall_counts(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
     return materialize(counts.unionByName(blanks, allowMissingColumns=True))
 
 
-def save_snapshot(records: DataFrame, workspace: Workspace, size: int = SNAPSHOT_SIZE) -> DataFrame:
-    """Save a repeatable sample of dated `records` as the baseline for later checks."""
+def draw_snapshot(records: DataFrame, workspace: Workspace, size: int = SNAPSHOT_SIZE) -> str:
+    """Save a repeatable sample of dated `records` as a new table, and return its name. The baseline stays as it is."""
     columns = records.select("id", *COORDINATES, "hour", flag("arrest").alias("arrest"), "primary_type")
-    return workspace.write_table(SNAPSHOT_TABLE, sample_rows(columns, "id", size))
+    table = f"{SNAPSHOTS}/{uuid.uuid4().hex}"
+    workspace.write_table(table, sample_rows(columns, "id", size))
+    return table
+
+
+def adopt_snapshot(table: str, workspace: Workspace) -> DataFrame:
+    """Make a drawn snapshot the baseline for later checks, in one step."""
+    workspace.write_document(SNAPSHOT_DOCUMENT, {"table": table})
+    return workspace.read_table(table)
+
+
+def save_snapshot(records: DataFrame, workspace: Workspace, size: int = SNAPSHOT_SIZE) -> DataFrame:
+    return adopt_snapshot(draw_snapshot(records, workspace, size), workspace)
 
 
 def reference_snapshot(
@@ -97,27 +114,32 @@ def drift_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether place, hour and arrest rate of the newest fifth of the incidents differ from the rest."""
-    incidents = dated(spread(read_table(spark, data_dir, "incidents"), "id"))
-    monitored = stage(incidents.select("id", "ts", "hour", "arrest", *COORDINATES))
+    monitored = stage(dated_incidents(spark, data_dir).select("id", "ts", "hour", "arrest", *COORDINATES))
     return _report(monitored.withColumn("is_current", in_last_part(monitored, "ts", "id", WINDOW_PARTS)))
 
 
 def snapshot_drift_report(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The same report for the live feed's usable messages against the training baseline.
 
-    The baseline is the snapshot in `models_dir` or, failing that, the feature table there; the archive is not
-    read. Without `models_dir` a snapshot is drawn first.
+    The baseline is the table `drift_snapshot`, or with `models_dir` the snapshot or, failing that, the feature table
+    that training saved there. The archive is never read. Each row names its `method`, and is `skipped` if a side
+    had too few values to tell, which is not the same as finding no drift.
     """
     if models_dir:
         trained = Workspace.open(spark, models_dir)
-        baseline = spark.read.parquet(first_existing(spark, map(trained.path, (SNAPSHOT_TABLE, FEATURE_TABLE))))
+        snapshots = [trained.read_document(SNAPSHOT_DOCUMENT)["table"]] if trained.has(SNAPSHOT_DOCUMENT) else []
+        baseline = spark.read.parquet(first_existing(spark, map(trained.path, (*snapshots, FEATURE_TABLE))))
     else:
-        baseline = reference_snapshot(spark, data_dir)
+        baseline = read_table(spark, data_dir, "drift_snapshot")
     feed = dated(feed_messages(spark, data_dir, "date", "arrest", *COORDINATES).where(in_city()))
     # Training keeps positions as floats. Unless the feed is narrowed alike, a busy address looks like two.
     position = [F.col(name).cast(baseline.schema[name].dataType) for name in COORDINATES]
     columns = [*position, "hour", flag("arrest").alias("arrest")]
-    return _report(as_sides(baseline.select(*columns), feed.select(*columns)))
+    is_rate = F.col("feature") == RATE_FEATURE
+    method = F.when(is_rate, "rate_shift").otherwise("kolmogorov_smirnov")
+    skipped = F.least("n_ref", "n_cur") < F.when(is_rate, 1).otherwise(MIN_VALUES)
+    report = _report(as_sides(baseline.select(*columns), feed.select(*columns)))
+    return report.withColumns({"method": method, "skipped": skipped})
 
 
 def _report(sides: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The views of the input tables that many jobs start from."""
 
-import pyarrow as pa
+from collections.abc import Collection
+
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from blotter.settings import COORDINATES, DEFAULT_SEVERITY, SERVED_VERSION
 from blotter.sources.tables import read_table
 
 FLAGS = ("arrest", "domestic")
-MAX_CENTRES = 5_000
+
+# Centres are held by the jobs that use them. This many take about 50 MB.
+MAX_CENTRES = 1_000_000
 
 
 def with_time(records: DataFrame) -> DataFrame:
@@ -66,21 +69,18 @@ def feed_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFram
     return read_table(spark, data_dir, "incident_feed").select("message_id", *columns).distinct()
 
 
-def geo_centre_tables(spark: SparkSession, data_dir: str) -> dict[str, pa.Table]:
-    """The rows of `geo_centroids` by version."""
-    table = fetch(read_table(spark, data_dir, "geo_centroids"), MAX_CENTRES, "geographic centres")
-    versions = sorted(table["model_version"].unique().to_pylist())
-    return {version: table.filter(pc.field("model_version") == version) for version in versions}
-
-
-def geo_models(spark: SparkSession, data_dir: str) -> dict[str, Centres]:
-    """The centres of every released version of the geographic model."""
-    tables = geo_centre_tables(spark, data_dir)
-    return {version: Centres.from_table(table, COORDINATES) for version, table in tables.items()}
+def geo_models(spark: SparkSession, data_dir: str, versions: Collection[str] | None = None) -> dict[str, Centres]:
+    """The centres of these released `versions` of the geographic model, by default of all."""
+    rows = read_table(spark, data_dir, "geo_centroids").drop("live_from")
+    if versions is not None:
+        rows = rows.where(F.col("model_version").isin(list(versions)))
+    table = fetch(rows, MAX_CENTRES, "geographic centres")
+    found = sorted(table["model_version"].unique().to_pylist())
+    return {name: Centres.from_table(table.filter(pc.field("model_version") == name), COORDINATES) for name in found}
 
 
 def geo_model(spark: SparkSession, data_dir: str, version: str = SERVED_VERSION) -> Centres:
-    models = geo_models(spark, data_dir)
+    models = geo_models(spark, data_dir, [version])
     if version not in models:
         raise MissingArtifactError(f"The geographic model {version} has no centres; train and release it first.")
     return models[version]

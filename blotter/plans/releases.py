@@ -1,58 +1,86 @@
-"""Released geographic models: those in the model tables, and the one that a training job has published."""
+"""Released geographic models: those in the model tables, and those that training jobs have published."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blotter.errors import MissingArtifactError
 from blotter.operators.bounded import frame_of
 from blotter.operators.centres import Centres
-from blotter.plans.inputs import geo_centre_tables
-from blotter.settings import COORDINATES
+from blotter.plans.inputs import geo_models
 from blotter.sources.tables import SCHEMAS, read_table
 from blotter.sources.workspace import Workspace
 
-GEO_MODEL = "models/geographic.json"
+# Holds one document per version, never changed, and named by the time it went live and its version.
+GEO_MODELS = "models/geographic"
+TIME_IN_NAME = "%Y%m%dT%H%M%S.%fZ"
+
 PROFILE_FIELDS = ("risk_level", "dominant_crime", "avg_severity_score", "arrest_rate")
 
 
 @dataclass(frozen=True)
 class Releases:
-    """Each version's `centres` and the time it went live; `profiles` has the shape of `served_profiles`."""
+    """Some versions' `centres` and times of going live, oldest first; `profiles` is shaped like `served_profiles`."""
 
     centres: dict[str, Centres]
     live_from: dict[str, datetime]
     profiles: DataFrame
 
     @classmethod
-    def served(cls, spark: SparkSession, data_dir: str) -> "Releases":
-        tables = geo_centre_tables(spark, data_dir)
-        return cls(
-            {version: Centres.from_table(table, COORDINATES) for version, table in tables.items()},
-            {version: min(table["live_from"].to_pylist()) for version, table in tables.items()},
-            read_table(spark, data_dir, "served_profiles"),
-        )
+    def live_between(
+        cls, spark: SparkSession, data_dir: str, trained: Workspace | None, first: datetime, last: datetime
+    ) -> "Releases":
+        """The versions of the model tables and of `trained` that are in force at some time from `first` to `last`."""
+        rows = read_table(spark, data_dir, "geo_centroids")
+        times = rows.groupBy("model_version").agg(F.min("live_from").alias("at"))
+        before = times.where(F.col("at") <= first).orderBy(F.desc("at"), F.desc("model_version")).limit(1)
+        found = before.union(times.where((F.col("at") > first) & (F.col("at") <= last))).toArrow()
+        served = dict(zip(*found.to_pydict().values()))
+        timeline = sorted((at, version) for version, at in (served | publication_times(trained)).items() if at <= last)
+        n_begun = sum(at <= first for at, _ in timeline)
+        live_from = {version: at for at, version in timeline[max(n_begun - 1, 0) :]}
+
+        published = cls._published(spark, trained, live_from)
+        centres = geo_models(spark, data_dir, served.keys() & live_from.keys()) | published.centres
+        profiles = read_table(spark, data_dir, "served_profiles").where(F.col("model_version").isin(list(served)))
+        return cls({version: centres[version] for version in live_from}, live_from, profiles.union(published.profiles))
+
+    @classmethod
+    def newest_published(cls, trained: Workspace) -> "Releases":
+        versions = list(publication_times(trained))
+        if not versions:
+            raise MissingArtifactError(f"{trained.path(GEO_MODELS)} has no model; train and publish one first.")
+        return cls._published(trained.spark, trained, versions[-1:])
 
     @classmethod
-    def published(cls, workspace: Workspace) -> "Releases":
-        model = workspace.read_document(GEO_MODEL)
-        version, profile = model["version"], model["profile"]
-        rows = [(version, int(zone), *[profile[zone][name] for name in PROFILE_FIELDS]) for zone in profile]
-        return cls(
-            {version: Centres.from_document(model["centres"])},
-            {version: datetime.fromisoformat(model["live_from"])},
-            frame_of(workspace.spark, rows, SCHEMAS["served_profiles"]),
-        )
+    def _published(cls, spark: SparkSession, trained: Workspace | None, versions: Collection[str]) -> "Releases":
+        live_from = {version: at for version, at in publication_times(trained).items() if version in versions}
+        models = {version: trained.read_document(_document(version, at)) for version, at in live_from.items()}
+        rows = [
+            (version, int(zone), *[profile[name] for name in PROFILE_FIELDS])
+            for version, model in models.items()
+            for zone, profile in model["profile"].items()
+        ]
+        centres = {version: Centres.from_document(model["centres"]) for version, model in models.items()}
+        return cls(centres, live_from, frame_of(spark, rows, SCHEMAS["served_profiles"]))
 
-    def __or__(self, other: "Releases") -> "Releases":
-        profiles = self.profiles.union(other.profiles)
-        return Releases(self.centres | other.centres, self.live_from | other.live_from, profiles)
 
-    def newest_first(self) -> list[str]:
-        return sorted(self.live_from, key=lambda version: (self.live_from[version], version), reverse=True)
+def publication_times(trained: Workspace | None) -> dict[str, datetime]:
+    """When each published version went live, oldest first. No document has to be opened for this."""
+    names = [name.removesuffix(".json").split("_", 1) for name in trained.names_in(GEO_MODELS)] if trained else []
+    return {version: datetime.strptime(at, TIME_IN_NAME).replace(tzinfo=UTC) for at, version in names}
 
 
 def publish(workspace: Workspace, version: str, centres: Centres, profile: dict[int, dict]) -> None:
-    """Make a model live. Centres and profile are one document, so that they can never be out of step."""
-    model = {"version": version, "live_from": datetime.now(UTC), "centres": centres.to_document(), "profile": profile}
-    workspace.write_document(GEO_MODEL, model)
+    """Make a model live, unless its version is. Centres and profile are one document, so they are never out of step."""
+    if version not in publication_times(workspace):
+        now = datetime.now(UTC)
+        model = {"version": version, "live_from": now, "centres": centres.to_document(), "profile": profile}
+        workspace.write_document(_document(version, now), model)
+
+
+def _document(version: str, live_from: datetime) -> str:
+    return f"{GEO_MODELS}/{live_from.strftime(TIME_IN_NAME)}_{version}.json"

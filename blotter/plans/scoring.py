@@ -8,7 +8,7 @@ from blotter.functions.formats import json_object
 from blotter.functions.literals import translate
 from blotter.functions.text import decimal_number
 from blotter.operators.centres import Centres, with_nearest
-from blotter.operators.staging import spread, stage, with_computed
+from blotter.operators.staging import stage, with_computed
 from blotter.plans.inputs import geo_model, time_model
 from blotter.plans.releases import PROFILE_FIELDS, Releases
 from blotter.plans.time_patterns import DAY_PARTS, SLOT, TIME_MODEL, pattern_names
@@ -97,10 +97,10 @@ def score_geo_requests(
 ) -> DataFrame:
     """Give each valid geographic request its zone and that zone's risk profile.
 
-    The served model answers, or the one that a training job published in `models_dir`.
+    The served model answers, or the newest that a training job published in `models_dir`.
     """
     if models_dir:
-        published = Releases.published(Workspace.open(spark, models_dir))
+        published = Releases.newest_published(Workspace.open(spark, models_dir))
         (version,) = published.centres
         centres, profiles = published.centres[version], published.profiles
     else:
@@ -152,7 +152,7 @@ def score_temporal_requests(
 
 def _checked_once(requests: DataFrame) -> DataFrame:
     """Parse every body once, and only then drop repeated deliveries, so that few bodies are shuffled."""
-    return stage(check_requests(spread(requests, "request_id")).distinct())
+    return stage(check_requests(requests).distinct())
 
 
 def _save_scores(workspace: Workspace, endpoint: str, scored: DataFrame, checked: DataFrame) -> DataFrame:

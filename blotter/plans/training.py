@@ -17,13 +17,13 @@ from blotter.operators.centres import with_nearest
 from blotter.operators.groups import first_per_group, without_keys_in
 from blotter.operators.staging import stage
 from blotter.operators.two_sample import as_sides
-from blotter.plans import geo_clustering
-from blotter.plans.cleaning import CLEANED_TABLE, save_cleaned
-from blotter.plans.drift import RETRAIN_P_VALUE, drift_tests, overall_counts, place_features, save_snapshot
+from blotter.plans import drift, geo_clustering
+from blotter.plans.cleaning import CLEANED_TABLE, clean_archive
 from blotter.plans.experiments import save_best_runs, save_run_export
 from blotter.plans.features import FEATURE_TABLE, save_features
 from blotter.plans.inputs import dated, geo_model
-from blotter.plans.reduction import PROJECTION_TABLE, save_projection, save_tsne
+from blotter.plans.reduction import PROJECTION_TABLE, save_projection
+from blotter.plans.releases import publish
 from blotter.plans.time_patterns import TIME_LABELS, run_temporal_kmeans, sweep_patterns
 from blotter.plans.zones import Places, labels_table
 from blotter.settings import COORDINATES
@@ -60,13 +60,12 @@ class Training:
         diagnostic_stages = {
             "geo_elbow": lambda: geo_clustering.sweep_zones(self.places, log),
             "temporal_elbow": lambda: sweep_patterns(self.features, log),
-            "tsne": lambda: save_tsne(self.features, log),
         }
         return {
-            "clean": lambda: save_cleaned(workspace.spark, data_dir, workspace),
+            "clean": lambda: clean_archive(data_dir, workspace),
             "features": lambda: save_features(workspace.read_table(CLEANED_TABLE), data_dir, workspace),
-            "drift_snapshot": lambda: save_snapshot(self.features, workspace),
-            "geo_kmeans": lambda: geo_clustering.run_kmeans(self.places, data_dir, log),
+            "drift_snapshot": lambda: drift.save_snapshot(self.features, workspace),
+            "geo_kmeans": lambda: geo_clustering.run_kmeans(self.places, geo_clustering.fit_zones(self.places), log),
             "geo_dbscan": lambda: geo_clustering.run_dbscan(self.places, log),
             "geo_hierarchical": lambda: geo_clustering.run_hierarchical(self.places, log),
             "temporal_kmeans": lambda: run_temporal_kmeans(self.features, log),
@@ -75,8 +74,14 @@ class Training:
             **(diagnostic_stages if diagnostics else {}),
             "export_runs": lambda: save_run_export(log.runs(), workspace),
             "best_models": lambda: save_best_runs(log.runs(), workspace),
+            "publish": self.publish_zones,
         }
 
+    def publish_zones(self) -> None:
+        centres = geo_clustering.fitted_zones(self.workspace)
+        profile = geo_clustering.zone_profile(self.features, centres, self.data_dir)
+        publish(self.workspace, self.log.training_id, centres, profile)
+
     def results(self) -> DataFrame:
         """Every cleaned incident with its labels and components, joined by id from the saved tables."""
         label_tables = {
@@ -94,11 +99,11 @@ class Training:
 def train_all_stages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True, diagnostics: bool = False
 ) -> DataFrame:
-    """Clean, build features, cluster by place and time, project, and export the logged runs.
+    """Clean, build features, cluster by place and time, project, export the logged runs, and last publish the zones.
 
     The run stops at the first failing stage and names it. Progress is saved after every stage: started again
     with the same folders, an unfinished run goes on where it stopped, unless `resume` is off. `diagnostics`
-    adds both elbow sweeps and the t-SNE embedding.
+    adds both elbow sweeps.
     """
     workspace = Workspace.open(spark, out_dir)
     progress = {"training_id": uuid.uuid4().hex, "data_dir": str(data_dir), "finished": [], "is_complete": False}
@@ -125,21 +130,24 @@ def train_all_stages(
 def retrain_on_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test the feed's new incidents for geographic drift and, if it is strong, refit and publish the zones.
 
-    The new model replaces the earlier one in a single step, so a run that stops leaves the earlier one usable.
+    Model and snapshot take effect only once both are complete, so a run that stops leaves the earlier ones usable.
     The result lists the centres in force, with the incidents of history and feed that each attracts.
     """
     log = RunLog(Workspace.open(spark, out_dir))
     points = _history_and_new_points(spark, data_dir)
-    tests = [test.asDict() for test in drift_tests(overall_counts(points, place_features())).collect()]
-    retrained = any(test["p_value"] < RETRAIN_P_VALUE for test in tests)
+    tests = drift.drift_tests(drift.overall_counts(points, drift.place_features())).toArrow().to_pylist()
+    retrained = any(test["p_value"] < drift.RETRAIN_P_VALUE for test in tests)
     log.workspace.write_document("drift/retraining_decision.json", {"retrain": retrained, "tests": tests})
     if retrained:
         centres = geo_clustering.fit_zones(Places.of(points))
-        geo_clustering.publish_zones(points, centres, data_dir, log)
-        save_snapshot(dated(points), log.workspace)
+        profile = geo_clustering.zone_profile(points, centres, data_dir)
+        snapshot = drift.draw_snapshot(dated(points), log.workspace)
+        publish(log.workspace, log.training_id, centres, profile)
+        drift.adopt_snapshot(snapshot, log.workspace)
+        sizes = {zone: figures["crime_count"] for zone, figures in profile.items()}
     else:
         centres = geo_model(spark, data_dir)
-    sizes = dict(with_nearest(points, centres).groupBy("cluster_id").count().collect())
+        sizes = dict(with_nearest(points, centres).groupBy("cluster_id").count().collect())
     rows = [(zone, *centre, sizes.get(zone, 0), retrained) for zone, centre in zip(centres.ids, centres.points)]
     schema = "cluster_id bigint, latitude double, longitude double, n_points bigint, retrained boolean"
     return frame_of(spark, rows, schema)

@@ -10,13 +10,13 @@ from pytest import approx
 from blotter.errors import MissingArtifactError, StageError
 from blotter.plans import drift, experiments, scoring, training, zones
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
-from blotter.plans.inputs_sql import IN_CITY, MESSAGES, USABLE, dated
+from blotter.plans.inputs_sql import IN_CITY, MESSAGES, dated
 from blotter.plans.time_patterns import DAY_PARTS
 from blotter.streaming.live_scoring import stream_score_with_reload
 from tests import brute_force
 from tests.brute_force import positions, query
 from tests.compare import assert_same_rows
-from tests.tables import NOON, incident, write_tables
+from tests.tables import NOON, incident, published_models, read_rows, write_part, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,7 @@ def trained(spark, awkward_dir, models_dir):
 
 
 def saved_centres(models_dir) -> np.ndarray:
-    return np.array(json.loads((models_dir / "models/geographic.json").read_text())["centres"]["points"])
+    return np.array(published_models(models_dir)[-1]["centres"]["points"])
 
 
 def test_every_cleaned_row_gets_all_labels_and_components(awkward_dir, models_dir, trained):
@@ -54,7 +54,7 @@ def test_a_failed_run_names_its_stage_and_resumes_there(spark, awkward_dir, trai
     with monkeypatch.context() as patch, pytest.raises(StageError, match="temporal_kmeans"):
         patch.setattr(training, "run_temporal_kmeans", fit_then_crash)
         training.train_all_stages(spark, awkward_dir, tmp_path)
-    assert not (tmp_path / "exports").exists()
+    assert not (tmp_path / "exports").exists() and not published_models(tmp_path)
     cleaned_files = sorted((tmp_path / "cleaned/incidents").iterdir())
 
     assert_same_rows(training.train_all_stages(spark, awkward_dir, tmp_path).toArrow(), trained)
@@ -77,7 +77,7 @@ def test_trained_models_answer_requests(spark, awkward_dir, models_dir, tmp_path
 
 @pytest.mark.usefixtures("trained")
 def test_live_scoring_turns_to_a_published_model(spark, awkward_dir, models_dir, tmp_path):
-    model = json.loads((models_dir / "models/geographic.json").read_text())
+    model = published_models(models_dir)[-1]
     request = {"endpoint": "geographic", "body": '{"lat": 41.8, "lon": -87.7}'}
     live_from = datetime.fromisoformat(model["live_from"])
     requests = [request | {"request_id": n, "received_at": live_from + timedelta(microseconds=n)} for n in (-1, 0)]
@@ -89,7 +89,8 @@ def test_live_scoring_turns_to_a_published_model(spark, awkward_dir, models_dir,
 @pytest.mark.usefixtures("trained")
 def test_the_run_reports_read_what_training_logged(spark, awkward_dir, models_dir):
     compared = experiments.run_comparison(spark, awkward_dir, models_dir).collect()
-    assert {row.run_name: row.metric for row in compared if row.value is not None} == experiments.HEADLINE_METRICS
+    logged = {row.run_name: row.metric for row in compared if row.value is not None}
+    assert logged == {name: metric for name, metric in experiments.HEADLINE_METRICS.items() if name != "tsne"}
     assert experiments.logged_elbow_curves(spark, awkward_dir, models_dir).dropna().count() == 14 + 7
     assert experiments.reproducibility_check(spark, awkward_dir, models_dir=models_dir).dropna().count() == 8
 
@@ -103,13 +104,23 @@ def test_the_dashboard_reads_saved_hotspots_without_noise(spark, awkward_dir, mo
 @pytest.mark.usefixtures("trained")
 @pytest.mark.parametrize("from_training", [True, False])
 def test_the_feed_is_tested_against_the_snapshot(spark, awkward_dir, models_dir, from_training):
-    baseline = query(CLEAN_INCIDENTS if from_training else f"FROM {USABLE}", awkward_dir)
+    baseline = query(CLEAN_INCIDENTS if from_training else "FROM drift_snapshot", awkward_dir)
     feed = query(f"FROM {dated(MESSAGES)} WHERE {IN_CITY}", awkward_dir)
     report = drift.snapshot_drift_report(spark, awkward_dir, models_dir if from_training else None)
     rows = {row.feature: row for row in report.collect()}
     for feature, column in (("latitude", "latitude"), ("longitude", "longitude"), ("hour_of_day", "hour")):
-        gap = brute_force.largest_gap(baseline[column], feed[column].astype(baseline[column].dtype))
-        assert rows[feature][1:4] == (len(baseline), len(feed), approx(gap, abs=5e-5))
+        known = baseline[column].dropna()
+        gap = brute_force.largest_gap(known, feed[column].astype(known.dtype))
+        assert rows[feature][1:4] == (len(known), len(feed), approx(gap, abs=5e-5))
+        assert (rows[feature].method, rows[feature].skipped) == ("kolmogorov_smirnov", False)
+
+
+def test_the_snapshot_report_needs_no_archive_and_marks_what_it_cannot_test(spark, tiny_dir, tmp_path):
+    for name, rows in (("drift_snapshot", None), ("incident_feed", feed_around(41.95, 9))):
+        table = read_rows(tiny_dir, name)
+        write_part(tmp_path, name, rows or table.to_pylist(), table.schema)
+    report = drift.snapshot_drift_report(spark, str(tmp_path)).orderBy("feature").select("method", "skipped")
+    assert report.collect() == [("rate_shift", False), *[("kolmogorov_smirnov", True)] * 3]
 
 
 def feed_around(latitude: float, size: int) -> list[dict]:
@@ -125,7 +136,11 @@ def test_strong_drift_refits_and_publishes_the_zones(spark, tiny_dir, tmp_path):
     assert zones_in_force.retrained.all() and np.array_equal(centres, saved_centres(tmp_path))
     assert zones_in_force.n_points.tolist() == np.bincount(brute_force.nearest(points, centres)).tolist()
     assert brute_force.inertia(points, centres) <= 1.03 * brute_force.best_inertia(points, 8)
-    assert (tmp_path / drift.SNAPSHOT_TABLE).exists()
+    snapshot = json.loads((tmp_path / drift.SNAPSHOT_DOCUMENT).read_text())["table"]
+    assert spark.read.parquet(str(tmp_path / snapshot)).where("primary_type = 'SWINDLING' AND id < 200").count() == 200
+    decision = json.loads((tmp_path / "drift/retraining_decision.json").read_text())
+    assert decision["retrain"]
+    assert [(test["n_cur"], test["p_value"] < 0.01) for test in decision["tests"]] == [(200, True)] * 2
 
 
 def test_corrections_and_superseded_messages_cause_no_retraining(spark, tiny_dir, tmp_path):
