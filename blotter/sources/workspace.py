@@ -4,7 +4,7 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -62,9 +62,11 @@ class Workspace:
     def names_in(self, folder: str) -> list[str]:
         return files.list_names(self.spark, self.path(folder))
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+    ) -> DataFrame:
         """Save `rows` as Parquet and return them as read from there."""
-        writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS).partitionBy(*partition_by)
+        writer = rows.write.mode("overwrite").options(**TABLE_OPTIONS, **(options or {})).partitionBy(*partition_by)
         writer.parquet(self.path_to_write(name))
         saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return saved.select(*rows.columns) if partition_by else saved

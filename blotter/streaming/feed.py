@@ -1,5 +1,8 @@
 """Following the live incident feed: merging it, cleaning its new cases and watching it for drift."""
 
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,16 +11,20 @@ from blotter.functions.dates import portal_time
 from blotter.functions.incident import in_city
 from blotter.functions.text import flag, or_unknown
 from blotter.operators.bounded import as_lookup
-from blotter.operators.groups import first_per_group, without_keys_in
+from blotter.operators.groups import first_per_group
 from blotter.operators.imputation import Fills, fit_medians
-from blotter.operators.staging import materialize, spread
+from blotter.operators.quantiles import band_totals
+from blotter.operators.staging import materialize
 from blotter.operators.two_sample import feature_values
 from blotter.plans.drift import RATE_FEATURE, RETRAIN_P_VALUE, drift_tests, monitored_features, with_rounded_figures
+from blotter.session import concurrently
 from blotter.settings import COORDINATES
+from blotter.sources.append_table import AppendTable
 from blotter.sources.tables import INCIDENT_COLUMNS, read_table
 from blotter.sources.workspace import Workspace
+from blotter.streaming.key_index import KeyIndex
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
-from blotter.streaming.sinks import KeyedTable
+from blotter.streaming.sinks import KeyedTable, latest_per_key
 
 MONTHLY_REPORT_SCHEMA = (
     "month_start date, feature string, n_ref bigint, n_cur bigint, statistic double, p_value double, action string"
@@ -35,10 +42,10 @@ def stream_feed_upsert(
     job = StreamJob.open(spark, "current_incidents", out_dir, options)
     feed = job.read(data_dir, "incident_feed")
     precedence = [portal_time("updated_on").desc_nulls_last(), F.desc_nulls_last("received_at"), F.desc("message_id")]
-    table = KeyedTable(job.workspace, "table", feed.schema, ["id"], precedence)
     never_received = {"message_id": F.lit(None).cast("bigint"), "received_at": F.lit(None).cast("timestamp")}
-    table.seed(spread(read_table(spark, data_dir, "incidents"), "id").withColumns(never_received))
-    job.run(feed, lambda batch, batch_id: table.upsert(first_per_group(batch, ["id"], precedence), batch_id))
+    archive = read_table(spark, data_dir, "incidents").withColumns(never_received)
+    table = KeyedTable(job.workspace, archive, feed.schema, "id", precedence)
+    job.run(feed, table.upsert)
     return table.read().select(*INCIDENT_COLUMNS)
 
 
@@ -48,10 +55,12 @@ def stream_clean_feed(
     """Clean the first report of every new case as it arrives, filling positions from the history's medians.
 
     An unusable first report stays in the table, hidden from the result, so that no later one stands in for it.
+    The history is read only at the first start, for its medians and an index of its cases.
     """
     job, history = StreamJob.open(spark, "new_cases", out_dir, options), read_table(spark, data_dir, "incidents")
     medians = _history_medians(history, job.workspace)
-    earliest = [F.asc("received_at"), F.asc("message_id")]
+    old_cases = KeyIndex.built_once(job.workspace, history, "case_number")
+    first_reports = partial(first_per_group, keys=["case_number"], order=["received_at", "message_id"])
     reports = job.read(data_dir, "incident_feed").select(
         "message_id",
         "id",
@@ -63,11 +72,10 @@ def stream_clean_feed(
         "beat",
         "received_at",
     )
-    table = KeyedTable(job.workspace, "table", reports.schema, ["case_number"], earliest)
+    table = AppendTable(job.workspace, "table", reports.schema, first_reports)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        first_reports = materialize(first_per_group(batch, ["case_number"], earliest))
-        table.upsert(medians.apply(without_keys_in(first_reports, history, "case_number")), batch_id)
+        table.append(medians.apply(old_cases.without_known(materialize(first_reports(batch)))), batch_id)
 
     job.run(reports, write_batch)
     return table.read().where(F.isnotnull("ts") & in_city()).drop("beat", "received_at")
@@ -88,36 +96,45 @@ def stream_monthly_drift(
 ) -> DataFrame:
     """Test each month of the feed against the history, and advise whether to monitor or retrain.
 
-    The history is reduced to value counts at the first start. The stream keeps such counts per month, and
-    each batch retests only the months that it touches.
+    The history is reduced to value counts and their band totals at the first start. The stream keeps a table of
+    counts for every month, and each batch reads and retests only the months that it touches.
     """
     job = StreamJob.open(spark, "monthly_drift", out_dir, options)
     features = monitored_features(F.hour(portal_time("date")))
     history = feature_values(read_table(spark, data_dir, "incidents"), features).groupBy("feature", "value")
     baseline = job.workspace.table_built_once("baseline", lambda: history.agg(F.count("value").alias("ref")))
+    bands = job.workspace.table_built_once("baseline_bands", lambda: band_totals(baseline, ["feature"], ["ref"]))
+    reports = latest_per_key(job.workspace, StructType.fromDDL(MONTHLY_REPORT_SCHEMA), ["month_start", "feature"])
+    month_start = F.trunc("received_at", "month")
+
+    def add_to_month(month: date, messages: DataFrame, batch_id: int) -> DataFrame:
+        values = feature_values(messages.where(month_start == month), features)
+        counts = values.withColumn("cur", F.isnotnull("value").cast("bigint"))
+        table = AppendTable(job.workspace, f"counts/{month:%Y-%m}", counts.schema, _added_up)
+        table.append(counts, batch_id)
+        return table.read_unmerged().withColumn("month_start", F.lit(month))
+
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        if months := messages.agg(F.collect_set(month_start)).first()[0]:
+            counts = concurrently(spark, *[partial(add_to_month, month, messages, batch_id) for month in months])
+            tested = _monthly_reports(baseline, bands, reduce(DataFrame.union, counts), months)
+            reports.append(tested.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     feed = job.read(data_dir, "incident_feed").select("message_id", "received_at", "date", "arrest", *COORDINATES)
-    month_start = F.trunc("received_at", "month")
-    messages = job.once_each(feed, "message_id", "received_at").withColumn("month_start", month_start)
-    keys = ["month_start", "feature", "value"]
-    counts = feature_values(messages, features, ["month_start"]).groupBy(*keys).agg(F.count("value").alias("cur"))
-    month_counts = KeyedTable(job.workspace, "counts", counts.schema, keys)
-    reports = KeyedTable(job.workspace, "table", StructType.fromDDL(MONTHLY_REPORT_SCHEMA), ["month_start", "feature"])
+    job.run_once_each(feed, "message_id", "received_at", write_batch)
+    return reports.read().drop("batch")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = month_counts.upsert(batch, batch_id)
-        months = [row.month_start for row in changed.select("month_start").distinct().collect()]
-        if months:
-            current = materialize(month_counts.read().where(F.col("month_start").isin(months)))
-            past = baseline.withColumn("month_start", F.explode(F.lit(months)))
-            reports.upsert(_monthly_reports(past, current), batch_id)
 
-    job.run(counts, write_batch)
-    return reports.read()
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("feature", "value").agg(F.sum("cur").alias("cur"))
+
 
+def _monthly_reports(baseline: DataFrame, bands: DataFrame, current: DataFrame, months: list[date]) -> DataFrame:
+    def beside_current(past: DataFrame) -> DataFrame:
+        every_month = past.withColumn("month_start", F.explode(F.lit(months)))
+        return every_month.unionByName(current, allowMissingColumns=True).fillna(0, ["ref", "cur"])
 
-def _monthly_reports(past: DataFrame, current: DataFrame) -> DataFrame:
-    counts = past.unionByName(current, allowMissingColumns=True).fillna(0, ["ref", "cur"])
+    tests = drift_tests(beside_current(baseline), ["month_start"], coarse=beside_current(bands))
     is_strong = (F.col("feature") == RATE_FEATURE) | (F.col("p_value") < RETRAIN_P_VALUE)
     action = F.when(~F.col("drift_detected"), "none").when(is_strong, "retrain").otherwise("monitor")
-    return with_rounded_figures(drift_tests(counts, ["month_start"]).withColumn("action", action))
+    return with_rounded_figures(tests.withColumn("action", action))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.literals import array_literal
 from blotter.operators.centres import with_nearest_in_chosen
-from blotter.operators.staging import materialize
 from blotter.plans.releases import Releases
 from blotter.plans.scoring import accepted, check_requests, refused, with_position, with_profile
 from blotter.session import concurrently
+from blotter.sources.append_table import AppendTable
 from blotter.sources.workspace import Workspace
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
-from blotter.streaming.sinks import AppendTable
 
 SCORES_SCHEMA = "request_id bigint, model_version string, cluster_id bigint, status string, risk_level string"
 
@@ -25,31 +25,36 @@ def stream_score_with_reload(
 ) -> DataFrame:
     """Score every valid geographic request once, by the model version that was live when it was received.
 
-    The model tables, and the model that training has published in `models_dir`, are read anew for every batch,
-    so a release takes effect without a restart. Invalid requests are quarantined.
+    For every batch, the versions in force during it are read anew from the model tables and from what training has
+    published in `models_dir`, so a release takes effect without a restart. Invalid requests are quarantined.
     """
     job = StreamJob.open(spark, "live_scores", out_dir, options)
-    requests = job.read(data_dir, "api_requests").where("endpoint = 'geographic'")
-    checked = job.once_each(check_requests(requests), "request_id", "received_at")
+    trained = Workspace.open(spark, models_dir) if models_dir else None
+    checked = check_requests(job.read(data_dir, "api_requests").where("endpoint = 'geographic'"))
     scores = AppendTable(job.workspace, "table", StructType.fromDDL(SCORES_SCHEMA))
     quarantine = AppendTable(job.workspace, "quarantine", refused(checked).schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch, releases = materialize(batch), Releases.served(spark, data_dir)
-        if models_dir:
-            releases |= Releases.published(Workspace(spark, models_dir))
+        span = batch.agg(F.min("received_at"), F.max("received_at")).toArrow()
+        first, last = (column[0].as_py() for column in span.columns)
+        if first is None:
+            return
+        releases = Releases.live_between(spark, data_dir, trained, first, last)
         concurrently(
             spark,
             lambda: scores.append(_score(accepted(batch), releases), batch_id),
             lambda: quarantine.append(refused(batch), batch_id),
         )
 
-    job.run(checked, write_batch)
+    job.run_once_each(checked, "request_id", "received_at", write_batch)
     return scores.read()
 
 
 def _score(requests: DataFrame, releases: Releases) -> DataFrame:
-    # Releases are few, so the as-of join of requests to versions is an expression.
-    choices = [F.when(F.col("received_at") >= releases.live_from[name], name) for name in releases.newest_first()]
-    versioned = with_position(requests).withColumn("model_version", F.coalesce(*choices, F.lit(None).cast("string")))
-    return with_profile(with_nearest_in_chosen(versioned, "model_version", releases.centres), releases.profiles)
+    # A batch spans few releases, so the as-of join of requests to versions is an expression.
+    starts = array_literal((at.isoformat() for at in releases.live_from.values()), "string").cast("array<timestamp>")
+    number = F.size(F.filter(starts, lambda start: start <= F.col("received_at"))) - 1
+    versioned = with_position(requests).withColumn("release", number)
+    versioned = versioned.withColumn("model_version", F.get(array_literal(releases.live_from, "string"), "release"))
+    zoned = with_nearest_in_chosen(versioned, "release", list(releases.centres.values()))
+    return with_profile(zoned, releases.profiles)

@@ -1,45 +1,30 @@
 """Reading a table as a stream, dropping repeated deliveries and driving the stream into its sink."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.session import default_settings, task_count
-from blotter.sources.files import is_local
+from blotter.operators.staging import materialize
+from blotter.session import concurrently
 from blotter.sources.tables import stream_table
 from blotter.sources.workspace import Workspace
+from blotter.streaming.sinks import HourlyLog
 
-STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# State lives on the executors' disks, not their heaps, and only its changes are uploaded with each batch.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-# Hadoop's local file system renames atomically and keeps checksums by itself.
-LOCAL_FILE_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+# Takes a batch's rows and its number. It must be safe to repeat for a batch.
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a stream is run.
 
-    `files_per_batch` bounds the size of a batch. `max_lateness`, such as "2 days", bounds the state by
-    forgetting older ids and windows, at the price of ignoring rows that arrive later still; without it every
-    row counts, however late. With `poll_interval`, such as "10 seconds", the job keeps running instead of
-    returning when it has caught up.
+    `files_per_batch` bounds the size of a batch. With `poll_interval`, such as "10 seconds", the job keeps
+    running instead of returning when it has caught up.
     """
 
     files_per_batch: int = 1_000
-    max_lateness: str | None = None
     poll_interval: str | None = None
 
 
@@ -61,33 +46,31 @@ class StreamJob:
         limits = {"maxFilesPerTrigger": str(self.options.files_per_batch), "maxFileAge": "36500d"}
         return stream_table(self.workspace.spark, data_dir, table, limits)
 
-    def once_each(self, stream: DataFrame, key: str, event_time: str) -> DataFrame:
-        """Let each integer `key` through once. Rows with the same key must be copies of each other."""
-
-        # The stateful operator has no partial step, so a flood of copies is thinned before it reaches one task.
-        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-        thinned = stream.mapInArrow(thin_out, stream.schema)
-        if self.options.max_lateness is None:
-            return thinned.dropDuplicates([key])
-        return thinned.withWatermark(event_time, self.options.max_lateness).dropDuplicates([key, event_time])
-
-    def run(self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch's new or changed rows to `write_batch`, which must be safe to repeat for a batch."""
-        spark, checkpoint = self.workspace.spark, self.workspace.path("checkpoint")
-        settings = {
-            **STATE_SETTINGS,
-            **(LOCAL_FILE_SETTINGS if is_local(spark, checkpoint) else {}),
-            "spark.sql.shuffle.partitions": str(task_count(spark)),
-        }
+    def run(self, stream: DataFrame, write_batch: BatchWriter) -> None:
+        """Hand each batch's rows to `write_batch`."""
         interval = self.options.poll_interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-        with default_settings(spark, settings):
-            query = writer.start(checkpointLocation=checkpoint)
+        writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=self.workspace.path("checkpoint"))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def run_once_each(self, stream: DataFrame, key: str, event_time: str, write_batch: BatchWriter) -> None:
+        """Like `run`, but let each `key` through only once. Rows with the same key must be copies of each other.
+
+        Copies share their `event_time`, so the seen keys are filed by its hour, and a batch is compared only with
+        the hours that it touches. Its cost does not grow with the age of the stream, and no row is too late.
+        """
+        seen = HourlyLog(self.workspace, "seen", event_time)
+
+        def write_unseen(batch: DataFrame, batch_id: int) -> None:
+            rows = materialize(batch.distinct())
+            marks = rows.select(key, event_time, F.lit(batch_id).cast("bigint").alias("batch"))
+            # What a failed attempt at this same batch has noted does not count.
+            earlier = seen.read_hours_of(marks).where(F.col("batch") < batch_id)
+            unseen = rows.join(earlier, key, "anti")
+            concurrently(batch.sparkSession, lambda: seen.append(marks), lambda: write_batch(unseen, batch_id))
+
+        self.run(stream, write_unseen)

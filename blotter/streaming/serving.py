@@ -1,20 +1,21 @@
 """Live metrics of the scoring service: traffic, latency, model versions and drift alarms."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.bounded import as_lookup
-from blotter.operators.groups import total
+from blotter.operators.groups import first_per_group, total
 from blotter.operators.staging import materialize
 from blotter.plans.latency import PERCENTILES, answered, timed_answers
+from blotter.sources.append_table import AppendTable
 from blotter.streaming.runner import CATCH_UP, StreamJob, StreamOptions
-from blotter.streaming.sinks import KeyedTable
+from blotter.streaming.sinks import HourlyLog, latest_per_key
 
 # Inclusive upper bounds of the latency histogram's buckets, in seconds.
 BUCKET_BOUNDS = (0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, math.inf)
+AT_MOST = [f"up_to_bucket_{number}" for number in range(len(BUCKET_BOUNDS))]
 
 # A call that takes longer than this many seconds is slow.
 SLOW_CALL = 0.1
@@ -29,28 +30,21 @@ def stream_request_counts(
 ) -> DataFrame:
     """Running totals of answered predictions by endpoint and cluster."""
     job, keys = StreamJob.open(spark, "request_counts", out_dir, options), ["endpoint", "cluster_id"]
-    totals = (
-        _predictions(job, data_dir)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_requests"),
-            F.min("served_at").alias("first_served"),
-            F.max("served_at").alias("last_served"),
-        )
-    )
-    return _keep_current(job, totals, keys)
+    served_at = F.col("served_at")
+    counted = {"n_requests": F.lit(1).cast("bigint"), "first_served": served_at, "last_served": served_at}
+    figures = {"n_requests": F.sum, "first_served": F.min, "last_served": F.max}
+    return _running_totals(job, _predictions(job, data_dir), counted, keys, figures)
 
 
 def stream_request_rate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Predictions per second over a sliding minute, by endpoint and cluster."""
-    job, series = StreamJob.open(spark, "request_rate", out_dir, options), ["endpoint", "cluster_id"]
+    job, keys = StreamJob.open(spark, "request_rate", out_dir, options), ["window_start", "endpoint", "cluster_id"]
     window = F.window("served_at", f"{RATE_WINDOW_SECONDS} seconds", f"{RATE_STEP_SECONDS} seconds")
-    counts = _predictions(job, data_dir).groupBy(window, *series).agg(F.count("*").alias("n_requests"))
-    per_second = F.col("n_requests") / RATE_WINDOW_SECONDS
-    rates = counts.select(_window_start(), *series, "n_requests", per_second.alias("per_second"))
-    return _keep_current(job, rates, ["window_start", *series])
+    counted = {"window_start": window.start, "n_requests": F.lit(1).cast("bigint")}
+    counts = _running_totals(job, _predictions(job, data_dir), counted, keys, {"n_requests": F.sum})
+    return counts.withColumn("per_second", F.col("n_requests") / RATE_WINDOW_SECONDS)
 
 
 def stream_latency_histogram(
@@ -59,9 +53,8 @@ def stream_latency_histogram(
     """Each endpoint's cumulative latency histogram."""
     job = StreamJob.open(spark, "latency_histogram", out_dir, options)
     labels = F.lit([str(bound) if math.isfinite(bound) else "+Inf" for bound in BUCKET_BOUNDS])
-    counts = _latencies(job, data_dir).groupBy("endpoint").agg(_cumulative_counts())
-    buckets = counts.select("endpoint", F.explode(F.map_from_arrays(labels, "at_most")).alias("le", "n_events"))
-    return _keep_current(job, buckets, ["endpoint", "le"])
+    counts = _latency_counts(job, data_dir, {"endpoint": F.col("endpoint")})
+    return counts.select("endpoint", F.explode(F.map_from_arrays(labels, F.array(*AT_MOST))).alias("le", "n_events"))
 
 
 def stream_latency_quantiles(
@@ -69,16 +62,15 @@ def stream_latency_quantiles(
 ) -> DataFrame:
     """Each endpoint's latency percentiles per minute, read off its histogram, and its number of slow calls."""
     job = StreamJob.open(spark, "latency_quantiles", out_dir, options)
-    counts = _latencies(job, data_dir).groupBy(F.window("served_at", "1 minute"), "endpoint").agg(_cumulative_counts())
-    at_most = [F.col("at_most")[bucket] for bucket in range(len(BUCKET_BOUNDS))]
-    minutes = counts.select(
-        _window_start(),
+    keys = {"window_start": F.date_trunc("minute", "served_at"), "endpoint": F.col("endpoint")}
+    at_most = list(map(F.col, AT_MOST))
+    return _latency_counts(job, data_dir, keys).select(
+        "window_start",
         "endpoint",
         at_most[-1].alias("n_events"),
         (at_most[-1] - at_most[BUCKET_BOUNDS.index(SLOW_CALL)]).alias("n_slow"),
         *[histogram_quantile(at_most, q).alias(name) for name, q in PERCENTILES.items()],
     )
-    return _keep_current(job, minutes, ["window_start", "endpoint"])
 
 
 def histogram_quantile(at_most: Sequence[Column], q: float) -> Column:
@@ -94,10 +86,13 @@ def stream_model_versions(
 ) -> DataFrame:
     """The model version that each serving instance used last, to follow a reload through the fleet."""
     job, keys = StreamJob.open(spark, "model_versions", out_dir, options), ["instance", "model_name"]
-    # A maximum ignores repeats and arrival order, so no event ids have to be remembered.
-    latest = F.max(F.struct("served_at", "event_id", "model_version")).alias("latest")
-    versions = job.read(data_dir, "serving_events").where("model_version IS NOT NULL").groupBy(*keys).agg(latest)
-    return _keep_current(job, versions.selectExpr(*keys, "latest.model_version", "latest.served_at AS last_seen"), keys)
+    events = job.read(data_dir, "serving_events").where("model_version IS NOT NULL")
+    uses = events.select(*keys, "model_version", F.col("served_at").alias("last_seen"), "event_id")
+    # Picking the latest ignores repeats and arrival order, so no event ids have to be remembered.
+    latest = [F.desc("last_seen"), F.desc("event_id")]
+    table = AppendTable(job.workspace, "table", uses.schema, lambda rows: first_per_group(rows, keys, latest))
+    job.run(uses, table.append)
+    return table.read().drop("event_id")
 
 
 def stream_drift_increase(
@@ -111,21 +106,18 @@ def stream_drift_increase(
     job = StreamJob.open(spark, "drift_increase", out_dir, options)
     counters = job.read(data_dir, "drift_counters").where("total IS NOT NULL")
     samples = counters.withColumn("window_start", F.window("scraped_at", ALARM_WINDOW).start)
-    samples = samples.withColumn("hour", F.date_format("window_start", "yyyy-MM-dd_HH"))
-    folder = job.workspace.path_to_write("samples")
-    windows = KeyedTable(job.workspace, "table", counter_increases(samples).schema, ["window_start", "feature"])
+    log, keys = HourlyLog(job.workspace, "samples", "window_start"), ["window_start", "feature"]
+    windows = latest_per_key(job.workspace, counter_increases(samples).schema, keys)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
         # Appending twice after a failure does no harm, since repeated samples count once.
-        batch.write.mode("append").partitionBy("hour").parquet(folder)
-        touched = materialize(batch.select("hour", "window_start").distinct())
-        hours = [f"{folder}/hour={row.hour}" for row in touched.select("hour").distinct().collect()]
-        if hours:
-            known = spark.read.schema(samples.schema).option("basePath", folder).parquet(*hours)
-            windows.upsert(counter_increases(known.join(as_lookup(touched), "window_start", "semi")), batch_id)
+        log.append(batch)
+        known = log.read_hours_of(batch).join(batch.select("window_start").distinct(), "window_start", "semi")
+        windows.append(counter_increases(known).withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
 
     job.run(samples, write_batch)
-    return windows.read()
+    return windows.read().drop("batch")
 
 
 def counter_increases(samples: DataFrame) -> DataFrame:
@@ -148,23 +140,27 @@ def counter_increases(samples: DataFrame) -> DataFrame:
 
 def _predictions(job: StreamJob, data_dir: str) -> DataFrame:
     events = answered(job.read(data_dir, "serving_events")).where("cluster_id IS NOT NULL")
-    return job.once_each(events.select("event_id", "served_at", "endpoint", "cluster_id"), "event_id", "served_at")
-
+    return events.select("event_id", "served_at", "endpoint", "cluster_id")
 
-def _latencies(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.once_each(timed_answers(job.read(data_dir, "serving_events")), "event_id", "served_at")
 
+def _latency_counts(job: StreamJob, data_dir: str, keys: Mapping[str, Column]) -> DataFrame:
+    """Per value of the `keys`, the cumulative counts `AT_MOST`."""
+    inside = {name: (F.col("latency_s") <= bound).cast("bigint") for name, bound in zip(AT_MOST, BUCKET_BOUNDS)}
+    events = timed_answers(job.read(data_dir, "serving_events"))
+    return _running_totals(job, events, {**keys, **inside}, list(keys), dict.fromkeys(AT_MOST, F.sum))
 
-def _cumulative_counts() -> Column:
-    return F.array(*[F.count_if(F.col("latency_s") <= bound) for bound in BUCKET_BOUNDS]).alias("at_most")
 
+def _running_totals(
+    job: StreamJob, events: DataFrame, added: Mapping[str, Column], keys: Sequence[str], figures: Mapping[str, Callable]
+) -> DataFrame:
+    """Keep `figures` per `keys` over all events, each counted once, after giving them the `added` columns.
 
-def _window_start() -> Column:
-    return F.col("window.start").alias("window_start")
+    The figures are sums and extremes, so each batch saves only its own, and the table combines them.
+    """
 
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in figures.items()])
 
-def _keep_current(job: StreamJob, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert the rows of a streaming aggregate into the job's table as they change."""
-    table = KeyedTable(job.workspace, "table", aggregate.schema, keys)
-    job.run(aggregate, table.upsert)
+    table = AppendTable(job.workspace, "table", combined(events.withColumns(added)).schema, combined)
+    job.run_once_each(events, "event_id", "served_at", lambda rows, batch: table.append(rows.withColumns(added), batch))
     return table.read()

@@ -1,8 +1,4 @@
-"""Parquet sinks for `foreachBatch`.
-
-Every batch writes a folder of its own. A batch that is repeated after a failure replaces that folder, and a
-folder counts only once Spark has marked it complete, so no row is lost or doubled.
-"""
+"""Parquet sinks for `foreachBatch` whose cost per batch follows the batch, not the table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,90 +7,59 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.bounded import as_lookup, frame_of
+from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import first_per_group
+from blotter.sources.append_table import AppendTable
 from blotter.sources.workspace import Workspace
 
-SEED_BATCH = -1
-BATCHES_PER_SNAPSHOT = 100
-
 
 @dataclass(frozen=True)
-class AppendTable:
+class HourlyLog:
+    """Rows filed by the hour of their `time`. A batch that is repeated adds its rows again."""
+
     workspace: Workspace
     name: str
-    schema: StructType
+    time: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return self.workspace.write_table(self._folder(batch_id), rows.select(*self.schema.names))
+    def append(self, rows: DataFrame) -> None:
+        folder = self.workspace.path_to_write(self.name)
+        rows.withColumn("hour", self._hour()).write.mode("append").partitionBy("hour").parquet(folder)
 
-    def batch_ids(self, first: int = SEED_BATCH) -> list[int]:
-        """The complete batches from `first` on, in order."""
-        found = sorted(int(name.removeprefix("batch=")) for name in self.workspace.names_in(self.name))
-        return [batch for batch in found if batch >= first and self.workspace.is_complete(self._folder(batch))]
+    def read_hours_of(self, rows: DataFrame) -> DataFrame:
+        """All logged rows of the hours in which `rows` fall. No other hour is even listed."""
+        folders = [f"{self.name}/hour={hour}" for (hour,) in rows.select(self._hour()).distinct().collect()]
+        paths = [self.workspace.path(folder) for folder in folders if self.workspace.has(folder)]
+        return rows.sparkSession.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of these batches, each with its `batch`."""
-        spark, schema = self.workspace.spark, f"{self.schema.toNullable().toDDL()}, batch bigint"
-        paths = [self.workspace.path(self._folder(batch)) for batch in batch_ids]
-        reader = spark.read.schema(schema).option("basePath", self.workspace.path(self.name))
-        return reader.parquet(*paths) if paths else frame_of(spark, [], schema)
+    def _hour(self) -> Column:
+        return F.date_format(self.time, "yyyy-MM-dd_HH")
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batch_ids()).drop("batch")
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.name}/batch={batch_id}"
+def latest_per_key(workspace: Workspace, schema: StructType, keys: Sequence[str]) -> AppendTable:
+    """A table of recomputed rows: they carry their `batch` too, and of each key the latest counts."""
+    numbered = StructType(list(schema)).add("batch", "long")
+    return AppendTable(workspace, "table", numbered, lambda rows: first_per_group(rows, keys, [F.desc("batch")]))
 
 
 class KeyedTable:
-    """One row per key: the first by `precedence`, and among equals the one written last.
+    """One row per key, the first by `precedence`, of a seed and of the rows of all batches since.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table; reading picks the
-    winners. Now and then the winners of all upserts so far are saved as a snapshot, after which older folders
-    are no longer read. The seed, which may be a whole archive, is never rewritten.
+    The seed, which may be a whole archive, is saved at the first start and never rewritten.
     """
 
     def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        schema: StructType,
-        keys: Sequence[str],
-        precedence: Sequence[Column] = (),
+        self, workspace: Workspace, seed: DataFrame, schema: StructType, key: str, precedence: Sequence[Column]
     ):
-        self.keys, self.precedence = keys, precedence
-        self.seeds = AppendTable(workspace, f"{name}/seed", schema)
-        self.snapshots = AppendTable(workspace, f"{name}/snapshots", schema)
-        self.changes = AppendTable(workspace, f"{name}/changes", schema)
-
-    def seed(self, rows: DataFrame) -> None:
-        """Give a new table its first content, one row per key. A table that has a seed keeps it."""
-        if not self.seeds.batch_ids():
-            self.seeds.append(rows, SEED_BATCH)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Save a batch's `rows`, one per key, and return them as saved."""
-        saved = self.changes.append(rows, batch_id)
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0 and not self.snapshots.batch_ids(batch_id):
-            self.snapshots.append(self._winners(self._upserted()), batch_id)
-        return saved
+        self._key = key
+        self._seed = workspace.table_built_once("seed", lambda: seed.select(*schema.names))
+        self._changes = AppendTable(workspace, "table", schema, lambda rows: first_per_group(rows, [key], precedence))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self._changes.append(rows, batch_id)
 
     def read(self) -> DataFrame:
-        upserted = self._upserted()
-        if not self.seeds.batch_ids():
-            return self._winners(upserted)
         # Only those of the seed's rows whose keys have been upserted since are shuffled to pick a winner.
-        seed = self.seeds.read_batches([SEED_BATCH])
-        changed = as_lookup(upserted.selectExpr(*[f"{key} AS changed_{key}" for key in self.keys]).distinct())
-        same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in self.keys))
-        contested = seed.join(changed, same_key, "semi").union(upserted)
-        return seed.join(changed, same_key, "anti").drop("batch").union(self._winners(contested))
-
-    def _upserted(self) -> DataFrame:
-        latest = self.snapshots.batch_ids()[-1:]
-        since = self.changes.batch_ids(first=latest[0] + 1 if latest else 0)
-        return self.snapshots.read_batches(latest).union(self.changes.read_batches(since))
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self.keys, [*self.precedence, F.desc("batch")]).drop("batch")
+        upserted = self._changes.read_unmerged()
+        changed = as_lookup(upserted.select(self._key).distinct())
+        contested = self._seed.join(changed, self._key, "semi").unionByName(upserted)
+        return self._seed.join(changed, self._key, "anti").unionByName(self._changes.merge(contested))

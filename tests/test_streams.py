@@ -4,12 +4,16 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.jobs import JOBS
-from blotter.streaming import sinks
+from blotter.sources import append_table
+from blotter.sources.append_table import AppendTable
+from blotter.sources.workspace import Workspace
+from blotter.streaming import key_index
 from blotter.streaming.runner import StreamOptions
 from tests.compare import assert_same_rows, run_sql, statement_of
 from tests.tables import NOON, read_rows, write_part, write_tables
@@ -36,18 +40,19 @@ def test_stream_survives_disorder_and_a_crash_after_writing(spark, awkward_dir,
     rows = random.Random(1).sample(source.to_pylist(), source.num_rows)
     write_part(data_dir, SOURCES[name], rows[0::3], source.schema)
     write_part(data_dir, SOURCES[name], rows[1::3], source.schema)
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(append_table, "PARTS_PER_LEVEL", 2)
+    monkeypatch.setattr(key_index, "KEYS_PER_BUCKET", 500)
+    monkeypatch.setattr(key_index, "MAX_PUSHED_HASHES", 100)
 
-    append = sinks.AppendTable.append
+    append = AppendTable.append
 
     def append_then_crash(table, batch, batch_id):
-        saved = append(table, batch, batch_id)
+        append(table, batch, batch_id)
         if batch_id == 1:
             raise OSError("lost before the batch was committed")
-        return saved
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
-        patch.setattr(sinks.AppendTable, "append", append_then_crash)
+        patch.setattr(AppendTable, "append", append_then_crash)
         job(spark, data_dir, out_dir, FILE_BY_FILE)
 
     write_part(data_dir, SOURCES[name], rows[2::3] + rows[:100], source.schema)
@@ -59,40 +64,63 @@ def test_a_release_takes_effect_between_batches(spark, tiny_dir, tmp_path, monke
     release = {"model_version": "next", "cluster_id": 0, "live_from": NOON, "latitude": 41.8, "longitude": -87.7}
     data_dir = write_tables(tiny_dir, tmp_path, api_requests=[request | {"request_id": 1}])
     write_part(data_dir, "api_requests", [request | {"request_id": 2}], read_rows(tiny_dir, "api_requests").schema)
-    append = sinks.AppendTable.append
+    append = AppendTable.append
 
     def append_then_release(table, batch, batch_id):
         append(table, batch, batch_id)
         if (table.name, batch_id) == ("table", 0):
             write_part(data_dir, "geo_centroids", [release], read_rows(tiny_dir, "geo_centroids").schema)
 
-    monkeypatch.setattr(sinks.AppendTable, "append", append_then_release)
+    monkeypatch.setattr(AppendTable, "append", append_then_release)
     scores = JOBS["stream_score_with_reload"](spark, data_dir, options=FILE_BY_FILE)
     assert sorted(row.model_version for row in scores.collect()) == ["next", "v3"]
 
 
-def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, tiny_dir, tmp_path):
-    def event(number: int, hours_late: int) -> dict:
-        served_at = NOON - timedelta(hours=hours_late)
+def damage(folder: Path) -> None:
+    """Make the Parquet files below a folder unreadable, so that a job fails if it still opens them."""
+    files = list(folder.rglob("part-*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made unreadable for the test")
+
+
+def test_a_copy_days_late_counts_once_a_new_late_row_counts_and_other_hours_stay_closed(spark, tiny_dir, tmp_path):
+    def event(number: int, days_late: int) -> dict:
+        served_at = NOON - timedelta(days=days_late)
         return {"event_id": number, "served_at": served_at, "endpoint": "temporal", "status": 200, "cluster_id": 0}
 
     def count_requests() -> int:
-        options = StreamOptions(max_lateness="2 hours")
-        return JOBS["stream_request_counts"](spark, data_dir, tmp_path / "out", options).first().n_requests
+        return JOBS["stream_request_counts"](spark, data_dir, tmp_path / "out").first().n_requests
 
-    data_dir = write_tables(tiny_dir, tmp_path / "tables", serving_events=[event(1, 0)])
-    assert count_requests() == 1
-    later = [event(1, 0), event(2, 1), event(3, 5)]
-    write_part(data_dir, "serving_events", later, read_rows(tiny_dir, "serving_events").schema)
+    data_dir = write_tables(tiny_dir, tmp_path / "tables", serving_events=[event(1, 9), event(2, 0)])
     assert count_requests() == 2
-
-
-@pytest.mark.parametrize(
-    "name", ["stream_request_rate", "stream_latency_quantiles", "stream_monthly_drift", "stream_score_with_reload"]
-)
-def test_forgetting_old_state_leaves_the_table_whole(spark, tiny_dir, name):
-    result = JOBS[name](spark, tiny_dir, options=StreamOptions(max_lateness="1 minute"))
-    assert_same_rows(result.toArrow(), run_sql(statement_of(JOBS[name]), tiny_dir))
+    damage(tmp_path / f"out/request_counts/seen/hour={NOON:%Y-%m-%d_%H}")
+    later = [event(1, 9), event(3, 9), *[event(4, 30)] * 500]
+    write_part(data_dir, "serving_events", later, read_rows(tiny_dir, "serving_events").schema)
+    assert count_requests() == 4
+    assert not (tmp_path / "out/request_counts/checkpoint/state").exists()
+
+
+@pytest.mark.parametrize("name", ["stream_clean_feed", "stream_monthly_drift"])
+def test_later_batches_read_neither_the_archive_nor_untouched_months(spark, tiny_dir, tmp_path, name):
+    feed = read_rows(tiny_dir, "incident_feed")
+    january = [row for row in feed.to_pylist() if row["received_at"].month == 1]
+    rest = [row for row in feed.to_pylist() if row["received_at"].month != 1]
+    data_dir = write_tables(tiny_dir, tmp_path / "tables", incident_feed=january)
+    JOBS[name](spark, data_dir, tmp_path)
+    for folder in (tmp_path / "tables/incidents.parquet", *tmp_path.glob("monthly_drift/counts/*-01")):
+        damage(folder)
+    write_part(data_dir, "incident_feed", rest, feed.schema)
+    assert_same_rows(JOBS[name](spark, data_dir, tmp_path).toArrow(), run_sql(statement_of(JOBS[name]), tiny_dir))
+
+
+def test_a_table_of_many_batches_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(append_table, "PARTS_PER_LEVEL", 3)
+    table = AppendTable(Workspace.open(spark, tmp_path), "table", spark.range(1).schema)
+    for batch in (*range(10), 9):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert sorted(row.id for row in table.read().collect()) == list(range(10))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tiny_dir, tmp_path):
