@@ -1,28 +1,28 @@
 """Turning raw records into one repaired, encoded, in-bounds row per case."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
 from blotter.functions.dates import calendar_fields
 from blotter.functions.incident import in_city
 from blotter.functions.numbers import nan_to_null
-from blotter.operators.bounded import frame_of
+from blotter.operators.bounded import as_lookup, frame_of
 from blotter.operators.encoding import fit_codes, with_codes
-from blotter.operators.groups import first_per_group, total
+from blotter.operators.groups import total
 from blotter.operators.imputation import fit_medians, fit_modes
 from blotter.operators.ordering import with_row_index
 from blotter.operators.recency import among_newest
-from blotter.operators.staging import materialize, spread, stage
+from blotter.operators.staging import materialize, stage
 from blotter.operators.verification import require_same_rows
 from blotter.plans.inputs import FLAGS, with_flags, with_time, with_time_of_any_form
 from blotter.session import concurrently
 from blotter.settings import COORDINATES, MIN_TRAINING_ROWS
 from blotter.sources.csv_files import write_csv
-from blotter.sources.tables import INCIDENT_COLUMNS, read_table
+from blotter.sources.tables import INCIDENT_COLUMNS, WORKING_COLUMNS, read_table, read_whole_incidents
 from blotter.sources.workspace import Workspace
 
 AREAS = ("district", "ward", "community_area")
@@ -38,7 +38,7 @@ CLEANED_CODES = "cleaned/codes"
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The `cases` that are left after removing duplicates, the cleaned `rows`, and the fitted `codes`."""
+    """The columns of all `cases` that repairs are learned from, the cleaned `rows`, and the fitted `codes`."""
 
     cases: DataFrame
     rows: DataFrame
@@ -49,42 +49,61 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_last("ts"), F.asc("id")]
 
 
-def clean(records: DataFrame) -> Cleaning:
-    """Clean raw `records` that already have their `ts`.
+def clean(records: DataFrame, tie_breaks: Sequence[str] = ("id",)) -> Cleaning:
+    """Clean raw `records` that already have their `ts`. Equally new records go by the smallest `tie_breaks`.
 
-    The wide rows are shuffled once, to keep each case's newest record, and staged. Medians, modes and codes
-    are then learned side by side from a few of the staged columns each, and applied in one more pass.
-    Coordinates are learned from all cases; areas and codes from those with a valid date. The city box is
-    applied last, and only then are the coordinates narrowed to float.
+    A few narrow columns are shuffled to find each case's newest record, and medians, modes and codes are learned
+    from those side by side. Of the wide rows, only those of cases with several records are sorted, and all are
+    written once. Coordinates are learned from all cases; areas and codes from those with a valid date. The city
+    box is applied last, and only then are the coordinates narrowed to float.
     """
-    cases = stage(first_per_group(records, ["case_number"], newest_first()))
+    cases = stage(_newest_of_each_case(records, tie_breaks))
     dated_cases = cases.where("ts IS NOT NULL")
-    positions, areas, codes = concurrently(
+    positions, areas, codes, repeated = concurrently(
         records.sparkSession,
         lambda: fit_medians(cases, "beat", COORDINATES),
         lambda: fit_modes(dated_cases, "beat", AREAS),
         lambda: fit_codes(dated_cases, CODE_COLUMNS),
+        lambda: as_lookup(dated_cases.where("n_records > 1").selectExpr("case_number AS repeated_case")),
     )
-    repaired = with_flags(areas.apply(positions.apply(dated_cases))).withColumns(calendar_fields("ts"))
+    dated, same_case = records.where("ts IS NOT NULL"), F.expr("case_number <=> repeated_case")
+    order = [F.desc("ts"), *map(F.asc_nulls_last, tie_breaks)]
+    winners = first_per_group(dated.join(repeated, same_case, "semi"), ["case_number"], order)
+    newest = dated.join(repeated, same_case, "anti").union(winners)
+    repaired = with_flags(areas.apply(positions.apply(newest))).withColumns(calendar_fields("ts"))
     inside = with_codes(repaired, codes, CODE_COLUMNS).where(in_city())
     return Cleaning(cases, inside.withColumns({name: F.col(name).cast("float") for name in COORDINATES}), codes)
 
 
-def save_cleaned(spark: SparkSession, data_dir: str, workspace: Workspace) -> DataFrame:
-    """Clean the whole archive and save the table, its codes and its metadata; return the saved table."""
-    incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
-    cleaning = clean(with_time(spread(incidents, "case_number")))
+def _newest_of_each_case(records: DataFrame, tie_breaks: Sequence[str]) -> DataFrame:
+    learned_from = ["beat", *AREAS, *COORDINATES, *CODE_COLUMNS]
+    # The largest struct has the newest time and, these being inverted, the smallest tie breaks that are not null.
+    newest = F.max(F.struct("ts", *map(F.bitwise_not, tie_breaks), *learned_from))
+    cases = records.groupBy(F.xxhash64("case_number"), "case_number").agg(newest.alias("kept"), F.count("*").alias("n"))
+    return cases.selectExpr("case_number", "n AS n_records", *[f"kept.{name}" for name in ("ts", *learned_from)])
+
+
+def save_cleaned(records: DataFrame, workspace: Workspace, tie_breaks: Sequence[str] = ("id",)) -> DataFrame:
+    """Clean `records`, which have their `ts`; save the table, its codes and its metadata; return the saved table."""
+    cleaning, written = clean(records, tie_breaks), Observation()
     saved, _ = concurrently(
-        spark,
-        lambda: workspace.write_table(CLEANED_TABLE, cleaning.rows),
+        workspace.spark,
+        lambda: workspace.write_table(CLEANED_TABLE, cleaning.rows.observe(written, F.count("*").alias("n_rows"))),
         lambda: workspace.write_records(CLEANED_CODES, cleaning.codes),
     )
-    workspace.write_document("cleaned/metadata.json", _verified(cleaning.rows, workspace.read_table(CLEANED_TABLE)))
+    metadata = _verified(workspace.read_table(CLEANED_TABLE), cleaning.rows.columns, written)
+    known = (*INCIDENT_COLUMNS, *WORKING_COLUMNS)
+    extras = [name for name in saved.columns if name not in known]
+    workspace.write_document("cleaned/metadata.json", {**metadata, "extra_columns": extras})
     return saved
 
 
-def _verified(cleaned: DataFrame, saved: DataFrame) -> dict:
-    """Describe `saved`, after checking that it has all rows and columns, one row per case and no gaps."""
+def clean_archive(data_dir: str, workspace: Workspace) -> DataFrame:
+    return save_cleaned(with_time(read_whole_incidents(workspace.spark, data_dir)), workspace)
+
+
+def _verified(saved: DataFrame, columns: list[str], written: Observation) -> dict:
+    """Describe `saved`, after checking that it has all `written` rows and `columns`, one row per case and no gaps."""
     per_type = saved.groupBy("primary_type").agg(
         F.count("*").alias("n"),
         F.min("ts").alias("first"),
@@ -99,11 +118,11 @@ def _verified(cleaned: DataFrame, saved: DataFrame) -> dict:
         total("n_complete").alias("n_complete"),
     )
     cases = saved.select("case_number").distinct()
-    found, n_cases, n_expected = concurrently(saved.sparkSession, figures.first, cases.count, cleaned.count)
-    metadata = found.asDict()
-    if saved.columns != cleaned.columns or not n_expected == found.n_records == n_cases:
+    found, n_cases = concurrently(saved.sparkSession, figures.first, cases.count)
+    metadata, n_expected = found.asDict(), written.get.get("n_rows", 0)
+    if saved.columns != columns or not n_expected == found.n_records == n_cases:
         raise VerificationError(
-            f"Cleaned {n_expected} cases in {len(cleaned.columns)} columns, but read back "
+            f"Cleaned {n_expected} cases in {len(columns)} columns, but read back "
             f"{found.n_records} rows of {n_cases} cases in {len(saved.columns)} columns."
         )
     if metadata.pop("n_complete") != n_expected:
@@ -114,9 +133,9 @@ def _verified(cleaned: DataFrame, saved: DataFrame) -> dict:
 def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole cleaning job: one repaired, encoded, in-bounds row per case.
 
-    The saved table keeps every raw column; the result shows those that cleaning changes or adds.
+    The saved table keeps every raw column, undeclared ones too; the result shows those that cleaning changes or adds.
     """
-    saved = save_cleaned(spark, data_dir, Workspace.open(spark, out_dir))
+    saved = clean_archive(data_dir, Workspace.open(spark, out_dir))
     return saved.select("id", "case_number", "ts", *REPAIRED_COLUMNS, *DERIVED_COLUMNS)
 
 
@@ -125,18 +144,20 @@ def acquire_training_set(
 ) -> DataFrame:
     """Cut the newest `size` records from the archive, clean them, save them as gzipped CSV and describe them."""
     workspace = Workspace.open(spark, out_dir)
-    incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
+    incidents = read_whole_incidents(spark, data_dir)
     n_raw, records = incidents.count(), with_time(incidents)
     cleaning = clean(records.where(among_newest(records, "ts", "id", size)) if n_raw > size else records)
+    written = Observation()
+    counted = cleaning.rows.observe(written, F.count("*").alias("n_rows"))
     saved, _ = concurrently(
         spark,
-        lambda: write_csv(workspace, "training_set/incidents", cleaning.rows),
+        lambda: write_csv(workspace, "training_set/incidents", counted),
         lambda: workspace.write_records("training_set/codes", cleaning.codes),
     )
     metadata = {
         "n_raw": n_raw,
         "n_selected": min(n_raw, size),
-        **_verified(cleaning.rows, saved),
+        **_verified(saved, counted.columns, written),
         "enough_rows": n_raw >= MIN_TRAINING_ROWS,
     }
     workspace.write_document("training_set/metadata.json", metadata)
@@ -149,7 +170,7 @@ def acquire_training_set(
 
 def cleaning_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Account for every record that cleaning removes, and for the empty cells before and after it."""
-    incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
+    incidents = read_whole_incidents(spark, data_dir)
     # Of the columns that cleaning leaves alone, only the number of gaps has to travel through it.
     other_gaps = _gaps(name for name in INCIDENT_COLUMNS if name not in REPAIRED_COLUMNS)
     records = incidents.select("id", "case_number", "date", *REPAIRED_COLUMNS, other_gaps.alias("other_gaps"))

@@ -13,11 +13,11 @@ from blotter.functions.numbers import unit_scale
 from blotter.operators.bounded import frame_of
 from blotter.operators.encoding import fit_codes, with_codes
 from blotter.operators.moments import fit_moments
-from blotter.operators.staging import materialize, spread, stage
+from blotter.operators.staging import materialize, stage
 from blotter.plans.cleaning import CODE_COLUMNS
-from blotter.plans.inputs import FLAGS, city_points, dated, feed_messages, usable_incidents, with_flags, with_severity
+from blotter.plans.inputs import FLAGS, city_points, dated, feed_messages, usable_incidents, with_severity
 from blotter.settings import COORDINATES
-from blotter.sources.tables import read_table
+from blotter.sources.tables import read_whole_incidents
 from blotter.sources.workspace import Workspace
 
 POSITION_FEATURES = ("lat_norm", "lon_norm")
@@ -68,7 +68,7 @@ def fit_bounds_and_codes(points: DataFrame) -> tuple[Bounds, DataFrame]:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable incident with the fourteen model features, scaled and coded over these same rows."""
-    usable = with_flags(dated(spread(city_points(spark, data_dir), "id")))
+    usable = usable_incidents(spark, data_dir)
     # Fitting and applying take several passes; a narrow copy spares each of them the reading of the texts.
     calendar = ("hour", "day_of_week", "month", "is_weekend")
     incidents = stage(usable.select("id", *COORDINATES, *calendar, *CODE_COLUMNS, *FLAGS))
@@ -94,7 +94,7 @@ def save_features(records: DataFrame, data_dir: str, workspace: Workspace) -> Da
 def build_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feature job. The saved table keeps the input columns; the result shows the added ones."""
     required = ("id", "case_number", "date", "primary_type", *COORDINATES)
-    incidents = spread(read_table(spark, data_dir, "incidents", required), "id")
+    incidents = read_whole_incidents(spark, data_dir, required)
     saved = save_features(dated(incidents.where(in_city())), data_dir, Workspace.open(spark, out_dir))
     return saved.select("id", "case_number", *TIME_FEATURES, *POSITION_FEATURES, "severity")
 

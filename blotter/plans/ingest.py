@@ -6,6 +6,7 @@ themselves instead of the `export_files` and `export_lines` tables.
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from blotter.functions.formats import csv_record, csv_text, decoded, is_utf8, wi
 from blotter.functions.text import column_name, decimal_number
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import with_totals
-from blotter.operators.staging import materialize, spread, with_computed
+from blotter.operators.staging import materialize, with_computed
 from blotter.operators.verification import require_same_rows
 from blotter.plans.inputs import with_time
 from blotter.session import concurrently
 from blotter.settings import MIN_TRAINING_ROWS
 from blotter.sources.csv_files import write_csv
 from blotter.sources.downloads import Downloads
-from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_TYPES, read_table
+from blotter.sources.tables import INCIDENT_COLUMNS, INCIDENT_TYPES, read_whole_incidents
 from blotter.sources.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -36,16 +37,41 @@ LOADED_TABLE = "ingested/incidents.parquet"
 QUARANTINE_TABLE = "ingested/quarantine"
 
 
+@dataclass(frozen=True)
+class Load:
+    """The `audit` of some downloads, the typed `records` of the sound ones, and all `malformed` lines."""
+
+    audit: DataFrame
+    records: DataFrame
+    malformed: DataFrame
+
+    @classmethod
+    def of(cls, downloads: Downloads) -> "Load":
+        audit = materialize(_audit(downloads))
+        return cls(audit, _records(downloads.lines, audit.where("verdict = 'ok'")), _malformed_lines(downloads))
+
+    @property
+    def rejected(self) -> DataFrame:
+        return self.audit.where("verdict != 'ok'").drop("names")
+
+    def save_refused(self, workspace: Workspace) -> None:
+        concurrently(
+            workspace.spark,
+            lambda: workspace.write_table(QUARANTINE_TABLE, self.malformed),
+            lambda: workspace.write_records("ingested/rejected_files", self.rejected),
+        )
+
+
 def audit_export_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every download before loading: its type, emptiness, columns, encoding and size."""
-    return _audit(_downloads(spark, data_dir, folder)).drop("file_name", "names")
+    return _audit(open_downloads(spark, data_dir, folder)).drop("file_name", "names")
 
 
 def quarantine_export_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """The lines with broken quoting or too many fields. Their bytes are saved unchanged for repair."""
-    malformed = _malformed_lines(_downloads(spark, data_dir, folder))
+    malformed = _malformed_lines(open_downloads(spark, data_dir, folder))
     return Workspace.open(spark, out_dir).write_table(QUARANTINE_TABLE, malformed).drop("line")
 
 
@@ -58,20 +84,18 @@ def ingest_exports(
     with nulls, and a field that doesn't fit its type becomes null. A rerun replaces the table, so no line
     is loaded twice. The saved table also keeps the date's text, so `<out_dir>/ingested` can be cleaned next.
     """
-    workspace, downloads = Workspace.open(spark, out_dir), _downloads(spark, data_dir, folder)
-    audit = materialize(_audit(downloads))
-    loaded, _, _ = concurrently(
+    workspace, load = Workspace.open(spark, out_dir), Load.of(open_downloads(spark, data_dir, folder))
+    loaded, _ = concurrently(
         spark,
-        lambda: workspace.write_table(LOADED_TABLE, _records(downloads.lines, audit.where("verdict = 'ok'"))),
-        lambda: workspace.write_table(QUARANTINE_TABLE, _malformed_lines(downloads)),
-        lambda: workspace.write_records("ingested/rejected_files", audit.where("verdict != 'ok'").drop("names")),
+        lambda: workspace.write_table(LOADED_TABLE, load.records.drop("line_id", "extras")),
+        lambda: load.save_refused(workspace),
     )
     return loaded.withColumn("date", F.col("ts")).drop("ts")
 
 
 def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The download that each drop folder offers, gzipped before plain; the first folder with one is used."""
-    downloads, name = _downloads(spark, data_dir, folder), F.col("file_name")
+    downloads, name = open_downloads(spark, data_dir, folder), F.col("file_name")
     is_plain = name.endswith(PLAIN_SUFFIX)
     is_candidate = name.startswith(DOWNLOAD_PREFIX) & (is_plain | name.endswith(GZIPPED_SUFFIX))
     offers = downloads.files.groupBy("folder").agg(
@@ -95,8 +119,8 @@ def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None =
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save all incidents as gzipped CSV and return them as read back, after checking that nothing changed."""
-    incidents = read_table(spark, data_dir, "incidents", required=INCIDENT_COLUMNS)
-    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", spread(incidents, "id"))
+    incidents = read_whole_incidents(spark, data_dir)
+    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", incidents)
     n_cases, n_saved_cases, _ = concurrently(
         spark,
         incidents.select("case_number").distinct().count,
@@ -108,7 +132,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return saved
 
 
-def _downloads(spark: SparkSession, data_dir: str, folder: str | None) -> Downloads:
+def open_downloads(spark: SparkSession, data_dir: str, folder: str | None) -> Downloads:
     return Downloads.from_folder(spark, folder) if folder else Downloads.from_tables(spark, data_dir)
 
 
@@ -164,19 +188,34 @@ def _malformed_lines(downloads: Downloads) -> DataFrame:
 
 
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The typed records in the well-formed `lines` of the audited `files`."""
-    places = F.transform(F.lit(list(INCIDENT_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = files.select("file_id", "encoding", F.size("names").alias("width"), places.alias("places"))
+    """The typed records in the well-formed `lines` of the audited `files`, with their files' `extras`."""
+
+    def place_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    places = F.transform(F.lit(list(INCIDENT_COLUMNS)), place_of)
+    extra_places = F.transform(extra_names(), lambda name: F.struct(name.alias("name"), place_of(name).alias("place")))
+    layout = {"width": F.size("names"), "places": places, "extra_places": extra_places}
+    layouts = files.withColumns(layout).select("file_id", "encoding", *layout)
     widest = layouts.agg(F.max("width")).first()[0] or 1
 
     text = decoded("line", is_latin_1=F.col("encoding") == "latin-1")
-    texts = spread(lines, "line_id").join(as_lookup(layouts), "file_id").withColumn("text", text)
+    texts = lines.join(as_lookup(layouts), "file_id").withColumn("text", text)
     sound = _with_field_count(texts.where(F.length("line") > 0)).where("n_fields <= width")
     fields = with_computed(sound, "record", csv_record(F.col("text"), widest)).withColumn("fields", F.array("record.*"))
     # Picking the fields in a generator keeps their conversion in a method that is small enough to be compiled.
     named = ", ".join(f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(INCIDENT_COLUMNS))
-    picked = fields.selectExpr("file_id", f"inline(array(struct({named})))")
-    return with_time(picked).select("file_id", *map(_typed, INCIDENT_COLUMNS), "ts")
+    extras = F.transform(
+        "extra_places",
+        lambda extra: F.struct(extra["name"].alias("name"), csv_text(F.get("fields", extra["place"])).alias("value")),
+    )
+    picked = fields.select("line_id", "file_id", extras.alias("extras"), F.expr(f"inline(array(struct({named})))"))
+    return with_time(picked).select("line_id", "file_id", *map(_typed, INCIDENT_COLUMNS), "ts", "extras")
+
+
+def extra_names() -> Column:
+    """The sorted distinct names of an audited file's header beyond the portal's own."""
+    return F.sort_array(F.array_except("names", F.lit(["", *INCIDENT_COLUMNS])))
 
 
 def _typed(name: str) -> Column:

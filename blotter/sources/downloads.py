@@ -1,17 +1,21 @@
 """The portal's CSV downloads as two tables: one of files with their headers, one of their other lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import InputError
-from blotter.functions.formats import decoded, is_utf8
+from blotter.functions.formats import decoded, is_utf8, without_quoted_fields
 from blotter.operators.bounded import as_lookup, frame_of
 from blotter.operators.staging import stage
 from blotter.session import prepare
-from blotter.sources.files import exists, list_files
-from blotter.sources.tables import read_table
+from blotter.sources.files import exists, glob_escaped, list_files
+from blotter.sources.tables import SCHEMAS, read_table
+
+# A quote that stays open for more lines than this is taken to be damage, and its line is quarantined.
+MAX_RECORD_LINES = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,33 +31,94 @@ class Downloads:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Downloads":
-        """Read all plain and gzipped files below `folder`, keeping each line's bytes as they are.
+        return cls.from_files(spark, files_in(spark, folder))
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, paths: Sequence[str]) -> "Downloads":
+        """Read plain and gzipped files, numbered from 1. A `line` is a record's bytes as they are, inner line ends too.
 
         A gzipped file can only be read by one task, so the lines are staged once in a splittable form.
         """
         prepare(spark)
-        if not exists(spark, folder):
-            raise InputError(f"The download folder {folder} does not exist.")
-        text = spark.read.option("recursiveFileLookup", "true").text(folder)
-        lines = stage(
-            text.select(
-                F.monotonically_increasing_id().alias("line_id"),
-                F.col("_metadata.file_path").alias("uri"),
-                (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-                F.col("value").cast("binary").alias("line"),
-            )
-        )
-        first_lines = lines.where("in_first_split").groupBy("uri").agg(F.min("line_id").alias("header_id"))
-        path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        listed = frame_of(spark, enumerate(list_files(spark, folder), 1), "file_id bigint, path string")
-        lines = lines.join(as_lookup(first_lines.withColumn("path", path).join(listed, "path")), "uri")
-
+        if not paths:
+            return cls(*(frame_of(spark, [], SCHEMAS[name]) for name in ("export_files", "export_lines")))
+        listed = frame_of(spark, enumerate(paths, 1), "file_id bigint, path string")
+        lines = _numbered_lines(spark.read.text(list(map(glob_escaped, paths)), lineSep="\n"), listed)
         header = decoded("line", is_latin_1=~is_utf8("line"))
-        headers = lines.where("line_id = header_id").select("file_id", header.alias("header"))
+        headers = _without_return(lines.where("number = 0")).select("file_id", header.alias("header"))
         files = listed.join(headers, "file_id", "left").select(
             "file_id",
             F.regexp_extract("path", "(.*)/", 1).alias("folder"),
             F.substring_index("path", "/", -1).alias("file_name"),
             "header",
         )
-        return cls(stage(files), lines.where("line_id != header_id").select("line_id", "file_id", "line"))
+        return cls(stage(files), _without_return(_whole_records(lines.where("number > 0"))))
+
+
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    if not exists(spark, folder):
+        raise InputError(f"The download folder {folder} does not exist.")
+    return list_files(spark, folder)
+
+
+def _numbered_lines(text: DataFrame, listed: DataFrame) -> DataFrame:
+    """Every line with its `file_id` and its `number` in that file, from the sizes of the file's earlier splits."""
+    split = ["uri", "split_start"]
+    lines = stage(
+        text.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").cast("binary").alias("line"),
+        )
+    )
+    splits = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    shift = F.sum("n").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("n") - F.col("first_id")
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    shifts = splits.withColumns({"shift": shift, "path": path}).join(listed, "path").select(*split, "file_id", "shift")
+    return lines.join(as_lookup(shifts), split).selectExpr("line_id", "file_id", "line_id + shift AS number", "line")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines between which a quoted field is open.
+
+    Only a line with an odd number of quotes opens or closes such a field, so a record runs from one of those to the
+    next, provided that the whole is properly quoted. Otherwise each stays alone, and damage never spreads.
+    """
+    latin_1, quote, in_order = decoded("line", F.lit(True)), F.lit('"'), Window.partitionBy("file_id").orderBy("number")
+    odd = lines.where((F.length(latin_1) - F.length(F.replace(latin_1, quote))) % 2 == 1).select(
+        "file_id",
+        "number",
+        _is_well_quoted(F.concat(latin_1, quote)).alias("opens"),
+        _is_well_quoted(F.concat(quote, latin_1)).alias("closes"),
+    )
+    paired = odd.withColumn("last", F.lead(F.when(F.col("closes"), F.col("number"))).over(in_order))
+    spans = paired.where(f"opens AND last - number < {MAX_RECORD_LINES}")
+    spans = spans.selectExpr("file_id", "number AS first", "last")
+    pieces = F.sort_array(F.collect_list(F.struct("number", latin_1.alias("text"))))["text"]
+    gathered = lines.join(as_lookup(_lines_of(spans)), ["file_id", "number"]).groupBy("file_id", "first", "last")
+    record = F.encode(F.array_join(pieces, "\n"), "ISO-8859-1").alias("line")
+    joined = stage(gathered.agg(F.min("line_id").alias("line_id"), record).where(_is_well_quoted(latin_1)))
+
+    # A line that could both close a record and open the next one closes it, so of a chain every other span counts.
+    by_start = Window.partitionBy("file_id").orderBy("first")
+    places = {"place": F.row_number().over(by_start), "follows": F.col("first") == F.lag("last").over(by_start)}
+    chain_start = F.max(F.when(F.expr("follows IS NOT TRUE"), F.col("place"))).over(by_start)
+    chained = joined.select(*spans.columns).withColumns(places).withColumn("step", F.col("place") - chain_start)
+    covered = as_lookup(_lines_of(chained.where("step % 2 = 0").select(*spans.columns)))
+    records = joined.join(covered, ["file_id", "first"], "semi").select("line_id", "file_id", "line")
+    return records.union(lines.join(covered, ["file_id", "number"], "anti").select(*records.columns))
+
+
+def _lines_of(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("number", F.explode(F.sequence("first", "last")))
+
+
+def _is_well_quoted(text: Column) -> Column:
+    return ~without_quoted_fields(F.regexp_replace(text, r"\r\z", "")).contains('"')
+
+
+def _without_return(lines: DataFrame) -> DataFrame:
+    """Drop the carriage return of a Windows line end."""
+    length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
+    return lines.withColumn("line", F.substr("line", F.lit(1), length))

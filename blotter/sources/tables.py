@@ -1,12 +1,17 @@
 """The input tables: their declared schemas, and reading them as a batch or a stream."""
 
+import logging
 import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.errors import InputError
 from blotter.session import prepare
+from blotter.sources.files import glob_escaped
+
+logger = logging.getLogger(__name__)
 
 # The 22 columns of the data portal's incident records, in the portal's order.
 INCIDENT_TYPES = {
@@ -36,6 +41,14 @@ INCIDENT_TYPES = {
 INCIDENT_COLUMNS = tuple(INCIDENT_TYPES)
 INCIDENT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in INCIDENT_TYPES.items())
 
+# What cleaning, the feature job and training add to a record, for good or on the way.
+WORKING_COLUMNS = """
+    ts hour day_of_week month event_year season is_weekend primary_type_code location_desc_code
+    severity hour_sin hour_cos day_sin day_cos month_sin month_cos lat_norm lon_norm line_id file_id extras
+    latitude_fill longitude_fill district_fill ward_fill community_area_fill repeated_case place
+    candidates cluster_id squared_distance
+""".split()
+
 SCHEMAS = {
     "incidents": INCIDENT_SCHEMA,
     "incident_feed": f"message_id bigint, received_at timestamp, {INCIDENT_SCHEMA}",
@@ -59,6 +72,7 @@ SCHEMAS = {
         "cluster_id bigint, latency_s double, model_name string, model_version string"
     ),
     "drift_counters": "instance string, feature string, scraped_at timestamp, total bigint",
+    "drift_snapshot": "id bigint, latitude double, longitude double, hour int, arrest boolean, primary_type string",
     "experiment_runs": (
         "run_id string, experiment string, run_name string, status string, start_time timestamp, "
         "metrics array<struct<name: string, value: double>>, "
@@ -67,23 +81,43 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, under its declared schema.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared columns of `<data_dir>/<name>.parquet`, a file or a folder. One that it lacks reads as null."""
+    prepare(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
 
-    A declared column that the files lack would read as null. Jobs whose output others build on therefore
-    name their `required` columns, which are looked up in the files themselves.
+def read_whole_incidents(spark: SparkSession, data_dir: str, required: Iterable[str] = INCIDENT_COLUMNS) -> DataFrame:
+    """The incidents for jobs whose output others build on: checked for the `required` columns, and losing none.
+
+    Further columns, of any of the files, are reported and follow the declared ones under their `names_for_extras`.
     """
     prepare(spark)
-    path = f"{data_dir}/{name}.parquet"
-    if required:
-        require_columns(spark.read.parquet(path), required)
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    path = f"{data_dir}/incidents.parquet"
+    found = spark.read.option("mergeSchema", "true").parquet(path)
+    require_columns(found, required)
+    extras = [field for field in found.schema if field.name.lower() not in INCIDENT_TYPES]
+    if extras:
+        logger.warning("%s has further columns, which are kept: %s", path, ", ".join(each.name for each in extras))
+    whole = spark.read.schema(StructType([*StructType.fromDDL(INCIDENT_SCHEMA), *extras])).parquet(path)
+    return whole.toDF(*INCIDENT_COLUMNS, *names_for_extras([field.name for field in extras]))
+
+
+def names_for_extras(names: Iterable[str]) -> list[str]:
+    """Plain lower-case names for further columns. One that the jobs use themselves gets the prefix `extra_`."""
+    chosen = []
+    for name in names:
+        name = re.sub(r"\W", "_", name.lower())
+        while name in (*INCIDENT_COLUMNS, *WORKING_COLUMNS, *chosen):
+            name = f"extra_{name}"
+        chosen.append(name)
+    return chosen
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str]) -> DataFrame:
     """The same table as a stream of the files that appear in it."""
     prepare(spark)
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
+    folder = glob_escaped(str(data_dir))
     # A file stream takes a single file only if it is named by a pattern; the braces make it one.
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{folder}/{{{name}.parquet}}")
 
