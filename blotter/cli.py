@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 
@@ -16,9 +16,9 @@ from blotter.streaming.runner import StreamOptions
 logger = logging.getLogger("blotter")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     job, master, rows, result_dir = (arguments.pop(name) for name in ("job", "master", "show", "result_dir"))
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(master)
     try:
-        result = JOBS[job](spark, **arguments)
+        result = jobs[job](spark, **arguments)
     except (BlotterError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
@@ -39,10 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="blotter", description="Spark jobs for a city's incident records.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="blotter", description="Run one Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")

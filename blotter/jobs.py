@@ -12,6 +12,7 @@ from blotter.plans import (
     geo_clustering,
     ingest,
     latency,
+    preparation,
     profiling,
     reduction,
     reports,
@@ -27,6 +28,8 @@ TOPICS = {
         ingest.audit_export_files,
         ingest.quarantine_export_lines,
         ingest.ingest_exports,
+        preparation.load_new_downloads,
+        preparation.prepare_downloads,
         ingest.pick_export_source,
         ingest.csv_roundtrip,
     ),
@@ -102,7 +105,6 @@ TOPICS = {
         reduction.pca_loadings,
         reduction.projection_by_cluster,
         reduction.embedding_input,
-        reduction.tsne_embedding,
     ),
     "Training": (
         training.train_all_stages,
@@ -115,6 +117,7 @@ TOPICS = {
         experiments.run_comparison,
         experiments.run_summary,
         experiments.reproducibility_check,
+        experiments.release_gate,
         experiments.logged_elbow_curves,
     ),
     "Scoring": (

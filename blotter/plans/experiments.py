@@ -57,6 +57,10 @@ ACCEPTED_RANGES = (
     ("temporal_kmeans", "n_clusters", 2, math.inf),
     ("pca", "cumulative_variance", 0.20, 0.80),
 )
+CHECKED_RUNS = sorted({kind for kind, *_ in ACCEPTED_RANGES})
+
+# The team of the runs in a folder of models, unless the caller names it.
+LOCAL_TEAM = "local"
 
 REGISTRY_TABLE = "models/registry"
 
@@ -185,18 +189,8 @@ def reproducibility_check(
 
     The number of failed checks is logged; with `strict`, any failure fails the job.
     """
-    ranges = frame_of(spark, ACCEPTED_RANGES, "run_name string, metric string, low double, high double")
-    finished = _runs(spark, data_dir, models_dir).where(
-        (F.col("status") == "FINISHED") & F.col("run_name").isin(sorted({kind for kind, *_ in ACCEPTED_RANGES}))
-    )
-    latest = first_per_group(finished, ["experiment", "run_name"], _newest_first())
-    # k-means is told its number of clusters, so it logs that as a parameter.
-    is_parameter = (F.col("metric") == "n_clusters") & F.col("run_name").endswith("_kmeans")
-    value = F.when(is_parameter, small_count(logged_param("k"))).otherwise(logged_metric(F.col("metric")))
     checks = materialize(
-        latest.join(ranges, "run_name")
-        .withColumn("value", value)
-        .withColumn("passed", F.expr("(value BETWEEN low AND high) IS TRUE"))
+        _range_checks(_runs(spark, data_dir, models_dir), "experiment")
         .withColumn("n_failed", F.count_if(~F.col("passed")).over(Window.partitionBy("experiment")).cast("int"))
         .select("experiment", "run_name", "metric", "run_id", "value", "passed", "n_failed")
     )
@@ -208,6 +202,72 @@ def reproducibility_check(
     return checks
 
 
+def release_gate(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    team: str | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Decide per team whether its training may be released: every stage is there and in range, and it has enough runs.
+
+    A team is an experiment's name up to its last underscore; all runs in `models_dir` are one team's. Every absent
+    stage and failed check is saved with its value and accepted range. With a `team`, only that one is judged, and
+    the job fails, naming the findings, unless it has runs and is releasable.
+    """
+    owner = F.lit(team or LOCAL_TEAM) if models_dir else F.regexp_replace("experiment", r"_[^_]*\z", "")
+    runs = _runs(spark, data_dir, models_dir).withColumn("team", owner)
+    checks = materialize(_gate_checks(runs if team is None else runs.where(F.col("team") == team)))
+    findings = Workspace.open(spark, out_dir).write_records("release_gate", checks.where("verdict != 'passed'"))
+    if team is not None:
+        _require_releasable(team, checks, findings)
+
+    stages = checks.groupBy("team", "stage", "run_id").agg(
+        # In alphabetical order, `absent` and `failed` both come before `passed`.
+        F.min("verdict").alias("verdict"),
+        F.count_if(F.col("verdict") != "passed").cast("int").alias("n_failed"),
+    )
+    team_failures = F.sum("n_failed").over(Window.partitionBy("team")).cast("int")
+    return stages.withColumn("team_failures", team_failures).withColumn("releasable", F.col("team_failures") == 0)
+
+
+def _range_checks(runs: DataFrame, owner: str) -> DataFrame:
+    """Each `owner`'s latest finished run of every checked kind, with one row per accepted range."""
+    ranges = frame_of(runs.sparkSession, ACCEPTED_RANGES, "run_name string, metric string, low double, high double")
+    finished = runs.where((F.col("status") == "FINISHED") & F.col("run_name").isin(CHECKED_RUNS))
+    latest = first_per_group(finished, [owner, "run_name"], _newest_first())
+    # k-means is told its number of clusters, so it logs that as a parameter.
+    is_parameter = (F.col("metric") == "n_clusters") & F.col("run_name").endswith("_kmeans")
+    value = F.when(is_parameter, small_count(logged_param("k"))).otherwise(logged_metric(F.col("metric")))
+    valued = latest.join(ranges, "run_name").withColumn("value", value)
+    return valued.withColumn("passed", F.expr("(value BETWEEN low AND high) IS TRUE"))
+
+
+def _gate_checks(runs: DataFrame) -> DataFrame:
+    """Per team, one row with a `verdict` for every metric checked, for every absent stage, and for its run count."""
+    verdict = F.when(F.col("passed"), "passed").otherwise("failed").alias("verdict")
+    metrics = _range_checks(runs, "team").withColumnRenamed("run_name", "stage")
+    metrics = metrics.select("team", "stage", "run_id", "metric", "value", "low", "high", verdict)
+    teams = runs.groupBy("team").agg(F.count("*").alias("value"), (F.count("*") >= MIN_RUNS).alias("passed"))
+    counts = teams.select("team", F.lit("total_runs").alias("stage"), "value", F.lit(MIN_RUNS).alias("low"), verdict)
+    expected = teams.select("team", F.explode(F.lit(CHECKED_RUNS)).alias("stage"), F.lit("absent").alias("verdict"))
+    absent = expected.join(metrics, ["team", "stage"], "anti")
+    return metrics.unionByName(counts, allowMissingColumns=True).unionByName(absent, allowMissingColumns=True)
+
+
+def _require_releasable(team: str, checks: DataFrame, findings: DataFrame) -> None:
+    if checks.isEmpty():
+        raise VerificationError(f"Team {team} has no runs.")
+    reasons = [
+        f"{row.stage} is absent"
+        if row.verdict == "absent"
+        else f"{row.stage} has {row.metric or 'a count of'} {row.value}, not {row.low} to {row.high or math.inf}"
+        for row in findings.collect()
+    ]
+    if reasons:
+        raise VerificationError(f"Team {team} may not release: {'; '.join(sorted(reasons))}.")
+
+
 def logged_elbow_curves(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Rebuild each sweep's elbow curve from the metrics that it logged, one row per run and k."""
     sweeps = _runs(spark, data_dir, models_dir).where(F.col("run_name").isin("geo_elbow", "temporal_elbow"))

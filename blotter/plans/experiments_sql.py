@@ -69,6 +69,24 @@ SELECT experiment, run_name, metric, run_id,
        sum((NOT passed)::INT) OVER (PARTITION BY experiment)::INT AS n_failed
 FROM latest JOIN ranges USING (run_name)"""
 
+RELEASE_GATE = f"""
+WITH runs AS (SELECT * REPLACE (regexp_replace(experiment, '_[^_]*$', '') AS experiment) FROM experiment_runs),
+checks AS ({REPRODUCIBILITY_CHECK.replace("FROM experiment_runs", "FROM runs")}),
+found AS (
+    SELECT experiment AS team, run_name AS stage, run_id, count(*) FILTER (NOT passed) AS n FROM checks GROUP BY ALL),
+teams AS (
+    SELECT experiment AS team, count(*) AS n_runs,
+           unnest(['geo_kmeans', 'geo_dbscan', 'temporal_kmeans', 'pca', 'total_runs']) AS stage
+    FROM runs GROUP BY experiment),
+stages AS (
+    SELECT *, if(stage = 'total_runs', (n_runs < 6)::INT, coalesce(n, 1))::INT AS n_failed
+    FROM teams LEFT JOIN found USING (team, stage))
+SELECT team, stage, run_id,
+       CASE WHEN n IS NULL AND stage <> 'total_runs' THEN 'absent'
+            WHEN n_failed = 0 THEN 'passed' ELSE 'failed' END AS verdict,
+       n_failed, sum(n_failed) OVER (PARTITION BY team)::INT AS team_failures, team_failures = 0 AS releasable
+FROM stages"""
+
 LOGGED_ELBOW_CURVES = rf"""
 WITH points AS (
     SELECT *, unnest(list_distinct([regexp_extract(x.name, '_k([1-9]\d{{0,3}})$', 1) FOR x IN metrics])) AS digits

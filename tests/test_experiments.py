@@ -55,3 +55,35 @@ def test_a_strict_release_check_fails_with_its_count(spark, tiny_dir, tmp_path):
     data_dir = write_tables(tiny_dir, tmp_path, experiment_runs=[run("a", silhouette=0.3)])
     with pytest.raises(VerificationError, match="1 of 2"):
         experiments.reproducibility_check(spark, data_dir, strict=True)
+
+
+def whole_training() -> list[dict]:
+    """Six runs whose metrics all lie exactly on an end of their accepted range."""
+    two_clusters = {"params": [{"name": "params.k", "value": "2"}]}
+    return [
+        run("k", "geo_kmeans", silhouette=0.35, davies_bouldin=1.2) | two_clusters,
+        run("d", "geo_dbscan", noise_fraction=0.10, n_clusters=2),
+        run("t", silhouette=0.45) | two_clusters | {"experiment": "night_other"},
+        run("p", "pca", cumulative_variance=0.20),
+        run("newer", "pca", days=1) | {"status": "FAILED"},
+        run("tied", "pca"),
+    ]
+
+
+def test_the_gate_releases_a_whole_training(spark, tiny_dir, tmp_path):
+    data_dir = write_tables(tiny_dir, tmp_path, experiment_runs=whole_training())
+    rows = experiments.release_gate(spark, data_dir, team="night").orderBy("stage").collect()
+    assert [row[2:] for row in rows] == [(run_id, "passed", 0, 0, True) for run_id in (*"dkpt", None)]
+    with pytest.raises(VerificationError, match="no runs"):
+        experiments.release_gate(spark, data_dir, team="day")
+
+
+def test_the_gate_fails_and_reports_absent_stages_bad_values_and_too_few_runs(spark, tiny_dir, tmp_path):
+    runs = [*whole_training()[1:4], run("q", "pca", days=1, cumulative_variance=0.81)]
+    data_dir = write_tables(tiny_dir, tmp_path, experiment_runs=runs)
+    reasons = "geo_kmeans is absent; pca has cumulative_variance 0.81, not 0.2 to 0.8"
+    with pytest.raises(VerificationError, match=reasons):
+        experiments.release_gate(spark, data_dir, tmp_path, team="night")
+    findings = spark.read.json(str(tmp_path / "release_gate")).select("stage", "verdict", "value", "low")
+    expected = [("geo_kmeans", "absent", None, None), ("pca", "failed", 0.81, 0.2), ("total_runs", "failed", 4, 6)]
+    assert sorted(findings.collect()) == expected
