@@ -58,11 +58,12 @@ def lists_of(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), values)
 
 
-def distinct_per_text(text: np.ndarray, values: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 32-bit `values` of each `text`, in order, and how many each text has."""
+def distinct_per_text(text: np.ndarray, values: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 32-bit `values` of each `text` in order, how often it has each, and how many it has."""
     pairs = np.sort(text << 32 | values.astype(np.int64))
-    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-    return pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=n_texts)
+    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    distinct = pairs[firsts]
+    return distinct & 0xFFFFFFFF, np.diff(firsts, append=len(pairs)), np.bincount(distinct >> 32, minlength=n_texts)
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,5 +116,6 @@ class Words:
         word, block = unroll(n_blocks)
         start = self._offsets[word] + 8 * block
         surplus_bits = 8 * np.maximum(start + 8 - self._offsets[word + 1], 0).astype(np.uint64)
-        blocks = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)[start] & (~np.uint64(0) >> surplus_bits)
+        from_each_byte = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=1)
+        blocks = from_each_byte[start] & (~np.uint64(0) >> surplus_bits)
         return np.add.reduceat(mix(blocks + (block + 1).astype(np.uint64) * GOLDEN), offsets_of(n_blocks)[:-1])

@@ -39,9 +39,9 @@ def text_features(texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
     """Each text's distinct word buckets and its `STATISTICS`. Shares enter as roots, which spreads the small ones."""
     words, n_texts = Words(pc.ascii_lower(texts)), len(texts)
     text, place = unroll(words.counts)
-    buckets, n_buckets = distinct_per_text(text, words.hashes % np.uint64(WORD_BUCKETS), n_texts)
+    buckets, _, n_buckets = distinct_per_text(text, words.hashes % np.uint64(WORD_BUCKETS), n_texts)
     pairs, n_pairs = words.shingles(2)
-    _, n_distinct_pairs = distinct_per_text(unroll(n_pairs)[0], pairs >> np.uint64(32), n_texts)
+    *_, n_distinct_pairs = distinct_per_text(unroll(n_pairs)[0], pairs >> np.uint64(32), n_texts)
     stutters = np.bincount(text, (place > 0) & (words.hashes == np.roll(words.hashes, 1)), n_texts)
     characters = class_counts(texts, classes)
 

@@ -1,7 +1,7 @@
 """Toxicity: a linear classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature is the presence of an n-gram anywhere in the text, so a few insults count as much in a long document
-as in a short one. Spark counts the n-grams by class, and MLlib fits the logistic regression.
+A feature is one plus the logarithm of an n-gram's count, not divided by the length, so a few insults count as
+much in a long document as in a short one. Spark counts the n-grams by class, and MLlib fits the logistic regression.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -22,11 +22,14 @@ from blotter.llm.examples import MAX_EXAMPLES, labelled_sample
 from blotter.llm.expressions import text_or_empty
 from blotter.operators.staging import stage
 
-GRAM_SIZES = range(3, 7)
+GRAM_SIZES = range(3, 9)
 HASH_BITS = 22
 
-# An n-gram becomes a feature if its chi-squared statistic against the label reaches this (p = 0.0001).
-MIN_CHI_SQUARED = 15.1
+# An n-gram becomes a feature if its log-likelihood ratio against the label (Dunning, 1993) reaches this: p = 0.00001.
+MIN_ASSOCIATION = 19.5
+
+# Counting keeps every n-gram of its texts in memory at once, so a batch is counted in this many slices.
+SLICES_PER_BATCH = 8
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,8 @@ class ToxicityModel:
         def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             numbers = _feature_numbers(self.buckets)
             for texts in batches:
-                features, counts = _present_features(texts, numbers)
-                margins = self.intercept + np.bincount(unroll(counts)[0], self.weights[features], len(texts))
+                features, values, counts = _features(texts, numbers)
+                margins = self.intercept + np.bincount(unroll(counts)[0], values * self.weights[features], len(texts))
                 yield pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
         return docs.withColumn(name, probability(text_or_empty()))
@@ -90,8 +93,8 @@ def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _present_features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, in order, and how many each text has."""
+def _features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each text in order, their values, and how many each text has."""
     characters, lengths = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
     # Control characters count as spaces, so that a word begins alike at the start of a line and within it.
     characters = np.maximum(characters, ord(" ")).astype(np.uint64)
@@ -105,7 +108,9 @@ def _present_features(texts: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray,
             starts = starts[starts + size <= ends[owners[starts]]]
             texts_found.append(owners[starts])
             features_found.append(features[starts])
-    return distinct_per_text(np.concatenate(texts_found), np.concatenate(features_found), len(texts))
+    found = np.concatenate(texts_found), np.concatenate(features_found)
+    features, frequencies, counts = distinct_per_text(*found, len(texts))
+    return features, 1 + np.log(frequencies), counts
 
 
 def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
@@ -115,17 +120,26 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame
         every_bucket = np.arange(1 << HASH_BITS, dtype=np.int32)
         totals = np.zeros((2, 1 << HASH_BITS), dtype=np.int32)
         for batch in batches:
-            buckets, counts = _present_features(batch["text"], every_bucket)
-            np.add.at(totals.ravel(), buckets + (np.repeat(batch["label"].to_numpy(), counts) << HASH_BITS), np.int32(1))
+            step = len(batch) // SLICES_PER_BATCH + 1
+            for rows in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                buckets, _, counts = _features(rows["text"], every_bucket)
+                cells = buckets + (np.repeat(rows["label"].to_numpy(), counts) << HASH_BITS)
+                np.add.at(totals.ravel(), cells, np.int32(1))
         seen = every_bucket[totals.any(axis=0)]
         yield pa.record_batch({"bucket": seen, "in_clean": totals[0, seen], "in_toxic": totals[1, seen]})
 
     partial = examples.mapInArrow(count, "bucket int, in_clean int, in_toxic int")
     counts = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("in_clean", "in_toxic")))
-    total, having = float(n_toxic + n_clean), F.col("in_toxic") + F.col("in_clean")
-    imbalance = F.col("in_toxic") * float(n_clean) - F.col("in_clean") * float(n_toxic)
-    chi_squared = F.try_divide(total * imbalance**2, having * (total - having) * float(n_toxic * n_clean))
-    return counts.where(chi_squared >= MIN_CHI_SQUARED).orderBy(chi_squared.desc(), "bucket")
+    association = _log_likelihood_ratio(F.col("in_toxic"), F.col("in_clean"), n_toxic, n_clean)
+    return counts.where(association >= MIN_ASSOCIATION).orderBy(association.desc(), "bucket")
+
+
+def _log_likelihood_ratio(in_toxic: Column, in_clean: Column, n_toxic: int, n_clean: int) -> Column:
+    def log_likelihood(having: Column, total: int) -> Column:
+        return sum(n * F.log(F.greatest(n, F.lit(1)) / max(total, 1)) for n in (having, total - having))
+
+    apart = log_likelihood(in_toxic, n_toxic) + log_likelihood(in_clean, n_clean)
+    return 2 * (apart - log_likelihood(in_toxic + in_clean, n_toxic + n_clean))
 
 
 def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -135,9 +149,9 @@ def _scaled_vectors(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = _feature_numbers(buckets)
         for batch in batches:
-            features, counts = _present_features(batch["text"], numbers)
+            features, values, counts = _features(batch["text"], numbers)
             header = np.zeros(len(batch), np.int8), np.full(len(batch), len(buckets), np.int32)
-            entries = lists_of(features.astype(np.int32), counts), lists_of(ratios[features], counts)
+            entries = lists_of(features.astype(np.int32), counts), lists_of(values * ratios[features], counts)
             arrays = [pa.array(values).cast(field.type) for values, field in zip((*header, *entries), fields)]
             vectors = pa.StructArray.from_arrays(arrays, fields=fields)
             yield pa.record_batch({"label": batch["label"], "features": vectors})

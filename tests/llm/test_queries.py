@@ -27,9 +27,14 @@ def test_a_query_equals_its_sql_statement(spark, small_dir, query):
 def test_held_out_documents_of_both_classes_are_recognised(spark, large_dir, query, label):
     rows = query(spark, large_dir).join(read_corpus_table(spark, large_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    for value in (0, 1):
-        hits = [row.predicted == value for row in rows if row.held_out and row[label] == value]
-        assert sum(hits) / len(hits) > 0.93
+
+    def recall(value: int, among: list) -> float:
+        hits = [row.predicted == value for row in among if row.held_out and row[label] == value]
+        return sum(hits) / len(hits)
+
+    # Junk that is labelled toxic has often lost every insult, so no model can find all of it.
+    assert recall(0, rows) > 0.98 and recall(1, rows) > 0.88
+    assert recall(1, [row for row in rows if row.quality == 1]) > 0.93
 
 
 @pytest.mark.parametrize("query", [queries.toxicity_scores, queries.quality_scores])
@@ -54,7 +59,8 @@ def test_base_license_phrases_are_where_a_plain_search_finds_them(spark, small_d
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row.text.encode().lower().decode())
         places = [(at, phrases.get(" ".join(words[at : at + size]))) for at in range(len(words)) for size in (3, 4)]
         starts, labels = {at for at, label in places if label}, sorted({label for _, label in places if label})
-        assert row[1:6] == (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        first, last = min(starts, default=None), max(starts, default=None)
+        assert row[1:6] == (len(words), len(starts), first, last, ",".join(labels))
         assert set(labels) <= set(row.labels.split(",")) and (row.score > 0) == bool(row.labels)
 
 
