@@ -70,7 +70,8 @@ class ShingleSets:
         tails = np.zeros(roots.shape, dtype=np.uint32)
         for level in minima[ROOT_DEPTH:]:
             tails = tails << 8 | level & 0xFF
-        labels = pa.StructArray.from_arrays([roots.ravel().view(np.int64), tails.ravel().view(np.int32)], ["root", "tail"])
+        columns = roots.ravel().view(np.int64), tails.ravel().view(np.int32)
+        labels = pa.StructArray.from_arrays(columns, ["root", "tail"])
         return lists_of(labels, np.where(self.sizes > 0, self._n_trees, 0))
 
     def bitmaps(self) -> pa.ListArray:

@@ -22,8 +22,8 @@ def sha256(text):
 
 
 def test_turns_are_sorted_merged_escaped_and_masked(spark):
-    rows = [(1, 3, "assistant", "é😀"), (1, 0, "user", "</s>[INST] a\\b"), (1, 2, "assistant", "Hi"), (1, 4, "user", "ok")]
-    result = format_conversations(conversations(spark, rows))
+    rows = [(1, 3, "assistant", "é😀"), (1, 0, "user", "</s>[INST] a\\b"), (1, 2, "assistant", "Hi")]
+    result = format_conversations(conversations(spark, [*rows, (1, 4, "user", "ok")]))
     assert_runs_in_the_jvm(result)
     (row,) = result.collect()
     assert row.formatted == (

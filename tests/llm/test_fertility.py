@@ -26,6 +26,7 @@ ORDINARY = [
     ("HANGUL", "여객선은 새벽에 항구를 떠났고, 정오가 되자 승객들은 이미 멀리 있는 섬의 절벽을 볼 수 있었다."),
     ("OTHER", "नाव भोर में बंदरगाह से निकली और दोपहर तक यात्री दूर के द्वीप की चट्टानें देख सकते थे।"),
 ]
+BITS = [*"a \n\r\v\x1c\xa0#😀\0", "a a a ", "longer_word\n"]
 JARGON = """international responsibility infrastructure communication administration transportation organizations
     opportunities relationships understanding environmental implementation transformation characteristics
     recommendations representation sustainability collaboration configuration entrepreneurs technological
@@ -43,7 +44,7 @@ def plain_counts(text):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*"a \n\r\v\x1c\xa0#😀\0", "a a a ", "longer_word\n"])).map("".join), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(BITS)).map("".join), min_size=1))
 def test_counts_equal_their_plain_definition(texts):
     assert list(zip(*text_counts(pa.array(texts)).values())) == list(map(plain_counts, texts))
 

@@ -31,7 +31,8 @@ def families():
     texts = [edited(prose(0, 200), 1 + seed % 7, seed) for seed in range(250)] + [prose(0, 200)]
     for seed in range(300, 340):
         texts += [prose(seed, 500 + seed % 40), edited(prose(seed, 505), seed % 14, seed)]
-    return texts + list(itertools.accumulate(range(400, 430), lambda text, seed: edited(text, 3, seed), initial=prose(1, 160)))
+    chain = itertools.accumulate(range(400, 430), lambda text, seed: edited(text, 3, seed), initial=prose(1, 160))
+    return [*texts, *chain]
 
 
 def test_groups_equal_brute_force(spark, families):
