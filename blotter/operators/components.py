@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     target, until all components are stars. Links are dealt by their larger end, so the centre of a huge
     star never gathers its links in one task.
     """
-    links = edges.toDF("node", "component").mapInArrow(_contract, LINKS)
+    # Sorted links give a retried task the same batches, and so the same output, whatever order they arrive in.
+    links = edges.toDF("node", "component").sortWithinPartitions("node", "component").mapInArrow(_contract, LINKS)
     while True:
         links = stage(links.repartition("node").mapInArrow(_contract, LINKS))
         if _are_stars(links):
