@@ -13,6 +13,8 @@ from blotter.llm.expressions import (
     document_key,
     merged_spans,
     term_count,
+    term_positions,
+    terms_from,
     terms_of,
     text_or_empty,
     total_length,
@@ -99,13 +101,9 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, widths: list[int], longes
     bloom_filter = shingles.groupBy(block).agg(F.bit_or(bits).alias("set_bits"))
 
     position, width = F.col("position"), F.col("width")
-    rolling = (
-        _keyed(docs)
-        .select(*DOCUMENT_KEY, terms_of(text_or_empty()).alias("words"))
-        .withColumn("width", F.explode(F.lit(widths)))
-        .withColumn("position", F.explode(F.when(F.size("words") >= width, F.expr("sequence(0, size(words) - width)"))))
-        .withColumn("shingle", F.xxhash64(F.slice("words", position + 1, width)))
-    )
+    rolling = term_positions(docs, reach=longest).withColumn("width", F.explode(F.lit(widths)))
+    rolling = rolling.where("position + width <= n_words")
+    rolling = rolling.withColumn("shingle", F.xxhash64(terms_from(position, width)))
     passed = rolling.select("*", block).join(F.broadcast(bloom_filter), "block")
     passed = passed.where(F.col("set_bits").bitwiseAND(bits) == bits)
     context_start = F.greatest(position + width - longest, F.lit(0))
@@ -113,9 +111,9 @@ def _occurrences(docs: DataFrame, shingles: DataFrame, widths: list[int], longes
         *DOCUMENT_KEY,
         "shingle",
         "position",
-        F.size("words").alias("n_words"),
+        "n_words",
         context_start.alias("context_start"),
-        F.slice("words", context_start + 1, position + longest - context_start).alias("context"),
+        terms_from(context_start, position + longest - context_start).alias("context"),
     )
 
 

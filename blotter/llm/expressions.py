@@ -3,13 +3,17 @@
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Java tests a class of single characters against a bitmap, which is several times faster than a list of ranges.
+WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 # Every ASCII character but letters and digits separates two terms.
-TERM_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+TERM_SEPARATORS = f"[{''.join(rf'\x{code:02X}' for code in range(128) if not chr(code).isalnum())}]+"
+
+# Long texts are cut into blocks of this many terms before each of their positions becomes a row.
+TERMS_PER_BLOCK = 256
 
 DOCUMENT_KEY = ["doc_key", "text_key"]
 
@@ -27,11 +31,11 @@ def words_of(text: Column) -> Column:
 def terms_of(text: Column) -> Column:
     """The words with ASCII punctuation as a further separator and A to Z lower-cased, for matching passages."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, f"[{TERM_SEPARATORS}]+"), "")
+    return F.array_remove(F.split(lowered, TERM_SEPARATORS), "")
 
 
 def term_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(f"[^{TERM_SEPARATORS}]+")).cast("long")
+    return F.size(F.array_remove(F.split(text, TERM_SEPARATORS), "")).cast("long")
 
 
 def id_or_stand_in() -> Column:
@@ -45,6 +49,31 @@ def document_key() -> dict[str, Column]:
     return dict(zip(DOCUMENT_KEY, [id_or_stand_in(), F.hash(text_or_empty())]))
 
 
+def term_positions(docs: DataFrame, reach: int) -> DataFrame:
+    """One row per term of each document: its key, `n_words`, and the term's `position` from 0.
+
+    `terms_from` gives such a row the terms up to `reach` places before and after it. The rows refer to a block of the
+    text and not to all of it, so the cost stays linear even where Spark copies them instead of fusing the steps.
+    """
+    keys = [key.alias(name) for name, key in document_key().items()]
+    terms = docs.select(*keys, terms_of(text_or_empty()).alias("terms")).withColumn("n_words", F.size("terms"))
+
+    def block_at(first: Column) -> Column:
+        start = F.greatest(first - reach, F.lit(0))
+        nearby = F.slice("terms", start + 1, TERMS_PER_BLOCK + 2 * reach)
+        return F.struct(first.alias("first"), start.alias("nearby_start"), nearby.alias("nearby"))
+
+    firsts = F.when(F.col("n_words") > 0, F.sequence(F.lit(0), F.col("n_words") - 1, F.lit(TERMS_PER_BLOCK)))
+    blocks = terms.select(*DOCUMENT_KEY, "n_words", F.inline(F.transform(firsts, block_at)))
+    last = F.least(F.col("first") + TERMS_PER_BLOCK, F.col("n_words")) - 1
+    return blocks.withColumn("position", F.explode(F.sequence("first", last))).drop("first")
+
+
+def terms_from(start: Column, length: Column | int) -> Column:
+    """For a row of `term_positions`, `length` terms from position `start` on, or as many as the text still has."""
+    return F.slice("nearby", start - F.col("nearby_start") + 1, length)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often a lambda in the body refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

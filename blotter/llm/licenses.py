@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import InputError, TooLargeError
-from blotter.llm.expressions import DOCUMENT_KEY, document_key, let, term_count, terms_of, text_or_empty
+from blotter.llm.expressions import (
+    DOCUMENT_KEY,
+    document_key,
+    let,
+    term_count,
+    term_positions,
+    terms_from,
+    terms_of,
+    text_or_empty,
+)
 from blotter.llm.license_templates import TEMPLATES, Template
 
 GRAM_WORDS = 3
@@ -40,14 +49,12 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     return sizes.join(found, DOCUMENT_KEY, "left").select("doc_id", "n_words", matches)
 
 
-def _positions(words: Column) -> Column:
-    """Where grams start, from 0; null if there are too few words."""
-    return F.when(F.size(words) >= GRAM_WORDS, F.sequence(F.lit(0), F.size(words) - GRAM_WORDS))
-
-
 def _grams(text: Column) -> Column:
+    """All grams of a short text, in order; null if it has too few words."""
+
     def all_grams(words: Column) -> Column:
-        return F.transform(_positions(words), lambda position: F.slice(words, position + 1, GRAM_WORDS))
+        starts = F.when(F.size(words) >= GRAM_WORDS, F.sequence(F.lit(1), F.size(words) - GRAM_WORDS + 1))
+        return F.transform(starts, lambda start: F.slice(words, start, GRAM_WORDS))
 
     return let(terms_of(text), all_grams)
 
@@ -77,9 +84,7 @@ def _catalogue(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
 def _votes(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per document, template and diagonal, the template `offsets` of the grams that lie on it."""
     places = catalogue.select("template", F.posexplode("grams").alias("offset", "expected"))
-    rolling = docs.select(*DOCUMENT_KEY, terms_of(text_or_empty()).alias("words"))
-    rolling = rolling.withColumn("position", F.explode(_positions(F.col("words"))))
-    gram = F.slice("words", F.col("position") + 1, GRAM_WORDS)
+    rolling, gram = term_positions(docs, reach=GRAM_WORDS), terms_from(F.col("position"), GRAM_WORDS)
     hits = rolling.join(F.broadcast(places), F.xxhash64(gram) == F.xxhash64("expected"))
     # Equal hashes propose a hit, but only equal words vote.
     votes = F.collect_set(F.when(gram == F.col("expected"), F.col("offset"))).alias("offsets")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from blotter.llm import decontamination
+from blotter.llm import decontamination, expressions
 from blotter.llm.decontamination import drop_contaminated, find_contamination
 from blotter.llm.tables import SCHEMAS
 from blotter.operators.bounded import frame_of
@@ -35,6 +35,7 @@ def brute_force(text, items, window, shingle, percent):
 @pytest.mark.parametrize(("shingle", "percent", "filter_blocks"), [(5, 100, 1 << 20), (2, 70, 1 << 20), (3, 100, 1)])
 def test_matches_equal_brute_force_on_a_tiny_alphabet(spark, monkeypatch, shingle, percent, filter_blocks):
     monkeypatch.setattr(decontamination, "FILTER_BLOCKS", filter_blocks)
+    monkeypatch.setattr(expressions, "TERMS_PER_BLOCK", 7)
     draw = random.Random(0)
     items = [(number, " ".join(draw.choices("abc", k=size))) for number, size in zip((2, 9, 10, 11), (4, 7, 8, 30))]
     texts = [" ".join(draw.choices("abc", k=draw.randrange(120))) for _ in range(60)] + [text for _, text in items]
@@ -54,8 +55,8 @@ def test_ten_words_match_across_case_and_punctuation_but_nine_do_not(spark):
 def test_odd_rows_and_odd_items(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "stage", lambda df: assert_runs_in_the_jvm(df) or stage(df))
     tail = " ".join(prose(1, 150_000).split()[-12:])
-    items = benchmark(spark, (1, tail), (1, tail), (None, prose(2, 10)), (3, prose(3, 11)), (4, prose(4, 10)), (5, None))
-    docs, items = odd_documents(spark), with_clashing_columns(items.union(benchmark(spark, (6, "?!"))))
+    items = benchmark(spark, (1, tail), (1, tail), (None, prose(2, 10)), (3, prose(3, 11)), (4, prose(4, 10)))
+    docs, items = odd_documents(spark), with_clashing_columns(items.union(benchmark(spark, (5, None), (6, "?!"))))
     found = find_contamination(docs, items)
     assert_runs_in_the_jvm(found)
     rows = [tuple(row) for row in found.drop("spans").orderBy("doc_id", "n_hit").collect()]

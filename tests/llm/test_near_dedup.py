@@ -58,7 +58,8 @@ def test_a_crowded_region_is_descended_and_a_sparse_one_is_not():
 
 
 def test_the_threshold_is_inclusive_and_short_texts_are_one_shingle(spark):
-    texts = ["a b c d e f g h i", "A  b c d e f g h", "k l m n o p q r", "k l m n o p q", "x y", "X\ny", "y x", "É", "é"]
+    texts = ["a b c d e f g h i", "A  b c d e f g h", "k l m n o p q r", "k l m n o p q"]
+    texts += ["x y", "X\ny", "y x", "É", "é"]
     groups = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id").collect()
     assert [row.component_id for row in groups] == [0, 0, 2, 3, 4, 4, 6, 7, 8]
     assert [row.n_shingles for row in groups] == [5, 4, 4, 3, 1, 1, 1, 1, 1]
