@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import class_counts, limit_batches
 from blotter.llm.expressions import text_or_empty
-from blotter.llm.piece_model import Kind, PieceModel, vocabulary_path
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, vocabulary_path
 from blotter.llm.text_counts import COUNTS_SCHEMA, text_counts
 from blotter.operators.staging import with_computed
 
@@ -117,7 +117,7 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 def _measure(tokenizer_dir: str | None, scripts: list[str]):
     """The function from a column of texts to their counts and fertility."""
     model = PieceModel.parse(vocabulary_path(PIECE_MODEL, tokenizer_dir).read_bytes())
-    piece_encoder, script_numbers = model.original(), _script_numbers(scripts)
+    content, by_word, script_numbers = model.content, model.keeps_words_apart, _script_numbers(scripts)
     rank_lines = vocabulary_path(BYTE_PAIR_RANKS, tokenizer_dir).read_bytes()
     # Line ends and tabs have no pieces either, but say nothing about quality.
     layout_bytes = {f"<0x{byte:02X}>" for byte in b"\t\n\r"}
@@ -127,6 +127,7 @@ def _measure(tokenizer_dir: str | None, scripts: list[str]):
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         byte_pairs = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        piece_encoder = BatchEncoder.original(content, by_word)
         for texts in batches:
             pieces = [ids.values.to_numpy() for ids in piece_encoder.encode(texts)]
             figures = [_fertility(text, ids, byte_pairs) for text, ids in zip(texts.to_pylist(), pieces)]

@@ -1,10 +1,11 @@
 """A SentencePiece model file: its content, and the same model rebuilt in the `tokenizers` library."""
 
 import enum
+import functools
 import os
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -19,6 +20,9 @@ from blotter.errors import InputError
 # The character that stands for a space inside pieces.
 MARKER = "▁"
 
+# A task remembers the ids of this many bytes of words. The frequent ones are among the first that it meets.
+REMEMBERED_BYTES = 6 << 20
+
 
 class Algorithm(enum.IntEnum):
     UNIGRAM, BPE, WORD, CHARACTER = range(1, 5)
@@ -93,9 +97,11 @@ class PieceModel:
         tokenizer.decoder = decoders.Sequence([*unmarked, decoders.Strip(" ", left=int(self.adds_leading_space))])
         return tokenizer
 
-    def original(self) -> "OriginalEncoder":
+    @functools.cached_property
+    def keeps_words_apart(self) -> bool:
+        """Whether a text's ids are just those of its words, because each begins alike and no piece spans two."""
         spans_words = any(re.search(f"[^{MARKER}]{MARKER}", piece.text) for piece in self.pieces)
-        return OriginalEncoder(self.content, self.adds_leading_space and not self.character_map and not spans_words)
+        return self.adds_leading_space and not self.character_map and not spans_words
 
     def _unigram(self) -> models.Unigram:
         # Pieces that no text may spell, such as `<s>` and `<0x41>`, get a score that never wins.
@@ -119,23 +125,33 @@ class PieceModel:
         return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
 
 
-class OriginalEncoder:
-    """The model as the `sentencepiece` library runs it.
+class BatchEncoder:
+    """Encodes the batches of one task with `encode_all`, a function from texts to lists of ids.
 
-    If no piece can span two words, texts with plain spacing are encoded `by_word`, each distinct word of a batch once.
+    With `by_word`, texts with plain spacing are cut into words, and a word is encoded only when it is first met.
     """
 
-    def __init__(self, content: bytes, by_word: bool):
-        self._processor, self._by_word = SentencePieceProcessor(model_proto=content), by_word
+    def __init__(self, encode_all: Callable[[list[str]], list[list[int]]], by_word: bool):
+        self._encode_all, self._by_word = encode_all, by_word
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    @classmethod
+    def original(cls, content: bytes, by_word: bool) -> "BatchEncoder":
+        """The model in `content` as the `sentencepiece` library runs it."""
+        return cls(functools.partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1), by_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        texts = texts.cast(pa.string())
         units = pc.split_pattern(texts, " ", max_splits=0)
         if self._by_word:
             oddly_spaced = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
             units = pc.if_else(oddly_spaced, units, pc.split_pattern(texts, " "))
-        coded = units.flatten().dictionary_encode()
-        known = pa.array(self._processor.encode(coded.dictionary.to_pylist(), num_threads=1), pa.list_(pa.int32()))
-        ids = known.take(coded.indices)
+        coded, n_known = pa.concat_arrays([self._known, units.flatten()]).dictionary_encode(), len(self._known)
+        new_ids = pa.array(self._encode_all(coded.dictionary[n_known:].to_pylist()), self._known_ids.type)
+        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        if coded.dictionary.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = coded.dictionary, all_ids
+        ids = all_ids.take(coded.indices[n_known:])
         return pa.ListArray.from_arrays(ids.offsets.take(units.offsets), ids.values)
 
 

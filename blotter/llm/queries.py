@@ -19,7 +19,7 @@ from blotter.llm.quality_classifier import fit_quality
 from blotter.llm.sketches import Similarity
 from blotter.llm.substring_dedup import remove_repeated_passages
 from blotter.llm.tables import read_corpus_table
-from blotter.llm.tokenization import decode_documents, encode_documents
+from blotter.llm.tokenization import encode_documents
 from blotter.llm.toxicity import fit_toxicity
 from blotter.operators.bounded import as_lookup
 
@@ -57,15 +57,8 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -
 
 def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, whether the original library agrees, and whether they decode to the text."""
-    model = piece_model(tokenizer_dir)
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return decode_documents(encoded, model).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        "parity",
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), piece_model(tokenizer_dir))
+    return encoded.select("doc_id", "ids", F.array_size("ids").cast("long").alias("n_tokens"), "parity", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str, window_words: int = 35) -> DataFrame:

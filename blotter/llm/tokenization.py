@@ -1,42 +1,51 @@
-"""SentencePiece encoding and decoding of documents, run by the `tokenizers` library and checked against the original."""
+"""SentencePiece encoding and decoding, run by the `tokenizers` library and checked against the original."""
 
+import itertools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.batches import limit_batches
-from blotter.llm.piece_model import Kind, PieceModel
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel
 
 THREADS = 2
 
+# The library takes about a kilobyte for each encoded unit, however short, so it gets this many at a time.
+UNITS_PER_CALL = 4096
+
 
 def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS) -> DataFrame:
-    """`docs` with the piece `ids` of each whole `text`, and with `parity`: the `sentencepiece` library agrees.
+    """`docs` with the piece `ids` of each whole `text`, and two checks of them.
+
+    `parity` says that the `sentencepiece` library gives the same ids, and `round_trip` that they decode to the text.
+    Each task encodes its batches in `threads` threads. No start or end id is added.
 
-    Each task encodes its batches in `threads` threads. No start or end id is added. An empty text has no ids; a
-    null text has null ids and parity. Rows are treated one by one, so ids, repeated rows and other columns pass
-    through; only columns named `ids` and `parity` are replaced.
+    An empty text has no ids; for a null text all three are null. Rows are treated one by one, so ids, repeated rows
+    and other columns pass through; only columns of these three names are replaced.
     """
     limit_batches(docs.sparkSession)
-    definition, original = model.rebuild().to_str(), model.original()
+    definition, content, by_word = model.rebuild().to_str(), model.content, model.keeps_words_apart
 
-    @F.arrow_udf("ids array<int>, parity boolean")
+    @F.arrow_udf("ids array<int>, parity boolean, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = _load(definition, threads)
+        tokenizer, original = _load(definition, threads), BatchEncoder.original(content, by_word)
+        rebuilt = BatchEncoder(lambda units: _ids_of(units, tokenizer), by_word)
         for batch in batches:
             texts = batch.fill_null("")
-            encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = pa.array((each.ids for each in encodings), pa.list_(pa.int32()), size=len(texts))
+            ids = rebuilt.encode(texts)
             parity = pa.array([ours.values.equals(its.values) for ours, its in zip(ids, original.encode(texts))])
-            yield pa.StructArray.from_arrays([ids, parity], ["ids", "parity"], mask=batch.is_null())
+            decoded = pa.array([tokenizer.decode(row.values.to_numpy().tolist()) for row in ids], texts.type)
+            yield pa.StructArray.from_arrays([ids, parity, pc.equal(decoded, texts)], names, mask=batch.is_null())
 
+    names = ["ids", "parity", "round_trip"]
     encoded = docs.withColumn("ids", encode(F.make_valid_utf8(F.col("text").cast("string"))))
-    return encoded.withColumns({"parity": F.col("ids.parity"), "ids": F.col("ids.ids")})
+    return encoded.withColumns({name: F.col("ids")[name] for name in names})
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel, name: str = "decoded", threads: int = THREADS) -> DataFrame:
@@ -61,6 +70,10 @@ def decode_documents(encoded: DataFrame, model: PieceModel, name: str = "decoded
     return encoded.withColumn(name, decode(F.col("ids").cast("array<int>")))
 
 
+def _ids_of(units: list[str], tokenizer: Tokenizer) -> list[list[int]]:
+    return [each.ids for some in itertools.batched(units, UNITS_PER_CALL) for each in tokenizer.encode_batch_fast(some)]
+
+
 def _load(definition: str, threads: int) -> Tokenizer:
     # The library sizes its thread pool from the environment on first use; by default it takes every core of the host.
     os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))

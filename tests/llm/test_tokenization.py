@@ -1,5 +1,6 @@
 import random
 import struct
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from blotter.errors import InputError
-from blotter.llm.piece_model import Kind, PieceModel
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel
 from blotter.llm.queries import piece_model
 from blotter.llm.tokenization import decode_documents, encode_documents
 from blotter.operators.bounded import frame_of
@@ -25,7 +26,8 @@ def model():
 
 @pytest.fixture(scope="module")
 def backends(model):
-    return model.rebuild(), model.original(), SentencePieceProcessor(model_proto=model.content)
+    by_word = BatchEncoder.original(model.content, model.keeps_words_apart)
+    return model.rebuild(), by_word, SentencePieceProcessor(model_proto=model.content)
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
@@ -60,8 +62,8 @@ def test_a_unigram_model_written_by_hand(squeezes):
     # The trainer's field 35 turns byte fallback on; the normaliser's field 4 says whether spaces are squeezed.
     content += nested(2, b"\x98\x02\x01") + nested(3, bytes([4 << 3, squeezes]))
     texts = ["".join(draw.choices([*"aabbcc  é", "<s>"], k=draw.randrange(25))) for _ in range(500)]
-    rebuilt = PieceModel.parse(content).rebuild()
-    assert [each.ids for each in rebuilt.encode_batch(texts)] == SentencePieceProcessor(model_proto=content).encode(texts)
+    rebuilt, processor = PieceModel.parse(content).rebuild(), SentencePieceProcessor(model_proto=content)
+    assert [each.ids for each in rebuilt.encode_batch(texts)] == processor.encode(texts)
 
 
 def test_other_files_are_refused(model):
@@ -70,16 +72,17 @@ def test_other_files_are_refused(model):
             PieceModel.parse(content)
 
 
-def test_odd_rows_make_the_round_trip(spark, model):
+def test_odd_rows_make_the_round_trip(spark, model, backends):
     rows = decode_documents(encode_documents(odd_documents(spark), model), model).orderBy("doc_id").collect()
     assert [row.decoded for row in rows] == [row.text for row in rows]
-    assert [row.parity for row in rows] == [True, None, *[True] * 7]
+    assert [row.ids for row in rows[2:]] == backends[2].encode([row.text for row in rows[2:]])
+    assert [row.parity for row in rows] == [row.round_trip for row in rows] == [True, None, *[True] * 7]
     assert (rows[1].ids, rows[2].ids, rows[0].score) == (None, [], "extra")
     assert decode_documents(encode_documents(documents(spark, []), model), model).isEmpty()
 
 
 def test_a_faulty_rebuild_is_reported(spark, model):
-    faulty = PieceModel(**{**vars(model), "adds_leading_space": False})
+    faulty = replace(model, adds_leading_space=False)
     assert by_id(encode_documents(documents(spark, ["the end"]), faulty), "parity") == [False]
 
 
