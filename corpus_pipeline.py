@@ -27,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts that share 80% of their five-word shingles, and one of repeated rows."""
+    """Keep the smallest id of each group of texts linked by 80% of their five-word shingles, and that row once."""
     return drop_near_duplicates(docs)
 
 
@@ -42,9 +42,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, its SentencePiece `ids`, `n_tokens` and `parity`; the last three are null for a null text."""
+    """Per row: `doc_id`, its SentencePiece `ids`, `n_tokens` and two checks; all but the first null for a null text."""
     encoded = encode_documents(docs.select("doc_id", "text"), piece_model())
-    return encoded.select("doc_id", "ids", F.array_size("ids").cast("long").alias("n_tokens"), "parity")
+    return encoded.select("doc_id", "ids", F.array_size("ids").cast("long").alias("n_tokens"), "parity", "round_trip")
 
 
 STAGES = [
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 if __name__ == "__main__":
-    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, pseudonymise and tokenise a corpus.")
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("out_dir", help="the folder in which each stage's table is saved")
     arguments = parser.parse_args()
