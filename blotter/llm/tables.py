@@ -1,6 +1,9 @@
 """The tables of a corpus folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from blotter.sources.tables import require_columns
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -11,5 +14,7 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`<data_dir>/<name>.parquet`, a file or a folder, under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """`<data_dir>/<name>.parquet`, a file or a folder. It needs the columns in `SCHEMAS`, but keeps its own types."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    require_columns(table, StructType.fromDDL(SCHEMAS[name]).names)
+    return table
