@@ -11,7 +11,7 @@ therefore compacts the graph (Minkin et al., 2017), and an edge is repeated exac
 3. Each path is read back from its document by its coordinates, and paths are grouped by a digest of those words.
 
 Every grouping is a count, a minimum or a maximum, so a passage in a third of all documents reaches its reducer as
-one row per task. The three joins with the texts share one shuffle.
+one row per task, and the joins back can be split. The three joins with the texts share one shuffle.
 """
 
 import hashlib
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import Words, chain, limit_batches, offsets_of, over_windows, unroll
 from blotter.llm.expressions import DOCUMENT_KEY, document_key, let, merged_spans, text_or_empty, total_length
+from blotter.operators.groups import in_groups_where
 
 # Long enough to be rare in ordinary text, and short enough to be shared by many consecutive nodes.
 MINIMISER_WORDS = 10
@@ -50,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
     suspects = _with_gathered(texts, stretches, F.struct("start", "n_nodes"), "inner")
     junctions = _differing(_visits(suspects, node_words), "node")
     paths = _paths(_with_gathered(texts, junctions, F.col("start"), "left"), node_words)
-    repeated = paths.join(paths.groupBy("digest").count().where("count > 1"), "digest", "semi")
+    repeated = in_groups_where(paths, "digest", F.count("*") > 1)
 
     marked = _with_gathered(texts, repeated, F.struct("start", "end"), "left")
     marked = marked.withColumn("removed", merged_spans(F.col("gathered")))
@@ -60,19 +61,18 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50) -> DataFra
 
 def _differing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` occurs with more than one `context`."""
-    contexts = rows.groupBy(key).agg((F.min("context") != F.max("context")).alias("differs"))
-    return rows.join(contexts.where("differs"), key, "semi")
+    return in_groups_where(rows, key, F.min("context") != F.max("context"))
 
 
 def _with_gathered(texts: DataFrame, places: DataFrame, place: Column, how: str) -> DataFrame:
-    """The texts with their key and, `gathered` in order, their distinct places, of which each has one per word at most."""
+    """The texts with their key and their distinct places `gathered` in order: one per word at most."""
     gathered = places.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(place)).alias("gathered"))
     keyed = texts.withColumns(document_key()).join(gathered, DOCUMENT_KEY, how)
     return keyed.withColumn("gathered", F.coalesce("gathered", F.array()))
 
 
 class _Nodes:
-    """Every visit of a node in a batch: its `text` and `start`, its `hashes`, and its `contexts` of a word each side."""
+    """Every visit of a node in a batch: `text`, `start`, `hashes`, and `contexts` with a word more on each side."""
 
     def __init__(self, texts: pa.Array, node_words: int):
         words = Words(texts)
@@ -143,9 +143,9 @@ def _paths(docs: DataFrame, node_words: int) -> DataFrame:
         for text, (n_words, junctions) in enumerate(zip(words.counts.tolist(), batch["gathered"].to_pylist())):
             cuts = sorted({0, *junctions, max(n_words - node_words, 0)})
             paths += [(text, first, last + node_words) for first, last in zip(cuts, cuts[1:])]
-        digests = pa.array([hashlib.blake2b(words.passage(*path), digest_size=16).digest() for path in paths], pa.binary())
+        digests = [hashlib.blake2b(words.passage(*path), digest_size=16).digest() for path in paths]
         owners, starts, ends = np.array(paths, dtype=np.int32).reshape(-1, 3).T
-        return owners, {"start": starts, "end": ends, "digest": digests}
+        return owners, {"start": starts, "end": ends, "digest": pa.array(digests, pa.binary())}
 
     return _in_batches(docs, rows_of, "start int, end int, digest binary")
 
