@@ -24,6 +24,7 @@ from blotter.llm.expressions import id_or_stand_in, text_or_empty
 from blotter.llm.sketches import TAIL_DEPTH, Bitmaps, ShingleSets, Similarity, pairs_within
 from blotter.operators.bounded import as_lookup
 from blotter.operators.components import connected_components, with_component
+from blotter.operators.groups import in_groups_where, splittable
 from blotter.operators.staging import stage
 
 # A branch is descended until it has at most this many documents, which are then all candidates of each other.
@@ -65,7 +66,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select("doc_id", id_or_stand_in().alias("id"), text_or_empty().alias("text"))
     prints = stage(_fingerprints(texts, similarity))
     worded = prints.where("n_shingles > 0")
-    copies = worded.join(worded.groupBy("digest").agg(F.min("id").alias("original")), "digest")
+    copies = worded.join(splittable(worded.groupBy("digest").agg(F.min("id").alias("original")), "digest"), "digest")
     forest = stage(_shared_regions(worded))
     members = stage(_members(texts, forest, similarity))
 
@@ -93,7 +94,7 @@ def _shared_regions(prints: DataFrame) -> DataFrame:
     """The (`id`, `root`, `tail`) of every distinct text in every tree where it is not alone under its root."""
     originals = prints.groupBy("digest").agg(F.min("id").alias("id"), F.first("labels").alias("labels"))
     planted = originals.select("id", F.inline("labels"))
-    return planted.join(planted.groupBy("root").count().where("count > 1"), "root", "semi")
+    return in_groups_where(planted, "root", F.count("*") > 1)
 
 
 def _members(texts: DataFrame, forest: DataFrame, similarity: Similarity) -> DataFrame:
@@ -181,7 +182,7 @@ def _tiled(placed: DataFrame, members: DataFrame) -> DataFrame:
     is_outsider = F.col("group") != F.col("main_group")
     across = F.when(is_outsider, tiles("n_columns", lambda each: F.array(row, each))).otherwise(F.array())
     down = tiles("n_rows", lambda each: F.array(each, column))
-    tiled = placed.join(regions, "root").join(members.drop("text"), "id")
+    tiled = placed.join(splittable(regions, "root"), "root").join(members.drop("text"), "id")
     tiled = tiled.withColumn("tile", F.explode(F.array_union(across, down)))
     as_outsider = F.when(is_outsider & (F.col("tile")[0] == row), OUTSIDER).otherwise(0)
     return tiled.withColumn("sides", as_outsider + F.when(F.col("tile")[1] == column, MEMBER).otherwise(0))
@@ -196,6 +197,7 @@ def _confirmed(pairs: DataFrame, members: DataFrame, similarity: Similarity) ->
         texts = zip(firsts.to_pylist(), seconds.to_pylist())
         return pa.array([similarity.links(shingle_set(first), shingle_set(second)) for first, second in texts])
 
-    texts = members.select("id", "text")
-    both = pairs.distinct().join(texts.toDF("first", "first_text"), "first").join(texts.toDF("second", "text"), "second")
-    return both.where(are_linked("first_text", "text")).select(*pairs.columns)
+    both = pairs.distinct()
+    for end in ("first", "second"):
+        both = both.join(members.select("id", "text").toDF(end, f"{end}_text"), end)
+    return both.where(are_linked("first_text", "second_text")).select(*pairs.columns)
