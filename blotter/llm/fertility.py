@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import class_counts, limit_batches
 from blotter.llm.expressions import text_or_empty
-from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, vocabulary_path
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, original_encoder, vocabulary_path
 from blotter.llm.text_counts import COUNTS_SCHEMA, text_counts
 from blotter.operators.staging import with_computed
 
@@ -127,9 +127,9 @@ def _measure(tokenizer_dir: str | None, scripts: list[str]):
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
         byte_pairs = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        piece_encoder = BatchEncoder.original(content, by_word)
+        piece_encoder = BatchEncoder(original_encoder(content), by_word=by_word)
         for texts in batches:
-            pieces = [ids.values.to_numpy() for ids in piece_encoder.encode(texts)]
+            pieces = [ids.values.to_numpy() for ids in piece_encoder.encode(texts)[0]]
             figures = [_fertility(text, ids, byte_pairs) for text, ids in zip(texts.to_pylist(), pieces)]
             n_tokens, chars_per_token, entropy = zip(*figures)
             letters = class_counts(texts, script_numbers)[:, : len(scripts)]

@@ -23,6 +23,8 @@ MARKER = "▁"
 # A task remembers the ids of this many bytes of words. The frequent ones are among the first that it meets.
 REMEMBERED_BYTES = 6 << 20
 
+Encoder = Callable[[list[str]], list[list[int]]]
+
 
 class Algorithm(enum.IntEnum):
     UNIGRAM, BPE, WORD, CHARACTER = range(1, 5)
@@ -103,6 +105,13 @@ class PieceModel:
         spans_words = any(re.search(f"[^{MARKER}]{MARKER}", piece.text) for piece in self.pieces)
         return self.adds_leading_space and not self.character_map and not spans_words
 
+    def spellings(self) -> pa.Array:
+        """The bytes for which each id stands."""
+        return pa.array(
+            bytes.fromhex(text[3:5]) if kind == Kind.BYTE else text.replace(MARKER, " ").encode()
+            for text, _, kind in self.pieces
+        )
+
     def _unigram(self) -> models.Unigram:
         # Pieces that no text may spell, such as `<s>` and `<0x41>`, get a score that never wins.
         spelled = Kind.NORMAL, Kind.USER_DEFINED
@@ -125,34 +134,37 @@ class PieceModel:
         return models.BPE(ids, merges, unk_token=unknown, fuse_unk=True, byte_fallback=self.byte_fallback)
 
 
+def original_encoder(content: bytes) -> Encoder:
+    """The model in `content` as the `sentencepiece` library runs it."""
+    return functools.partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1)
+
+
 class BatchEncoder:
-    """Encodes the batches of one task with `encode_all`, a function from texts to lists of ids.
+    """Encodes the Arrow batches of one task with each of several `encoders`.
 
     With `by_word`, texts with plain spacing are cut into words, and a word is encoded only when it is first met.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list[list[int]]], by_word: bool):
-        self._encode_all, self._by_word = encode_all, by_word
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    @classmethod
-    def original(cls, content: bytes, by_word: bool) -> "BatchEncoder":
-        """The model in `content` as the `sentencepiece` library runs it."""
-        return cls(functools.partial(SentencePieceProcessor(model_proto=content).encode, num_threads=1), by_word)
+    def __init__(self, *encoders: Encoder, by_word: bool):
+        self._encoders, self._by_word = encoders, by_word
+        self._known, self._known_ids = pa.array([], pa.string()), [pa.array([], pa.list_(pa.int32()))] * len(encoders)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> list[pa.ListArray]:
         texts = texts.cast(pa.string())
-        units = pc.split_pattern(texts, " ", max_splits=0)
-        if self._by_word:
-            oddly_spaced = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
-            units = pc.if_else(oddly_spaced, units, pc.split_pattern(texts, " "))
+        units = pc.split_pattern(texts, " ", max_splits=None if self._by_word else 0)
+        oddly_spaced = pc.match_substring_regex(texts, f"^ | $|  |{MARKER}")
+        if oddly_spaced.true_count:
+            units = pc.if_else(oddly_spaced, pc.split_pattern(texts, " ", max_splits=0), units)
         coded, n_known = pa.concat_arrays([self._known, units.flatten()]).dictionary_encode(), len(self._known)
-        new_ids = pa.array(self._encode_all(coded.dictionary[n_known:].to_pylist()), self._known_ids.type)
-        all_ids = pa.concat_arrays([self._known_ids, new_ids])
+        new_units = coded.dictionary[n_known:].to_pylist()
+        all_ids = [
+            pa.concat_arrays([known, pa.array(encode(new_units), known.type)])
+            for encode, known in zip(self._encoders, self._known_ids)
+        ]
         if coded.dictionary.nbytes <= REMEMBERED_BYTES:
             self._known, self._known_ids = coded.dictionary, all_ids
-        ids = all_ids.take(coded.indices[n_known:])
-        return pa.ListArray.from_arrays(ids.offsets.take(units.offsets), ids.values)
+        by_unit = (ids.take(coded.indices[n_known:]) for ids in all_ids)
+        return [pa.ListArray.from_arrays(ids.offsets.take(units.offsets), ids.values) for ids in by_unit]
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:

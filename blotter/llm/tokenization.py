@@ -1,5 +1,6 @@
 """SentencePiece encoding and decoding, run by the `tokenizers` library and checked against the original."""
 
+import functools
 import itertools
 import os
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm.batches import limit_batches
-from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, original_encoder
 
 THREADS = 2
 
@@ -31,17 +32,19 @@ def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS)
     """
     limit_batches(docs.sparkSession)
     definition, content, by_word = model.rebuild().to_str(), model.content, model.keeps_words_apart
+    spellings, n_added_spaces = model.spellings(), int(model.adds_leading_space)
 
     @F.arrow_udf("ids array<int>, parity boolean, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer, original = _load(definition, threads), BatchEncoder.original(content, by_word)
-        rebuilt = BatchEncoder(lambda units: _ids_of(units, tokenizer), by_word)
+        rebuilt = functools.partial(_ids_of, tokenizer=_load(definition, threads))
+        encoder = BatchEncoder(rebuilt, original_encoder(content), by_word=by_word)
         for batch in batches:
             texts = batch.fill_null("")
-            ids = rebuilt.encode(texts)
-            parity = pa.array([ours.values.equals(its.values) for ours, its in zip(ids, original.encode(texts))])
-            decoded = pa.array([tokenizer.decode(row.values.to_numpy().tolist()) for row in ids], texts.type)
-            yield pa.StructArray.from_arrays([ids, parity, pc.equal(decoded, texts)], names, mask=batch.is_null())
+            ids, original_ids = encoder.encode(texts)
+            parity = pa.array([ours.values.equals(its.values) for ours, its in zip(ids, original_ids)])
+            spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values)), b"")
+            round_trip = pc.equal(pc.binary_replace_slice(spelled, 0, n_added_spaces, b""), texts.cast(pa.binary()))
+            yield pa.StructArray.from_arrays([ids, parity, round_trip], names, mask=batch.is_null())
 
     names = ["ids", "parity", "round_trip"]
     encoded = docs.withColumn("ids", encode(F.make_valid_utf8(F.col("text").cast("string"))))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from blotter.errors import InputError
-from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel
+from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, original_encoder
 from blotter.llm.queries import piece_model
 from blotter.llm.tokenization import decode_documents, encode_documents
 from blotter.operators.bounded import frame_of
@@ -26,7 +26,7 @@ def model():
 
 @pytest.fixture(scope="module")
 def backends(model):
-    by_word = BatchEncoder.original(model.content, model.keeps_words_apart)
+    by_word = BatchEncoder(original_encoder(model.content), by_word=model.keeps_words_apart)
     return model.rebuild(), by_word, SentencePieceProcessor(model_proto=model.content)
 
 
@@ -35,7 +35,7 @@ def backends(model):
 def test_the_rebuilt_model_encodes_like_the_original_and_decodes_exactly(backends, text):
     rebuilt, by_word, processor = backends
     ids = rebuilt.encode(text).ids
-    assert ids == processor.encode(text) == by_word.encode(pa.array([text]))[0].as_py()
+    assert ids == processor.encode(text) == by_word.encode(pa.array([text]))[0][0].as_py()
     assert rebuilt.decode(ids) == text
 
 
@@ -86,6 +86,11 @@ def test_a_faulty_rebuild_is_reported(spark, model):
     assert by_id(encode_documents(documents(spark, ["the end"]), faulty), "parity") == [False]
 
 
+def test_the_marker_character_comes_back_as_a_space_and_is_reported(spark, model):
+    row = decode_documents(encode_documents(documents(spark, ["a▁b"]), model), model).first()
+    assert (row.decoded, row.parity, row.round_trip) == ("a b", True, False)
+
+
 def test_decoding_skips_ids_that_spell_no_text(spark, model, backends):
     ids = [1, *backends[0].encode("the end").ids, None, -5, 99_999, 2]
     assert decode_documents(frame_of(spark, [(ids,)], "ids array<int>"), model).first().decoded == "the end"
