@@ -125,9 +125,10 @@ def fit_quality(
     if not n_examples:
         return model
     model.parameters[1:] = np.random.default_rng(0).normal(0, INITIAL_SPREAD, (rank, N_FEATURES))
-    shard = F.pmod(F.hash("doc_id"), F.lit(math.ceil(n_examples / EXAMPLES_PER_SHARD)))
+    n_shards = math.ceil(n_examples / EXAMPLES_PER_SHARD)
+    shards = examples.withColumn("shard", F.pmod("order", F.lit(n_shards)).cast("int"))
     for number in range(PASSES):
-        model = _averaged_pass(examples.withColumn("shard", shard), model, number)
+        model = _averaged_pass(shards.repartitionById(n_shards, "shard"), model, number)
     return model
 
 
@@ -141,7 +142,7 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, metadata: Sequence
     inputs = docs.select("doc_id", text_or_empty().alias("text"), metadata_buckets(docs, metadata).alias("metadata"))
     sample = labelled_sample(inputs, labels, label, max_examples).distinct()
     order = F.xxhash64("doc_id", "text", "metadata").alias("order")
-    return sample.select("doc_id", order, "label", "metadata", features("text").alias("features"))
+    return sample.select(order, "label", "metadata", features("text").alias("features"))
 
 
 def _averaged_pass(examples: DataFrame, model: QualityModel, number: int) -> QualityModel:
