@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 # Odd multipliers of the SplitMix64 generator (Steele et al., 2014).
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

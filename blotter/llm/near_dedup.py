@@ -200,4 +200,5 @@ def _confirmed(pairs: DataFrame, members: DataFrame, similarity: Similarity) ->
     both = pairs.distinct()
     for end in ("first", "second"):
         both = both.join(members.select("id", "text").toDF(end, f"{end}_text"), end)
-    return both.where(are_linked("first_text", "second_text")).select(*pairs.columns)
+    # Staging also keeps this function and the next in different tasks, so that a core needs only one Python worker.
+    return stage(both.where(are_linked("first_text", "second_text")).select(*pairs.columns))

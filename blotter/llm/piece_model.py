@@ -21,7 +21,7 @@ from blotter.errors import InputError
 MARKER = "▁"
 
 # A task remembers the ids of this many bytes of words. The frequent ones are among the first that it meets.
-REMEMBERED_BYTES = 6 << 20
+REMEMBERED_BYTES = 2 << 20
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
