@@ -4,6 +4,7 @@ A feature is one plus the logarithm of an n-gram's count, not divided by the len
 much in a long document as in a short one. Spark counts the n-grams by class, and MLlib fits the logistic regression.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ MIN_ASSOCIATION = 19.5
 # Counting keeps every n-gram of its texts in memory at once, so a batch is counted in this many slices.
 SLICES_PER_BATCH = 8
 
+# The examples lie thinly all over the corpus. They are gathered, because each task shuffles its own table of counts.
+EXAMPLES_PER_TASK = 8192
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -73,7 +77,8 @@ def fit_toxicity(
     """
     limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    examples = stage(labelled_sample(texts, labels, label, max_examples).select("text", "label"))
+    sample = labelled_sample(texts, labels, label, max_examples)
+    examples = stage(sample.repartition(math.ceil(max_examples / EXAMPLES_PER_TASK), "doc_id").select("text", "label"))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     chosen = _telling_grams(examples, n_toxic, n_examples - n_toxic).limit(max_features).toArrow()
     buckets, in_toxic, in_clean = (chosen[name].to_numpy() for name in ("bucket", "in_toxic", "in_clean"))
@@ -125,8 +130,9 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame
                 buckets, _, counts = _features(rows["text"], every_bucket)
                 cells = buckets + (np.repeat(rows["label"].to_numpy(), counts) << HASH_BITS)
                 np.add.at(totals.ravel(), cells, np.int32(1))
-        seen = every_bucket[totals.any(axis=0)]
-        yield pa.record_batch({"bucket": seen, "in_clean": totals[0, seen], "in_toxic": totals[1, seen]})
+        for buckets in np.array_split(every_bucket, 64):
+            seen = buckets[totals[:, buckets].any(axis=0)]
+            yield pa.record_batch({"bucket": seen, "in_clean": totals[0, seen], "in_toxic": totals[1, seen]})
 
     partial = examples.mapInArrow(count, "bucket int, in_clean int, in_toxic int")
     counts = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("in_clean", "in_toxic")))
