@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.literals import array_literal, double_sql
-from blotter.operators.arrays import matrix_of
+from blotter.operators.arrays import matrix_of, squared_distances
 
 
 @dataclass(frozen=True)
@@ -72,9 +72,18 @@ def with_nearest_in_chosen(df: DataFrame, number: str, models: Sequence[Centres]
 
 
 def nearest_ids(models: Sequence[Centres]) -> Column:
-    """An array of the row's cluster under each model."""
-    candidates = F.transform(array_literal(range(len(models)), "int"), lambda number: _candidates_in(models, number))
-    return F.transform(candidates, _nearest_id)
+    """An array of the row's cluster under each model, all of which are in the space of the same columns."""
+    if not models:
+        return F.array().cast("array<bigint>")
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(position: pa.Array) -> pa.Array:
+        rows = matrix_of(pa.RecordBatch.from_struct_array(position), models[0].columns)
+        places = (squared_distances(rows, model.points).argmin(axis=1) for model in models)
+        ids = np.column_stack([np.take(model.ids, place) for model, place in zip(models, places)])
+        return pa.ListArray.from_arrays(np.arange(0, ids.size + 1, len(models), dtype=np.int32), ids.ravel())
+
+    return nearest(F.struct(*models[0].columns))
 
 
 def _candidates_in(models: Sequence[Centres], number: Column) -> Column:
@@ -89,11 +98,10 @@ def _candidates_in(models: Sequence[Centres], number: Column) -> Column:
     )
 
 
-def _nearest_id(candidates: Column) -> Column:
-    distances = candidates["distances"]
-    return F.get(candidates["ids"], F.array_position(distances, F.array_min(distances)).cast("int") - 1)
-
-
 def _pick_nearest(df: DataFrame) -> DataFrame:
-    nearest = {"cluster_id": _nearest_id(F.col("candidates")), "squared_distance": F.array_min("candidates.distances")}
-    return df.withColumns(nearest).drop("candidates")
+    nearest = "array_min(candidates.distances)"
+    return df.selectExpr(
+        "* EXCEPT (candidates)",
+        f"get(candidates.ids, int(array_position(candidates.distances, {nearest})) - 1) AS cluster_id",
+        f"{nearest} AS squared_distance",
+    )

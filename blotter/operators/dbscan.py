@@ -10,24 +10,30 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.literals import double_sql
-from blotter.operators.bounded import as_lookup
-from blotter.operators.components import connected_components, with_component
+from blotter.operators.arrays import matrix_of
+from blotter.operators.bounded import as_lookup, as_lookup_with_sums
+from blotter.operators.components import connected_components, smallest_linked, with_component
 from blotter.operators.neighbours import SLACK, NeighbourSearch
-from blotter.operators.ordering import with_row_index
 from blotter.operators.staging import materialize
-from blotter.session import concurrently
 
 NOISE = -1
 
 # A cell's key is its column times this plus its row, so a step to another cell is one addition.
 COLUMN_STEP = 1 << 32
 
-# Steps to the cell itself and to the later half of the cells that can hold neighbours.
-CELL_STEPS = [dx * COLUMN_STEP + dy for dx in range(3) for dy in range(-2, 3) if (dx, dy) >= (0, 0)]
+# Steps to the later half of the cells that can hold neighbours.
+CELL_STEPS = [dx * COLUMN_STEP + dy for dx in range(3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
+
+# A task links a square block of cells with this side, and sees this many more cells all around it.
+BLOCK_SIDE, BLOCK_MARGIN = 128, 4
+
+OUTERMOST = [f"{pick}_by({value}, {axis})" for pick in ("min", "max") for axis in "xy" for value in "xy"]
 
 
 @dataclass(frozen=True)
@@ -64,30 +70,36 @@ def fit_dbscan(
     fringe = _non_core(placed, search, min_points)
     core = placed.join(fringe, ["x", "y"], "anti")
     # A cell is known in the graph by its smallest core id, so a component is named by its smallest one too.
-    cells = core.groupBy("cell").agg(F.min("first_id").alias("node"), _outermost_points())
+    outermost = [F.expr(each).alias(each) for each in OUTERMOST]
+    cells = core.groupBy("cell").agg(F.min("first_id").alias("node"), *outermost)
 
-    # Most cells are linked by their outermost points alone. Only where that leaves nearby cells in different
-    # components do their points need a search; the same search finds the fringe's core neighbours.
-    provisional = as_lookup(_provisional_labels(materialize(_nearby_cells(cells, radius))))
+    # Most cells are linked by their outermost points alone. Only where that leaves nearby cells with different
+    # labels do their points need a search; the same search finds the fringe's core neighbours.
+    linked = as_lookup(_linked_in_blocks(cells, radius))
+    provisional = linked.where("is_in_block")
     labelled = core.join(provisional, "cell")
     probes = fringe.union(labelled.where("is_undecided").select("x", "y"))
     reached = materialize(search.labels_in_reach(probes, labelled))
 
-    found_links = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
-    clusters = _final_clusters(provisional, found_links)
-    inner = provisional.join(clusters, "label").selectExpr("cell", "cluster AS cell_cluster")
-    outer = _fringe_clusters(fringe, reached.join(clusters, "label"))
-    fitted = concurrently(
-        positions.sparkSession,
-        lambda: as_lookup(inner),
-        lambda: as_lookup(outer),
-        clusters.select("cluster").distinct().count,
-    )
-    return DensityClusters(tuple(columns), radius, *fitted)
+    found = reached.join(fringe, ["x", "y"], "anti").select(_cell(radius), "label").toDF("cell", "other")
+    links = found.join(provisional, "cell").select("node", "other").union(linked.select("node", "label"))
+    components = with_component(provisional, "node", connected_components(links), "component")
+    # The cells are bounded by the area, not by the data, so one task can number them.
+    numbered = components.withColumn("cluster", F.dense_rank().over(Window.orderBy("component")) - 1)
+    numbered = numbered.selectExpr("cell", "node", "cluster", "int(node = component) AS is_first")
+    clusters, (n_clusters,) = as_lookup_with_sums(numbered, F.col("is_first"))
+
+    inner = clusters.selectExpr("cell", "cluster AS cell_cluster")
+    outer = _fringe_clusters(fringe, reached.join(clusters.selectExpr("node AS label", "cluster"), "label"))
+    return DensityClusters(tuple(columns), radius, inner, as_lookup(outer), n_clusters)
+
+
+def _cell_side(radius: float) -> float:
+    return radius / math.sqrt(2) * (1 - SLACK)
 
 
 def _cell(radius: float) -> Column:
-    side = radius / math.sqrt(2) * (1 - SLACK)
+    side = _cell_side(radius)
     return F.floor(F.col("x") / side) * COLUMN_STEP + F.floor(F.col("y") / side)
 
 
@@ -97,36 +109,33 @@ def _non_core(placed: DataFrame, search: NeighbourSearch, min_points: int) -> Da
     return as_lookup(counts.where(F.col("n_neighbours") < min_points).select("x", "y"))
 
 
-def _outermost_points() -> Column:
-    extremes = [
-        f"struct({pick}_by(x, {axis}) AS x, {pick}_by(y, {axis}) AS y)" for pick in ("min", "max") for axis in "xy"
-    ]
-    return F.expr(f"array({', '.join(extremes)}) AS outermost")
-
-
-def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
-    """Each cell with every `other` node close enough to hold neighbours; `linked` if their outermost points are."""
-    distance = "sqrt((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y))"
-    linked = f"exists(outermost, p -> exists(other_outermost, q -> {distance} <= {double_sql(radius)}))"
-    targets = ", ".join(f"cell + {step}L" for step in CELL_STEPS)
-    others = cells.selectExpr("cell AS target", "node AS other", "outermost AS other_outermost")
-    pairs = cells.selectExpr("*", f"explode(array({targets})) AS target").join(others, "target")
-    return pairs.selectExpr("cell", "node", "other", f"{linked} AS linked")
-
-
-def _provisional_labels(nearby: DataFrame) -> DataFrame:
-    """Each cell's `label` by the known links, and whether a nearby cell with another label leaves it undecided."""
-    components = connected_components(nearby.where("linked").select("node", "other"))
-    compared = with_component(with_component(nearby, "node", components, "label"), "other", components, "theirs")
-    return compared.groupBy("cell", "label").agg(F.expr("bool_or(label != theirs) AS is_undecided"))
+def _linked_in_blocks(cells: DataFrame, radius: float) -> DataFrame:
+    """Per block and cell in or near it: as `label`, the smallest node to which outermost points link it there.
 
+    A cell `is_undecided` if one that could hold neighbours of its points has another label.
+    """
 
-def _final_clusters(provisional: DataFrame, found_links: DataFrame) -> DataFrame:
-    """The `cluster` of every provisional `label`, once cells are also linked to the `other` labels they reach."""
-    merges = connected_components(found_links.join(provisional, "cell").select("label", "other"))
-    components = with_component(provisional.select("label").distinct(), "label", merges, "component")
-    numbers = with_row_index(components.select("component").distinct(), ["component"], "cluster")
-    return as_lookup(components.join(numbers, "component").selectExpr("label", "int(cluster) AS cluster"))
+    def link(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        keys, outermost = block["cell"].to_numpy(), matrix_of(block, OUTERMOST).reshape(len(block), -1, 2)
+        found = pc.index_in((keys[:, None] + CELL_STEPS).ravel(), pa.array(keys)).fill_null(-1).to_numpy()
+        first, second = np.flatnonzero(found >= 0) // len(CELL_STEPS), found[found >= 0]
+        gaps = outermost[first, :, None] - outermost[second, None]
+        is_linked = (np.sqrt(np.square(gaps).sum(axis=3)) <= radius).any(axis=(1, 2))
+        roots = smallest_linked(len(block), first[is_linked], second[is_linked])
+        apart = roots[first] != roots[second]
+        is_undecided = np.isin(np.arange(len(block)), [first[apart], second[apart]])
+        labelled = block.select(["cell", "node", "is_in_block"]).append_column("label", block["node"].take(roots))
+        return labelled.append_column("is_undecided", pa.array(is_undecided))
+
+    is_in_block = F.lit(True)
+    for axis in "xy":
+        index = F.floor(F.col(f"min_by({axis}, {axis})") / _cell_side(radius))
+        ends = (F.floor((index + step) / BLOCK_SIDE) for step in (-BLOCK_MARGIN, BLOCK_MARGIN))
+        cells = cells.withColumn(f"block_{axis}", F.explode(F.sequence(*ends)))
+        is_in_block &= F.col(f"block_{axis}") == F.floor(index / BLOCK_SIDE)
+    blocks = cells.withColumn("is_in_block", is_in_block).groupBy("block_x", "block_y")
+    return blocks.applyInArrow(link, "cell long, node long, is_in_block boolean, label long, is_undecided boolean")
 
 
 def _fringe_clusters(fringe: DataFrame, reached: DataFrame) -> DataFrame:

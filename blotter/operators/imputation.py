@@ -72,7 +72,8 @@ def fit_modes(df: DataFrame, group: str, columns: Sequence[str]) -> Fills:
     combinations = _combinations(df.select(group, *columns))
     default_group = modes(combinations.withColumnRenamed(group, "value"), []).first().fill
     grouped = combinations.withColumn(group, F.coalesce(group, F.lit(default_group)))
-    fills = replace(_by_group(grouped, group, columns, modes), default_group=default_group)
+    # A group has few distinct combinations, so one shuffle by it can serve all three aggregations that follow.
+    fills = replace(_by_group(grouped.repartition(group), group, columns, modes), default_group=default_group)
     return _with_overall(fills, fills.apply(combinations), modes)
 
 

@@ -55,7 +55,7 @@ class NeighbourSearch:
         return found.groupBy("x", "y").agg(F.sum("weight").alias("n_neighbours"))
 
     def labels_in_reach(self, probes: DataFrame, points: DataFrame) -> DataFrame:
-        """One row for every probe and every `label` that has a point in its reach."""
+        """Every probe with every `label` that has a point in its reach, once for each shard that has such a point."""
         radius = self.radius
 
         def search(at: np.ndarray, positions: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,7 +67,7 @@ class NeighbourSearch:
             rows, probe_indexes = reached.nonzero()
             return at[probe_indexes], distinct[rows]
 
-        return self._by_tile(probes, points, "label", search).distinct()
+        return self._by_tile(probes, points, "label", search)
 
     def _by_tile(self, probes: DataFrame, points: DataFrame, value: str, search: TileSearch) -> DataFrame:
         """Run `search` so that every probe meets every point in its reach exactly once."""

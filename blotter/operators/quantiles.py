@@ -16,7 +16,7 @@ from blotter.operators.bounded import as_lookup_with_sums
 BAND_WIDTH = 0.0001
 
 # A band with more rows is cut up. The factor is a power of two, so that the narrower bands nest exactly.
-MAX_SORTED_ROWS, NARROWING = 2_000_000, 1024
+MAX_SORTED_ROWS, NARROWING = 200_000, 1024
 
 
 def band_totals(values: DataFrame, keys: Sequence[str], weights: Sequence[str], width: float = BAND_WIDTH) -> DataFrame:
@@ -26,7 +26,7 @@ def band_totals(values: DataFrame, keys: Sequence[str], weights: Sequence[str],
     """
     if "n_rows" not in values.columns:
         values = values.withColumns(dict.fromkeys(("greatest", "n_rows"), F.lit(None)))
-    return values.groupBy(*keys, F.floor(F.col("value") / width).alias("band")).agg(
+    return _banded(values, width).groupBy(*keys, "band").agg(
         F.min("value").alias("value"),
         F.max(F.coalesce("greatest", "value")).alias("greatest"),
         F.sum(F.coalesce("n_rows", F.lit(1))).alias("n_rows"),
@@ -35,19 +35,39 @@ def band_totals(values: DataFrame, keys: Sequence[str], weights: Sequence[str],
 
 
 def running_totals(
-    values: DataFrame,
-    keys: Sequence[str],
-    weights: Sequence[str],
-    wanted: Column,
-    band_width: float = BAND_WIDTH,
-    coarse: DataFrame | None = None,
+    values: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: Column, coarse: DataFrame | None = None
 ) -> DataFrame:
     """Per group, distinct `value` and weight `w`: `w_through`, its sum up to that value, and `w_total`.
 
     Only bands that are `wanted`, by a condition on their `w_before`, `w_after` and `w_total`, are returned.
     Keys and values must not be null. `values` is read twice, unless their saved `band_totals` are given as `coarse`.
     """
-    banded, band = values.withColumn("band", F.floor(F.col("value") / band_width)), [*keys, "band"]
+    bands, width = _wanted_bands(values, keys, weights, wanted, BAND_WIDTH, coarse or values)
+    band, edges = [*keys, "band"], [f"{w}_{edge}" for w in weights for edge in ("before", "total")]
+    rows = _banded(values, width).join(bands.select(*band, *edges), band)
+    merged = rows.groupBy(*band, "value", *edges).agg(*[F.sum(w).alias(w) for w in weights])
+    inside = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through = [(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights]
+    return merged.select(*keys, "value", *through, *[f"{w}_total" for w in weights])
+
+
+def exact_quantile(
+    counts: DataFrame, keys: Sequence[str], q: float, name: str, band_width: float = BAND_WIDTH
+) -> DataFrame:
+    """Each group's quantile from `value` and its count `n`, interpolated at position q · (total - 1)."""
+    position = (F.col("n_total") - 1) * q
+    holds_either = (F.col("n_before") <= F.ceil(position)) & (F.col("n_after") > F.floor(position))
+    bands, _ = _wanted_bands(counts, keys, ["n"], holds_either, band_width, counts)
+    # Moving all other values to the ends of the one or two wanted bands keeps every rank, but leaves few to sort.
+    clamped = F.least(F.greatest("value", "wanted_from"), "wanted_to")
+    limits = bands.where("value = wanted_from").select(*keys, "wanted_from", "wanted_to")
+    return counts.join(limits, list(keys)).groupBy(*keys).agg(F.percentile(clamped, q, F.col("n")).alias(name))
+
+
+def _wanted_bands(
+    values: DataFrame, keys: Sequence[str], weights: Sequence[str], wanted: Column, width: float, coarse: DataFrame
+) -> tuple[DataFrame, float]:
+    """The totals of the wanted bands as a lookup, and the width at which none of them is too full."""
     by_band = Window.partitionBy(*keys).orderBy("band")
     so_far = by_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -55,29 +75,19 @@ def running_totals(
     for w in weights:
         after = F.sum(w).over(so_far)
         edges |= {f"{w}_before": after - F.col(w), f"{w}_after": after, f"{w}_total": F.sum(w).over(whole)}
-    totals = band_totals(coarse or values, keys, weights, band_width)
+    totals = band_totals(coarse, keys, weights, width)
     chosen = totals.withColumns(edges).withColumn("wanted", wanted).where("wanted")
-    extent = F.col("greatest") - F.col("value")
-    is_full = ((F.col("n_rows") > MAX_SORTED_ROWS) & (extent > 0) & (extent <= band_width)).alias("is_full")
-    bands, (n_full,) = as_lookup_with_sums(chosen.select(*band, *edges, is_full), F.col("is_full").cast("int"))
-    if n_full:
-        finer = totals.join(bands, band, "anti").unionByName(banded.join(bands, band, "semi"), allowMissingColumns=True)
-        return running_totals(values, keys, weights, wanted, band_width / NARROWING, finer)
+    limits = {"wanted_from": F.min("value").over(whole), "wanted_to": F.max("greatest").over(whole)}
 
-    merged = banded.join(bands, band).groupBy(*band, "value", *edges).agg(*[F.sum(w).alias(w) for w in weights])
-    inside = Window.partitionBy(*band).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    through = [(F.col(f"{w}_before") + F.sum(w).over(inside)).alias(f"{w}_through") for w in weights]
-    return merged.select(*keys, "value", *through, *[f"{w}_total" for w in weights])
+    extent = F.col("greatest") - F.col("value")
+    is_full = (F.col("n_rows") > MAX_SORTED_ROWS) & (extent > 0) & (extent <= width)
+    bands, (n_full,) = as_lookup_with_sums(chosen.withColumns(limits), is_full.cast("int"))
+    if not n_full:
+        return bands, width
+    inside = _banded(values, width).join(bands, [*keys, "band"], "semi")
+    finer = totals.join(bands, [*keys, "band"], "anti").unionByName(inside, allowMissingColumns=True)
+    return _wanted_bands(values, keys, weights, wanted, width / NARROWING, finer)
 
 
-def exact_quantile(
-    counts: DataFrame, keys: Sequence[str], q: float, name: str, band_width: float = BAND_WIDTH
-) -> DataFrame:
-    """Each group's quantile from `value` and its count `n`, interpolated at position q · (total - 1)."""
-    position = (F.col("n_total") - 1) * q
-    below, above = F.floor(position), F.ceil(position)
-    holds_either = (F.col("n_before") <= above) & (F.col("n_after") > below)
-    low, high = (F.min(F.when(F.col("n_through") > rank, F.col("value"))) for rank in (below, above))
-    share = F.min(position - below)
-    between = F.when(low == high, low).otherwise(low * (1 - share) + high * share)
-    return running_totals(counts, keys, ["n"], holds_either, band_width).groupBy(*keys).agg(between.alias(name))
+def _banded(values: DataFrame, width: float) -> DataFrame:
+    return values.withColumn("band", F.floor(F.col("value") / width))

@@ -57,11 +57,11 @@ def probe_silhouettes(points: DataFrame, probes: pa.Table, columns: Sequence[str
             labels = batch["clusters"].flatten().to_numpy().reshape(len(batch), -1)
             combinations, members = np.unique(labels, axis=0, return_inverse=True)
             for number, combination in enumerate(combinations.tolist()):
-                alike = rows[members == number], row_weights[members == number]
-                distances = np.concatenate([_distance_sums(at[block], *alike) for block in blocks])
+                alike, counts = rows[members == number], row_weights[members == number]
+                distances = np.concatenate([_distance_sums(at[block], alike, counts) for block in blocks])
                 for key in enumerate(combination):
                     sums[key] += distances
-                    sizes[key] += int(row_weights[alike].sum())
+                    sizes[key] += int(counts.sum())
         for number, block in enumerate(blocks if sums else []):
             models, clusters = zip(*sums)
             parts = [sizes[key] for key in sums], [each[block] for each in sums.values()]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from blotter.operators import bounded, neighbours, silhouette, ward
+from blotter.operators import bounded, dbscan, neighbours, silhouette, ward
 from blotter.plans import geo_clustering, zones
 from tests import brute_force
 from tests.brute_force import city_positions, positions, query
@@ -41,6 +41,7 @@ def test_density_results_stay_exact_when_tiles_are_sharded_and_nothing_is_small(
     monkeypatch.setattr(neighbours, "PROBES_PER_TASK", 40)
     monkeypatch.setattr(neighbours, "POINTS_PER_TASK", 90)
     monkeypatch.setattr(neighbours, "PAIRS_PER_BLOCK", 50)
+    monkeypatch.setattr(dbscan, "BLOCK_SIDE", 5)
     monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 0)
     points = clumps(5)
     data_dir = tables_with(points, tiny_dir, tmp_path)

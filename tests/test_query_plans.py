@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from blotter.operators import bounded
 from blotter.operators.centres import with_nearest_in_each
 from blotter.operators.groups import first_per_group, splittable
-from blotter.operators.quantiles import exact_quantile
+from blotter.operators.quantiles import exact_quantile, running_totals
 from blotter.operators.recency import among_newest
 from blotter.plans import inputs, reports
-from blotter.session import default_settings
 from blotter.sources.tables import read_table
+from tests.settings import default_settings
 
 
 @pytest.fixture
@@ -48,7 +48,8 @@ def test_the_newest_records_are_cut_without_a_shuffle(spark, tiny_dir, plan_of):
 
 def test_quantiles_sort_bands_and_never_a_whole_group(spark, plan_of):
     counts = spark.range(1_000).selectExpr("id % 2 AS key", "id / 1e4 AS value", "1 AS n")
-    (window,) = re.findall("Window .*", plan_of(exact_quantile(counts, ["key"], 0.5, "median")))
+    assert "partial_percentile(least(greatest(value" in plan_of(exact_quantile(counts, ["key"], 0.5, "median"))
+    (window,) = re.findall("Window .*", plan_of(running_totals(counts, ["key"], ["n"], F.lit(True))))
     assert re.search(r"\[key#\w+, band#\w+\]", window)
 
 
