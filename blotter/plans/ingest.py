@@ -205,10 +205,8 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     fields = with_computed(sound, "record", csv_record(F.col("text"), widest)).withColumn("fields", F.array("record.*"))
     # Picking the fields in a generator keeps their conversion in a method that is small enough to be compiled.
     named = ", ".join(f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(INCIDENT_COLUMNS))
-    extras = F.transform(
-        "extra_places",
-        lambda extra: F.struct(extra["name"].alias("name"), csv_text(F.get("fields", extra["place"])).alias("value")),
-    )
+    extras = F.transform("extra_places", lambda each: F.struct(each["name"], csv_text(F.get("fields", each["place"]))))
+    extras = extras.cast("array<struct<name: string, value: string>>")
     picked = fields.select("line_id", "file_id", extras.alias("extras"), F.expr(f"inline(array(struct({named})))"))
     return with_time(picked).select("line_id", "file_id", *map(_typed, INCIDENT_COLUMNS), "ts", "extras")
 

@@ -13,10 +13,10 @@ from blotter.plans import cleaning, features
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.plans.ingest import Load, open_downloads
 from blotter.plans.preparation import load_new_downloads, prepare_downloads
-from blotter.session import default_settings
 from blotter.sources.append_table import AppendTable
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.brute_force import query
+from tests.settings import default_settings
 from tests.tables import incident, read_rows, write_tables
 
 HEADER = ",".join(INCIDENT_COLUMNS)
@@ -103,7 +103,7 @@ def test_extra_columns_are_kept_and_reported_whatever_their_names(spark, tiny_di
     data_dir = write_tables(tiny_dir, tmp_path / "in", export_files=files, export_lines=lines)
     prepared = sorted(prepare_downloads(spark, data_dir, tmp_path).collect())
     assert [(row.line_id, row.lat_norm) for row in prepared] == [(2, 0), (4, 1)]
-    assert prepared[0].extras == [("severity", "high"), ("unit.no", "a,b")]
+    assert [(each.name, each.value) for each in prepared[0].extras] == [("severity", "high"), ("unit.no", "a,b")]
     report = json.loads((tmp_path / "ingested/extra_columns.json").read_text())
     assert report == {"severity": "extra_severity", "unit.no": "unit_no"}
     for table in (cleaning.CLEANED_TABLE, features.FEATURE_TABLE):
