@@ -83,7 +83,7 @@ def assess_quality(
     measure = _measure(tokenizer_dir, list(script_bands))
     measured, found = with_computed(docs, name, measure(text_or_empty())), F.col(name)
 
-    language = F.col("lang") if "lang" in map(str.lower, docs.columns) else F.lit(None)
+    language = F.col("lang").cast("string") if "lang" in map(str.lower, docs.columns) else F.lit(None)
     choices = [
         *(((language == code) & (found["script"] == script), band) for (code, script), band in language_bands.items()),
         *((found["script"] == script, band) for script, band in script_bands.items()),
