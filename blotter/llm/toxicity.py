@@ -35,6 +35,9 @@ SLICES_PER_BATCH = 8
 # The examples lie thinly all over the corpus. They are gathered, because each task shuffles its own table of counts.
 EXAMPLES_PER_TASK = 8192
 
+# Such a table is mostly filled, so it travels as this many arrays rather than as one row per bucket.
+COUNT_BLOCKS = 512
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -130,12 +133,17 @@ def _telling_grams(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame
                 buckets, _, counts = _features(rows["text"], every_bucket)
                 cells = buckets + (np.repeat(rows["label"].to_numpy(), counts) << HASH_BITS)
                 np.add.at(totals.ravel(), cells, np.int32(1))
-        for buckets in np.array_split(every_bucket, 64):
-            seen = buckets[totals[:, buckets].any(axis=0)]
-            yield pa.record_batch({"bucket": seen, "in_clean": totals[0, seen], "in_toxic": totals[1, seen]})
+        for block, (in_clean, in_toxic) in enumerate(np.split(totals, COUNT_BLOCKS, axis=1)):
+            yield pa.record_batch({"block": [block], "in_clean": [in_clean], "in_toxic": [in_toxic]})
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        in_clean, in_toxic = (blocks[name].to_numpy().sum() for name in ("in_clean", "in_toxic"))
+        seen = np.flatnonzero(in_clean + in_toxic)
+        buckets = seen + blocks["block"][0].as_py() * len(in_clean)
+        return pa.table({"bucket": buckets, "in_clean": in_clean[seen], "in_toxic": in_toxic[seen]})
 
-    partial = examples.mapInArrow(count, "bucket int, in_clean int, in_toxic int")
-    counts = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("in_clean", "in_toxic")))
+    partial = examples.mapInArrow(count, "block bigint, in_clean array<int>, in_toxic array<int>")
+    counts = partial.groupBy("block").applyInArrow(add_up, "bucket bigint, in_clean int, in_toxic int")
     association = _log_likelihood_ratio(F.col("in_toxic"), F.col("in_clean"), n_toxic, n_clean)
     return counts.where(association >= MIN_ASSOCIATION).orderBy(association.desc(), "bucket")
 
