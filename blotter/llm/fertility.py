@@ -35,6 +35,9 @@ MIN_WORDS, MAX_REPEAT_PERCENT = 10, 20
 # The entropy of prose grows with its length up to about this many tokens, and hardly beyond.
 FULL_ENTROPY_TOKENS = 256
 
+# Any text may take this many tokens more than its band allows, as a short one does for a single phone number.
+SPARE_TOKENS = 10
+
 
 @dataclass(frozen=True)
 class Band:
@@ -93,12 +96,12 @@ def assess_quality(
         for limit in Band.__annotations__
     }
     # A short text's averages scatter, so its band is wider by their standard error.
-    slack = 1 / F.sqrt(F.greatest(found["n_tokens"], F.lit(1)))
-    full_entropy = F.log2(F.least(F.greatest(found["n_tokens"], F.lit(1)), F.lit(FULL_ENTROPY_TOKENS)))
+    n_tokens = F.greatest(found["n_tokens"], F.lit(1))
+    slack, full_entropy = 1 / F.sqrt(n_tokens), F.log2(F.least(n_tokens, F.lit(FULL_ENTROPY_TOKENS)))
     rules = {
         "too_short": found["n_words"] < MIN_WORDS,
         "repetitive": 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"],
-        "short_tokens": found["chars_per_token"] < band["min_chars_per_token"] * (1 - slack),
+        "short_tokens": found["chars_per_token"] < band["min_chars_per_token"] * (1 - slack - SPARE_TOKENS / n_tokens),
         "long_tokens": found["chars_per_token"] > band["max_chars_per_token"] * (1 + slack),
         "raw_bytes": found["fallback_share"] > band["max_fallback_share"] + slack / 2,
         "low_entropy": found["token_entropy"] < band["min_evenness"] * full_entropy,

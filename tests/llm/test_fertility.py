@@ -65,9 +65,10 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
         "long_tokens": " ".join(draw.choices(JARGON.split(), k=60)),
     }
     borderline = [prose(0, 10), f"{prose(1, 40)} {prose(2, 5)} {prose(2, 5)}"]
+    borderline.append("If you get lost on the way up, call +1 (777) 555-7427 or +1 (807) 555-6237 at once.")
     reasons = by_id(assess_quality(documents(spark, [*junk.values(), *borderline])), "quality.reasons")
     assert [reason for reason, found in zip(junk, reasons) if reason not in found] == []
-    assert reasons[-2:] == [[], []]
+    assert reasons[-3:] == [[], [], []]
 
 
 def test_figures_come_from_the_whole_text_and_a_language_has_its_own_band(spark):
