@@ -1,11 +1,13 @@
 """Quality rules from tokeniser fertility.
 
 A public vocabulary was fitted on ordinary text, so it spells such text in few and varied tokens. Debris, noise
-and wrong encodings need many short tokens or raw bytes, and spam needs few different ones. What is ordinary
-depends on the language or at least the script, so each has its own band. Every document is judged by itself.
+and wrong encodings need many short tokens or raw bytes, spam needs few different ones, and menus spend theirs on
+markup. What is ordinary depends on the language or at least the script, so each has its own band. Every document
+is judged by itself.
 """
 
 import base64
+import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import class_counts, limit_batches
 from blotter.llm.expressions import text_or_empty
-from blotter.llm.piece_model import BatchEncoder, Kind, PieceModel, original_encoder, vocabulary_path
+from blotter.llm.piece_model import BatchEncoder, Kind, Piece, PieceModel, original_encoder, vocabulary_path
 from blotter.llm.text_counts import COUNTS_SCHEMA, text_counts
 from blotter.operators.staging import with_computed
 
@@ -38,6 +40,9 @@ FULL_ENTROPY_TOKENS = 256
 # Any text may take this many tokens more than its band allows, as a short one does for a single phone number.
 SPARE_TOKENS = 10
 
+# Separators, decoration and shouting, as opposed to the punctuation of sentences.
+MARKUP = re.compile(r"[#*$%&|<>=~^_\\•·]|[!?]{2}")
+
 
 @dataclass(frozen=True)
 class Band:
@@ -47,6 +52,7 @@ class Band:
     max_chars_per_token: float
     max_fallback_share: float
     min_evenness: float
+    max_markup_share: float = 0.10
 
 
 # Scripts go by the first word of their letters' Unicode names. The less of a script the vocabularies know, the
@@ -62,7 +68,8 @@ SCRIPT_BANDS = {
 # Languages that the vocabularies know well can be held to more, as long as they are written in their own script.
 LANGUAGE_BANDS = {(language, "LATIN"): Band(2.0, 8.0, 0.10, 0.70) for language in ("en", "de", "fr", "es", "it", "pt")}
 
-FERTILITY_SCHEMA = "script string, n_tokens bigint, chars_per_token double, fallback_share double, token_entropy double"
+FERTILITY_SCHEMA = """script string, n_tokens bigint, chars_per_token double, fallback_share double,
+    markup_share double, token_entropy double"""
 
 
 def assess_quality(
@@ -75,8 +82,9 @@ def assess_quality(
     """`docs` with the new or replaced struct column `name`: counts, fertility, `reasons` to reject, and `kept`.
 
     `base_failed` marks a text of under 10 words or with over a fifth of them in repeated passages. Fertility is
-    that of the vocabulary that needs more tokens, and entropy, in bits, the higher of the two. The band is the one
-    for the row's (`lang`, script), else for its script; so a null, unknown or absent `lang` goes by the script.
+    that of the vocabulary that needs more tokens, and entropy, in bits, the higher of the two. The shares of raw
+    bytes and of markup are those of the SentencePiece tokens. The band is the one for the row's (`lang`, script),
+    else for its script; so a null, unknown or absent `lang` goes by the script.
 
     A null text is an empty one, which fails. Rows are judged one by one, so ids, repeated rows and other
     columns pass through.
@@ -104,6 +112,7 @@ def assess_quality(
         "short_tokens": found["chars_per_token"] < band["min_chars_per_token"] * (1 - slack - SPARE_TOKENS / n_tokens),
         "long_tokens": found["chars_per_token"] > band["max_chars_per_token"] * (1 + slack),
         "raw_bytes": found["fallback_share"] > band["max_fallback_share"] + slack / 2,
+        "markup": found["markup_share"] > band["max_markup_share"] + slack / 2,
         "low_entropy": found["token_entropy"] < band["min_evenness"] * full_entropy,
     }
     reasons = F.array_compact(F.array(*(F.when(broken, reason) for reason, broken in rules.items())))
@@ -125,6 +134,7 @@ def _measure(tokenizer_dir: str | None, scripts: list[str]):
     # Line ends and tabs have no pieces either, but say nothing about quality.
     layout_bytes = {f"<0x{byte:02X}>" for byte in b"\t\n\r"}
     is_raw_byte = np.array([piece.kind == Kind.BYTE and piece.text not in layout_bytes for piece in model.pieces])
+    is_markup = np.array([_is_markup(piece) for piece in model.pieces])
 
     @F.arrow_udf(f"{COUNTS_SCHEMA}, {FERTILITY_SCHEMA}")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -141,6 +151,7 @@ def _measure(tokenizer_dir: str | None, scripts: list[str]):
                 "n_tokens": n_tokens,
                 "chars_per_token": chars_per_token,
                 "fallback_share": [is_raw_byte[ids].sum() / max(len(ids), 1) for ids in pieces],
+                "markup_share": [is_markup[ids].sum() / max(len(ids), 1) for ids in pieces],
                 "token_entropy": entropy,
             }
             yield pa.record_batch(columns).to_struct_array()
@@ -148,6 +159,10 @@ def _measure(tokenizer_dir: str | None, scripts: list[str]):
     return measure
 
 
+def _is_markup(piece: Piece) -> bool:
+    return not any(map(str.isalnum, piece.text)) and bool(MARKUP.search(piece.text))
+
+
 def _fertility(text: str, piece_ids: np.ndarray, byte_pairs: tiktoken.Encoding) -> tuple[int, float, float]:
     slices = (text[start : start + SLICE_CHARS] for start in range(0, len(text) + 1, SLICE_CHARS))
     pair_ids = np.concatenate([byte_pairs.encode_to_numpy(each) for each in slices])

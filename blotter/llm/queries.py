@@ -88,7 +88,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Every document's counts and tokeniser fertility, whether the quality rules keep it, and if not, why."""
     assessed = assess_quality(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
-    fertility = "script", "n_tokens", "chars_per_token", "fallback_share", "token_entropy"
+    fertility = "script", "n_tokens", "chars_per_token", "fallback_share", "markup_share", "token_entropy"
     reasons = F.array_join("reasons", ",").alias("reasons")
     return assessed.select("doc_id", "quality.*").select("doc_id", *counts, *fertility, reasons)
 

@@ -61,6 +61,7 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
         "repetitive": f"{prose(1, 39)} {prose(2, 5)} {prose(2, 5)}",
         "short_tokens": " ".join(draw.randbytes(8).hex() for _ in range(80)),
         "raw_bytes": " ".join(f"{word} {chr(draw.randrange(0xE000, 0xF000))}" for word in prose(3, 80).split()),
+        "markup": " | ".join(prose(4, 80).split()),
         "low_entropy": " ".join(draw.choices("buy cheap now best deal offer free".split(), k=200)),
         "long_tokens": " ".join(draw.choices(JARGON.split(), k=60)),
     }
@@ -71,6 +72,17 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     assert reasons[-3:] == [[], [], []]
 
 
+def test_dialogue_prices_and_a_heading_are_not_markup_but_shouting_is(spark):
+    ordinary = [
+        " ".join(f'"{prose(n, 2)}?" - "{prose(-n, 2)}, (yes)!"' for n in range(1, 30)),
+        "Shares of Smith & Sons rose by 4% to $12, while the index fell by 1% in a quiet week.",
+        f"## {prose(1, 4)}\n\n{prose(2, 40)} **{prose(3, 2)}** {prose(4, 40)}",
+    ]
+    shouted = "!! ".join(prose(5, 80).upper().split())
+    reasons = by_id(assess_quality(documents(spark, [*ordinary, shouted])), "quality.reasons")
+    assert ["markup" in found for found in reasons] == [False, False, False, True]
+
+
 def test_figures_come_from_the_whole_text_and_a_language_has_its_own_band(spark):
     text = prose(0, 2000) + " " * 500
     ids = np.array(SentencePieceProcessor(model_proto=piece_model().content).encode(text))

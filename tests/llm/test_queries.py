@@ -49,7 +49,7 @@ def test_quality_rules_keep_good_documents_and_reject_most_junk(spark, small_dir
     verdicts = queries.quality_verdicts(spark, small_dir).join(read_corpus_table(spark, small_dir, "labels"), "doc_id")
     rows = verdicts.collect()
     assert all(row.kept != row.base_failed for row in rows if row.quality == 1)
-    assert sum(row.kept for row in rows if row.quality == 0) < 0.3 * sum(row.quality == 0 for row in rows)
+    assert sum(row.kept for row in rows if row.quality == 0) < 0.05 * sum(row.quality == 0 for row in rows)
 
 
 def test_base_license_phrases_are_where_a_plain_search_finds_them(spark, small_dir):
