@@ -5,7 +5,6 @@ cipher serves digits, letters, address octets and day numbers, and its output al
 """
 
 import hashlib
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,12 +48,12 @@ class Feistel:
         numbers, start = F.lit(list(range(PASSES))[:: self._direction]), symbols.cast("array<int>")
         return let(radices, lambda sizes: F.aggregate(numbers, start, lambda state, n: one_pass(state, n, sizes)))
 
-    def characters(self, text: Column, tweak: Column | str) -> Column:
-        """Permute a string of digits and lower-case ASCII letters; digits stay digits and letters stay letters."""
+    def characters(self, text: Column, tweak: Column | str, digits: str = "0-9", letters: str = "a-z") -> Column:
+        """Permute a string of `digits` and lower-case `letters`. Every character stays within its own range."""
 
         def permuted(characters: Column) -> Column:
-            zeros = F.transform(characters, lambda each: F.when(each <= "9", ord("0")).otherwise(ord("a")))
-            sizes = len(string.digits), len(string.ascii_lowercase)
+            zeros = F.transform(characters, lambda each: F.when(each <= "9", ord(digits[0])).otherwise(ord(letters[0])))
+            sizes = [ord(last) - ord(first) + 1 for first, _, last in (digits, letters)]
             radices = F.transform(characters, lambda each: F.when(each <= "9", sizes[0]).otherwise(sizes[1]))
             symbols = self.symbols(F.zip_with(characters, zeros, lambda c, zero: F.ascii(c) - zero), radices, tweak)
             return F.array_join(F.zip_with(symbols, zeros, lambda symbol, zero: F.char(symbol + zero)), "")

@@ -20,6 +20,17 @@ BEFORE, AFTER = r"(?<!\w)(?<!\d\.)", r"(?!\w|\.\d)"
 
 MAILBOX_CHARACTER = r"[\w.%+\-À-ɏ]"
 OCTET = r"(?:0|[1-9]\d{0,2})"
+MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+
+# A hexadecimal address does not count if it is part of a longer chain of groups, such as a key's fingerprint.
+HEX_PAIR, HEX_GROUP = "[0-9A-Fa-f]{2}", "[0-9A-Fa-f]{1,4}"
+HEX_BEFORE, HEX_AFTER = rf"(?={HEX_GROUP}:)(?<!\b{HEX_GROUP}:)", r"(?!\w|:[\w:]|\.\d)"
+
+PHONE_FORMS = (
+    r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+[1-9](?:[ -]?\d){7,14}",
+    r"\+[1-9]\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){6,11}",
+)
 
 # The least value and the number of values of an address octet with one, two and three digits.
 OCTET_LEAST, OCTET_RADICES = [0, 10, 100], [10, 90, 156]
@@ -29,7 +40,13 @@ UNUSED_AREA, SSN_RADICES = 666, [898, 99, 9999]
 
 # The years 1900 to 2099 have 17 * 4297 days. A date that fits two layouts is read by the first.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), [17, 4297]
-DATE_LAYOUTS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy"]
+DATE_LAYOUTS = {
+    r"\d{4}[-/]\d\d[-/]\d\d": ["yyyy-MM-dd", "yyyy/MM/dd"],
+    r"\d\d?[.-]\d\d?[.-]\d{4}": ["dd.MM.yyyy", "d.M.yyyy", "d.MM.yyyy", "dd-MM-yyyy"],
+    r"\d\d?/\d\d?/\d{4}": ["MM/dd/yyyy", "M/d/yyyy", "M/dd/yyyy", "dd/MM/yyyy", "d/M/yyyy"],
+    rf"{MONTH} \d\d?, \d{{4}}": ["MMMM d, yyyy", "MMM d, yyyy", "MMMM dd, yyyy", "MMM dd, yyyy"],
+    rf"\d\d?[ -]{MONTH}[ -]\d{{4}}": ["d MMMM yyyy", "d MMM yyyy", "dd MMMM yyyy", "dd MMM yyyy", "dd-MMM-yyyy"],
+}
 
 
 @dataclass(frozen=True)
@@ -41,21 +58,21 @@ class Kind:
     pseudonym: Callable[[Column, Feistel], Column]
 
 
-def _compact(value: Column) -> Column:
-    """The ASCII letters, lower-cased, and the digits."""
-    return F.lower(F.regexp_replace(value, "[^0-9A-Za-z]", ""))
+def _compact(value: Column, digits: str = "0-9") -> Column:
+    """The ASCII letters, lower-cased, and the `digits`. All other characters count as separators."""
+    return F.lower(F.regexp_replace(value, f"[^{digits}A-Za-z]", ""))
 
 
-def _laid_out_like(value: Column, compact: Column) -> Column:
+def _laid_out_like(value: Column, compact: Column, digits: str = "0-9") -> Column:
     """The characters of `compact` in the places and case of those of `value`, with its separators."""
-    pieces = F.regexp_extract_all(value, F.lit("[0-9A-Za-z][^0-9A-Za-z]*"), 0)
+    pieces = F.regexp_extract_all(value, F.lit(f"[{digits}A-Za-z][^{digits}A-Za-z]*"), 0)
 
     def replaced(piece: Column, new: Column) -> Column:
         is_upper = F.ascii(piece).between(ord("A"), ord("Z"))
         return F.concat(F.when(is_upper, F.upper(new)).otherwise(new), F.substr(piece, F.lit(2)))
 
     body = F.zip_with(pieces, F.regexp_extract_all(compact, F.lit("."), 0), replaced)
-    return F.concat(F.regexp_extract(value, "^[^0-9A-Za-z]*", 0), F.array_join(body, ""))
+    return F.concat(F.regexp_extract(value, f"^[^{digits}A-Za-z]*", 0), F.array_join(body, ""))
 
 
 def _luhn_digit(payload: Column) -> Column:
@@ -124,22 +141,43 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     return F.when(F.array_max(numbers) <= 255, written)
 
 
+def _hex_address(value: Column, cipher: Feistel) -> Column:
+    """Zeros stay, so an address is linked whether or not they are written out."""
+    permuted = cipher.characters(_compact(value, "1-9"), "hex", digits="1-9", letters="a-f")
+    return _laid_out_like(value, permuted, "1-9")
+
+
+def _ipv6_address(value: Column, cipher: Feistel) -> Column:
+    """A shortened address has three to seven groups and a digit, which tells it from a scoped name in code."""
+    n_groups = F.regexp_count(value, F.lit(HEX_GROUP))
+    is_valid = ~value.contains("::") | (n_groups.between(3, 7) & value.rlike(r"\d"))
+    return F.when(is_valid, _hex_address(value, cipher))
+
+
 def _date(value: Column, cipher: Feistel) -> Column:
     """Another real day, the same one in every layout."""
 
     def parsed(layout: Column) -> Column:
         return F.try_to_timestamp(value, layout).cast("date")
 
+    def written(day: Column, layout: Column) -> Column:
+        # With slashes, a day up to the twelfth would be read as the month, so it comes second.
+        month_first = F.regexp_replace(layout, "^(d+)/(M+)", "$2/$1")
+        return F.call_function("date_format", day, F.when(F.day(day) <= 12, month_first).otherwise(layout))
+
+    def fits(layout: Column) -> Column:
+        return let(parsed(layout), lambda day: day.between(FIRST_DAY, last_day) & (written(day, layout) == value))
+
     def rewritten(layout: Column) -> Column:
         day = F.datediff(parsed(layout), F.lit(FIRST_DAY))
         permuted = cipher.symbols(F.array(F.floor(day / width), day % width), F.lit(DAY_RADICES), "date")
         new_day = F.date_add(F.lit(FIRST_DAY), let(permuted, lambda new: new[0] * width + new[1]))
-        return F.call_function("date_format", new_day, layout)
+        return let(new_day, lambda day: written(day, layout))
 
     height, width = DAY_RADICES
     last_day = FIRST_DAY + timedelta(height * width - 1)
-    fitting = F.filter(F.lit(DATE_LAYOUTS), lambda layout: parsed(layout).between(FIRST_DAY, last_day))
-    return F.get(F.transform(F.slice(fitting, 1, 1), rewritten), 0)
+    layouts = F.coalesce(*(F.when(value.rlike(f"^{form}$"), F.lit(each)) for form, each in DATE_LAYOUTS.items()))
+    return F.get(F.transform(F.slice(F.filter(layouts, fits), 1, 1), rewritten), 0)
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
@@ -154,22 +192,26 @@ KINDS = (
     Kind("iban", rf"[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?: [A-Z0-9]{{4}}){{3,7}}(?: \d{{1,3}})?){AFTER}", _iban),
     Kind("card", rf"(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){AFTER}", _card),
     Kind("ssn", rf"\d{{3}}-\d\d-\d{{4}}{AFTER}", _ssn),
-    Kind("date", rf"(?:\d{{4}}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{{4}})(?:{AFTER}|(?=T\d\d:))", _date),
+    Kind("date", rf"(?:{'|'.join(DATE_LAYOUTS)})(?:{AFTER}|(?=T\d\d:))", _date),
     Kind("ip_address", rf"{OCTET}(?:\.{OCTET}){{3}}{AFTER}", _ip_address),
     Kind(
-        "phone",
-        rf"(?:(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+[1-9](?:[ -]?\d){{7,14}}){AFTER}",
-        _phone,
+        "ip_address",
+        rf"{HEX_BEFORE}(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}}){HEX_AFTER}",
+        _ipv6_address,
     ),
+    Kind("mac_address", rf"{HEX_BEFORE}{HEX_PAIR}(?::{HEX_PAIR}){{5}}{HEX_AFTER}", _hex_address),
+    Kind("phone", f"(?:{'|'.join(PHONE_FORMS)}){AFTER}", _phone),
 )
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """`docs` with the personal data in `text` replaced, and with `pii_kinds`, the kind of each replaced value.
 
-    A text keeps its length, and all else in it stays as it is, invalid look-alikes too. A null text stays null
-    and has no kinds. Rows are treated one by one, so ids, repeated rows and other columns pass through; only a
-    column `pii_kinds` is replaced. Whoever has the `secret`, or can read the job's query plans, can undo this.
+    A value keeps its length, unless it is a date with a month name or without leading zeros. All else stays as it
+    is, invalid look-alikes too. Whoever has the `secret`, or can read the job's query plans, can undo this.
+
+    A null text stays null and has no kinds. Rows are treated one by one, so ids, repeated rows and other columns
+    pass through; only a column `pii_kinds` is replaced.
     """
     rewritten = docs.withColumn("pii_kinds", rewrite_personal_data(F.col("text"), Feistel(secret), kinds))
     return rewritten.withColumns({"text": F.col("pii_kinds.text"), "pii_kinds": F.col("pii_kinds.kinds")})
@@ -181,7 +223,10 @@ def with_pseudonyms(docs: DataFrame, secret: str, kinds: Sequence[Kind] = KINDS)
 
 
 def rewrite_personal_data(text: Column, cipher: Feistel, kinds: Sequence[Kind] = KINDS) -> Column:
-    """A struct of the rewritten `text` and the `kinds` found. The inverse cipher gives the originals back."""
+    """A struct of the rewritten `text` and the `kinds` found.
+
+    The inverse cipher gives the originals back; a date whose pseudonym fits two layouts comes back in the first.
+    """
     text = text.cast("string")
     pattern = f"{BEFORE}(?:{'|'.join(kind.pattern for kind in kinds)})"
 

@@ -37,8 +37,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Texts keep their length, so `n_chars` stays true; null stays null."""
-    return with_pseudonyms(docs, pseudonym_secret(spark))
+    """Replace personal data by pseudonyms. `n_chars` changes by as much as the text's length; null stays null."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    rewritten = with_pseudonyms(docs.withColumn("n_chars", F.col("n_chars") - length), pseudonym_secret(spark))
+    return rewritten.withColumn("n_chars", (F.col("n_chars") + length).cast(docs.schema["n_chars"].dataType))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

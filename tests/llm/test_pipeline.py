@@ -5,7 +5,7 @@ import pytest
 from blotter.llm.queries import piece_model
 from blotter.llm.tables import SCHEMAS
 from blotter.operators.bounded import frame_of
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, replace_personal_data, run
 from tests.llm.corpus import by_id, documents, edited, odd_documents, prose
 
 
@@ -32,6 +32,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert (first, last, len(private)) == (texts[0], texts[6], len(texts[4])) and "ann@example" not in private
 
 
+def test_the_stated_size_follows_a_date_that_changes_its_length(spark, tiny_dir):
+    texts = [f"Born on September {day}, 1984." for day in range(10, 20)]
+    rewritten = replace_personal_data(spark, documents(spark, [*texts, None]), tiny_dir).orderBy("doc_id").collect()
+    assert [row.n_chars for row in rewritten] == [len(row.text or "") for row in rewritten] != [*map(len, texts), 0]
+
+
 @pytest.mark.parametrize(("number", "n_rows"), list(enumerate([6, 8, 9, 9, 9])))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tiny_dir, number, n_rows):
     docs, (_, apply) = odd_documents(spark), STAGES[number]

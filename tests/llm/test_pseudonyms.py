@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ SECRET = "test secret"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
-    "phone": ["+1 (974) 555-3436", "974-555-3436", "(974) 555-3436", "+44 20 7946 0958"],
+    "phone": ["+1 (974) 555-3436", "974-555-3436", "(974) 555-3436", "+44 20 7946 0958", "+44 (20) 7946 0958"],
     "ssn": ["219-09-9999", "667-01-0001"],
     "ip_address": ["192.0.2.45", "10.255.0.1"],
+    "mac_address": ["00:1A:2B:3C:4D:5E", "a4:83:e7:19:c2:6f"],
     "date": ["1984-02-29", "02/29/1984", "29.02.1984", "2099-12-31"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@mail.example.com", "josé_b@mail.example.com"],
 }
 LOOK_ALIKES = """4111111111111112 DE00370400440532013000 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5 1983-02-29
-    1850-01-01 0.4111111111111111 a4111111111111111 version 2.0. name@host 12345 555-3436"""
+    1850-01-01 0.4111111111111111 a4111111111111111 version 2.0. name@host 12345 555-3436
+    February 30, 1984 Mayor 5, 1984 31 April 2001 13/13/2001 12:30:45 face::add a:b::c 1:2:3:4::5:6:7:8
+    43:51:43:a1:b5:fc:8b:b7:0a:3a:a9:b1:0f:66:73:a8"""
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +63,31 @@ def test_one_value_stays_linked_across_its_spellings(pseudonyms):
     assert len({pseudonyms[value].split("@")[1] for value in VALUES["email"]}) == 1
 
 
+def test_a_day_stays_linked_and_keeps_its_layout_in_words_and_without_zeros(spark):
+    layouts = ["%Y-%m-%d", "%B %-d, %Y", "%b %d, %Y", "%-d %B %Y", "%d-%b-%Y", "%-m/%-d/%Y", "%-d.%-m.%Y", "%d-%m-%Y"]
+    days = [date(1950 + 7 * step, 3, step) for step in range(1, 10)]
+    texts = ["; ".join(map(day.strftime, layouts)) for day in days]
+    for day, text in zip(days, by_id(with_pseudonyms(documents(spark, texts), SECRET), "text")):
+        new_day = date.fromisoformat(text[:10])
+        assert new_day != day and text == "; ".join(map(new_day.strftime, layouts))
+
+
+def test_a_date_with_the_day_first_never_gets_the_pseudonym_of_another_day(spark):
+    days = [date(1984, month, day) for month in range(1, 13) for day in (13, 20, 28)]
+    hidden = with_pseudonyms(documents(spark, [f"{day:%d/%m/%Y}" for day in days]), SECRET)
+    restored = rewrite_personal_data(F.col("text"), Feistel(SECRET, inverse=True))["text"]
+    texts = by_id(documents(spark, by_id(hidden, "text")).withColumn("text", restored), "text")
+    assert all(text in (f"{day:%d/%m/%Y}", f"{day:%m/%d/%Y}") for day, text in zip(days, texts))
+
+
+def test_an_ipv6_address_stays_valid_and_linked_however_it_is_shortened(spark):
+    spellings = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334", "2001:db8:0:0:0:8a2e:370:7334"]
+    texts = by_id(with_pseudonyms(documents(spark, [f"IPv6:{each}." for each in spellings]), SECRET), "text")
+    hidden = [text.removeprefix("IPv6:").removesuffix(".") for text in texts]
+    assert list(map(shape, hidden)) == list(map(shape, spellings))
+    assert len(set(map(ip_address, hidden))) == 1 and hidden[0] != spellings[0]
+
+
 def test_look_alikes_are_left_alone(spark):
     (row,) = pseudonymize(documents(spark, [LOOK_ALIKES]), SECRET).collect()
     assert (row.text, row.pii_kinds) == (LOOK_ALIKES, [])
