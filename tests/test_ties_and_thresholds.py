@@ -97,3 +97,90 @@ def test_a_restarted_counter_gains_its_value_and_nothing_carries_into_the_next_w
     samples = [series | {"scraped_at": NOON + timedelta(seconds=at), "total": total} for at, total in totals.items()]
     windows = run("stream_drift_increase", "increase n_resets alert", drift_counters=samples)
     assert windows == [(0, 0, False), (3, 1, True)]
+
+
+def test_tied_categories_go_by_code_point_but_districts_by_number(run):
+    records = numbered({"primary_type": "a", "district": 10}, {"primary_type": "B", "district": 9})
+    records.append(incident(2, primary_type="", district=None, location_description=None))
+    ranked = run("top_categories", "dimension place value n", incidents=records)
+    assert [row[2:] for row in ranked] == [("9", 1), ("10", 1), ("STREET", 2), ("", 1), ("B", 1), ("a", 1)]
+
+
+def test_a_tie_for_the_tenth_slice_sends_the_later_names_to_the_others(run):
+    records = numbered(*({"primary_type": kind} for kind in [*"LKJIHGFEDCBA", *"LLLLLLLL", None]))
+    slices = run("type_share_top_ten", "slice label n share_pct", incidents=records)
+    assert (slices[0], *slices[-2:]) == ((1, "L", 9, 45), (10, "I", 1, 5), (11, "Others", 2, 10))
+
+
+def test_a_month_is_averaged_over_its_own_years_and_the_earlier_of_two_peaks_counts(run):
+    days = ["01/05/2023", "01/05/2024", "01/06/2024", "01/07/2024", "02/01/2024", "02/29/2024", "03/01/2022"]
+    records = numbered(*({"date": f"{day} 10:00:00 AM"} for day in days))
+    months = run("monthly_profile", "month n_years avg_count is_peak", incidents=records)
+    assert months == [(1, 2, 2, True), (2, 1, 2, False), (3, 1, 1, False)]
+
+
+def test_a_type_needs_fifty_incidents_to_be_ranked_but_rarer_ones_count_for_the_average(run):
+    kinds = [*[("A", "true")] * 50, *[("B", "false")] * 49, (None, "false")]
+    records = numbered(*({"primary_type": kind, "arrest": arrest} for kind, arrest in kinds))
+    ranking = run("type_rate_rankings", "measure primary_type rate_pct overall_pct above_average", incidents=records)
+    assert ranking == [("arrest", "A", 100, 50, True), ("domestic", "A", 0, 0, True)]
+
+
+def test_severity_bands_include_their_ends_and_an_empty_one_is_listed(run):
+    scores = [{"primary_type": str(score), "severity": score} for score in (3, 7, 10, 11)]
+    records = numbered(*({"primary_type": kind, "arrest": str(kind == "7")} for kind in ("3", None, "7", "10", "11")))
+    bands = run("severity_band_report", "band n share_pct arrest_pct", incidents=records, severity_scores=scores)
+    assert bands == [("High (7-10)", 2, 40, 50), ("Low (1-3)", 2, 40, 0), ("Medium (4-6)", 0, 0, 0)]
+
+
+def test_twelve_at_night_opens_a_day_and_twelve_at_noon_is_its_middle(run):
+    times = ["01/01/2024 12:00:00 AM", "01/01/2024 12:59:59 PM", "12/31/2023 11:59:59 PM"]
+    days = run("weekday_hour_heatmap", "day_of_week h00 h12 h23", incidents=numbered(*({"date": t} for t in times)))
+    assert [day[1:] for day in days] == [(1, 1, 0), *[(0, 0, 0)] * 5, (0, 0, 1)]
+
+
+def test_codes_follow_code_points_and_null_shares_that_of_unknown(run):
+    records = numbered(*({"primary_type": kind} for kind in ("\U0001f6a8", "～", "a", None, "UNKNOWN", "")))
+    codes = run("category_codes", "column_name code value n", incidents=records)
+    expected = [(0, "STREET", 6), (0, "", 1), (1, "UNKNOWN", 2), (2, "a", 1), (3, "～", 1), (4, "\U0001f6a8", 1)]
+    assert [row[1:] for row in codes] == expected
+
+
+def test_equal_times_go_by_id_and_a_record_without_one_is_last_or_left_out(run):
+    records = numbered({"date": "junk"}, *[{}] * 9)
+    assert [row[1] for row in run("recent_incidents", "recency_rank id", incidents=records)] == [*range(1, 10), 0]
+    sides = run("drift_window_split", "row_idx id side", incidents=records)
+    assert sides[-2:] == [(7, 8, "reference"), (8, 9, "current")]
+
+
+def logged_run(run_id: str, *silhouettes: float | None, minute: int = 0, experiment: str = "a") -> dict:
+    run = {"run_id": run_id, "experiment": experiment, "run_name": "geo_kmeans", "status": "FAILED"}
+    metrics = [{"name": "metrics.silhouette", "value": value} for value in silhouettes]
+    return run | {"start_time": NOON + timedelta(minutes=minute), "metrics": metrics}
+
+
+def test_the_last_logged_value_counts_and_tied_runs_go_to_the_newest_then_the_smallest_id(run):
+    runs = [logged_run("a", 0.5), logged_run("c", 0.5, minute=1), logged_run("b", 0.9, 0.5, minute=1)]
+    runs.append(logged_run("d", 0.9, None, minute=2))
+    assert run("best_runs", "model run_id score", experiment_runs=runs) == [("geo", "b", 0.5)]
+    assert run("run_comparison", "run_id metric value", experiment_runs=runs) == [("d", "silhouette", None)]
+
+
+def test_six_runs_are_enough_but_a_silhouette_of_one_half_misses_the_target(run):
+    runs = [logged_run(f"a{n}", 0.5) for n in range(6)] + [logged_run(f"b{n}", 0.51, experiment="b") for n in range(5)]
+    summary = run("run_summary", "experiment enough_runs target_met total_runs", experiment_runs=runs)
+    assert summary == [("a", True, False, 11), ("b", False, True, 11)]
+
+
+def test_requests_on_the_ends_of_their_ranges_are_accepted_and_just_beyond_refused(run):
+    bodies = {
+        '{"lat": 41.6, "lon": "-87.5"}': None,
+        '{"lat": 42.0000001, "lon": -87.9000001}': "lat,lon",
+        '{"hour": 23.0, "day_of_week": 0, "month": 12}': None,
+        '{"hour": 24, "day_of_week": 6, "month": 0, "is_weekend": 1}': "hour,month,is_weekend",
+    }
+    requests = [
+        {"request_id": n, "received_at": NOON, "endpoint": "geographic" if "lat" in body else "temporal", "body": body}
+        for n, body in enumerate(bodies)
+    ]
+    assert run("validate_requests", "request_id reason", api_requests=requests) == list(enumerate(bodies.values()))
