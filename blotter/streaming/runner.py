Note a backlog's seen ids in monthly files in stream_monthly_drift

Symptom: Catching up on half a year of feed spent most of its CPU opening and closing tiny files of seen message ids.
Evidence: Every task wrote a Parquet file per event hour. With 1,000,000 incidents and 200,000 messages, that one stage took 99.7 of 119.6 JVM CPU seconds and 6.5 of 6.8 GC seconds.
Fix: A batch that touches more than 168 hours writes its ids to a folder per month, sorted by hour. Later batches still join only the hours they touch. Short batches keep their hourly folders, and existing output folders resume as they are.
Effect: at 1 GB of input CPU 1146 -> 276 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 82 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1569 -> 615 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 91 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1037 -> 286 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 75 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -68,9 +68,10 @@ class StreamJob:
         def write_unseen(batch: DataFrame, batch_id: int) -> None:
             rows = materialize(batch.distinct())
             marks = rows.select(key, event_time, F.lit(batch_id).cast("bigint").alias("batch"))
+            hours = seen.hours_of(marks)
             # What a failed attempt at this same batch has noted does not count.
-            earlier = seen.read_hours_of(marks).where(F.col("batch") < batch_id)
+            earlier = seen.read_hours_of(marks, hours).where(F.col("batch") < batch_id)
             unseen = rows.join(earlier, key, "anti")
-            concurrently(batch.sparkSession, lambda: seen.append(marks), lambda: write_batch(unseen, batch_id))
+            concurrently(batch.sparkSession, lambda: seen.append(marks, hours), lambda: write_batch(unseen, batch_id))
 
         self.run(stream, write_unseen)

@@ -1,6 +1,6 @@
 """Parquet sinks for `foreachBatch` whose cost per batch follows the batch, not the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,24 +12,50 @@ from blotter.operators.groups import first_per_group
 from blotter.sources.append_table import AppendTable
 from blotter.sources.workspace import Workspace
 
+# Every task writes a file for each folder, so a batch that touches more hours than this gets no folder per hour.
+MAX_HOUR_FOLDERS = 7 * 24
+
 
 @dataclass(frozen=True)
 class HourlyLog:
-    """Rows filed by the hour of their `time`. A batch that is repeated adds its rows again."""
+    """Rows filed by the hour of their `time`. A batch that is repeated adds its rows again.
+
+    The hours of a backlog share a folder per month. They are sorted there, so that a reader can skip to its own.
+    """
 
     workspace: Workspace
     name: str
     time: str
 
-    def append(self, rows: DataFrame) -> None:
-        folder = self.workspace.path_to_write(self.name)
-        rows.withColumn("hour", self._hour()).write.mode("append").partitionBy("hour").parquet(folder)
-
-    def read_hours_of(self, rows: DataFrame) -> DataFrame:
-        """All logged rows of the hours in which `rows` fall. No other hour is even listed."""
-        folders = [f"{self.name}/hour={hour}" for (hour,) in rows.select(self._hour()).distinct().collect()]
-        paths = [self.workspace.path(folder) for folder in folders if self.workspace.has(folder)]
-        return rows.sparkSession.read.schema(rows.schema).parquet(*paths) if paths else rows.limit(0)
+    def hours_of(self, rows: DataFrame) -> list[str]:
+        return [hour for (hour,) in rows.select(self._hour()).distinct().collect() if hour]
+
+    def append(self, rows: DataFrame, hours: Sequence[str] = ()) -> None:
+        """Log the rows. They count as a backlog if their `hours` are given and are many."""
+        rows, name, per_folder = rows.withColumn("hour", self._hour()), self.name, "hour"
+        if len(hours) > MAX_HOUR_FOLDERS:
+            rows = rows.withColumn("month", F.trunc(self.time, "month")).sortWithinPartitions("month", "hour")
+            name, per_folder = self._backlog, "month"
+        rows.write.mode("append").partitionBy(per_folder).parquet(self.workspace.path_to_write(name))
+
+    def read_hours_of(self, rows: DataFrame, hours: Sequence[str] | None = None) -> DataFrame:
+        """All logged rows of the `hours` in which `rows` fall. No folder of another hour or month is even listed."""
+        hours = self.hours_of(rows) if hours is None else hours
+        spark, logged = rows.sparkSession, rows.limit(0)
+        if paths := self._existing(self.name, {f"hour={hour}" for hour in hours}):
+            logged = spark.read.schema(rows.schema).parquet(*paths)
+        if paths := self._existing(self._backlog, {f"month={hour.rpartition('-')[0]}-01" for hour in hours}):
+            backlog = spark.read.schema(StructType(list(rows.schema)).add("hour", "string")).parquet(*paths)
+            logged = logged.union(backlog.where(F.col("hour").isin(*hours)).select(*rows.columns))
+        return logged
+
+    @property
+    def _backlog(self) -> str:
+        return f"{self.name}_backlog"
+
+    def _existing(self, name: str, folders: Iterable[str]) -> list[str]:
+        entries = [f"{name}/{folder}" for folder in sorted(folders)] if self.workspace.has(name) else []
+        return [self.workspace.path(entry) for entry in entries if self.workspace.has(entry)]
 
     def _hour(self) -> Column:
         return F.date_format(self.time, "yyyy-MM-dd_HH")

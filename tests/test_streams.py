@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.jobs import JOBS
+from blotter.operators.bounded import frame_of
 from blotter.sources import append_table
 from blotter.sources.append_table import AppendTable
 from blotter.sources.workspace import Workspace
-from blotter.streaming import key_index
+from blotter.streaming import key_index, sinks
 from blotter.streaming.runner import StreamOptions
 from tests.compare import assert_same_rows, run_sql, statement_of
-from tests.tables import NOON, read_rows, write_part, write_tables
+from tests.tables import NOON, incident, read_rows, write_part, write_tables
 
 SOURCES = {
     "stream_feed_upsert": "incident_feed",
@@ -123,6 +124,31 @@ def test_a_table_of_many_batches_is_read_from_few_folders(spark, tmp_path, monke
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_backlog_is_noted_in_few_files_and_copies_count_once_whichever_way_they_come(spark, tiny_dir, tmp_path):
+    def message(number: int) -> dict:
+        return incident(number, message_id=number, received_at=NOON + timedelta(hours=number % 400))
+
+    job, schema = JOBS["stream_monthly_drift"], read_rows(tiny_dir, "incident_feed").schema
+    data_dir = write_tables(tiny_dir, tmp_path / "tables", incident_feed=[])
+    for numbers in ([7], range(400), [7, 8, 399, 408]):
+        write_part(data_dir, "incident_feed", list(map(message, numbers)), schema)
+        report = job(spark, data_dir, tmp_path)
+    assert_same_rows(report.toArrow(), run_sql(statement_of(job), data_dir))
+    assert len(list(tmp_path.glob("monthly_drift/seen*/*/part-*"))) < 10
+
+
+@pytest.mark.parametrize("max_hour_folders", [0, 100], ids=["backlog", "live"])
+def test_the_log_returns_just_the_asked_hours_with_nulls_and_repeats(spark, tmp_path, monkeypatch, max_hour_folders):
+    monkeypatch.setattr(sinks, "MAX_HOUR_FOLDERS", max_hour_folders)
+    log = sinks.HourlyLog(Workspace.open(spark, tmp_path), "log", "time")
+    entries = [(1, NOON), (1, NOON), (None, NOON), (2, None), (3, NOON + timedelta(hours=1))]
+    rows = frame_of(spark, entries, "id bigint, time timestamp")
+    for batch in (rows.limit(0), rows):
+        assert log.read_hours_of(rows).isEmpty()
+        log.append(batch, log.hours_of(batch))
+    assert [row.id for row in log.read_hours_of(rows.where("id < 3")).orderBy("id").collect()] == [None, 1, 1]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tiny_dir, tmp_path):
     job, events = JOBS["stream_model_versions"], read_rows(tiny_dir, "serving_events")
     data_dir = write_tables(tiny_dir, tmp_path / "tables", serving_events=[])
