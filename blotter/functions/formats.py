Judge each line's quoting once in load_download_folder

Symptom: Each load went over all of its lines eight times and examined their quotes in three of those passes.
Evidence: Loading 1,000,000 incidents read 11,004,696 rows, 8.0 million of them in the loader. Headers, open quotes, the pieces of multi-line records and the quarantine each took a full scan.
Fix: Fields are counted while the lines are staged, and later steps use that count. One scan picks out headers and lines with stray quotes, sound lines are searched only for records of more than two lines, and the quarantine's width filter is pushed down to Parquet.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 797 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 5.97 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 67 MB; at 6 GB of input CPU 3937 -> 3242 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 65.80 -> 35.75 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 961 -> 877 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 5.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -33,6 +33,12 @@ def without_quoted_fields(line: Column) -> Column:
     return F.regexp_replace(line, QUOTED_FIELD, "")
 
 
+def field_count(bare: Column) -> Column:
+    """The number of fields in a line `without_quoted_fields`; null if its quoting is broken."""
+    commas = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(",")))
+    return F.when(~bare.contains('"'), commas + 1)
+
+
 def csv_record(line: Column, width: int) -> Column:
     """A well-quoted line as a struct of `width` fields, to be read with `csv_text`."""
     schema = ", ".join(f"field_{index} string" for index in range(width))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
-from blotter.functions.formats import csv_record, csv_text, decoded, is_utf8, without_quoted_fields
+from blotter.functions.formats import csv_record, csv_text, decoded, field_count, is_utf8, without_quoted_fields
 from blotter.functions.text import column_name, decimal_number
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import with_totals
@@ -170,9 +170,10 @@ def _audit(downloads: Downloads) -> DataFrame:
 
 def _with_field_count(lines: DataFrame) -> DataFrame:
     """Add `n_fields`, the number of fields in each line's `text`, which is null if its quoting is broken."""
+    if "n_fields" in lines.columns:
+        return lines
     bare = with_computed(lines, "bare", without_quoted_fields(F.col("text")))
-    commas = F.octet_length("bare") - F.octet_length(F.replace("bare", F.lit(",")))
-    return bare.withColumn("n_fields", F.when(~F.col("bare").contains('"'), commas + 1)).drop("bare")
+    return bare.withColumn("n_fields", field_count(F.col("bare"))).drop("bare")
 
 
 def _malformed_lines(downloads: Downloads) -> DataFrame:
@@ -181,6 +182,10 @@ def _malformed_lines(downloads: Downloads) -> DataFrame:
     # Commas and quotes are the same bytes in both encodings, and Latin-1 can read any byte.
     text = decoded("line", is_latin_1=F.lit(True))
     counted = _with_field_count(downloads.lines.join(widths, "file_id").withColumn("text", text))
+    if "n_fields" in downloads.lines.columns:
+        # A fixed bound lets the Parquet reader skip the stretches in which no line can be too wide.
+        narrowest = widths.agg(F.min("n_expected")).first()[0] or 0
+        counted = counted.where(f"n_fields IS NULL OR n_fields > {narrowest}")
     reason = F.when(F.col("n_fields").isNull(), "broken_quoting").otherwise("too_many_fields")
     return counted.where("n_fields IS NULL OR n_fields > n_expected").select(
         "line_id", "file_id", reason.alias("reason"), "n_fields", "n_expected", "line"

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import InputError
-from blotter.functions.formats import decoded, is_utf8, without_quoted_fields
+from blotter.functions.formats import decoded, field_count, is_utf8, without_quoted_fields
 from blotter.operators.bounded import as_lookup, frame_of
-from blotter.operators.staging import stage
+from blotter.operators.staging import stage, with_computed
 from blotter.session import prepare
 from blotter.sources.files import exists, glob_escaped, list_files
 from blotter.sources.tables import SCHEMAS, read_table
@@ -17,10 +17,16 @@ from blotter.sources.tables import SCHEMAS, read_table
 # A quote that stays open for more lines than this is taken to be damage, and its line is quarantined.
 MAX_RECORD_LINES = 100_000
 
+# The staged field count of a line with a stray quote. A null would keep Parquet from skipping the lines around it.
+BROKEN = 0
+
 
 @dataclass(frozen=True)
 class Downloads:
-    """`files` in the shape of `export_files` and `lines` in that of `export_lines`."""
+    """`files` in the shape of `export_files` and `lines` in that of `export_lines`.
+
+    Lines that come from files also have their `field_count` as `n_fields`.
+    """
 
     files: DataFrame
     lines: DataFrame
@@ -37,22 +43,25 @@ class Downloads:
     def from_files(cls, spark: SparkSession, paths: Sequence[str]) -> "Downloads":
         """Read plain and gzipped files, numbered from 1. A `line` is a record's bytes as they are, inner line ends too.
 
-        A gzipped file can only be read by one task, so the lines are staged once in a splittable form.
+        A gzipped file can only be read by one task, so the lines are staged once in a splittable form. Their
+        fields are counted on the way, and the headers and the lines with stray quotes are then picked out together.
         """
         prepare(spark)
         if not paths:
             return cls(*(frame_of(spark, [], SCHEMAS[name]) for name in ("export_files", "export_lines")))
         listed = frame_of(spark, enumerate(paths, 1), "file_id bigint, path string")
         lines = _numbered_lines(spark.read.text(list(map(glob_escaped, paths)), lineSep="\n"), listed)
+        unusual = stage(lines.where(f"number = 0 OR n_fields = {BROKEN}").drop("n_fields"))
         header = decoded("line", is_latin_1=~is_utf8("line"))
-        headers = _without_return(lines.where("number = 0")).select("file_id", header.alias("header"))
+        headers = _without_return(unusual.where("number = 0")).select("file_id", header.alias("header"))
         files = listed.join(headers, "file_id", "left").select(
             "file_id",
             F.regexp_extract("path", "(.*)/", 1).alias("folder"),
             F.substring_index("path", "/", -1).alias("file_name"),
             "header",
         )
-        return cls(stage(files), _without_return(_whole_records(lines.where("number > 0"))))
+        records = _whole_records(lines.where(f"number > 0 AND n_fields > {BROKEN}"), unusual.where("number > 0"))
+        return cls(stage(files), _without_return(records))
 
 
 def files_in(spark: SparkSession, folder: str) -> list[str]:
@@ -62,31 +71,31 @@ def files_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _numbered_lines(text: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every line with its `file_id` and its `number` in that file, from the sizes of the file's earlier splits."""
+    """Every line with its `file_id`, `n_fields` and `number` in that file, from the sizes of the earlier splits."""
     split = ["uri", "split_start"]
-    lines = stage(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").cast("binary").alias("line"),
-        )
+    lines = text.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").cast("binary").alias("line"),
     )
+    lines = stage(_counted(lines).fillna(BROKEN, "n_fields"))
     splits = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
     shift = F.sum("n").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("n") - F.col("first_id")
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     shifts = splits.withColumns({"shift": shift, "path": path}).join(listed, "path").select(*split, "file_id", "shift")
-    return lines.join(as_lookup(shifts), split).selectExpr("line_id", "file_id", "line_id + shift AS number", "line")
+    placed = lines.join(as_lookup(shifts), split)
+    return placed.selectExpr("line_id", "file_id", "line_id + shift AS number", "line", "n_fields")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the lines between which a quoted field is open.
+def _whole_records(sound: DataFrame, broken: DataFrame) -> DataFrame:
+    """Join the lines between which a quoted field is open. Each taken alone has `sound` or `broken` quoting.
 
     Only a line with an odd number of quotes opens or closes such a field, so a record runs from one of those to the
     next, provided that the whole is properly quoted. Otherwise each stays alone, and damage never spreads.
     """
     latin_1, quote, in_order = decoded("line", F.lit(True)), F.lit('"'), Window.partitionBy("file_id").orderBy("number")
-    odd = lines.where((F.length(latin_1) - F.length(F.replace(latin_1, quote))) % 2 == 1).select(
+    odd = broken.where((F.length(latin_1) - F.length(F.replace(latin_1, quote))) % 2 == 1).select(
         "file_id",
         "number",
         _is_well_quoted(F.concat(latin_1, quote)).alias("opens"),
@@ -96,9 +105,12 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     spans = paired.where(f"opens AND last - number < {MAX_RECORD_LINES}")
     spans = spans.selectExpr("file_id", "number AS first", "last")
     pieces = F.sort_array(F.collect_list(F.struct("number", latin_1.alias("text"))))["text"]
-    gathered = lines.join(as_lookup(_lines_of(spans)), ["file_id", "number"]).groupBy("file_id", "first", "last")
+    # A sound line can only be inside a span, so none is read unless some span has more than two lines.
+    spanned, position = as_lookup(_lines_of(spans)), ["file_id", "number"]
+    inside = sound.drop("n_fields").join(spanned.where("first < number AND number < last"), position)
+    gathered = broken.join(spanned, position).unionByName(inside).groupBy("file_id", "first", "last")
     record = F.encode(F.array_join(pieces, "\n"), "ISO-8859-1").alias("line")
-    joined = stage(gathered.agg(F.min("line_id").alias("line_id"), record).where(_is_well_quoted(latin_1)))
+    joined = stage(_counted(gathered.agg(F.min("line_id").alias("line_id"), record)).where("n_fields IS NOT NULL"))
 
     # A line that could both close a record and open the next one closes it, so of a chain every other span counts.
     by_start = Window.partitionBy("file_id").orderBy("first")
@@ -106,8 +118,9 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     chain_start = F.max(F.when(F.expr("follows IS NOT TRUE"), F.col("place"))).over(by_start)
     chained = joined.select(*spans.columns).withColumns(places).withColumn("step", F.col("place") - chain_start)
     covered = as_lookup(_lines_of(chained.where("step % 2 = 0").select(*spans.columns)))
-    records = joined.join(covered, ["file_id", "first"], "semi").select("line_id", "file_id", "line")
-    return records.union(lines.join(covered, ["file_id", "number"], "anti").select(*records.columns))
+    records = joined.join(covered, ["file_id", "first"], "semi").select("line_id", "file_id", "line", "n_fields")
+    lines = sound.unionByName(broken, allowMissingColumns=True)
+    return records.union(lines.join(covered, position, "anti").select(*records.columns))
 
 
 def _lines_of(spans: DataFrame) -> DataFrame:
@@ -118,7 +131,16 @@ def _is_well_quoted(text: Column) -> Column:
     return ~without_quoted_fields(F.regexp_replace(text, r"\r\z", "")).contains('"')
 
 
+def _counted(lines: DataFrame) -> DataFrame:
+    """Add `n_fields`, the `field_count` of each line without its line end."""
+    bare = without_quoted_fields(F.decode(_before_return(), "ISO-8859-1"))
+    return with_computed(lines, "bare", bare).withColumn("n_fields", field_count(F.col("bare"))).drop("bare")
+
+
 def _without_return(lines: DataFrame) -> DataFrame:
     """Drop the carriage return of a Windows line end."""
-    length = F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int")
-    return lines.withColumn("line", F.substr("line", F.lit(1), length))
+    return lines.withColumn("line", _before_return())
+
+
+def _before_return() -> Column:
+    return F.substr("line", F.lit(1), F.length("line") - F.endswith("line", F.lit(b"\r")).cast("int"))

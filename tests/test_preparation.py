@@ -14,6 +14,7 @@ from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.plans.ingest import Load, open_downloads
 from blotter.plans.preparation import load_new_downloads, prepare_downloads
 from blotter.sources.append_table import AppendTable
+from blotter.sources.downloads import Downloads
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.brute_force import query
 from tests.settings import default_settings
@@ -42,6 +43,45 @@ def test_records_that_span_lines_stay_whole_across_splits_and_damage_does_not_sp
     assert sorted(pq.read_table(quarantine)["line"].to_pylist()) == [b'90,"unclosed', b'91,"unclosed too', b'92,st"ray']
 
 
+def test_fields_are_not_counted_again_and_the_quarantine_skips_sound_lines(spark, tmp_path, capsys):
+    write_download(tmp_path / "a.csv", "1,A", '2,"B')
+    load = Load.of(Downloads.from_folder(spark, str(tmp_path)))
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        load.records.explain()
+        load.malformed.explain()
+    plans = capsys.readouterr().out
+    assert "regexp_replace" not in plans
+    assert f"GreaterThan(n_fields,{len(INCIDENT_COLUMNS)})" in plans
+
+
+def test_odd_lines_are_judged_by_their_own_file_and_their_whole_record(spark, tmp_path):
+    too_wide = "," * len(INCIDENT_COLUMNS)
+    spanning = f'2,"first\n{too_wide}\nsay ""hi""\nlast"'
+    write_download(tmp_path / "a.csv", "1,A", "1,A", ",no id", "", spanning, f"3{too_wide}", f'4,"x\ny"{too_wide}')
+    (tmp_path / "b.csv").write_bytes(b'id,st"ray\n5,E\n6,F,G\n')
+    (tmp_path / "c.csv").write_bytes(f'{HEADER},unit\n7{too_wide}\n8,"é\né"\n9,"é'.encode("latin-1"))
+    load = Load.of(Downloads.from_folder(spark, str(tmp_path)))
+    assert load.audit.orderBy("file_id").select("verdict", "encoding", "n_lines").collect() == [
+        ("ok", "utf-8", 6),
+        ("missing_columns", "utf-8", 2),
+        ("ok", "latin-1", 3),
+    ]
+    assert load.records.select("id", "case_number").orderBy("id").collect() == [
+        (None, "no id"),
+        (1, "A"),
+        (1, "A"),
+        (2, f'first\n{too_wide}\nsay "hi"\nlast'),
+        (7, None),
+        (8, "é\né"),
+    ]
+    assert sorted(load.malformed.select("file_id", "reason", "n_fields", "n_expected").collect()) == [
+        (1, "too_many_fields", 23, 22),
+        (1, "too_many_fields", 24, 22),
+        (2, "too_many_fields", 3, 2),
+        (3, "broken_quoting", None, 23),
+    ]
+
+
 def test_only_new_files_are_read_and_a_stopped_load_is_finished(spark, tmp_path, monkeypatch):
     def load() -> list[tuple]:
         return sorted(load_new_downloads(spark, folder, tmp_path / "out").select("id", "load_no").collect())
