Take csv_roundtrip's fingerprints in passes it makes anyway

Symptom: Saving and verifying the incidents read the table three times and the gzipped files twice before the result was used.
Evidence: 1,000,000 incidents took 6,000,000 rows read in six scans and 13 stages. The row fingerprints and the counts of distinct cases each had a scan of their own on both sides.
Fix: The table's fingerprint is observed while it is written, and that of the files while their cases are counted. All comparisons remain. If the fingerprints disagree, both sides are read anew before the job fails, because a repeated task is observed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 482 -> 454 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.01 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2229 -> 2122 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 19.63 -> 12.07 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 483 -> 475 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.01 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,23 +1,46 @@
 """Checking that two tables hold the same rows, without shuffling either."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
 from blotter.session import concurrently
 
 
-def fingerprint(df: DataFrame) -> Row:
-    """The row count and a sum of row hashes, which does not depend on the order of the rows."""
-    # The hash skips nulls, so each value goes in together with whether it is null.
-    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in df.columns)
-    return df.agg(F.count("*").alias("n_rows"), F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))")).first()
+def fingerprint(df: DataFrame, observed: Observation | None = None) -> Row:
+    """The row count and a sum of row hashes, which does not depend on the order of the rows.
+
+    `df` is not read if they have been `observed` already.
+    """
+    return Row(**observed.get) if observed else df.agg(*_sums(df)).first()
+
+
+def fingerprinting(df: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows. The first action on them, which must read them all, leaves their fingerprint in `observation`."""
+    return df.observe(observation, *_sums(df))
 
 
-def require_same_rows(expected: DataFrame, found: DataFrame, what: str) -> None:
-    """Fail unless `found` has the columns and the rows of `expected`, in any order."""
+def require_same_rows(
+    expected: DataFrame, found: DataFrame, what: str, observed: tuple[Observation, Observation] | None = None
+) -> None:
+    """Fail unless `found` has the columns and the rows of `expected`, in any order.
+
+    If their fingerprints were `observed` by `fingerprinting` and agree, neither is read again.
+    """
     if expected.dtypes != found.dtypes:
         raise VerificationError(f"The columns of {what} are {found.dtypes}, not {expected.dtypes}.")
-    wanted, got = concurrently(expected.sparkSession, lambda: fingerprint(expected), lambda: fingerprint(found))
-    if wanted != got:
+    of_expected, of_found = observed or (None, None)
+    wanted, got = concurrently(
+        expected.sparkSession, lambda: fingerprint(expected, of_expected), lambda: fingerprint(found, of_found)
+    )
+    if wanted != got and observed:
+        # A task that is repeated after a lost executor is observed twice, so only a new reading proves a difference.
+        require_same_rows(expected, found, what)
+    elif wanted != got:
         raise VerificationError(f"The {got.n_rows} rows of {what} differ from the {wanted.n_rows} expected.")
+
+
+def _sums(df: DataFrame) -> list[Column]:
+    # The hash skips nulls, so each value goes in together with whether it is null.
+    cells = ", ".join(f"`{name}`, `{name}` IS NULL" for name in df.columns)
+    return [F.count("*").alias("n_rows"), F.expr(f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))").alias("hash_sum")]

@@ -8,7 +8,7 @@ themselves instead of the `export_files` and `export_lines` tables.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import VerificationError
@@ -17,7 +17,7 @@ from blotter.functions.text import column_name, decimal_number
 from blotter.operators.bounded import as_lookup
 from blotter.operators.groups import with_totals
 from blotter.operators.staging import materialize, with_computed
-from blotter.operators.verification import require_same_rows
+from blotter.operators.verification import fingerprinting, require_same_rows
 from blotter.plans.inputs import with_time
 from blotter.session import concurrently
 from blotter.settings import MIN_TRAINING_ROWS
@@ -120,13 +120,15 @@ def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None =
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save all incidents as gzipped CSV and return them as read back, after checking that nothing changed."""
     incidents = read_whole_incidents(spark, data_dir)
-    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", incidents)
-    n_cases, n_saved_cases, _ = concurrently(
+    written, read_back = Observation(), Observation()
+    saved = write_csv(Workspace.open(spark, out_dir), "incidents_csv", fingerprinting(incidents, written))
+    n_cases, n_saved_cases = concurrently(
         spark,
         incidents.select("case_number").distinct().count,
-        saved.select("case_number").distinct().count,
-        lambda: require_same_rows(incidents, saved, "the CSV files"),
+        fingerprinting(saved, read_back).select("case_number").distinct().count,
     )
+    # Spark drops an observation from a plan that turns out to have no rows.
+    require_same_rows(incidents, saved, "the CSV files", (written, read_back) if n_saved_cases else None)
     if n_saved_cases != n_cases:
         raise VerificationError(f"The CSV files hold {n_saved_cases} cases instead of {n_cases}.")
     return saved

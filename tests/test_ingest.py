@@ -4,10 +4,14 @@ import gzip
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
-from blotter.errors import InputError
+from blotter.errors import InputError, VerificationError
+from blotter.operators import verification
 from blotter.plans import cleaning, ingest, ingest_sql
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
+from blotter.sources import csv_files
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.compare import assert_same_rows, run_sql
 from tests.settings import default_settings
@@ -90,3 +94,42 @@ def test_random_texts_survive_the_csv_round_trip(spark, tiny_dir, tmp_path):
     rows = [incident(number, description=text, location=text) for number, text in enumerate(texts)]
     data_dir = write_tables(tiny_dir, tmp_path, incidents=rows)
     assert_same_rows(ingest.csv_roundtrip(spark, data_dir).toArrow(), read_rows(data_dir, "incidents"))
+
+
+def test_the_round_trip_is_verified_in_one_reading_of_the_files(spark, tiny_dir, monkeypatch):
+    def rows_read_from(module, name: str):
+        read, n_rows = getattr(module, name), spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda _: n_rows.add(1) or True, "boolean").asNondeterministic()
+        monkeypatch.setattr(module, name, lambda *args: read(*args).where(counted("id")))
+        return n_rows
+
+    from_table, from_files = rows_read_from(ingest, "read_whole_incidents"), rows_read_from(csv_files, "read_csv")
+    ingest.csv_roundtrip(spark, tiny_dir)
+    n_incidents = read_rows(tiny_dir, "incidents").num_rows
+    assert (from_table.value, from_files.value) == (2 * n_incidents, n_incidents)
+
+
+ODD_CASES = [incident(1), incident(1), incident(2, case_number=None), incident(3, case_number=""), {"id": None}]
+
+
+@pytest.mark.parametrize("rows", [[], ODD_CASES], ids=["empty", "odd"])
+def test_the_round_trip_keeps_nulls_repeats_and_an_empty_table(spark, tiny_dir, tmp_path, rows):
+    data_dir = write_tables(tiny_dir, tmp_path, incidents=rows)
+    assert_same_rows(ingest.csv_roundtrip(spark, data_dir).toArrow(), read_rows(data_dir, "incidents"))
+
+
+@pytest.mark.parametrize(
+    "damage", [lambda rows: rows.fillna("", "block"), lambda rows: rows.where("id < 0")], ids=["changed", "lost"]
+)
+def test_the_round_trip_fails_if_the_files_read_back_differently(spark, tiny_dir, tmp_path, monkeypatch, damage):
+    read_csv = csv_files.read_csv
+    monkeypatch.setattr(csv_files, "read_csv", lambda *args: damage(read_csv(*args)))
+    with pytest.raises(VerificationError, match="differ from the 5 expected"):
+        ingest.csv_roundtrip(spark, write_tables(tiny_dir, tmp_path, incidents=ODD_CASES))
+
+
+def test_rows_observed_twice_are_not_taken_for_a_difference(spark):
+    rows, once, twice = spark.range(5), Observation(), Observation()
+    verification.fingerprinting(rows, once).count()
+    verification.fingerprinting(rows.union(rows), twice).count()
+    verification.require_same_rows(rows, rows, "the copy", (once, twice))
