Take load_download_folder's file figures from earlier passes

Symptom: The audit read every staged line again only to count the lines and tell each file's encoding, and the widest and narrowest header each took jobs of their own.
Evidence: For 1,000,000 incidents the audit's scan was 1.0 million of 8,006,984 rows read, and the two header widths took 8 of 94 stages.
Fix: Filled and non-UTF-8 lines are counted in the pass that already sizes the splits, then corrected for headers and joined records. The header widths are observed while their lookups are built.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 966 -> 797 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 5.97 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 68 -> 67 MB; at 6 GB of input CPU 3937 -> 3242 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 65.80 -> 35.75 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 961 -> 877 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.99 -> 5.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -107,7 +107,7 @@ def pick_export_source(spark: SparkSession, data_dir: str, folder: str | None =
     offers = with_totals(offers, used_folder=F.min(F.when(has_source, F.col("folder"))))
     if offers.where(has_source).isEmpty():
         logger.warning("No drop folder has a %s*%s or %s file.", DOWNLOAD_PREFIX, PLAIN_SUFFIX, GZIPPED_SUFFIX)
-    return offers.join(_line_figures(downloads.lines), "file_id", "left").select(
+    return offers.join(_line_figures(downloads), "file_id", "left").select(
         "folder",
         "n_candidates",
         "file_id",
@@ -138,8 +138,10 @@ def open_downloads(spark: SparkSession, data_dir: str, folder: str | None) -> Do
     return Downloads.from_folder(spark, folder) if folder else Downloads.from_tables(spark, data_dir)
 
 
-def _line_figures(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id").agg(
+def _line_figures(downloads: Downloads) -> DataFrame:
+    if downloads.figures is not None:
+        return downloads.figures
+    return downloads.lines.groupBy("file_id").agg(
         F.count_if(F.length("line") > 0).alias("n_lines"), F.bool_or(~is_utf8("line")).alias("is_latin_1")
     )
 
@@ -148,7 +150,7 @@ def _audit(downloads: Downloads) -> DataFrame:
     """One row per file with its verdict and the column `names` of its header."""
     expected = F.lit(list(INCIDENT_COLUMNS))
     names = F.coalesce(F.transform(F.split("header", ","), column_name), F.array())
-    files = downloads.files.join(_line_figures(downloads.lines), "file_id", "left").withColumn("names", names)
+    files = downloads.files.join(_line_figures(downloads), "file_id", "left").withColumn("names", names)
     n_lines, missing = F.coalesce("n_lines", F.lit(0)), F.array_except(expected, "names")
     verdict = (
         F.when(~F.lower("file_name").contains(PLAIN_SUFFIX), "wrong_type")
@@ -178,16 +180,22 @@ def _with_field_count(lines: DataFrame) -> DataFrame:
     return bare.withColumn("n_fields", field_count(F.col("bare"))).drop("bare")
 
 
+def _lookup_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, int | None]:
+    """`df` as a lookup, and an `aggregate` of its rows from the same pass."""
+    observed = Observation()
+    return as_lookup(df.observe(observed, aggregate.alias("value"))), observed.get.get("value")
+
+
 def _malformed_lines(downloads: Downloads) -> DataFrame:
     headed = downloads.files.where("header IS NOT NULL")
-    widths = as_lookup(headed.select("file_id", F.size(F.split("header", ",")).alias("n_expected")))
+    widths = headed.select("file_id", F.size(F.split("header", ",")).alias("n_expected"))
+    widths, narrowest = _lookup_with(widths, F.min("n_expected"))
     # Commas and quotes are the same bytes in both encodings, and Latin-1 can read any byte.
     text = decoded("line", is_latin_1=F.lit(True))
     counted = _with_field_count(downloads.lines.join(widths, "file_id").withColumn("text", text))
     if "n_fields" in downloads.lines.columns:
         # A fixed bound lets the Parquet reader skip the stretches in which no line can be too wide.
-        narrowest = widths.agg(F.min("n_expected")).first()[0] or 0
-        counted = counted.where(f"n_fields IS NULL OR n_fields > {narrowest}")
+        counted = counted.where(f"n_fields IS NULL OR n_fields > {narrowest or 0}")
     reason = F.when(F.col("n_fields").isNull(), "broken_quoting").otherwise("too_many_fields")
     return counted.where("n_fields IS NULL OR n_fields > n_expected").select(
         "line_id", "file_id", reason.alias("reason"), "n_fields", "n_expected", "line"
@@ -203,13 +211,13 @@ def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     places = F.transform(F.lit(list(INCIDENT_COLUMNS)), place_of)
     extra_places = F.transform(extra_names(), lambda name: F.struct(name.alias("name"), place_of(name).alias("place")))
     layout = {"width": F.size("names"), "places": places, "extra_places": extra_places}
-    layouts = files.withColumns(layout).select("file_id", "encoding", *layout)
-    widest = layouts.agg(F.max("width")).first()[0] or 1
+    layouts, widest = _lookup_with(files.withColumns(layout).select("file_id", "encoding", *layout), F.max("width"))
 
     text = decoded("line", is_latin_1=F.col("encoding") == "latin-1")
-    texts = lines.join(as_lookup(layouts), "file_id").withColumn("text", text)
+    texts = lines.join(layouts, "file_id").withColumn("text", text)
     sound = _with_field_count(texts.where(F.length("line") > 0)).where("n_fields <= width")
-    fields = with_computed(sound, "record", csv_record(F.col("text"), widest)).withColumn("fields", F.array("record.*"))
+    parsed = with_computed(sound, "record", csv_record(F.col("text"), widest or 1))
+    fields = parsed.withColumn("fields", F.array("record.*"))
     # Picking the fields in a generator keeps their conversion in a method that is small enough to be compiled.
     named = ", ".join(f"get(fields, get(places, {index})) AS {name}" for index, name in enumerate(INCIDENT_COLUMNS))
     extras = F.transform("extra_places", lambda each: F.struct(each["name"], csv_text(F.get("fields", each["place"]))))

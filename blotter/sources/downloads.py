@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.errors import InputError
 from blotter.functions.formats import decoded, field_count, is_utf8, without_quoted_fields
 from blotter.operators.bounded import as_lookup, frame_of
-from blotter.operators.staging import stage, with_computed
+from blotter.operators.staging import materialize, stage, with_computed
 from blotter.session import prepare
 from blotter.sources.files import exists, glob_escaped, list_files
 from blotter.sources.tables import SCHEMAS, read_table
@@ -25,11 +25,13 @@ BROKEN = 0
 class Downloads:
     """`files` in the shape of `export_files` and `lines` in that of `export_lines`.
 
-    Lines that come from files also have their `field_count` as `n_fields`.
+    Lines that come from files also have their `field_count` as `n_fields`, and have been summed up as `figures`:
+    each file's `n_lines` that are not empty, and whether any of them `is_latin_1`.
     """
 
     files: DataFrame
     lines: DataFrame
+    figures: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "Downloads":
@@ -50,18 +52,21 @@ class Downloads:
         if not paths:
             return cls(*(frame_of(spark, [], SCHEMAS[name]) for name in ("export_files", "export_lines")))
         listed = frame_of(spark, enumerate(paths, 1), "file_id bigint, path string")
-        lines = _numbered_lines(spark.read.text(list(map(glob_escaped, paths)), lineSep="\n"), listed)
+        lines, splits = _numbered_lines(spark.read.text(list(map(glob_escaped, paths)), lineSep="\n"), listed)
         unusual = stage(lines.where(f"number = 0 OR n_fields = {BROKEN}").drop("n_fields"))
         header = decoded("line", is_latin_1=~is_utf8("line"))
-        headers = _without_return(unusual.where("number = 0")).select("file_id", header.alias("header"))
+        header_lines = _without_return(unusual.where("number = 0"))
+        headers = header_lines.select("file_id", header.alias("header"))
         files = listed.join(headers, "file_id", "left").select(
             "file_id",
             F.regexp_extract("path", "(.*)/", 1).alias("folder"),
             F.substring_index("path", "/", -1).alias("file_name"),
             "header",
         )
-        records = _whole_records(lines.where(f"number > 0 AND n_fields > {BROKEN}"), unusual.where("number > 0"))
-        return cls(stage(files), _without_return(records))
+        sound, broken = lines.where(f"number > 0 AND n_fields > {BROKEN}"), unusual.where("number > 0")
+        joined, single = _whole_records(sound, broken)
+        records = _without_return(joined.drop("n_pieces").unionByName(single))
+        return cls(stage(files), records, _figures(splits, header_lines, joined))
 
 
 def files_in(spark: SparkSession, folder: str) -> list[str]:
@@ -70,8 +75,11 @@ def files_in(spark: SparkSession, folder: str) -> list[str]:
     return list_files(spark, folder)
 
 
-def _numbered_lines(text: DataFrame, listed: DataFrame) -> DataFrame:
-    """Every line with its `file_id`, `n_fields` and `number` in that file, from the sizes of the earlier splits."""
+def _numbered_lines(text: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every line with its `file_id`, `n_fields` and `number` in that file, and the line counts of every split.
+
+    A line's number follows from the sizes of the file's earlier splits.
+    """
     split = ["uri", "split_start"]
     lines = text.select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -79,20 +87,39 @@ def _numbered_lines(text: DataFrame, listed: DataFrame) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").cast("binary").alias("line"),
     )
-    lines = stage(_counted(lines).fillna(BROKEN, "n_fields"))
-    splits = lines.groupBy(*split).agg(F.min("line_id").alias("first_id"), F.count("*").alias("n"))
+    kinds = {"is_filled": _is_filled(), "is_latin_1": ~is_utf8("line")}
+    lines = stage(_counted(lines).fillna(BROKEN, "n_fields").withColumns(kinds))
+    splits = lines.groupBy(*split).agg(
+        F.min("line_id").alias("first_id"),
+        F.count("*").alias("n"),
+        F.count_if("is_filled").alias("n_filled"),
+        F.count_if("is_latin_1").alias("n_latin_1"),
+    )
     shift = F.sum("n").over(Window.partitionBy("uri").orderBy("split_start")) - F.col("n") - F.col("first_id")
     path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    shifts = splits.withColumns({"shift": shift, "path": path}).join(listed, "path").select(*split, "file_id", "shift")
-    placed = lines.join(as_lookup(shifts), split)
-    return placed.selectExpr("line_id", "file_id", "line_id + shift AS number", "line", "n_fields")
+    splits = materialize(splits.withColumns({"shift": shift, "path": path}).join(listed, "path"))
+    placed = lines.join(as_lookup(splits.select(*split, "file_id", "shift")), split)
+    return placed.selectExpr("line_id", "file_id", "line_id + shift AS number", "line", "n_fields"), splits
+
+
+def _figures(splits: DataFrame, header_lines: DataFrame, joined: DataFrame) -> DataFrame:
+    """Add up each file's `splits`, leaving out its header and counting a `joined` record's pieces as one line."""
+    in_header = [-kind.cast("bigint") for kind in (F.length("line") > 0, ~is_utf8("line"))]
+    counts = (
+        splits.select("file_id", "n_filled", "n_latin_1")
+        .union(header_lines.select("file_id", *in_header))
+        .union(joined.select("file_id", 1 - F.col("n_pieces"), F.lit(0)))
+    )
+    is_latin_1 = F.sum("n_latin_1") > 0
+    return counts.groupBy("file_id").agg(F.sum("n_filled").alias("n_lines"), is_latin_1.alias("is_latin_1"))
 
 
-def _whole_records(sound: DataFrame, broken: DataFrame) -> DataFrame:
+def _whole_records(sound: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Join the lines between which a quoted field is open. Each taken alone has `sound` or `broken` quoting.
 
     Only a line with an odd number of quotes opens or closes such a field, so a record runs from one of those to the
     next, provided that the whole is properly quoted. Otherwise each stays alone, and damage never spreads.
+    Returns the joined records, each with its `n_pieces` that are not empty, and the lines that stay alone.
     """
     latin_1, quote, in_order = decoded("line", F.lit(True)), F.lit('"'), Window.partitionBy("file_id").orderBy("number")
     odd = broken.where((F.length(latin_1) - F.length(F.replace(latin_1, quote))) % 2 == 1).select(
@@ -110,7 +137,8 @@ def _whole_records(sound: DataFrame, broken: DataFrame) -> DataFrame:
     inside = sound.drop("n_fields").join(spanned.where("first < number AND number < last"), position)
     gathered = broken.join(spanned, position).unionByName(inside).groupBy("file_id", "first", "last")
     record = F.encode(F.array_join(pieces, "\n"), "ISO-8859-1").alias("line")
-    joined = stage(_counted(gathered.agg(F.min("line_id").alias("line_id"), record)).where("n_fields IS NOT NULL"))
+    joined = gathered.agg(F.min("line_id").alias("line_id"), F.count_if(_is_filled()).alias("n_pieces"), record)
+    joined = stage(_counted(joined).where("n_fields IS NOT NULL"))
 
     # A line that could both close a record and open the next one closes it, so of a chain every other span counts.
     by_start = Window.partitionBy("file_id").orderBy("first")
@@ -118,9 +146,10 @@ def _whole_records(sound: DataFrame, broken: DataFrame) -> DataFrame:
     chain_start = F.max(F.when(F.expr("follows IS NOT TRUE"), F.col("place"))).over(by_start)
     chained = joined.select(*spans.columns).withColumns(places).withColumn("step", F.col("place") - chain_start)
     covered = as_lookup(_lines_of(chained.where("step % 2 = 0").select(*spans.columns)))
-    records = joined.join(covered, ["file_id", "first"], "semi").select("line_id", "file_id", "line", "n_fields")
-    lines = sound.unionByName(broken, allowMissingColumns=True)
-    return records.union(lines.join(covered, position, "anti").select(*records.columns))
+    records = joined.join(covered, ["file_id", "first"], "semi")
+    single = sound.unionByName(broken, allowMissingColumns=True).join(covered, position, "anti")
+    columns = "line_id", "file_id", "line", "n_fields"
+    return records.select(*columns, "n_pieces"), single.select(*columns)
 
 
 def _lines_of(spans: DataFrame) -> DataFrame:
@@ -131,6 +160,10 @@ def _is_well_quoted(text: Column) -> Column:
     return ~without_quoted_fields(F.regexp_replace(text, r"\r\z", "")).contains('"')
 
 
+def _is_filled() -> Column:
+    return F.length(_before_return()) > 0
+
+
 def _counted(lines: DataFrame) -> DataFrame:
     """Add `n_fields`, the `field_count` of each line without its line end."""
     bare = without_quoted_fields(F.decode(_before_return(), "ISO-8859-1"))

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Observation
@@ -12,6 +13,7 @@ from blotter.operators import verification
 from blotter.plans import cleaning, ingest, ingest_sql
 from blotter.plans.cleaning_sql import CLEAN_INCIDENTS
 from blotter.sources import csv_files
+from blotter.sources.downloads import Downloads
 from blotter.sources.tables import INCIDENT_COLUMNS
 from tests.compare import assert_same_rows, run_sql
 from tests.settings import default_settings
@@ -89,6 +91,18 @@ def test_random_lines_are_loaded_or_quarantined_by_the_quoting_rules(spark, tiny
     assert_same_rows(quarantined, run_sql(ingest_sql.QUARANTINE_EXPORT_LINES, data_dir))
 
 
+def test_the_audit_of_random_files_agrees_with_their_records_without_reading_them_again(spark, tmp_path):
+    texts = random_texts(3_000, ['"', '""', ',"', '",', ",", "a", "\r", "\n", "\r\n"])
+    contents = ["", "\n", "é", "é\r\n\r\n", "é\na", "\r\r\né", 'id\n"a\n\r\né\n"', "\n".join(texts)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode("latin-1"))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = Downloads.from_folder(spark, str(tmp_path))
+    recounted = ingest.Load.of(Downloads(read.files, read.lines)).audit
+    without_lines = ingest.Load.of(replace(read, lines=read.lines.limit(0))).audit
+    assert_same_rows(without_lines.drop("names").toArrow(), recounted.drop("names").toArrow())
+
+
 def test_random_texts_survive_the_csv_round_trip(spark, tiny_dir, tmp_path):
     texts = random_texts(5_000, ['"', ",", "a", " ", "\\", "\t", "\r", "\n", "\x00", "#", "é", "\ufeff", "null"])
     rows = [incident(number, description=text, location=text) for number, text in enumerate(texts)]
